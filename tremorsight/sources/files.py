@@ -1,0 +1,63 @@
+"""Small file operations on whatever file system the session is configured for."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def uri(self, name: str = "") -> str:
+        """The absolute address of an entry, with the file system's scheme."""
+        return self._system.makeQualified(self._at(name)).toString()
+
+    def has(self, name: str = "") -> bool:
+        """Whether an entry exists."""
+        return self._system.exists(self._at(name))
+
+    def make(self, name: str = "") -> None:
+        """Create a subfolder, or this folder, unless it exists."""
+        self._system.mkdirs(self._at(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.has(subfolder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(subfolder)))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file; it must not exist yet."""
+        stream = self._system.create(self._at(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        if self.has(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._system.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
+
+
+def literal_path(path: str) -> str:
+    """Escape a path, so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
