@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +37,14 @@ def predict_spikes(training: DataFrame, events: DataFrame) -> DataFrame:
     magnitude = F.when(has_plausible_magnitude(), F.col("magnitude")).otherwise(_USUAL_MAGNITUDE)
     depth = F.when(F.col("depth_km").between(-10, 800), F.col("depth_km")).otherwise(_USUAL_DEPTH_KM)
     # In these units the penalty hardly touches the magnitude, while depth has to earn its weight.
-    features = array_to_vector(F.array(magnitude * magnitude, depth / 800))
-    learner = LogisticRegression(regParam=_RIDGE, standardization=False, probabilityCol="odds", family="binomial")
-    model = learner.fit(training.select(features.alias("features"), F.col("spiked").cast("double").alias("label")))
-    predicted = model.transform(events.withColumn("features", features))
-    return predicted.select(*events.columns, vector_to_array("odds")[1].alias("probability"))
+    features = [magnitude * magnitude, depth / 800]
+    examples = training.select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("spiked").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=_RIDGE, standardization=False, family="binomial").fit(examples)
+    # Not model.transform: it ships the model's training summary, and with it the session, to the tasks.
+    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)]
+    return events.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 @job
