@@ -3,26 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import column
+from tremorsight.functions.columns import column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json(text: Column | str) -> Column:
-    """Whether text is exactly one valid JSON value; false for null.
+def parse_document(text: Column | str, schema: str) -> Column:
+    """Parse a JSON object with a declared schema. Gives null, never a part, unless all of it is valid and fits.
 
     Spark's parser keeps what it can of a broken document and ignores anything after a complete one.
     So the text is put into an envelope, whose last field is reached only if all before it is sound.
     """
-    envelope = F.concat(F.lit('{"document":'), column(text), F.lit(',"closed":true}'))
-    options = {**_STRICT, "columnNameOfCorruptRecord": "damage"}
-    sound = F.struct(F.lit(True).alias("closed"), F.lit(None).cast("string").alias("damage"))
-    return F.from_json(envelope, "closed BOOLEAN, damage STRING", options).eqNullSafe(sound)
+    envelope = F.from_json(
+        F.concat(F.lit('{"documents":['), column(text), F.lit('],"closed":true}')),
+        f"documents ARRAY<STRUCT<{schema}>>, closed BOOLEAN, damage STRING",
+        {**_STRICT, "columnNameOfCorruptRecord": "damage"},
+    )
 
+    def content(parsed: Column) -> Column:
+        is_sound = parsed.closed & parsed.damage.isNull() & (F.size(parsed.documents) == 1)
+        return F.when(is_sound, F.get(parsed.documents, 0))
 
-def parse_document(text: Column | str, schema: str) -> Column:
-    """Parse a whole document with a declared schema; null, never a part, unless it is valid JSON."""
-    return F.when(is_json(text), F.from_json(text, schema, _STRICT))
+    # As the argument of a lambda the text is parsed once, however Spark rearranges the expression.
+    return F.get(F.transform(F.array(envelope), content), 0)
+
+
+def parse_leniently(text: Column | str, schema: str) -> Column:
+    """Like :func:`parse_document`, but a field of the wrong type becomes null instead of spoiling the whole."""
+    is_object = parse_document(text, "ignored STRING").isNotNull()
+    return F.when(is_object, F.from_json(text, schema, _STRICT))
 
 
 def variant_text(value: Column) -> Column:

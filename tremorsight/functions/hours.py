@@ -9,29 +9,20 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tremorsight.functions.columns import column, floor_div
+
 SECOND_MICROS = 1_000_000
 HOUR_SECONDS = 3_600
 HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 DAY_HOURS = 24
 
 
-def column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def utc(text: str) -> datetime:
     """Read an ISO 8601 time; one without an offset is UTC."""
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def floor_div(value: Column | str, divisor: int) -> Column:
-    """Exact integer division toward minus infinity."""
-    value = column(value)
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
 def hour_of(timestamp: Column | str) -> Column:
     """The hour that holds a timestamp."""
     return F.floor(F.unix_seconds(timestamp) / HOUR_SECONDS)

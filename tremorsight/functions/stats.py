@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import column
+from tremorsight.functions.columns import column
 
 # A spike is a value this many sample deviations above the baseline mean.
 SIGMAS = 3

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import column
+from tremorsight.functions.columns import column
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.session import cut_lineage
+from tremorsight.frames import cut_lineage
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

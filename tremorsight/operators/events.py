@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorsight.frames import cut_lineage
 from tremorsight.functions.hours import plus_hours
 from tremorsight.functions.text import region_title
 from tremorsight.operators.latest import latest_by
@@ -50,9 +51,12 @@ def strong_events(raw: DataFrame, min_magnitude: float = STRONG_MAGNITUDE) -> Da
 
 
 def regional_events(raw: DataFrame, *columns: str) -> DataFrame:
-    """The timed events that have a place, with the ``article`` on their region."""
+    """The timed events that have a place, with the ``article`` on their region.
+
+    They are computed once and stored, since they pick the series, make the windows and take the scores.
+    """
     events = timed_events(raw, "place_description", *columns).where(F.col("place_description").isNotNull())
-    return events.withColumn("article", region_title("place_description")).drop("place_description")
+    return cut_lineage(events.withColumn("article", region_title("place_description")).drop("place_description"))
 
 
 def windows_around(events: DataFrame, half_window_hours: int = HALF_WINDOW_HOURS) -> DataFrame:
@@ -78,3 +82,8 @@ def strength() -> Column:
 def has_plausible_magnitude() -> Column:
     """Feeds report placeholders such as -9.99, which must not enter a fit or a correlation."""
     return F.col("magnitude").between(0, 10)
+
+
+def has_plausible_depth() -> Column:
+    """Whether a depth lies between the highest mountains and the deepest quakes."""
+    return F.col("depth_km").between(-10, 800)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import column
+from tremorsight.functions.columns import column, named
 
 
 def latest_by(
@@ -23,8 +23,7 @@ def latest_by(
     fastest if the first key is a number that the input is already ordered by, such as the hour.
     """
     fields = list(dict.fromkeys([*order, *values]))
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_winner"), *named)
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_winner"), *named(aggregates))
     return winners.select(*keys, "_winner.*", *aggregates)
 
 

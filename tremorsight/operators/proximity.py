@@ -18,9 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import HOUR_MICROS, floor_div
+from tremorsight.frames import cut_lineage
+from tremorsight.functions.columns import floor_div
+from tremorsight.functions.hours import HOUR_MICROS
 from tremorsight.operators.latest import top_k
-from tremorsight.session import cut_lineage
 
 EARTH_RADIUS_KM = 6371.0
 WITNESSES = 32

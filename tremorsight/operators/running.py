@@ -1,4 +1,4 @@
-"""Running aggregates, ranks and exact medians in groups of any size.
+"""Running aggregates in groups of any size.
 
 A plain window sorts a whole group in one task. Here a group is cut into buckets along its order.
 Each bucket is scanned on its own, and one summary row per bucket carries the rest across.
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import column
+from tremorsight.functions.columns import named
 
 _EARLIER = (Window.unboundedPreceding, -1)
 
@@ -21,9 +21,6 @@ _COMBINE = {
     F.max: F.greatest,
 }
 
-# Buckets per factor of e when numbers are bucketed on a logarithmic scale.
-_LOG_BUCKETS = 4096
-
 
 @dataclass(frozen=True, eq=False)
 class Running:
@@ -48,39 +45,11 @@ def with_running(
     maximum is null. Null keys form a group.
     """
     rows = rows.withColumn("_part", F.struct(F.struct(*keys).alias("group"), bucket.alias("bucket")))
-    summaries = rows.groupBy("_part").agg(*[m.aggregate(m.values).alias(name) for name, m in measures.items()])
-    outside = summaries.select(
-        "_part", *[m.scan(name, ["_part.group"], "_part.bucket").alias(f"_{name}") for name, m in measures.items()]
-    )
-    inside = rows.withColumns({name: m.scan(m.values, ["_part"], order) for name, m in measures.items()})
-    combined = {name: _COMBINE[m.aggregate](name, f"_{name}") for name, m in measures.items()}
-    return inside.join(outside, "_part").withColumns(combined).drop(*outside.columns)
-
-
-def _log_bucket(number: str) -> Column:
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _LOG_BUCKETS)
-
-
-def average_ranks(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The rank, from 1, of each distinct number in its group; ties share their average rank."""
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
-    ranked = with_running(counts, keys, value, _log_bucket(value), below=Running(F.sum, "n"))
-    return ranked.select(*keys, value, (F.col("below") + (F.col("n") + 1) / 2).alias(name))
-
-
-def summarise_with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: Column | str, name: str, **sums: Column | str
-) -> DataFrame:
-    """Per group, the exact median of non-null numbers that each count ``weight`` times, and some sums."""
-    counted = F.when(F.col(value).isNotNull(), column(weight)).otherwise(0)
-    counts = rows.groupBy(*keys, value).agg(
-        F.sum(counted).alias("n"), *[F.sum(values).alias(total) for total, values in sums.items()]
-    )
-    ranked = with_running(
-        counts, keys, value, _log_bucket(value), below=Running(F.sum, "n"), above=Running(F.sum, "n", after=True)
-    )
-    # One number has at most half of the weight on either side; with an even split, two have.
-    in_the_middle = F.abs(F.col("below") - F.col("above")) <= F.col("n")
-    return ranked.groupBy(*keys).agg(
-        *[F.sum(total).alias(total) for total in sums], F.avg(F.when(in_the_middle, F.col(value))).alias(name)
-    )
+    whole, within, across, combined = {}, {}, {}, {}
+    for name, measure in measures.items():
+        whole[name] = measure.aggregate(measure.values)
+        within[name] = measure.scan(measure.values, ["_part"], order)
+        across[f"_{name}"] = measure.scan(name, ["_part.group"], "_part.bucket")
+        combined[name] = _COMBINE[measure.aggregate](name, f"_{name}")
+    other_buckets = rows.groupBy("_part").agg(*named(whole)).select("_part", *named(across))
+    return rows.withColumns(within).join(other_buckets, "_part").withColumns(combined).drop("_part", *across)

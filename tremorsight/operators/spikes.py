@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremorsight.functions.columns import named
 from tremorsight.functions.stats import SIGMAS, Moments
-from tremorsight.operators.pageviews import series_of
 from tremorsight.operators.windows import (
     ARTICLE_SLOT,
     HALF_WINDOW_HOURS,
     SLOT,
     align_articles,
     align_totals,
+    article_slots,
     baseline_of,
     for_events,
     in_baseline,
@@ -44,7 +45,7 @@ def spike_test(
         F.count_if(~in_baseline()).alias("response_hours"),
         Moments.of(baseline_of()).pack().alias("baseline"),
         F.max(response_of()).alias("peak_views"),
-        *[aggregate.alias(name) for name, aggregate in aggregates.items()],
+        *named(aggregates),
     )
     baseline = Moments.unpack("baseline")
     return sides.where(has_hours(1)).withColumns(
@@ -67,10 +68,12 @@ def score_on_totals(events: DataFrame, totals: DataFrame, **aggregates: Column)
     return for_events(events, spike_test(align_totals(events, totals), **aggregates))
 
 
-def score_on_regions(events: DataFrame, api: DataFrame, after: int = HALF_WINDOW_HOURS) -> DataFrame:
-    """The spike test of each event on the article about its region."""
-    aligned = align_articles(events, series_of(api, events), after)
-    return for_events(events, spike_test(aligned, ARTICLE_SLOT), ARTICLE_SLOT)
+def score_on_regions(
+    events: DataFrame, series: DataFrame, after: int = HALF_WINDOW_HOURS, **aggregates: Column
+) -> DataFrame:
+    """The spike test of each event on the series of its own ``article``."""
+    aligned = align_articles(article_slots(events), series, after)
+    return for_events(events, spike_test(aligned, ARTICLE_SLOT, **aggregates), ARTICLE_SLOT)
 
 
 def with_trailing_baseline(series: DataFrame, hours: int = HALF_WINDOW_HOURS) -> DataFrame:

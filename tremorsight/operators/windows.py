@@ -14,12 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import column, hour_of, is_on_hour
+from tremorsight.frames import broadcast_if_small
+from tremorsight.functions.columns import column, floor_div
+from tremorsight.functions.hours import hour_of, is_on_hour
 
 HALF_WINDOW_HOURS = 72
 SLOT = ("event_hour", "on_hour")
 ARTICLE_SLOT = ("article", *SLOT)
 
+_BLOCK_HOURS = 504
+
 
 def with_slot(events: DataFrame) -> DataFrame:
     """Add the slot of each row's ``event_time``."""
@@ -61,14 +65,6 @@ def hours_from_event() -> Column:
     return hour - F.when(hour > event_hour, _first_hour_from_event()).otherwise(event_hour)
 
 
-def per_hour(rows: DataFrame) -> DataFrame:
-    """Broadcast a table that has at most one short row per hour.
-
-    The calendar bounds its size, not the data: a century has fewer than a million hours.
-    """
-    return F.broadcast(rows)
-
-
 def window_hours(
     events: DataFrame, by: Sequence[str] = (), before: int = HALF_WINDOW_HOURS, after: int = HALF_WINDOW_HOURS
 ) -> DataFrame:
@@ -79,13 +75,34 @@ def window_hours(
 
 def align_totals(events: DataFrame, totals: DataFrame, half_window_hours: int = HALF_WINDOW_HOURS) -> DataFrame:
     """The rows of a series with one row per hour, in the window of each slot."""
-    return window_hours(events, (), half_window_hours, half_window_hours).join(per_hour(totals), "hour")
+    return window_hours(events, (), half_window_hours, half_window_hours).join(broadcast_if_small(totals), "hour")
+
 
+def align_each(events: DataFrame, totals: DataFrame) -> DataFrame:
+    """Like :func:`align_totals`, but once per event. The result is never shuffled."""
+    hours = events.withColumn("hour", F.explode(F.sequence(first_hour(), last_hour())))
+    return hours.join(broadcast_if_small(totals), "hour")
 
-def align_articles(events: DataFrame, series: DataFrame, after: int = HALF_WINDOW_HOURS) -> DataFrame:
-    """The rows of each event's own ``article`` in its window, once per article and slot."""
-    # Spark does not see how much an explode adds, and would broadcast the hours however many they are.
-    return window_hours(events, ["article"], after=after).hint("merge").join(series, ["hour", "article"])
+
+def article_slots(events: DataFrame) -> DataFrame:
+    """The distinct pairs of ``article`` and slot among events."""
+    return events.select(*ARTICLE_SLOT).distinct()
+
+
+def align_articles(slots: DataFrame, series: DataFrame, after: int = HALF_WINDOW_HOURS) -> DataFrame:
+    """Give each slot the rows that its own ``article`` has in its window.
+
+    The two sides meet per article and ``block`` of three weeks, and the first hours of a block are also
+    sent to the block before. So a row is shuffled at most twice however many windows hold it, and the
+    result can be grouped by ``block`` and slot where it lies.
+    """
+    hour = F.col("hour")
+    blocks = F.sequence(floor_div(hour - HALF_WINDOW_HOURS - after, _BLOCK_HOURS), floor_div(hour, _BLOCK_HOURS))
+    return (
+        slots.withColumn("block", floor_div(first_hour(), _BLOCK_HOURS))
+        .join(series.withColumn("block", F.explode(blocks)), ["article", "block"])
+        .where(hour.between(first_hour(), last_hour(after)))
+    )
 
 
 def for_events(events: DataFrame, scores: DataFrame, keys: Sequence[str] = SLOT) -> DataFrame:
@@ -95,5 +112,11 @@ def for_events(events: DataFrame, scores: DataFrame, keys: Sequence[str] = SLOT)
 
 def events_reaching(events: DataFrame, hours: DataFrame) -> DataFrame:
     """The events whose window holds at least one of some hours."""
-    reached = align_totals(events, hours.select("hour").distinct()).select(*SLOT).distinct()
-    return events.join(reached, list(SLOT), "left_semi")
+    hour = F.col("hour")
+    centres = (
+        hours.withColumn("centre", F.explode(F.sequence(hour - HALF_WINDOW_HOURS, hour + HALF_WINDOW_HOURS)))
+        .groupBy("centre")
+        .agg(F.max(hour).alias("latest_hour"))
+    )
+    reached = (F.col("event_hour") == F.col("centre")) & (F.col("latest_hour") >= first_hour())
+    return events.join(broadcast_if_small(centres), reached, "left_semi")

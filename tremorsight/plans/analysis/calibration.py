@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorsight.frames import broadcast_if_small, cut_lineage
 from tremorsight.functions.hours import hour_start
 from tremorsight.functions.stats import SIGMAS, Moments
 from tremorsight.operators.events import STRONG_MAGNITUDE, strength, strong_events, timed_events
 from tremorsight.operators.pageviews import article_series, hour_totals
-from tremorsight.operators.running import summarise_with_median
+from tremorsight.operators.ranks import summarise_with_median
 from tremorsight.operators.spikes import MIN_HOURS, has_hours, score_on_totals, spiking_hours, with_trailing_baseline
 from tremorsight.operators.windows import (
     HALF_WINDOW_HOURS,
@@ -20,7 +21,6 @@ from tremorsight.operators.windows import (
     first_hour,
     for_events,
     last_hour,
-    per_hour,
     response_of,
     window_hours,
 )
@@ -32,14 +32,22 @@ from tremorsight.sources.tables import read_table
 def spike_rate_by_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of earthquakes that a spike followed, by whole magnitude, among complete windows."""
     events = timed_events(read_table(spark, data_dir, "seismic_events"), "magnitude")
-    scores = score_on_totals(events, hour_totals(read_table(spark, data_dir, "api_pageviews"))).where(has_hours())
+    slots = events.groupBy(*SLOT, F.floor("magnitude").alias("magnitude_band")).agg(F.count("*").alias("weight"))
+    scores = score_on_totals(slots, hour_totals(read_table(spark, data_dir, "api_pageviews"))).where(has_hours())
     banded = scores.select(
-        F.floor("magnitude").alias("magnitude_band"),
+        "magnitude_band",
+        "weight",
         F.when(F.col("baseline_avg") > 0, F.col("peak_ratio")).alias("ratio"),
-        F.col("spike_detected").cast("int").alias("spiked"),
+        F.when(F.col("spike_detected"), F.col("weight")).otherwise(0).alias("spiked"),
     )
     bands = summarise_with_median(
-        banded, ["magnitude_band"], "ratio", F.lit(1), "median_peak_ratio", n_events=F.lit(1), n_spikes="spiked"
+        cut_lineage(banded),
+        ["magnitude_band"],
+        "ratio",
+        "weight",
+        "median_peak_ratio",
+        n_events="weight",
+        n_spikes="spiked",
     )
     rate = (F.col("n_spikes") / F.col("n_events")).alias("spike_rate")
     return bands.select("magnitude_band", "n_events", "n_spikes", rate, "median_peak_ratio")
@@ -105,7 +113,7 @@ def placebo_spike_rate(spark: SparkSession, data_dir: str, min_magnitude: float
         with_trailing_baseline(article_series(read_table(spark, data_dir, "api_pageviews")))
         .withColumns({"n_response": F.count("*").over(response), "peak": F.max("views").over(response)})
         .where((baseline.n >= MIN_HOURS) & (F.col("n_response") >= MIN_HOURS))
-        .join(per_hour(before_strong), "hour", "left")
+        .join(broadcast_if_small(before_strong), "hour", "left")
         .groupBy("article", F.col("strong").isNotNull().alias("strong_quake"))
         .agg(F.count("*").alias("n_trials"), F.count_if(baseline.reached_by("peak")).alias("n_fired"))
         .withColumn("fire_rate", F.col("n_fired") / F.col("n_trials"))
@@ -135,7 +143,7 @@ def spike_episodes_attribution(
         .groupBy(hour)
         .agg(F.max(strength()).alias("cause"))
     )
-    return episodes.join(per_hour(causes), "hour", "left").select(
+    return episodes.join(broadcast_if_small(causes), "hour", "left").select(
         "article",
         hour_start(hour).alias("start_ts"),
         hour_start(hour + F.col("n_hours") - 1).alias("end_ts"),

@@ -1,79 +1,38 @@
 """Earthquakes that share one burst of attention: neighbours in time, sequences and aliases."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import HOUR_MICROS, SECOND_MICROS, floor_div
+from tremorsight.frames import cut_lineage
 from tremorsight.operators.components import with_component
-from tremorsight.operators.events import strength, timed_events
-from tremorsight.operators.latest import top_k
+from tremorsight.operators.events import timed_events
+from tremorsight.operators.neighbours import with_neighbours
 from tremorsight.operators.proximity import Reach, linked_cells, with_cell
-from tremorsight.operators.running import Running, with_running
 from tremorsight.operators.windows import HALF_WINDOW_HOURS
 from tremorsight.registry import job
-from tremorsight.session import cut_lineage
 from tremorsight.sources.feed import payload_extras, split_ids
 from tremorsight.sources.tables import read_table
 
+AFTERSHOCK_REACH = Reach(km=50.0, hours=HALF_WINDOW_HOURS)
 
-def _instants(events: DataFrame) -> DataFrame:
-    """Per distinct ``instant``: the number of events, the strongest and the second strongest."""
-    counts = events.groupBy("instant").agg(F.count("*").alias("n"))
-    leaders = top_k(events.select("instant", "strength"), ["instant"], [F.desc("strength")], 2)
-    best, runner_up = (F.max(F.when(F.col("rank_no") == rank, F.col("strength"))) for rank in (1, 2))
-    return counts.join(leaders.groupBy("instant").agg(best.alias("best"), runner_up.alias("runner_up")), "instant")
 
-
-def _surroundings(instants: DataFrame, reach: int) -> DataFrame:
-    """Add what lies within ``reach`` microseconds of each instant: counts and the strongest event.
-
-    Time is cut into blocks as long as the reach. The surroundings of an instant are then its own block,
-    the previous block from the same offset on, and the next block up to that offset. All of these are
-    running aggregates, so each instant only has to visit its offset in three blocks.
-    """
-    at_home, n = F.col("step") == 0, F.col("n")
-    stops = (
-        instants.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(
-            (floor_div("instant", reach) + F.col("step")).alias("block"), F.pmod("instant", F.lit(reach)).alias("offset")
-        )
-        .agg(
-            F.zeroifnull(F.max(F.when(at_home, n))).alias("n"),
-            *[F.max(F.when(at_home, F.col(name))).alias(name) for name in ("best", "runner_up")],
-        )
-    )
-    scanned = with_running(
-        stops,
-        ["block"],
-        "offset",
-        floor_div("offset", SECOND_MICROS),
-        n_earlier=Running(F.sum, "n"),
-        n_later=Running(F.sum, "n", after=True),
-        best_earlier=Running(F.max, "best"),
-        best_later=Running(F.max, "best", after=True),
+def sequences_of(raw_events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
+    """Each located event with its sequence: the events that chains of close neighbours connect to it."""
+    located = timed_events(raw_events, "latitude", "longitude", "magnitude").where(
+        F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     )
+    events = cut_lineage(with_cell(located, reach).select("event_id", "event_time", "magnitude", "point", "cell"))
+    members = with_component(events, "cell", linked_cells(events, reach))
 
-    def message(step: int, n_before: Column, n_from: Column, nearby: Column) -> Column:
-        return F.struct(
-            F.lit(step).alias("step"), n_before.alias("n_before"), n_from.alias("n_from"), nearby.alias("nearby")
-        )
-
-    earlier, later, none = F.col("n_earlier"), F.col("n_later"), F.lit(0).cast("long")
-    messages = F.array(
-        message(-1, none, earlier + n, F.greatest("best_earlier", "best")),
-        message(0, earlier, n + later, F.greatest("best_earlier", "best_later")),
-        message(1, n + later, none, F.greatest("best", "best_later")),
-    )
-    return (
-        scanned.select("block", "offset", "best", "runner_up", F.inline(messages))
-        .groupBy(((F.col("block") + F.col("step")) * reach + F.col("offset")).alias("instant"))
-        .agg(
-            F.sum("n_before").alias("n_before"),
-            F.sum("n_from").alias("n_from"),
-            F.max("nearby").alias("nearby"),
-            *[F.max(F.when(at_home, F.col(name))).alias(name) for name in ("best", "runner_up")],
-        )
+    by_rank = F.struct(F.col("magnitude").isNull(), F.negative("magnitude"), "event_time", "event_id")
+    sequences = members.groupBy("component").agg(
+        F.min("event_id").alias("sequence_id"),
+        F.count("*").alias("n_events"),
+        F.min("event_time").alias("sequence_start"),
+        F.max("event_time").alias("sequence_end"),
+        F.min(by_rank).event_id.alias("main_event_id"),
     )
+    return members.select("event_id", "component").join(sequences, "component").drop("component")
 
 
 @job
@@ -84,15 +43,11 @@ def event_window_overlaps(spark: SparkSession, data_dir: str, half_window_hours:
     the number of events, however many share a window.
     """
     events = timed_events(read_table(spark, data_dir, "seismic_events"), "magnitude")
-    events = cut_lineage(events.select("event_id", F.unix_micros("event_time").alias("instant"), strength().alias("strength")))
-    around = _surroundings(_instants(events), half_window_hours * HOUR_MICROS)
-
-    simultaneous = F.when(F.col("best.event_id") == F.col("event_id"), F.col("runner_up")).otherwise(F.col("best"))
-    strongest, magnitude = F.greatest("nearby", simultaneous), F.col("strength.magnitude")
-    return events.join(around, "instant").select(
+    strongest, magnitude = F.col("strongest"), F.col("magnitude")
+    return with_neighbours(events, half_window_hours).select(
         "event_id",
         "n_before",
-        (F.col("n_from") - 1).alias("n_after"),
+        "n_after",
         strongest.event_id.alias("strongest_id"),
         strongest.magnitude.alias("strongest_magnitude"),
         F.coalesce(magnitude >= strongest.magnitude, magnitude.isNotNull()).alias("is_dominant"),
@@ -100,27 +55,14 @@ def event_window_overlaps(spark: SparkSession, data_dir: str, half_window_hours:
 
 
 @job
-def aftershock_sequences(spark: SparkSession, data_dir: str, km: float = 50.0, hours: int = HALF_WINDOW_HOURS) -> DataFrame:
+def aftershock_sequences(
+    spark: SparkSession, data_dir: str, km: float = AFTERSHOCK_REACH.km, hours: int = AFTERSHOCK_REACH.hours
+) -> DataFrame:
     """Group earthquakes that chains of close neighbours connect, and name each group's main shock.
 
     A main shock and its aftershocks cause one burst of attention, which should be credited once.
     """
-    reach = Reach(km, hours)
-    located = timed_events(read_table(spark, data_dir, "seismic_events"), "latitude", "longitude", "magnitude").where(
-        F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    )
-    events = cut_lineage(with_cell(located, reach).select("event_id", "event_time", "magnitude", "point", "cell"))
-    members = with_component(events, "cell", linked_cells(events, reach))
-
-    by_rank = F.struct(F.col("magnitude").isNull(), F.negative("magnitude"), "event_time", "event_id")
-    sequences = members.groupBy("component").agg(
-        F.min("event_id").alias("sequence_id"),
-        F.count("*").alias("n_events"),
-        F.min("event_time").alias("sequence_start"),
-        F.max("event_time").alias("sequence_end"),
-        F.min(by_rank).event_id.alias("main_event_id"),
-    )
-    return members.select("event_id", "component").join(sequences, "component").drop("component")
+    return sequences_of(read_table(spark, data_dir, "seismic_events"), Reach(km, hours))
 
 
 @job

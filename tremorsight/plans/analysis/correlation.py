@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorsight.frames import broadcast_if_small, cut_lineage
 from tremorsight.functions.stats import Moments, clamp_correlation, exact, pearson
 from tremorsight.operators.events import has_plausible_magnitude, regional_events, timed_events
-from tremorsight.operators.pageviews import article_series, dump_counts, hour_totals, loaded_hours
-from tremorsight.operators.running import average_ranks
+from tremorsight.operators.pageviews import article_series, dump_counts, hour_totals, loaded_hours, series_of
+from tremorsight.operators.ranks import average_ranks
 from tremorsight.operators.spikes import MIN_HOURS, score_on_regions
-from tremorsight.operators.windows import SLOT, align_totals, for_events, per_hour
+from tremorsight.operators.windows import SLOT, align_totals, for_events
 from tremorsight.registry import job
-from tremorsight.session import cut_lineage
 from tremorsight.sources.api import ENGLISH_PROJECT
 from tremorsight.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def seismicity_lag_correlation(spark: SparkSession, data_dir: str, min_lag: int
     # With each article in one place first, the rows are multiplied by the lags only after the shuffle.
     series = article_series(read_table(spark, data_dir, "api_pageviews")).repartition("article")
     return (
-        series.join(per_hour(lagged), "hour", "left")
+        series.join(broadcast_if_small(lagged), "hour", "left")
         .select("article", "views", F.posexplode(activities).alias("position", "activity"))
         .groupBy("article", (F.col("position") + min_lag).alias("lag_hours"))
         .agg(F.count("*").alias("n_pairs"), pearson("views", "activity").alias("correlation"))
@@ -82,12 +82,12 @@ def magnitude_attention_correlation(spark: SparkSession, data_dir: str) -> DataF
     The peak ratio grows much faster than linearly, so the rank correlation is given too.
     """
     events = regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude", "depth_km")
-    scores = score_on_regions(events.where(has_plausible_magnitude()), read_table(spark, data_dir, "api_pageviews"))
+    events = events.where(has_plausible_magnitude())
+    scores = score_on_regions(events, series_of(read_table(spark, data_dir, "api_pageviews"), events))
     depth = F.col("depth_km")
-    classes = F.array_compact(F.array(F.lit("all"), F.when(depth < SHALLOW_KM, "shallow").when(depth >= SHALLOW_KM, "deep")))
-    pairs = cut_lineage(
-        scores.where(F.col("baseline_avg") > 0).select(F.explode(classes).alias("depth_class"), "magnitude", "peak_ratio")
-    )
+    own_class = F.when(depth < SHALLOW_KM, "shallow").when(depth >= SHALLOW_KM, "deep")
+    depth_class = F.explode(F.array_compact(F.array(F.lit("all"), own_class))).alias("depth_class")
+    pairs = cut_lineage(scores.where(F.col("baseline_avg") > 0).select(depth_class, "magnitude", "peak_ratio"))
     ranked = pairs
     for name in ("magnitude", "peak_ratio"):
         ranked = ranked.join(average_ranks(pairs, ["depth_class"], name, f"{name}_rank"), ["depth_class", name])
@@ -114,12 +114,12 @@ def related_articles(
     dump = read_table(spark, data_dir, "dump_pageviews")
     is_anchor = (F.col("project") == anchor_project) & (F.col("article") == anchor_article)
     anchor_counts = dump_counts(dump.where(is_anchor)).select("hour", F.col("views").alias("anchor_views"))
-    anchor_vector = loaded_hours(dump).join(per_hour(anchor_counts), "hour", "left")
+    anchor_vector = loaded_hours(dump).join(broadcast_if_small(anchor_counts), "hour", "left")
     anchor_moments = anchor_vector.agg(Moments.of(F.zeroifnull("anchor_views")).pack()).scalar()
 
     pages = (
         dump_counts(dump.where(~is_anchor))
-        .join(per_hour(anchor_counts), "hour", "left")
+        .join(broadcast_if_small(anchor_counts), "hour", "left")
         .groupBy("project", "article")
         .agg(
             Moments.of("views").pack().alias("counted"),

@@ -7,11 +7,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.frames import cut_lineage
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import dump_counts, dump_rows
 from tremorsight.operators.windows import SLOT, first_hour, for_events, in_baseline, last_hour, window_hours
 from tremorsight.registry import job
-from tremorsight.session import cut_lineage
 from tremorsight.sources.tables import read_table
 
 # HyperLogLog sketches of 2^14 registers take about 8 KB and have a standard error of 0.8%.

@@ -1,22 +1,22 @@
 """Loading hourly dump files into the raw page view table."""
 
-import itertools
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.files import Folder
+from tremorsight.frames import broadcast_if_small, local_rows
 from tremorsight.functions.hours import day_of, hour_of_day
 from tremorsight.registry import job
-from tremorsight.session import local_rows
-from tremorsight.sources.dumps import LINE_OUTCOMES, file_hour, line_outcome, parse_lines, read_lines
-from tremorsight.sources.files import Folder
+from tremorsight.sources.dumps import LINE_OUTCOMES, DumpFolder, DumpSite, file_hour, line_outcome, parse_lines
 from tremorsight.sources.manifests import listed_files, parse_manifests
 from tremorsight.sources.tables import raw_table, read_table
+from tremorsight.sources.web import DEFAULT_CLIENT, WebClient, is_url
 from tremorsight.warehouse import Layout, Table, Warehouse
 from tremorsight.warehouse.loading import LOADED, append_rest, ledger_of, leftover_rows
 
@@ -73,12 +73,13 @@ def load_manifests(
     folder: str | None = None,
     projects: Collection[str] | None = None,
     dry_run: bool = False,
+    client: WebClient = DEFAULT_CLIENT,
 ) -> DumpReport:
     """Load every file that a sound manifest lists, once however often it is listed.
 
-    Files are looked for in ``folder``, or else under their manifest's ``base_url``. One invalid name
-    rejects a whole manifest, as it is probably not the only typo. A dry run parses and counts all
-    listed files, and creates and changes nothing.
+    Files are looked for in ``folder``, or else under their manifest's ``base_url``, which is a web
+    address or a folder. One invalid name rejects a whole manifest, as it is probably not the only typo.
+    A dry run parses and counts all listed files, and creates and changes nothing.
     """
     spark = warehouse.spark
     parsed = parse_manifests(manifests)
@@ -87,16 +88,16 @@ def load_manifests(
 
     # Spark needs the paths of the files that it is to read; there is about one per hour.
     listed = listed_files(parsed.where(F.col("rejection").isNull())).groupBy("file_name").agg(F.min("base_url"))
-    by_folder = defaultdict(set)
+    by_location = defaultdict(set)
     for name, base_url in listed.collect():
-        by_folder[folder or base_url].add(name)
+        by_location[folder or base_url].add(name)
 
     target = None if dry_run else raw_table(warehouse, DUMP_TABLE, table)
-    for path, names in sorted(by_folder.items()):
-        source = Folder(spark, path)
-        present = set(source.names())
-        report.missing_files += sorted(names - present)
-        load_files(spark, source.path, names & present, target, projects, report)
+    for location, names in sorted(by_location.items()):
+        source = DumpSite(spark, location, client) if is_url(location) else DumpFolder(spark, location)
+        found = source.find(names)
+        report.missing_files += sorted(names - found)
+        load_files(source, found, target, projects, report)
     report.log()
     return report
 
@@ -116,67 +117,65 @@ def load_folder(
     names = [name for name in source.names() if not name.startswith((".", "_"))]
     report = DumpReport()
     target = None if dry_run else raw_table(warehouse, DUMP_TABLE, table)
-    load_files(warehouse.spark, source.path, names, target, projects, report)
+    load_files(DumpFolder(warehouse.spark, folder), names, target, projects, report)
     report.log()
     return report
 
 
 def load_files(
-    spark: SparkSession,
-    folder: str,
+    source: DumpFolder | DumpSite,
     names: Collection[str],
     target: Table | None,
     projects: Collection[str] | None,
     report: DumpReport,
 ) -> None:
-    """Append the named files to ``target``, skipping those in its ledger; without one, only count."""
-    named = local_rows(spark, [(name,) for name in sorted(names)], "file_name STRING")
-    days = dict(named.select("file_name", day_of(file_hour("file_name"))).collect())
+    """Append the named files to ``target``, skipping those in its ledger; without a target, only count."""
+    hour = file_hour("file_name")
+    files = local_rows(source.spark, [(name,) for name in sorted(names)], "file_name STRING")
+    files = files.withColumns({"view_date": day_of(hour), "view_hour": hour_of_day(hour)})
     known = set()
     if target and ledger_of(target).exists():
-        known = {name for (name,) in named.join(ledger_of(target).read(), "file_name", "left_semi").collect()}
-
-    invalid = [name for name, day in days.items() if day is None]
+        known = {file.file_name for file in files.join(ledger_of(target).read(), "file_name", "left_semi").collect()}
+
+    invalid, pending = [], []
+    for file in files.collect():
+        if file.view_date is None:
+            invalid.append(file.file_name)
+        elif file.file_name in known:
+            report.already_loaded.append(file.file_name)
+        else:
+            pending.append(file)
     report.invalid_names += invalid
-    report.already_loaded += sorted(known.difference(invalid))
     _record(target, set(invalid) - known, "invalid_name")
 
-    pending = iter([(name, day) for name, day in days.items() if day and name not in known])
-    while step := dict(itertools.islice(pending, FILES_PER_COMMIT)):
-        report.lines.update(_append(read_lines(spark, folder, step), step, target, projects))
-        _record(target, step, LOADED)
-        report.loaded_files += step
+    for start in range(0, len(pending), FILES_PER_COMMIT):
+        step = pending[start : start + FILES_PER_COMMIT]
+        step_names = [file.file_name for file in step]
+        report.lines.update(_append(source.lines(step_names), step, target, projects))
+        _record(target, step_names, LOADED)
+        report.loaded_files += step_names
 
 
 def _append(
-    lines: DataFrame, files: dict[str, date], target: Table | None, projects: Collection[str] | None
+    lines: DataFrame, files: Sequence[Row], target: Table | None, projects: Collection[str] | None
 ) -> dict[str, int]:
-    """Parse lines and append those that are kept, counting all outcomes in the same pass."""
+    """Parse the lines of some files and append those that are kept, counting all outcomes in the same pass."""
     tally = Observation()
     judged = parse_lines(lines).select("file_name", "project", "article", "views", line_outcome(projects))
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in LINE_OUTCOMES]
-    kept = judged.observe(tally, *counts).where(F.col("outcome") == "kept")
-    rows = kept.withColumn("hour", file_hour("file_name")).select(
-        "project",
-        "article",
-        "views",
-        day_of("hour").alias("view_date"),
-        hour_of_day("hour").alias("view_hour"),
-        F.lit(datetime.now(UTC)).alias("ingested_at"),
-        "file_name",
-    )
+    kept = judged.observe(tally, *counts).where(F.col("outcome") == "kept").drop("outcome")
     if target is None:
-        rows.write.format("noop").mode("append").save()
+        kept.write.format("noop").mode("append").save()
         return tally.get
 
-    origins = local_rows(lines.sparkSession, [(name,) for name in files], "file_name STRING")
-    leftovers = leftover_rows(target, origins, set(files.values()))
+    stamps = local_rows(lines.sparkSession, files, "file_name STRING, view_date DATE, view_hour BIGINT")
+    stamps = stamps.withColumn("ingested_at", F.lit(datetime.now(UTC)))
+    leftovers = leftover_rows(target, stamps.select("file_name"), {file.view_date for file in files})
     if leftovers is not None:
         # A file has one load time, so the rest of a half-loaded file takes that of the first half.
-        began = leftovers.groupBy("file_name").agg(F.min("ingested_at").alias("began"))
-        rows = rows.join(began, "file_name", "left")
-        rows = rows.withColumn("ingested_at", F.coalesce("began", "ingested_at")).drop("began")
-    append_rest(target, rows, leftovers)
+        both = stamps.union(leftovers.select(*stamps.columns))
+        stamps = both.groupBy("file_name", "view_date", "view_hour").agg(F.min("ingested_at").alias("ingested_at"))
+    append_rest(target, kept.join(broadcast_if_small(stamps), "file_name", "left"), leftovers)
     return tally.get
 
 
@@ -194,13 +193,16 @@ def dump_line_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehous
     counts per file and reason are stored beside it, to show which file to fetch again.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
+    lines = read_table(spark, data_dir, "dump_lines")
+    # A name is judged once per file, and not once per line.
+    files = lines.groupBy("file_name").agg(file_hour("file_name").alias("hour"))
     reason = (
-        F.when(file_hour("file_name").isNull(), "bad_file_name")
+        F.when(F.col("hour").isNull(), "bad_file_name")
         .when(F.col("is_short"), "too_few_fields")
         .when(F.col("views").isNull(), "bad_views")
     )
     malformed = (
-        parse_lines(read_table(spark, data_dir, "dump_lines"))
+        parse_lines(lines.join(broadcast_if_small(files), "file_name"))
         .where(reason.isNotNull())
         .groupBy("file_name", F.hex("line").alias("line_hex"), reason.alias("reason"))
         .agg(F.count("*").alias("n_lines"))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.frames import local_rows
 from tremorsight.plans.ingest.dumps import DUMP_TABLE
 from tremorsight.registry import job
-from tremorsight.session import local_rows, unique_name
+from tremorsight.session import unique_name
 from tremorsight.sources.tables import raw_table, read_table
 from tremorsight.warehouse import Table, Warehouse
+from tremorsight.warehouse.catalog import unregister
 
 
 def create_table(warehouse: Warehouse, layer: str = "raw", name: str = DUMP_TABLE) -> Table:
@@ -19,7 +21,7 @@ def create_table(warehouse: Warehouse, layer: str = "raw", name: str = DUMP_TABL
 
 def drop_table(warehouse: Warehouse, layer: str = "raw", name: str = DUMP_TABLE) -> None:
     """Drop the table, and with it the record of which files are loaded. It need not exist."""
-    warehouse.spark.sql(f"DROP TABLE IF EXISTS {warehouse.sql_name(layer, name)}")
+    unregister(warehouse.spark, warehouse.sql_name(layer, name))
     warehouse.table(layer, name).drop()
 
 

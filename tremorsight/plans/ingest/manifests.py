@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.frames import broadcast_if_small
 from tremorsight.functions.hours import format_instant, hour_of, parse_instant
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import loaded_hours
-from tremorsight.operators.windows import per_hour
 from tremorsight.registry import job
 from tremorsight.session import unique_name
 from tremorsight.sources.dumps import file_name_for, landed_lines, line_outcome, parse_lines, spell_file_name
-from tremorsight.sources.manifests import listed_files, parse_manifests
+from tremorsight.sources.manifests import parse_manifests
 from tremorsight.sources.tables import read_table
 from tremorsight.warehouse import Warehouse
 
@@ -114,7 +114,7 @@ def event_manifests(
     events = timed_events(raw_events, "magnitude")
     event_hour = F.col("event_hour")
     hours = F.explode(F.sequence(event_hour - pre_hours, event_hour + post_hours))
-    loaded = per_hour(loaded_hours(dump).withColumn("loaded", F.lit(True)))
+    loaded = broadcast_if_small(loaded_hours(dump).withColumn("loaded", F.lit(True)))
 
     def names(hour: Column) -> Column:
         return F.transform(F.sort_array(F.collect_list(hour)), lambda each: file_name_for(each))

@@ -11,14 +11,12 @@ from tremorsight.operators.pageviews import hour_totals, observed_totals
 from tremorsight.operators.spikes import with_baseline
 from tremorsight.operators.windows import (
     SLOT,
+    align_each,
     align_totals,
     baseline_of,
-    first_hour,
     for_events,
     hours_from_event,
     in_baseline,
-    last_hour,
-    per_hour,
 )
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
@@ -38,8 +36,7 @@ def event_hourly_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = timed_events(read_table(spark, data_dir, "seismic_events"))
     totals = observed_totals(read_table(spark, data_dir, "api_pageviews"))
-    hours = events.withColumn("hour", F.explode(F.sequence(first_hour(), last_hour())))
-    return hours.join(per_hour(totals), "hour").select(
+    return align_each(events, totals).select(
         "event_id",
         hour_start("hour").alias("hour_ts"),
         hours_from_event().alias("hours_from_event"),

@@ -3,21 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorsight.functions.stats import Moments
+from tremorsight.frames import broadcast_if_small, cut_lineage
 from tremorsight.operators.events import regional_events
 from tremorsight.operators.pageviews import article_series, series_of, summed_by_hour
-from tremorsight.operators.running import summarise_with_median
-from tremorsight.operators.spikes import score_on_regions, with_baseline
-from tremorsight.operators.windows import (
-    ARTICLE_SLOT,
-    align_articles,
-    baseline_of,
-    for_events,
-    hours_from_event,
-    in_baseline,
-    per_hour,
-    response_of,
-)
+from tremorsight.operators.ranks import summarise_with_median
+from tremorsight.operators.spikes import score_on_regions
+from tremorsight.operators.windows import ARTICLE_SLOT, align_articles, baseline_of, hours_from_event, response_of
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
 
@@ -26,7 +17,8 @@ from tremorsight.sources.tables import read_table
 def event_region_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each earthquake on its own region's article, where other quakes hardly interfere."""
     events = regional_events(read_table(spark, data_dir, "seismic_events"))
-    return score_on_regions(events, read_table(spark, data_dir, "api_pageviews")).select(
+    series = series_of(read_table(spark, data_dir, "api_pageviews"), events)
+    return score_on_regions(events, series).select(
         "event_id",
         "article",
         "baseline_hours",
@@ -46,26 +38,20 @@ def event_control_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame
     What is left is the response to the quake, without weekends, outages and site-wide trends.
     """
     events = regional_events(read_table(spark, data_dir, "seismic_events"))
-    series = article_series(read_table(spark, data_dir, "api_pageviews"))
-    site = summed_by_hour(series).withColumnRenamed("views", "site_views")
+    series = cut_lineage(article_series(read_table(spark, data_dir, "api_pageviews")))
+    site = broadcast_if_small(summed_by_hour(series).withColumnRenamed("views", "site_views"))
 
     def rise(views: Column) -> Column:
         return F.try_divide(F.avg(response_of(views)), F.avg(baseline_of(views)))
 
-    lifts = (
-        align_articles(events, series)
-        .join(per_hour(site), "hour")
-        .groupBy(*ARTICLE_SLOT)
-        .agg(
-            rise(F.col("views")).alias("article_ratio"),
-            rise(F.col("site_views") - F.col("views")).alias("control_ratio"),
-            (F.bool_or(in_baseline()) & F.bool_or(~in_baseline())).alias("has_both_sides"),
-        )
-        .where("has_both_sides")
+    lifts = score_on_regions(
+        events,
+        series.join(site, "hour"),
+        article_ratio=rise(F.col("views")),
+        control_ratio=rise(F.col("site_views") - F.col("views")),
     )
     adjusted = F.try_divide("article_ratio", "control_ratio").alias("adjusted_lift")
-    scored = for_events(events, lifts, ARTICLE_SLOT)
-    return scored.select("event_id", "article", "article_ratio", "control_ratio", adjusted)
+    return lifts.select("event_id", "article", "article_ratio", "control_ratio", adjusted)
 
 
 @job
@@ -77,27 +63,42 @@ def event_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     and weighted.
     """
     events = regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude").dropna(subset="magnitude")
-    weights = events.groupBy(*ARTICLE_SLOT, F.floor("magnitude").alias("magnitude_band")).agg(
+    series = series_of(read_table(spark, data_dir, "api_pageviews"), events)
+    slots = events.groupBy(*ARTICLE_SLOT, F.floor("magnitude").alias("magnitude_band")).agg(
         F.count("*").alias("weight")
     )
-    aligned = align_articles(events, series_of(read_table(spark, data_dir, "api_pageviews"), events))
-    baseline, offset, weight = Moments.unpack("baseline"), F.col("hours_from_event"), F.col("weight")
-    previous_offset = F.lag(offset).over(Window.partitionBy(*ARTICLE_SLOT).orderBy("hour"))
+
+    window = Window.partitionBy("block", *ARTICLE_SLOT, "magnitude_band")
+    offset, weight = F.col("hours_from_event"), F.col("weight")
+    # The hours on either side of a quake both have offset 0, where the quake must count only once.
+    repeats_offset = (offset == 0) & (F.col("hour") > F.col("first_response_hour"))
     ratios = (
-        with_baseline(aligned.withColumn("hours_from_event", hours_from_event()), ARTICLE_SLOT)
-        .where(baseline.total > 0)
-        .withColumns({"ratio": baseline.ratio("views"), "offset_repeats": offset.eqNullSafe(previous_offset)})
-        .join(weights, list(ARTICLE_SLOT))
+        align_articles(slots.hint("merge"), series)
+        .withColumns(
+            {
+                "hours_from_event": hours_from_event(),
+                "baseline_avg": F.avg(baseline_of()).over(window),
+                "first_response_hour": F.min(response_of("hour")).over(window),
+            }
+        )
+        .where(F.col("baseline_avg") > 0)
+        .select(
+            "magnitude_band",
+            offset,
+            weight,
+            F.when(~repeats_offset, weight).alias("event_weight"),
+            (F.col("views") / F.col("baseline_avg")).alias("ratio"),
+        )
     )
     curve = summarise_with_median(
-        ratios,
+        cut_lineage(ratios),
         ["magnitude_band", "hours_from_event"],
         "ratio",
         weight,
         "median_ratio",
-        n_events=F.when(~F.col("offset_repeats"), weight),
+        n_events="event_weight",
         n_values=weight,
         ratio_sum=F.col("ratio") * weight,
     )
     mean_ratio = (F.col("ratio_sum") / F.col("n_values")).alias("mean_ratio")
-    return curve.select("magnitude_band", "hours_from_event", "n_events", "n_values", mean_ratio, "median_ratio")
+    return curve.select("magnitude_band", offset, "n_events", "n_values", mean_ratio, "median_ratio")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.frames import broadcast_if_small, cut_lineage
 from tremorsight.functions.hours import day_of, hour_of_day
 from tremorsight.operators.latest import earliest_peak, top_k
 from tremorsight.operators.pageviews import dump_counts
 from tremorsight.registry import job
-from tremorsight.session import cut_lineage
 from tremorsight.sources.tables import read_table
 from tremorsight.warehouse import Layout, Warehouse
 
@@ -64,7 +64,7 @@ def daily_top_articles(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
         .agg(F.collect_list(standing).alias("marks"), F.max(standing).alias("last_mark"))
     )
     previous = (
-        yesterday.join(marks, chart)
+        yesterday.join(broadcast_if_small(marks), chart)
         .where(standing <= F.col("last_mark"))
         .withColumn("mark", F.explode("marks"))
         .where(standing <= F.col("mark"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.frames import broadcast_if_small, cut_lineage
 from tremorsight.functions.hours import day_of, hour_start
 from tremorsight.functions.stats import Moments, exact
 from tremorsight.operators.events import STRONG_MAGNITUDE, strong_events
@@ -15,12 +16,10 @@ from tremorsight.operators.windows import (
     baseline_of,
     for_events,
     in_baseline,
-    per_hour,
     response_of,
     window_hours,
 )
 from tremorsight.registry import job
-from tremorsight.session import cut_lineage
 from tremorsight.sources.tables import read_table
 
 
@@ -78,7 +77,7 @@ def strong_event_project_response(
     active = window_hours(events).hint("merge").join(totals, "hour")
     filled = (
         window_hours(active, ["project"])
-        .join(per_hour(totals.select("hour").distinct()), "hour")
+        .join(broadcast_if_small(totals.select("hour").distinct()), "hour")
         .join(totals, ["hour", "project"], "left")
         .fillna({"views": 0})
     )

@@ -13,18 +13,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorsight.frames import cut_lineage
 from tremorsight.functions.hours import HOUR_MICROS, hour_of_day, hour_start
 from tremorsight.operators.events import has_plausible_magnitude, regional_events
 from tremorsight.operators.pageviews import series_of
 from tremorsight.operators.windows import HALF_WINDOW_HOURS, last_hour
 from tremorsight.registry import job
-from tremorsight.session import cut_lineage
 from tremorsight.sources.tables import read_table
 
 HALF_LIVES_HOURS = (2.0, 4.0, 8.0, 16.0, 32.0)
 
 _FIT_SCHEMA = "article STRING, event_hour BIGINT, exposure DOUBLE, height DOUBLE, half_life_hours DOUBLE"
 _FIT_ITERATIONS = 300
+_SMALLEST_STEP = 0.001
 # Updates shrink a useless response without ever reaching 0; under this many views an hour it is none.
 _SMALLEST_HEIGHT = 0.01
 
@@ -39,20 +40,36 @@ def fit_responses(excess: DataFrame, onsets: DataFrame, half_lives: Sequence[flo
     def fit(key: tuple[str], observed: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
         if observed.empty or starts.empty:
             return starts.assign(height=0.0, half_life_hours=np.nan)
-        observed, starts = observed.sort_values("hour"), starts.sort_values("event_hour")
-        seen, target, age = observed["hour"].to_numpy(), observed["excess"].to_numpy(), np.arange(hours + 1)
-        reached = starts["event_hour"].to_numpy()[:, None] + age
-        rows = np.searchsorted(seen, reached).clip(max=len(seen) - 1)
+        seen, onset_hours = observed["hour"].to_numpy(), starts["event_hour"].to_numpy()
+        # Gaps longer than a response are closed up, so that a stray date does not stretch the time line.
+        marks = np.union1d(seen, onset_hours)
+        places = np.diff(marks, prepend=marks[0]).clip(max=hours + 1).cumsum()
+        at_seen, at_onset = places[np.searchsorted(marks, seen)], places[np.searchsorted(marks, onset_hours)]
+        target, is_seen = np.zeros((2, places[-1] + hours + 1))
+        target[at_seen], is_seen[at_seen] = observed["excess"], 1.0
+        unexposed = 1 - starts["exposure"].to_numpy()
+
+        def add_up(heights: np.ndarray, shape: np.ndarray) -> np.ndarray:
+            """The sum of all responses in each observed hour."""
+            curve = np.convolve(np.bincount(at_onset, heights, places[-1] + 1), shape)
+            curve[at_onset] -= heights * unexposed
+            return curve * is_seen
+
+        def match(curve: np.ndarray, shape: np.ndarray) -> np.ndarray:
+            """The product of a curve with the shape of each response."""
+            return np.correlate(curve, shape)[at_onset] - curve[at_onset] * unexposed
+
         fits = []
         for half_life in half_lives:
-            shapes = 0.5 ** (age / half_life) * (seen[rows] == reached)
-            shapes[:, 0] *= starts["exposure"].to_numpy()
+            shape = 0.5 ** (np.arange(hours + 1) / half_life)
             # Multiplicative updates (Lee and Seung, 2001) keep every height non-negative.
-            heights, pull = np.ones(len(starts)), (shapes * target[rows]).sum(axis=1).clip(min=0)
+            heights, pull = np.ones(len(starts)), match(target, shape).clip(min=0)
             for _ in range(_FIT_ITERATIONS):
-                fitted = np.bincount(rows.ravel(), (shapes * heights[:, None]).ravel(), len(seen))
-                heights *= pull / (shapes * fitted[rows]).sum(axis=1).clip(min=1e-12)
-            fits.append((np.square(target - fitted).sum(), half_life, heights))
+                steps = heights * (pull / match(add_up(heights, shape), shape).clip(min=1e-12) - 1)
+                heights += steps
+                if np.abs(steps).max() < _SMALLEST_STEP:
+                    break
+            fits.append((np.square(target - add_up(heights, shape)).sum(), half_life, heights))
         _, half_life, heights = min(fits, key=lambda candidate: candidate[:2])
         return starts.assign(height=heights * (heights >= _SMALLEST_HEIGHT), half_life_hours=half_life)
 
@@ -76,14 +93,12 @@ def overlapping_event_attribution(
     or are all 0 if the fit finds no response. Hourly data cannot tell apart quakes of the same hour,
     so those divide their part by ground motion, tenfold per magnitude.
     """
-    events = cut_lineage(
-        regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude").select(
-            "event_id",
-            "article",
-            "event_hour",
-            F.pow(10.0, F.when(has_plausible_magnitude(), F.col("magnitude")).otherwise(0.0)).alias("motion"),
-            (1 - F.pmod(F.unix_micros("event_time"), F.lit(HOUR_MICROS)) / HOUR_MICROS).alias("rest_of_hour"),
-        )
+    events = regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude").select(
+        "event_id",
+        "article",
+        "event_hour",
+        F.pow(10.0, F.when(has_plausible_magnitude(), F.col("magnitude")).otherwise(0.0)).alias("motion"),
+        (1 - F.pmod(F.unix_micros("event_time"), F.lit(HOUR_MICROS)) / HOUR_MICROS).alias("rest_of_hour"),
     )
     onsets = events.groupBy("article", "event_hour").agg(
         F.sum("motion").alias("onset_motion"),
@@ -94,7 +109,7 @@ def overlapping_event_attribution(
     excess = cut_lineage(series.select("article", "hour", (F.col("views") - usual).alias("excess")))
 
     age = F.col("hour") - F.col("event_hour")
-    response = F.col("height") * F.when(age == 0, F.col("exposure")).otherwise(F.pow(0.5, age / F.col("half_life_hours")))
+    shape = F.when(age == 0, F.col("exposure")).otherwise(F.pow(0.5, age / F.col("half_life_hours")))
     # An hour lies in the responses of at most one onset per hour of their length.
     all_responses = F.sum("response").over(Window.partitionBy("article", "hour"))
     hours = (
@@ -103,7 +118,7 @@ def overlapping_event_attribution(
         .withColumn("hour", F.explode(F.sequence("event_hour", last_hour(response_hours))))
         .hint("merge")
         .join(excess, ["article", "hour"])
-        .withColumn("response", response)
+        .withColumn("response", F.col("height") * shape)
         .withColumn("onset_share", F.zeroifnull(F.try_divide("response", all_responses)))
     )
     part, excess_views = F.col("motion") / F.col("onset_motion"), F.greatest("excess", F.lit(0.0))

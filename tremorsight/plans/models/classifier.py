@@ -7,12 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.frames import cut_lineage
 from tremorsight.functions.hours import hour_of, utc
-from tremorsight.operators.events import has_plausible_magnitude, regional_events
+from tremorsight.operators.events import has_plausible_depth, has_plausible_magnitude, regional_events
+from tremorsight.operators.pageviews import series_of
 from tremorsight.operators.spikes import score_on_regions
 from tremorsight.operators.windows import last_hour
 from tremorsight.registry import job
-from tremorsight.session import cut_lineage
 from tremorsight.sources.tables import read_table
 
 DEFAULT_TRAIN_UNTIL = utc("2025-03-20")
@@ -35,7 +36,7 @@ def predict_spikes(training: DataFrame, events: DataFrame) -> DataFrame:
         return events.withColumn("probability", F.lit((n_spikes + 1) / (n_events + 2)))
 
     magnitude = F.when(has_plausible_magnitude(), F.col("magnitude")).otherwise(_USUAL_MAGNITUDE)
-    depth = F.when(F.col("depth_km").between(-10, 800), F.col("depth_km")).otherwise(_USUAL_DEPTH_KM)
+    depth = F.when(has_plausible_depth(), F.col("depth_km")).otherwise(_USUAL_DEPTH_KM)
     # In these units the penalty hardly touches the magnitude, while depth has to earn its weight.
     features = [magnitude * magnitude, depth / 800]
     examples = training.select(
@@ -57,7 +58,7 @@ def spike_classifier(
     predicted quake can affect its probability. What really happened is returned beside it.
     """
     events = regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude", "depth_km")
-    scores = score_on_regions(events, read_table(spark, data_dir, "api_pageviews"), response_hours)
+    scores = score_on_regions(events, series_of(read_table(spark, data_dir, "api_pageviews"), events), response_hours)
     labelled = cut_lineage(
         scores.where(F.col("baseline_hours") >= 2).select(
             "event_id", "event_time", "event_hour", "magnitude", "depth_km", F.col("spike_detected").alias("spiked")

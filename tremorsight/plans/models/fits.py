@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tremorsight.functions.hours import hour_start
 from tremorsight.functions.stats import Moments, varies
-from tremorsight.operators.events import has_plausible_magnitude, regional_events, timed_events
+from tremorsight.operators.events import has_plausible_depth, has_plausible_magnitude, regional_events, timed_events
 from tremorsight.operators.pageviews import hour_totals, series_of
-from tremorsight.operators.spikes import spike_test
-from tremorsight.operators.windows import ARTICLE_SLOT, SLOT, align_articles, for_events
+from tremorsight.operators.spikes import score_on_regions
+from tremorsight.operators.windows import SLOT, for_events
 from tremorsight.plans.mart.attention import responses_with_peak
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
@@ -55,14 +55,13 @@ def attention_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rise is the logarithm of peak over baseline mean, each plus one so that unread articles count.
     """
-    events = regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude", "depth_km").where(
-        has_plausible_magnitude() & F.col("depth_km").between(-10, 800)
-    )
+    events = regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude", "depth_km")
+    events = events.where(has_plausible_magnitude() & has_plausible_depth())
     series = series_of(read_table(spark, data_dir, "api_pageviews"), events).where(F.col("views") >= 0)
-    scores = for_events(events, spike_test(align_articles(events, series), ARTICLE_SLOT), ARTICLE_SLOT)
     baseline = Moments.unpack("baseline")
     rise = F.log((F.col("peak_views") + 1.0) * baseline.n / (baseline.total + baseline.n))
-    return fit_plane(scores.withColumn("rise", rise), "rise", "magnitude", "depth_km").withColumnRenamed("n", "n_events")
+    points = score_on_regions(events, series).withColumn("rise", rise)
+    return fit_plane(points, "rise", "magnitude", "depth_km").withColumnRenamed("n", "n_events")
 
 
 @job

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorsight.frames import broadcast_if_small, cut_lineage
 from tremorsight.functions.hours import DAY_HOURS, day_of, hour_of_day
 from tremorsight.operators.events import STRONG_MAGNITUDE, regional_events
 from tremorsight.operators.pageviews import article_series
 from tremorsight.operators.windows import (
     ARTICLE_SLOT,
     align_articles,
+    article_slots,
     for_events,
     in_baseline,
-    per_hour,
     window_hours,
 )
 from tremorsight.registry import job
-from tremorsight.session import cut_lineage
 from tremorsight.sources.tables import read_table
 
 # An article that gains more than this on the day after significant quakes reacts to them.
@@ -35,7 +35,7 @@ def control_index(series: DataFrame, events: DataFrame, significant: DataFrame)
     others = series.join(events.select("article").distinct(), "article", "left_anti")
     views, shaken = F.col("views"), F.col("shaken").isNotNull()
     controls = (
-        others.join(per_hour(aftermath.withColumn("shaken", F.lit(True))), "hour", "left")
+        others.join(broadcast_if_small(aftermath.withColumn("shaken", F.lit(True))), "hour", "left")
         .groupBy("article")
         .agg(F.avg(F.when(~shaken, views)).alias("level"), F.avg(F.when(shaken, views)).alias("shaken_level"))
         .where((F.col("level") > 0) & (F.col("shaken_level") <= F.col("level") * MAX_CONTROL_LIFT))
@@ -56,7 +56,7 @@ def with_counterfactual(series: DataFrame, index: DataFrame, significant: DataFr
     ratio = F.try_divide(*[F.sum(F.when(quiet, F.col(name))).over(same_hour) for name in ("views", "index")])
     return (
         series.join(significant.select("article").distinct(), "article", "left_semi")
-        .join(per_hour(index), "hour", "left")
+        .join(broadcast_if_small(index), "hour", "left")
         .join(responses.withColumn("is_quiet", F.lit(False)).hint("merge"), ["article", "hour"], "left")
         .fillna({"index": 1.0, "is_quiet": True})
         .withColumn("expected", ratio * F.col("index"))
@@ -84,20 +84,22 @@ def _error_per_hour(predicted: DataFrame) -> DataFrame:
 
 
 @job
-def event_counterfactual_impact(spark: SparkSession, data_dir: str, min_magnitude: float = STRONG_MAGNITUDE) -> DataFrame:
+def event_counterfactual_impact(
+    spark: SparkSession, data_dir: str, min_magnitude: float = STRONG_MAGNITUDE
+) -> DataFrame:
     """Estimate the extra views of the region's article in the three days after each significant quake.
 
     ``extra_views`` is what was read less the counterfactual, and ``extra_views_low`` and
     ``extra_views_high`` enclose it with about 95% confidence. Two such quakes in one region within three
     days each get the whole excess of their own hours; ``overlapping_event_attribution`` divides it.
     """
-    events = cut_lineage(regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude"))
+    events = regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude")
     significant = events.where(F.col("magnitude") >= min_magnitude)
     series = cut_lineage(article_series(read_table(spark, data_dir, "api_pageviews")).where(F.col("views") >= 0))
     predicted = cut_lineage(with_counterfactual(series, control_index(series, events, significant), significant))
 
     sums = (
-        align_articles(significant, predicted)
+        align_articles(article_slots(significant), predicted)
         .where(~in_baseline())
         .groupBy(*ARTICLE_SLOT)
         .agg(

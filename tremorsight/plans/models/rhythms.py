@@ -1,17 +1,17 @@
 """Clustering articles by when in the day they are read."""
 
-from concurrent.futures import ThreadPoolExecutor
+import functools
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.frames import cut_lineage
 from tremorsight.functions.hours import DAY_HOURS, hour_of_day
 from tremorsight.operators.pageviews import article_series
 from tremorsight.registry import job
-from tremorsight.session import cut_lineage
+from tremorsight.session import side_by_side
 from tremorsight.sources.tables import read_table
 
 # K-means ends in a local optimum, so it is started several times and the best end is kept.
@@ -45,14 +45,16 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int) -> DataFrame:
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
 
-    @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
         learner = KMeans(k=n_clusters, seed=seed, initSteps=4, tol=0.0, maxIter=_MAX_ITERATIONS)
         return learner.setPredictionCol("cluster_no").fit(points)
 
-    with ThreadPoolExecutor(RESTARTS) as pool:
-        models = list(pool.map(fit, range(RESTARTS)))
-    best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        n_filled = sum(size > 0 for size in model.summary.clusterSizes)
+        return n_clusters - n_filled, model.summary.trainingCost
+
+    starts = [functools.partial(fit, seed) for seed in range(RESTARTS)]
+    best = min(side_by_side(profiles.sparkSession, *starts), key=shortfall)
     centre = F.lit([centre.tolist() for centre in best.clusterCenters()])[F.col("cluster_no")]
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

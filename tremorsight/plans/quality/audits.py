@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorsight.frames import broadcast_if_small, cut_lineage
 from tremorsight.functions.documents import parse_document
 from tremorsight.functions.hours import hour_of, hour_start, parse_hour, utc_date, whole_seconds_between
 from tremorsight.operators.events import known_events
 from tremorsight.operators.latest import earliest_peak
 from tremorsight.operators.pageviews import article_series, dump_counts, dump_rows, human_rows, loaded_hours
 from tremorsight.operators.spikes import has_hours
-from tremorsight.operators.windows import SLOT, first_hour, in_baseline, per_hour, window_hours, with_slot
+from tremorsight.operators.windows import SLOT, first_hour, in_baseline, window_hours, with_slot
 from tremorsight.registry import job
 from tremorsight.sources.api import ENGLISH_PROJECT, REQUEST_SCHEMA
 from tremorsight.sources.tables import read_table
@@ -79,50 +80,45 @@ def dump_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An hour is ``thin`` if it has under half the pages of the fuller of its two neighbours.
     """
-    entries = (
-        dump_rows(read_table(spark, data_dir, "dump_pageviews"))
-        .groupBy("hour", "project", "article", "ingested_at")
-        .agg(F.count("*").alias("n_rows"))
+    rows, hour = dump_rows(read_table(spark, data_dir, "dump_pageviews")), F.col("hour")
+    n_pages = F.count_distinct("project", "article")
+    loaded = cut_lineage(
+        rows.groupBy(hour).agg(
+            F.count_distinct("ingested_at").alias("n_loads"),
+            F.count("*").alias("n_rows"),
+            F.min("ingested_at").alias("first_loaded_at"),
+        )
     )
-    pages = entries.groupBy("hour", "project", "article").agg(F.sum("n_rows").alias("n_rows"))
-    sizes = pages.groupBy("hour").agg(F.count("*").alias("n_keys"), F.sum("n_rows").alias("n_rows"))
-    loads = entries.groupBy("hour", "ingested_at").agg(F.count_if(F.col("n_rows") > 0).alias("load_keys"))
-    figures = {
-        "n_loads": F.count("*"),
-        "n_rows": F.max("n_rows"),
-        "n_keys": F.max("n_keys"),
-        "n_partial_loads": F.count_if(F.col("load_keys") < F.col("n_keys")),
-    }
-    hours = (
-        loads.join(per_hour(sizes), "hour")
-        .groupBy("hour")
-        .agg(*[value.alias(name) for name, value in figures.items()], F.min("ingested_at").alias("first_loaded_at"))
+    sizes = cut_lineage(rows.groupBy(hour).agg(n_pages.alias("n_keys")))
+    # A single load holds all pages of its hour, so only the few hours with several are looked into.
+    reloaded = broadcast_if_small(loaded.where(F.col("n_loads") > 1))
+    partial = (
+        rows.join(reloaded, "hour", "left_semi")
+        .groupBy(hour, "ingested_at")
+        .agg(n_pages.alias("load_keys"))
+        .join(sizes, "hour")
+        .groupBy(hour)
+        .agg(F.count_if(F.col("load_keys") < F.col("n_keys")).alias("n_partial_loads"))
     )
-
-    hour = F.col("hour")
-    span = loads.agg(F.sequence(F.min(hour), F.max(F.when(F.col("load_keys") > 0, hour))).alias("hours"))
-    neighbours = (
-        sizes.where(F.col("n_rows") > 0)
-        .select(F.explode(F.array(hour - 1, hour + 1)).alias("hour"), "n_keys")
-        .groupBy("hour")
-        .agg(F.max("n_keys").alias("neighbour_keys"))
+    before, after = (
+        sizes.select((hour + step).alias("hour"), F.col("n_keys").alias(name))
+        for name, step in (("keys_before", 1), ("keys_after", -1))
     )
+
+    hours = loaded.agg(F.sequence(F.min(hour), F.max(hour)).alias("span")).select(F.explode("span").alias("hour"))
+    for figures in (loaded, sizes, partial, before, after):
+        hours = hours.join(figures, "hour", "left")
     status = (
         F.when(F.col("n_loads").isNull(), "missing")
         .when(F.col("n_loads") > 1, "repeated")
-        .when(F.col("n_keys") * 2 < F.col("neighbour_keys"), "thin")
+        .when(F.col("n_keys") * 2 < F.greatest("keys_before", "keys_after"), "thin")
         .otherwise("ok")
     )
-    return (
-        span.select(F.explode("hours").alias("hour"))
-        .join(per_hour(hours), "hour", "left")
-        .join(per_hour(neighbours), "hour", "left")
-        .select(
-            hour_start(hour).alias("hour_ts"),
-            *[F.zeroifnull(name).alias(name) for name in figures],
-            "first_loaded_at",
-            status.alias("status"),
-        )
+    return hours.select(
+        hour_start(hour).alias("hour_ts"),
+        *[F.zeroifnull(name).alias(name) for name in ("n_loads", "n_rows", "n_keys", "n_partial_loads")],
+        "first_loaded_at",
+        status.alias("status"),
     )
 
 
@@ -130,10 +126,10 @@ def dump_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_api_reconciliation(spark: SparkSession, data_dir: str, project: str = ENGLISH_PROJECT) -> DataFrame:
     """Compare the API's counts with those of the dumps, article by article, over the hours both cover."""
     dump = read_table(spark, data_dir, "dump_pageviews")
-    counts = dump_counts(dump.where(F.col("project") == project)).select("hour", "article", F.col("views").alias("count"))
+    counts = dump_counts(dump.where(F.col("project") == project)).withColumnRenamed("views", "count")
     compared = (
         article_series(read_table(spark, data_dir, "api_pageviews"))
-        .join(per_hour(loaded_hours(dump)), "hour", "left_semi")
+        .join(broadcast_if_small(loaded_hours(dump)), "hour", "left_semi")
         .join(counts, ["hour", "article"], "left")
     )
     difference = F.abs(F.col("views") - F.zeroifnull("count"))
@@ -156,7 +152,7 @@ def event_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = with_slot(known_events(read_table(spark, data_dir, "seismic_events"), "event_time"))
     observed = human_rows(read_table(spark, data_dir, "api_pageviews")).select("hour").distinct()
-    hours = window_hours(events).join(per_hour(observed.withColumn("seen", F.col("hour"))), "hour", "left")
+    hours = window_hours(events).join(broadcast_if_small(observed.withColumn("seen", F.col("hour"))), "hour", "left")
     last_seen = F.max("seen").over(Window.partitionBy(*SLOT).orderBy("hour"))
     gap = F.col("gap")
     coverage = (
@@ -184,12 +180,12 @@ def event_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(raw: DataFrame, marked: str) -> DataFrame:
     """Per day of ingest, how its rows lie against the highest ``marked`` value of all earlier days."""
     rows = raw.select(utc_date("ingest_time").alias("load_date"), F.col(marked).alias("value"))
-    # There is one row per calendar day here, which is what makes this window and broadcast safe.
+    # This window sees one row per calendar day.
     earlier_days = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     marks = rows.groupBy("load_date").agg(F.max(F.max("value")).over(earlier_days).alias("high_water"))
     value, mark = F.col("value"), F.col("high_water")
     return (
-        rows.join(F.broadcast(marks), "load_date")
+        rows.join(broadcast_if_small(marks), "load_date")
         .groupBy("load_date", mark)
         .agg(
             F.count("*").alias("n_rows"),

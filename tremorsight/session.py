@@ -1,4 +1,4 @@
-"""Spark sessions, and the places where jobs keep intermediate results."""
+"""Spark sessions, and the folder in which jobs keep intermediate results."""
 
 import atexit
 import functools
@@ -6,13 +6,14 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
 
 # No result depends on these. They make times print in UTC and let Spark split hot join keys
 # even where that costs one more shuffle.
@@ -33,6 +34,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path for an intermediate result, in this application's own part of the shared folder."""
+    return f"{shared_folder(spark)}/tremorsight-{spark.sparkContext.applicationId}/{name}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -58,29 +64,8 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
-
-    The result survives the loss of executors, and Spark plans later joins from its true size.
-    """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/{unique_name('step')}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for a block that runs several actions on them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few parameter rows. Going through Arrow keeps it out of Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that do not depend on each other at the same time, so that short stages leave no executor idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -4,21 +4,26 @@ A dump is gzip text named ``pageviews-YYYYMMDD-HH0000.gz``. Each line reads ``pr
 and may have further fields.
 """
 
-import functools
 import gzip
 import io
 import itertools
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass
+from http import HTTPStatus
+from typing import Any, BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import column, day_of, hour_of_day, parse_hour
+from tremorsight.files import Folder, literal_path
+from tremorsight.frames import local_rows, union_all
+from tremorsight.functions.columns import column
+from tremorsight.functions.hours import day_of, hour_of_day, parse_hour
 from tremorsight.functions.text import percent_decode, strip_white_space
-from tremorsight.session import local_rows
-from tremorsight.sources.files import literal_path
 from tremorsight.sources.tables import SCHEMAS
+from tremorsight.sources.web import DEFAULT_CLIENT, WebClient, fetch
 
 LINE_OUTCOMES = ("short", "other_project", "bad_views", "kept")
 
@@ -48,37 +53,70 @@ def scanned_file_name() -> Column:
     return percent_decode("_metadata.file_name")
 
 
-def read_lines(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
-    """The lines of the named gzip files in a folder, as ``file_name`` and the bytes of each ``line``."""
-    plain = [literal_path(f"{folder}/{name}") for name in names if name.endswith(".gz")]
-    suffixed = [literal_path(f"{folder}/{name}") for name in names if not name.endswith(".gz")]
-    file_name = scanned_file_name().alias("file_name")
-    parts = [local_rows(spark, [], SCHEMAS["dump_lines"])]
-    if plain:
-        parts.append(spark.read.text(plain).select(file_name, F.col("value").cast("binary").alias("line")))
-    if suffixed:
-        parts.append(_unzip(spark.read.format("binaryFile").load(suffixed).select(file_name, "content")))
-    return functools.reduce(DataFrame.unionByName, parts)
+@dataclass(frozen=True)
+class DumpFolder:
+    """Dump files in a folder of any file system that Spark can read."""
 
+    spark: SparkSession
+    path: str
 
-def landed_lines(dump_lines: DataFrame, names: Collection[str]) -> DataFrame:
-    """The lines of the named files, where landed files are kept as a table. The scan skips the rest."""
-    return dump_lines.where(F.col("file_name").isin(sorted(names)))
+    def find(self, names: Collection[str]) -> set[str]:
+        """Those of some names that are there."""
+        return set(Folder(self.spark, self.path).names()).intersection(names)
+
+    def lines(self, names: Collection[str]) -> DataFrame:
+        """The lines of the named files, as ``file_name`` and the bytes of each ``line``."""
+        paths = [literal_path(f"{self.path.rstrip('/')}/{name}") for name in names]
+        read, file_name = self.spark.read, scanned_file_name().alias("file_name")
+        parts = [local_rows(self.spark, [], SCHEMAS["dump_lines"])]
+        if plain := [path for path in paths if path.endswith(".gz")]:
+            parts.append(read.text(plain).select(file_name, F.col("value").cast("binary").alias("line")))
+        # Spark picks codecs by extension, so it cannot open a name like x.gz.1 as text.
+        if suffixed := [path for path in paths if not path.endswith(".gz")]:
+            parts.append(_unzip(read.format("binaryFile").load(suffixed).select(file_name, "content"), io.BytesIO))
+        return union_all(parts)
+
+
+@dataclass(frozen=True)
+class DumpSite:
+    """Dump files on a web site. They are unpacked as they come in, and never stored."""
+
+    spark: SparkSession
+    base_url: str
+    client: WebClient = DEFAULT_CLIENT
+
+    def find(self, names: Collection[str]) -> set[str]:
+        """Those of some names that the site serves."""
+        answers = fetch(self._addresses(names), self.client, method="HEAD")
+        return {row.file_name for row in answers.where(F.col("http_status") == HTTPStatus.OK.value).collect()}
 
+    def lines(self, names: Collection[str]) -> DataFrame:
+        """The lines of the named files, as ``file_name`` and the bytes of each ``line``."""
+        return _unzip(self._addresses(names).repartition(self.client.connections), self.client.open)
 
-def _unzip(files: DataFrame) -> DataFrame:
-    """Split gzip files into lines. Spark picks codecs by extension, so it cannot open ``x.gz.1``."""
+    def _addresses(self, names: Collection[str]) -> DataFrame:
+        addresses = [(name, self.base_url + quote(name)) for name in names]
+        return local_rows(self.spark, addresses, "file_name STRING, url STRING")
+
+
+def _unzip(files: DataFrame, open_file: Callable[[Any], BinaryIO]) -> DataFrame:
+    """Split gzip files into lines. Each row has a file's name and what ``open_file`` needs to read it."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                with gzip.open(io.BytesIO(content.as_py())) as stream:
-                    while chunk := b"".join(itertools.islice(stream, _LINES_PER_BATCH)).splitlines():
+            for name, source in zip(*batch.columns, strict=True):
+                with open_file(source.as_py()) as packed, gzip.open(packed) as text:
+                    while chunk := b"".join(itertools.islice(text, _LINES_PER_BATCH)).splitlines():
                         yield pa.record_batch({"file_name": [name.as_py()] * len(chunk), "line": chunk})
 
     return files.mapInArrow(lines, SCHEMAS["dump_lines"])
 
 
+def landed_lines(dump_lines: DataFrame, names: Collection[str]) -> DataFrame:
+    """The lines of the named files, where landed files are kept as a table. The scan skips the rest."""
+    return dump_lines.where(F.col("file_name").isin(sorted(names)))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_short``, ``project``, ``article`` and ``views`` to rows with the bytes of a ``line``.
 

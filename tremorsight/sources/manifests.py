@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.functions.documents import parse_document, variant_text, variant_whole_number
+from tremorsight.functions.documents import parse_leniently, variant_text, variant_whole_number
 from tremorsight.functions.hours import parse_instant
 from tremorsight.sources.dumps import file_hour, scanned_file_name
 
@@ -39,7 +39,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
         .when(document.files.isNull(), "no_files")
         .when(F.exists(document.files, lambda name: file_hour(name).isNull()), "invalid_file_name")
     )
-    return manifests.withColumn("document", parse_document("body", MANIFEST_SCHEMA)).select(
+    return manifests.withColumn("document", parse_leniently("body", MANIFEST_SCHEMA)).select(
         "manifest_name",
         parse_instant(variant_text(document.event.event_time_utc)).alias("event_time"),
         variant_whole_number(document.window.pre_hours).alias("pre_hours"),

@@ -7,9 +7,9 @@ warehouse is a data folder too, so every job can run on what the loaders wrote.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tremorsight.functions.text import sql_string
-from tremorsight.sources.files import Folder
+from tremorsight.files import Folder, literal_path
 from tremorsight.warehouse import Layout, Table, Warehouse
+from tremorsight.warehouse.catalog import register_folder
 
 SCHEMAS = {
     "dump_pageviews": (
@@ -66,7 +66,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     stored = _warehouse_table(spark, data_dir, name)
     # A stream accepts a single file only if it is named by a pattern.
-    pattern = f"{stored.location()}/*=*" if stored else f"{data_dir}/{{{name}}}.parquet"
+    pattern = f"{literal_path(stored.location())}/*=*" if stored else f"{literal_path(data_dir)}/{{{name}}}.parquet"
     return reader.option("recursiveFileLookup", True).parquet(pattern)
 
 
@@ -75,10 +75,9 @@ def register_table(spark: SparkSession, data_dir: str, name: str, sql_name: str)
     if stored := _warehouse_table(spark, data_dir, name):
         stored.register(sql_name)
         return
-    location = sql_string(Folder(spark, data_dir).uri(f"{name}.parquet"))
-    spark.sql(f"DROP TABLE IF EXISTS {sql_name}")
-    spark.sql(f"CREATE TABLE {sql_name} USING parquet LOCATION {location}")
-    if any("=" in entry for entry in Folder(spark, data_dir).names(f"{name}.parquet")):
+    folder = Folder(spark, f"{data_dir}/{name}.parquet")
+    register_folder(spark, sql_name, folder.uri())
+    if any("=" in entry for entry in folder.names()):
         spark.catalog.recoverPartitions(sql_name)
 
 

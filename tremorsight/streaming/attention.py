@@ -15,19 +15,36 @@ from tremorsight.operators.latest import latest_by
 from tremorsight.operators.pageviews import API_KEY, human_rows
 from tremorsight.operators.spikes import spiking_hours
 from tremorsight.operators.windows import HALF_WINDOW_HOURS
+from tremorsight.plans.mart.spike import BY_HOUR_MONTH
 from tremorsight.plans.stage.pageviews import BY_HOUR_DATE
 from tremorsight.registry import job
 from tremorsight.sources.tables import stream_table
-from tremorsight.streaming.runner import Batch, drain, each_batch
+from tremorsight.streaming.runner import Batch, Output, drain, each_batch
 from tremorsight.warehouse import Layout, Warehouse
-from tremorsight.warehouse.incremental import merge
-
-HOURLY_ATTENTION = ("mart", "live_hourly_attention")
-ALERTS = ("mart", "spike_alerts")
-REGION_MATCHES = ("mart", "region_event_views")
+from tremorsight.warehouse.incremental import merge, replace_days
 
 _ARTICLES_BY_DAY = Layout("hour_date", dated_by="hour_ts", cluster_by=("article",))
 
+HOURLY_ATTENTION = Output(
+    "mart",
+    "live_hourly_attention",
+    "project STRING, agent STRING, hour_ts TIMESTAMP, total_views BIGINT, n_articles BIGINT, n_restated BIGINT",
+    BY_HOUR_MONTH,
+)
+ALERTS = Output(
+    "mart",
+    "spike_alerts",
+    "article STRING, hour_ts TIMESTAMP, views BIGINT, baseline_hours BIGINT, baseline_avg DOUBLE, "
+    "spike_threshold DOUBLE",
+    _ARTICLES_BY_DAY,
+)
+REGION_MATCHES = Output(
+    "mart",
+    "region_event_views",
+    "event_id STRING, article STRING, hour_ts TIMESTAMP, max_views BIGINT, max_magnitude DOUBLE",
+    _ARTICLES_BY_DAY,
+)
+
 
 def follow_hourly_attention(api: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep hourly totals current from a stream in which hours are fetched again and restated.
@@ -36,11 +53,10 @@ def follow_hourly_attention(api: DataFrame, warehouse: Warehouse) -> DataStreamW
     days that a batch touches are summed again from those.
     """
     counts = warehouse.table("stage", "live_counts", BY_HOUR_DATE)
-    totals = warehouse.table(*HOURLY_ATTENTION, Layout("hour_date", dated_by="hour_ts"))
+    totals = HOURLY_ATTENTION.table(warehouse)
 
-    def newest(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-        both = stored.unionByName(fetched)
-        return latest_by(both, API_KEY, ["ingest_time", "views"], lowest=F.min("lowest"), highest=F.max("highest"))
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_by(rows, API_KEY, ["ingest_time", "views"], lowest=F.min("lowest"), highest=F.max("highest"))
 
     def update(batch: Batch) -> None:
         days = merge(counts, batch.rows, newest)
@@ -53,11 +69,12 @@ def follow_hourly_attention(api: DataFrame, warehouse: Warehouse) -> DataStreamW
                 F.count_if(F.col("lowest") < F.col("highest")).alias("n_restated"),
             )
         )
-        totals.replace(days, summed)
+        replace_days(totals, days, summed)
 
     views = F.col("views")
-    counted = api.where(views.isNotNull()).select(*API_KEY, "ingest_time", views, views.alias("lowest"), views.alias("highest"))
-    return each_batch(counted, warehouse, "live_hourly_attention", update)
+    counted = api.where(views.isNotNull()).select(*API_KEY, "ingest_time", views)
+    ranged = counted.withColumns({"lowest": views, "highest": views})
+    return each_batch(ranged, warehouse, HOURLY_ATTENTION.name, update)
 
 
 def _shifted(days: Collection[date], offsets: range) -> set[date]:
@@ -71,11 +88,11 @@ def follow_alerts(api: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     again for the articles in the batch, which adds, corrects and withdraws alerts.
     """
     series = warehouse.table("stage", "live_article_series", _ARTICLES_BY_DAY)
-    alerts = warehouse.table(*ALERTS, _ARTICLES_BY_DAY)
+    alerts = ALERTS.table(warehouse)
     reach = math.ceil(HALF_WINDOW_HOURS / DAY_HOURS)
 
-    def newest(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-        return latest_by(stored.unionByName(fetched), ["hour_ts", "article"], ["ingest_time", "views"])
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_by(rows, ["hour_ts", "article"], ["ingest_time", "views"])
 
     def update(batch: Batch) -> None:
         judged = _shifted(merge(series, batch.rows, newest), range(reach + 1))
@@ -94,12 +111,11 @@ def follow_alerts(api: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
                 baseline.threshold().alias("spike_threshold"),
             )
         )
-        alerts.create(found.schema)
         untouched = alerts.read(judged).join(articles, "article", "left_anti").select(*found.columns)
         alerts.replace(judged, untouched.union(found))
 
     counted = human_rows(api).where(F.col("views").isNotNull()).select("hour_ts", "article", "ingest_time", "views")
-    return each_batch(counted, warehouse, "spike_alerts", update)
+    return each_batch(counted, warehouse, ALERTS.name, update)
 
 
 def follow_regions(
@@ -112,11 +128,11 @@ def follow_regions(
     """
     watched = warehouse.table("stage", "live_watched_hours", _ARTICLES_BY_DAY)
     viewed = warehouse.table("stage", "live_highest_views", _ARTICLES_BY_DAY)
-    matches = warehouse.table(*REGION_MATCHES, _ARTICLES_BY_DAY)
+    matches = REGION_MATCHES.table(warehouse)
 
-    def highest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        *keys, value = new.columns
-        return stored.unionByName(new).groupBy(*keys).agg(F.max(value).alias(value))
+    def highest(rows: DataFrame) -> DataFrame:
+        *keys, value = rows.columns
+        return rows.groupBy(*keys).agg(F.max(value).alias(value))
 
     def update(batch: Batch) -> None:
         is_report, first = F.col("event_id").isNotNull(), hour_of("hour_ts")
@@ -140,7 +156,7 @@ def follow_regions(
     )
     views = human_rows(api).select("article", "hour_ts", F.col("views").alias("max_views"))
     both = reports.dropna().unionByName(views.dropna(), allowMissingColumns=True)
-    return each_batch(both, warehouse, "region_event_views", update)
+    return each_batch(both, warehouse, REGION_MATCHES.name, update)
 
 
 @job
@@ -148,7 +164,7 @@ def stream_hourly_attention(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Catch up on the stream of API rows and return the current total of every project, agent and hour."""
     warehouse = warehouse or Warehouse.scratch(spark)
     drain(follow_hourly_attention(stream_table(spark, data_dir, "api_pageviews"), warehouse))
-    return warehouse.table(*HOURLY_ATTENTION).read().drop("hour_date")
+    return HOURLY_ATTENTION.read(warehouse)
 
 
 @job
@@ -156,7 +172,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Catch up on the stream of API rows and return the alerts that stand, given all data so far."""
     warehouse = warehouse or Warehouse.scratch(spark)
     drain(follow_alerts(stream_table(spark, data_dir, "api_pageviews"), warehouse))
-    return warehouse.table(*ALERTS).read().drop("hour_date")
+    return ALERTS.read(warehouse)
 
 
 @job
@@ -165,4 +181,4 @@ def stream_region_event_join(spark: SparkSession, data_dir: str, warehouse: Ware
     warehouse = warehouse or Warehouse.scratch(spark)
     raw_events, api = (stream_table(spark, data_dir, name) for name in ("seismic_events", "api_pageviews"))
     drain(follow_regions(raw_events, api, warehouse))
-    return warehouse.table(*REGION_MATCHES).read().drop("hour_date")
+    return REGION_MATCHES.read(warehouse)

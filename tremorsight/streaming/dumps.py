@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tremorsight.plans.ingest.dumps import DUMP_TABLE, FILES_PER_COMMIT, DumpReport, load_files
-from tremorsight.sources.dumps import scanned_file_name
+from tremorsight.sources.dumps import DumpFolder, scanned_file_name
 from tremorsight.sources.tables import raw_table
 from tremorsight.streaming.runner import Batch, each_batch
 from tremorsight.warehouse import Warehouse
@@ -36,7 +36,7 @@ def follow_dumps(
 
     def load(batch: Batch) -> None:
         report = DumpReport()
-        load_files(spark, folder, [name for (name,) in batch.rows.collect()], target, projects, report)
+        load_files(DumpFolder(spark, folder), [name for (name,) in batch.rows.collect()], target, projects, report)
         report.log()
 
     return each_batch(files, warehouse, f"load_{table}", load)

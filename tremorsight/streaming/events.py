@@ -1,43 +1,48 @@
 """Following the earthquake feed."""
 
+import functools
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tremorsight.frames import cached
 from tremorsight.functions.hours import whole_seconds_between
 from tremorsight.plans.stage.event_updates import absorb_revisions
 from tremorsight.plans.stage.events import BY_EVENT_MONTH, canonical_columns
 from tremorsight.registry import job
-from tremorsight.session import cached
 from tremorsight.sources.feed import feature_rows, parse_snapshots
-from tremorsight.sources.tables import stream_table
-from tremorsight.streaming.runner import BY_INGEST_MONTH, Batch, drain, each_batch
+from tremorsight.sources.tables import SCHEMAS, stream_table
+from tremorsight.streaming.runner import BY_INGEST_MONTH, Batch, Output, drain, each_batch
 from tremorsight.warehouse import Layout, Warehouse
 from tremorsight.warehouse.incremental import merge
 from tremorsight.warehouse.loading import LOADED
 
 log = logging.getLogger(__name__)
 
-LIVE_EVENTS = ("stage", "live_events")
-EVENTS_WITHOUT_ID = ("raw", "events_without_id")
-NOTICES = ("stage", "feed_notices")
-UNREADABLE_POLLS = ("raw", "unreadable_polls")
-
-_NOTICE_LAYOUT = Layout("updated_month", dated_by="updated_time", monthly=True, cluster_by=("event_id",))
+LIVE_EVENTS = Output("stage", "live_events", SCHEMAS["seismic_events"], BY_EVENT_MONTH)
+EVENTS_WITHOUT_ID = Output("raw", "events_without_id", f"{SCHEMAS['seismic_events']}, batch_no BIGINT", BY_INGEST_MONTH)
+NOTICES = Output(
+    "stage",
+    "feed_notices",
+    "event_id STRING, updated_time TIMESTAMP, first_seen TIMESTAMP, n_polls BIGINT, magnitude DOUBLE",
+    Layout("updated_month", dated_by="updated_time", monthly=True, cluster_by=("event_id",)),
+)
+UNREADABLE_POLLS = Output(
+    "raw", "unreadable_polls", "snapshot_id BIGINT, ingest_time TIMESTAMP, batch_no BIGINT", BY_INGEST_MONTH
+)
 
 
 def follow_events(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert a stream of raw event rows into a table of latest revisions; rows without an id are set aside."""
-    events = warehouse.table(*LIVE_EVENTS, BY_EVENT_MONTH)
-    quarantine = warehouse.table(*EVENTS_WITHOUT_ID, BY_INGEST_MONTH)
+    events, quarantine = LIVE_EVENTS.table(warehouse), EVENTS_WITHOUT_ID.table(warehouse)
 
     def update(batch: Batch) -> None:
         batch.set_aside(quarantine, batch.rows.where(F.col("event_id").isNull()))
         absorb_revisions(events, batch.rows.where(F.col("event_id").isNotNull()))
 
-    return each_batch(raw, warehouse, "live_events", update)
+    return each_batch(raw, warehouse, LIVE_EVENTS.name, update)
 
 
 def follow_feed(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -45,19 +50,7 @@ def follow_feed(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     A poll belongs to exactly one batch, so the polls that list a revision can be counted batch by batch.
     """
-    notices = warehouse.table(*NOTICES, _NOTICE_LAYOUT)
-    rejects = warehouse.table(*UNREADABLE_POLLS, BY_INGEST_MONTH)
-
-    def add_up(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(sightings)
-            .groupBy("event_id", "updated_time")
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.sum("n_polls").alias("n_polls"),
-                F.max("magnitude").alias("magnitude"),
-            )
-        )
+    notices, rejects = NOTICES.table(warehouse), UNREADABLE_POLLS.table(warehouse)
 
     def update(batch: Batch) -> None:
         if not batch.is_new_to(notices):
@@ -67,20 +60,18 @@ def follow_feed(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             if n_unreadable := unreadable.count():
                 log.warning("%d polls are unreadable; they are listed in %s", n_unreadable, rejects.path)
                 batch.set_aside(rejects, unreadable.select("snapshot_id", F.col("fetched_at").alias("ingest_time")))
-            sightings = (
-                feature_rows(polls)
-                .dropna(subset=["event_id", "updated_time"])
-                .groupBy("event_id", "updated_time")
-                .agg(
-                    F.min("ingest_time").alias("first_seen"),
-                    F.count_distinct("snapshot_id").alias("n_polls"),
-                    F.max("magnitude").alias("magnitude"),
-                )
-            )
-            with cached(sightings):
-                merge(notices, sightings, add_up, batch.progress)
-
-    return each_batch(snapshots, warehouse, "feed_notices", update)
+            revisions = feature_rows(polls).dropna(subset=["event_id", "updated_time"])
+            sightings = _notices(revisions, first_seen="ingest_time", n_polls=F.count_distinct("snapshot_id"))
+            add_up = functools.partial(_notices, first_seen="first_seen", n_polls=F.sum("n_polls"))
+            merge(notices, sightings, add_up, batch.progress)
+
+    return each_batch(snapshots, warehouse, NOTICES.name, update)
+
+
+def _notices(rows: DataFrame, first_seen: str, n_polls: Column) -> DataFrame:
+    return rows.groupBy("event_id", "updated_time").agg(
+        F.min(first_seen).alias("first_seen"), n_polls.alias("n_polls"), F.max("magnitude").alias("magnitude")
+    )
 
 
 @job
@@ -91,7 +82,7 @@ def stream_latest_events(spark: SparkSession, data_dir: str, warehouse: Warehous
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     drain(follow_events(stream_table(spark, data_dir, "seismic_events"), warehouse))
-    return canonical_columns(warehouse.table(*LIVE_EVENTS).read())
+    return canonical_columns(LIVE_EVENTS.read(warehouse))
 
 
 @job
@@ -99,5 +90,4 @@ def stream_feed_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Catch up on the stream of feed polls and return each revision once, with how long it went unseen."""
     warehouse = warehouse or Warehouse.scratch(spark)
     drain(follow_feed(stream_table(spark, data_dir, "feed_snapshots"), warehouse))
-    notices = warehouse.table(*NOTICES).read().drop(_NOTICE_LAYOUT.partition)
-    return notices.withColumn("delay_seconds", whole_seconds_between("updated_time", "first_seen"))
+    return NOTICES.read(warehouse).withColumn("delay_seconds", whole_seconds_between("updated_time", "first_seen"))

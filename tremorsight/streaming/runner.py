@@ -14,14 +14,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tremorsight.session import local_rows
+from tremorsight.frames import local_rows
 from tremorsight.warehouse import Layout, Table, Warehouse
 from tremorsight.warehouse.loading import append_rest, leftover_rows
 
 BY_INGEST_MONTH = Layout("ingest_month", dated_by="ingest_time", monthly=True)
 
 
+@dataclass(frozen=True)
+class Output:
+    """A table that a stream keeps for its readers."""
+
+    layer: str
+    name: str
+    schema: str
+    layout: Layout
+
+    def table(self, warehouse: Warehouse) -> Table:
+        """The table, created if absent, so that it can be read before the first batch."""
+        table = warehouse.table(self.layer, self.name, self.layout)
+        table.create(self.schema)
+        return table
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The declared columns of the table's current rows."""
+        return self.table(warehouse).read().select(*StructType.fromDDL(self.schema).names)
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch: its rows, its number and the id of the stream's checkpoint."""
@@ -50,14 +71,14 @@ class Batch:
         append_rest(table, rows, leftovers)
 
 
-def each_batch(stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Batch], None]) -> DataStreamWriter:
+def each_batch(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Batch], None]) -> DataStreamWriter:
     """A writer that hands every batch to ``handle``. Start it with any trigger, or :func:`drain` it."""
     context = warehouse.spark.sparkContext
 
-    def on_batch(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, number, context.getLocalProperty("sql.streaming.queryId")))
+    def on_batch(batch_rows: DataFrame, number: int) -> None:
+        handle(Batch(batch_rows, number, context.getLocalProperty("sql.streaming.queryId")))
 
-    return stream.writeStream.option("checkpointLocation", warehouse.checkpoint(name)).foreachBatch(on_batch)
+    return rows.writeStream.option("checkpointLocation", warehouse.checkpoint(name)).foreachBatch(on_batch)
 
 
 def drain(writer: DataStreamWriter) -> None:

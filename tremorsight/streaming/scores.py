@@ -2,35 +2,49 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tremorsight.frames import broadcast_if_small, cached, cut_lineage
 from tremorsight.functions.hours import hour_of, hour_start
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import human_rows
 from tremorsight.operators.spikes import has_hours, score_on_totals, spike_test
-from tremorsight.operators.windows import SLOT, events_reaching, last_hour, per_hour, window_hours
+from tremorsight.operators.windows import SLOT, events_reaching, last_hour, window_hours
 from tremorsight.plans.mart.spike import BY_HOUR_MONTH
 from tremorsight.plans.mart.variants import SCORE_COLUMNS
 from tremorsight.plans.stage.events import BY_EVENT_MONTH
 from tremorsight.registry import job
-from tremorsight.session import cached, cut_lineage
-from tremorsight.sources.tables import read_table, stream_table
-from tremorsight.streaming.runner import BY_INGEST_MONTH, Batch, drain, each_batch
+from tremorsight.sources.tables import SCHEMAS, read_table, stream_table
+from tremorsight.streaming.runner import BY_INGEST_MONTH, Batch, Output, drain, each_batch
 from tremorsight.warehouse import Warehouse
 from tremorsight.warehouse.incremental import merge, upsert
 
-LIVE_SCORES = ("mart", "live_event_scores")
-FINAL_SCORES = ("mart", "final_event_scores")
-LATE_ROWS = ("raw", "late_pageviews")
+_SCORE_SCHEMA = (
+    "baseline_hours BIGINT, response_hours BIGINT, baseline_avg DOUBLE, spike_threshold DOUBLE, "
+    "peak_views BIGINT, spike_detected BOOLEAN"
+)
+
+LIVE_SCORES = Output(
+    "mart", "live_event_scores", f"event_id STRING, event_time TIMESTAMP, {_SCORE_SCHEMA}", BY_EVENT_MONTH
+)
+FINAL_SCORES = Output(
+    "mart",
+    "final_event_scores",
+    f"event_id STRING, event_time TIMESTAMP, closed_at TIMESTAMP, {_SCORE_SCHEMA}, data_completeness_flag BOOLEAN",
+    BY_EVENT_MONTH,
+)
+LATE_ROWS = Output(
+    "raw", "late_pageviews", f"{SCHEMAS['api_pageviews']}, deadline TIMESTAMP, batch_no BIGINT", BY_INGEST_MONTH
+)
 
 # Articles are fetched about daily and two hours behind, so a day and a half lets a regular fetch in.
 LATENESS_HOURS = 36
 
 
-def _add_views(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy(*new.drop("views").columns).agg(F.sum("views").alias("views"))
+def _add_views(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop("views").columns).agg(F.sum("views").alias("views"))
 
 
 def _counted(api: DataFrame) -> DataFrame:
@@ -40,18 +54,18 @@ def _counted(api: DataFrame) -> DataFrame:
 def follow_scores(api: DataFrame, raw_events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each known earthquake's score current: add a batch to the hour totals, rescore whom it reaches."""
     totals = warehouse.table("stage", "live_hour_totals", BY_HOUR_MONTH)
-    scores = warehouse.table(*LIVE_SCORES, BY_EVENT_MONTH)
+    scores = LIVE_SCORES.table(warehouse)
     events = cut_lineage(timed_events(raw_events))
 
     def update(batch: Batch) -> None:
-        with cached(batch.rows.groupBy("hour", "hour_ts").agg(F.sum("views").alias("views"))) as added:
+        with cached(_add_views(batch.rows)) as added:
             if batch.is_new_to(totals):
                 merge(totals, added, _add_views, batch.progress)
-            reached = cut_lineage(events_reaching(events, added))
-        rescored = score_on_totals(reached, totals.read().select("hour", "views"))
-        upsert(scores, rescored.select("event_id", "event_time", *SCORE_COLUMNS), "event_id", scope=reached)
+            reached = events_reaching(events, added)
+            rescored = score_on_totals(reached, totals.read().select("hour", "views"))
+            upsert(scores, rescored.select("event_id", "event_time", *SCORE_COLUMNS), "event_id", reached)
 
-    return each_batch(_counted(api).select("hour", "hour_ts", "views"), warehouse, "live_event_scores", update)
+    return each_batch(_counted(api).select("hour", "hour_ts", "views"), warehouse, LIVE_SCORES.name, update)
 
 
 def follow_closing_windows(
@@ -67,9 +81,8 @@ def follow_closing_windows(
     ``read_events`` gives the raw events as they are now. A quake that becomes known after its window
     has closed is scored with the next batch.
     """
-    arrivals = warehouse.table("stage", "live_hour_arrivals", BY_HOUR_MONTH)
-    scores = warehouse.table(*FINAL_SCORES, BY_EVENT_MONTH)
-    late = warehouse.table(*LATE_ROWS, BY_INGEST_MONTH)
+    arrived = warehouse.table("stage", "live_hour_arrivals", BY_HOUR_MONTH)
+    scores, late = FINAL_SCORES.table(warehouse), LATE_ROWS.table(warehouse)
     closing_hour = last_hour() + 1 + lateness_hours
 
     def update(batch: Batch) -> None:
@@ -77,41 +90,48 @@ def follow_closing_windows(
         if not batch.is_new_to(scores):
             return
         clock_before = scores.progress().get("clock")
-        events = cut_lineage(timed_events(read_events()))
-        with cached(batch.rows.groupBy("hour", "hour_ts", "arrival").agg(F.sum("views").alias("views"))) as added:
+        added = _add_views(batch.rows.select("hour", "hour_ts", "arrival", "views"))
+        with cached(added), cached(timed_events(read_events())) as events:
             (clock,) = added.agg(F.greatest(F.max("arrival"), F.lit(clock_before))).first()
-            if batch.is_new_to(arrivals):
-                merge(arrivals, added, _add_views, batch.progress)
-
-        deadlines = window_hours(events).groupBy("hour").agg(F.min(closing_hour).alias("deadline"))
-        missed = batch.rows.join(per_hour(deadlines), "hour").where(
-            F.greatest("arrival", F.lit(clock_before)) >= F.col("deadline")
-        )
-        batch.set_aside(late, missed.withColumn("deadline", hour_start("deadline")).drop("hour", "arrival"))
-
-        due = events.where(closing_hour <= F.lit(clock))
-        if scores.exists():
-            due = due.join(scores.read(), "event_id", "left_anti")
-        in_time = (
-            window_hours(due)
-            .hint("merge")
-            .join(arrivals.read(), "hour")
-            .where(F.col("arrival") < closing_hour)
-            .groupBy(*SLOT, "hour")
-            .agg(F.sum("views").alias("views"))
-        )
-        # A window without hours on both sides gets a row of nulls, so that it too is closed for good.
-        final = due.join(spike_test(in_time), list(SLOT), "left").select(
-            "event_id",
-            "event_time",
-            hour_start(closing_hour).alias("closed_at"),
-            *SCORE_COLUMNS,
-            F.coalesce(has_hours(), F.lit(False)).alias("data_completeness_flag"),
-        )
-        upsert(scores, final, "event_id", {**batch.progress, "clock": clock})
+            if batch.is_new_to(arrived):
+                merge(arrived, added, _add_views, batch.progress)
+            batch.set_aside(late, _late_rows(batch.rows, events, closing_hour, clock_before))
+            due = events.where(closing_hour <= F.lit(clock)).join(scores.read(), "event_id", "left_anti")
+            final = _final_scores(due, arrived.read(), closing_hour)
+            upsert(scores, final, "event_id", due, {**batch.progress, "clock": clock})
 
     timed = _counted(api).withColumn("arrival", hour_of("ingest_time"))
-    return each_batch(timed, warehouse, "final_event_scores", update)
+    return each_batch(timed, warehouse, FINAL_SCORES.name, update)
+
+
+def _late_rows(rows: DataFrame, events: DataFrame, closing_hour: Column, clock: int | None) -> DataFrame:
+    """The rows that came after the ``deadline`` of their hour: the closing of the first window that holds it."""
+    deadlines = window_hours(events).groupBy("hour").agg(F.min(closing_hour).alias("deadline"))
+    return (
+        rows.join(broadcast_if_small(deadlines), "hour")
+        .where(F.greatest("arrival", F.lit(clock)) >= F.col("deadline"))
+        .withColumn("deadline", hour_start("deadline"))
+        .drop("hour", "arrival")
+    )
+
+
+def _final_scores(due: DataFrame, arrived: DataFrame, closing_hour: Column) -> DataFrame:
+    """Score events on what arrived in time. One without hours on both sides gets nulls, so that it is closed too."""
+    in_time = (
+        window_hours(due)
+        .hint("merge")
+        .join(arrived, "hour")
+        .where(F.col("arrival") < closing_hour)
+        .groupBy(*SLOT, "hour")
+        .agg(F.sum("views").alias("views"))
+    )
+    return due.join(spike_test(in_time), list(SLOT), "left").select(
+        "event_id",
+        "event_time",
+        hour_start(closing_hour).alias("closed_at"),
+        *SCORE_COLUMNS,
+        F.coalesce(has_hours(), F.lit(False)).alias("data_completeness_flag"),
+    )
 
 
 @job
@@ -120,7 +140,7 @@ def stream_event_window_scores(spark: SparkSession, data_dir: str, warehouse: Wa
     warehouse = warehouse or Warehouse.scratch(spark)
     raw_events = read_table(spark, data_dir, "seismic_events")
     drain(follow_scores(stream_table(spark, data_dir, "api_pageviews"), raw_events, warehouse))
-    return warehouse.table(*LIVE_SCORES).read().select("event_id", *SCORE_COLUMNS)
+    return LIVE_SCORES.read(warehouse).drop("event_time")
 
 
 @job
@@ -131,4 +151,4 @@ def stream_closed_window_scores(
     warehouse = warehouse or Warehouse.scratch(spark)
     api = stream_table(spark, data_dir, "api_pageviews")
     drain(follow_closing_windows(api, lambda: read_table(spark, data_dir, "seismic_events"), warehouse, lateness_hours))
-    return warehouse.table(*FINAL_SCORES).read().drop(BY_EVENT_MONTH.partition)
+    return FINAL_SCORES.read(warehouse)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorsight.functions.hours import utc_date
-from tremorsight.session import cached
 from tremorsight.warehouse.table import Table
 
 # Beyond this many separate runs of days, a filter names one overall range and lists the days.
@@ -19,11 +18,16 @@ _MAX_RANGES = 32
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The raw rows that a table has yet to take in, and the mark to store once it has."""
+    """The raw rows that a table has yet to take in, and the mark to store once it has.
+
+    ``behind`` says that the raw table was given in a state older than the mark, as happens when a
+    series of runs is started over. Such a state holds nothing new.
+    """
 
     rows: DataFrame
     mark: dict
     found: bool
+    behind: bool = False
 
 
 def arrivals(raw: DataFrame, mark: dict | None) -> Arrivals:
@@ -31,7 +35,8 @@ def arrivals(raw: DataFrame, mark: dict | None) -> Arrivals:
 
     The mark follows ``ingest_time``, never the time that the data is about, so late revisions and
     late hours are not skipped. It also holds the number of rows per ingest day. A fetch that was
-    loaded after a newer one changes that number, and reading then goes back to its day.
+    loaded after a newer one changes that number, and reading then goes back to its day. Of older rows
+    only ``ingest_time`` is read, which is the same for a whole load and so takes next to no space.
     """
     ingested = F.col("ingest_time")
     through, counted = (mark["through"], mark["rows_by_day"]) if mark else (None, {})
@@ -47,6 +52,8 @@ def arrivals(raw: DataFrame, mark: dict | None) -> Arrivals:
     )
     backdated = {row.day for row in days if row.n_seen != counted.get(row.day.isoformat(), 0)}
     reached = max((row.last for row in days), default=None)
+    if through is not None and (reached is None or reached < through):
+        return Arrivals(raw.limit(0), mark, found=False, behind=True)
     return Arrivals(
         rows=raw.where(unseen | within_days(ingested, backdated)),
         mark={"through": reached, "rows_by_day": {row.day.isoformat(): row.n_rows for row in days}},
@@ -79,46 +86,82 @@ def progress_of(table: Table) -> dict:
     return {} if table.is_empty() else table.progress()
 
 
+def rewritten_partitions(table: Table, version: int) -> set[date]:
+    """The partitions that were rewritten after ``version``."""
+    then, now = table.partition_folders(version), table.partition_folders()
+    return {day for day in then.keys() | now.keys() if then.get(day) != now.get(day)}
+
+
 def rewritten_since(table: Table, version: int) -> tuple[DataFrame, DataFrame]:
     """The rows then and now of the partitions that were rewritten after ``version``."""
-    then, now = table.partition_folders(version), table.partition_folders()
-    days = {day for day in then.keys() | now.keys() if then.get(day) != now.get(day)}
-    return table.read(days, version) if then else table.read(()), table.read(days)
+    days = rewritten_partitions(table, version)
+    then = table.read(days, version) if table.partition_folders(version) else table.read(())
+    return then, table.read(days)
+
+
+def changes_since(table: Table, version: int, view: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that a table lost or gained after ``version``, told apart by ``is_current``.
+
+    ``view`` picks the rows and columns that matter to the reader, so that other changes are not
+    listed. It must keep the table's key.
+    """
+    then, now = map(view, rewritten_since(table, version))
+    both = then.withColumn("is_current", F.lit(False)).union(now.withColumn("is_current", F.lit(True)))
+    tallied = both.groupBy(*now.columns).agg(F.count("*").alias("_states"), F.max("is_current").alias("is_current"))
+    return tallied.where(F.col("_states") == 1).drop("_states")
 
 
-def upsert(
-    table: Table, rows: DataFrame, key: str, progress: dict | None = None, *, scope: DataFrame | None = None
-) -> None:
+def replace_days(table: Table, days: Collection[date], rows: DataFrame, progress: dict | None = None) -> None:
+    """Replace the rows of some days in a table that has so few of them that it is partitioned by month."""
+    months = {day.replace(day=1) for day in days}
+    kept = table.read(months).where(~within_days(F.col(table.layout.dated_by), days))
+    table.replace(months, kept.unionByName(table.layout.with_partition(rows)), progress)
+
+
+def upsert(table: Table, rows: DataFrame, key: str, scope: DataFrame, progress: dict | None = None) -> None:
     """Insert or replace rows by ``key``, where null is a key like any other.
 
-    ``scope`` may list the keys that were recomputed; those without a new row are deleted. Only
-    partitions that lose or gain a row are rewritten, and a row may move between partitions.
+    ``scope`` lists the keys that were recomputed, each with the time that places its new row. A key
+    without a new row is deleted. Only partitions that lose or gain a row are rewritten, and a row may
+    move between partitions.
     """
     if table.is_empty():
         table.overwrite(rows, progress)
         return
-    layout = table.layout
-    with cached(layout.with_partition(rows)) as rows:
-        keys = (rows if scope is None else scope).select(F.col(key).alias("_key"))
-        same_key = F.col(key).eqNullSafe(F.col("_key"))
-        outgoing = table.read().join(keys, same_key, "left_semi")
-        days = layout.partitions_of(outgoing.unionByName(rows))
-        table.replace(days, table.read(days).join(keys, same_key, "left_anti").unionByName(rows), progress)
+    days = _partitions_touched(table, scope, key)
+    kept = _by_key(table.read(days), scope, key, "left_anti")
+    table.replace(days, kept.unionByName(table.layout.with_partition(rows)), progress)
 
 
 def merge(
     table: Table,
     rows: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
     progress: dict | None = None,
+    *,
+    moving_key: str | None = None,
 ) -> set[date]:
-    """Merge rows into a table in which a key never leaves its partition; return the partitions hit.
+    """Merge rows into the partitions that they fall into, and return those partitions.
 
-    ``combine`` gets the stored rows of those partitions and the new rows, and returns what is to be
-    stored. All other partitions are neither read nor written. Cache ``rows`` if they are costly.
+    ``combine`` gets the stored rows of these partitions together with the new rows, and reduces them to
+    what is to be stored. If a new row can move a key to another partition, name that ``moving_key``: the
+    partitions that now hold such keys are then merged too. All others are left alone.
     """
-    layout = table.layout
-    table.create(rows.schema)
-    days = layout.partitions_of(rows)
-    table.replace(days, combine(table.read(days).select(*rows.columns), rows), progress)
+    if table.is_empty():
+        table.overwrite(combine(rows), progress)
+        return set(table.partition_folders())
+    days = _partitions_touched(table, rows, moving_key) if moving_key else table.layout.partitions_of(rows)
+    table.replace(days, combine(table.read(days).select(*rows.columns).union(rows)), progress)
     return days
+
+
+def _partitions_touched(table: Table, rows: DataFrame, key: str) -> set[date]:
+    """The partitions that rows fall into, and those that hold their keys now."""
+    layout = table.layout
+    holding = _by_key(table.read(), rows, key, "left_semi").select(layout.partition)
+    return layout.partitions_of(holding.union(layout.with_partition(rows).select(layout.partition)))
+
+
+def _by_key(stored: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    keys = listed.select(F.col(key).alias("_key")).distinct()
+    return stored.join(keys, F.col(key).eqNullSafe(F.col("_key")), how)

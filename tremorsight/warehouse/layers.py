@@ -6,9 +6,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorsight.files import Folder
 from tremorsight.functions.text import sql_string
-from tremorsight.session import shared_folder, unique_name
-from tremorsight.sources.files import Folder
+from tremorsight.session import scratch_path, unique_name
 from tremorsight.warehouse.table import Layout, Table
 
 # raw keeps what was loaded, stage cleans and aligns it, and mart holds what people read.
@@ -27,7 +27,7 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the shared folder, for a job that was given none."""
         name = unique_name("warehouse")
-        return cls(spark, f"{shared_folder(spark)}/{name}", f"{name}_")
+        return cls(spark, scratch_path(spark, name), f"{name}_")
 
     def table(self, layer: str, name: str, layout: Layout | None = None) -> Table:
         """A table of a layer, which need not exist yet."""

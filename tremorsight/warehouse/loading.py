@@ -15,8 +15,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorsight.frames import cached
 from tremorsight.functions.hours import utc_date
-from tremorsight.session import cached
 from tremorsight.warehouse.table import Table
 
 log = logging.getLogger(__name__)
@@ -64,13 +64,11 @@ def load_documents(
     ``fetched_at``, ``outcome``, ``n_rows`` and ``n_bad_items``; ``flatten`` turns those into raw rows.
     The target is partitioned by the day of the fetch.
     """
-    parsed = parse(documents)
-    target.create(flatten(parsed).schema)
+    target.create(flatten(parse(documents)).schema)
     ledger = ledger_of(target)
-    if ledger.exists():
-        parsed = parse(documents.join(ledger.read(), origin, "left_anti"))
+    pending = documents.join(ledger.read(), origin, "left_anti") if ledger.exists() else documents
 
-    with cached(parsed):
+    with cached(parse(pending.hint("rebalance"))) as parsed:
         tally = (
             parsed.groupBy(utc_date("fetched_at").alias("day"), "outcome")
             .agg(F.count("*").alias("n"), F.sum("n_rows").alias("n_rows"), F.sum("n_bad_items").alias("n_bad"))

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorsight.files import Folder
+from tremorsight.frames import appender, local_rows
 from tremorsight.functions.hours import utc_date
 from tremorsight.functions.text import sql_string
-from tremorsight.session import local_rows, unique_name
-from tremorsight.sources.files import Folder
+from tremorsight.session import unique_name
+from tremorsight.warehouse.catalog import register_folder
 
 _NOTES = "_versions"
 
@@ -85,8 +87,14 @@ class Table:
 
     def version(self) -> int:
         """The number of the current state; 0 before the first write."""
-        notes = [name for name in self._files.names(_NOTES) if name.endswith(".json")]
-        return int(notes[-1].removesuffix(".json")) if notes else 0
+        # Notes are numbered without gaps, so a few probes find the last of any number of them.
+        found, stride = 0, 1
+        while stride:
+            if self._files.has(_note_name(found + stride)):
+                found, stride = found + stride, stride * 2
+            else:
+                stride //= 2
+        return found
 
     def exists(self) -> bool:
         """Whether the table was created or written, and not dropped since."""
@@ -119,7 +127,7 @@ class Table:
         if partitions is None and not note.rewritten:
             return reader.parquet(f"{self.path}/{note.folder}").select(*schema.names)
         folders = self._partition_folders(note)
-        paths = [f"{self.path}/{folders[day]}" for day in folders if partitions is None or day in partitions]
+        paths = [f"{self.path}/{folders[day]}" for day in sorted(folders) if partitions is None or day in partitions]
         if not paths:
             return local_rows(self.spark, [], schema)
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
@@ -142,17 +150,13 @@ class Table:
 
         Columns of the table that the rows lack read as null.
         """
-        self.create(rows.schema)
-        note = self._note()
-        unknown = set(rows.columns) - set(StructType.fromJson(note.schema).names)
-        if unknown:
-            raise ValueError(f"{self.path} has no column {', '.join(sorted(unknown))}")
+        note = self._note_for(rows)
         if note.rewritten:
             raise ValueError(f"{self.path} is kept by replacing partitions and takes no appends")
-        self._write(rows, note.folder, rebalance=True)
+        self._write(rows, note.folder)
 
     def overwrite(self, rows: DataFrame, progress: dict | None = None, *, rebalance: bool = True) -> None:
-        """Replace all rows at once. Turn ``rebalance`` off if each task already holds a file's worth."""
+        """Replace all rows at once. Turn ``rebalance`` off if each task already holds one file's worth."""
         folder = self._new_folder()
         schema = self._write(rows, folder, rebalance)
         self._publish(_Note(folder, schema.jsonValue(), self.layout.partition, progress=progress or {}))
@@ -171,8 +175,7 @@ class Table:
         rebalance: bool = True,
     ) -> None:
         """Replace some partitions at once by ``rows``; those that get no rows end up empty."""
-        self.create(rows.schema)
-        note = self._note()
+        note = self._note_for(rows)
         rewritten = dict(note.rewritten)
         if partitions:
             folder = self._new_folder()
@@ -188,12 +191,8 @@ class Table:
     def register(self, name: str) -> None:
         """Point a name in Spark's catalog at the current rows, as an external table."""
         note = self._existing_note()
-        partitioned = f"PARTITIONED BY ({note.partition})" if note.partition else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({StructType.fromJson(note.schema).toDDL()}) USING parquet "
-            f"{partitioned} LOCATION {sql_string(self._files.uri(note.folder))}"
-        )
+        columns = StructType.fromJson(note.schema).toDDL()
+        register_folder(self.spark, name, self._files.uri(note.folder), columns, note.partition)
         root = self._files.uri()
         partitions = [
             f"PARTITION ({note.partition} = '{day}') LOCATION {sql_string(f'{root}/{folder}')}"
@@ -213,7 +212,7 @@ class Table:
         finished = [name for name in self._files.names() if "version=" < name < f"version={current + 1:08d}"]
         return [f"{self.path}/{name}" for name in finished if name not in used]
 
-    def _write(self, rows: DataFrame, folder: str, rebalance: bool) -> StructType:
+    def _write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> StructType:
         partition_by = self.layout.partition_by
         rows = self.layout.with_partition(rows)
         if rebalance and partition_by:
@@ -221,7 +220,7 @@ class Table:
             rows = rows.hint("rebalance", *partition_by)
         if self.layout.cluster_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.layout.cluster_by)
-        rows.write.mode("append").partitionBy(partition_by).parquet(f"{self.path}/{folder}")
+        appender(rows).partitionBy(partition_by).parquet(f"{self.path}/{folder}")
         return rows.schema.toNullable()
 
     def _new_folder(self) -> str:
@@ -237,7 +236,7 @@ class Table:
 
     def _note(self, version: int | None = None) -> _Note:
         number = self.version() if version is None else version
-        return _Note(**json.loads(self._files.read_text(f"{_NOTES}/{number:08d}.json"))) if number else _Note()
+        return _Note(**json.loads(self._files.read_text(_note_name(number)))) if number else _Note()
 
     def _existing_note(self, version: int | None = None) -> _Note:
         note = self._note(version)
@@ -245,7 +244,22 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return note
 
+    def _note_for(self, rows: DataFrame) -> _Note:
+        """The current state of the table, which is created if need be and must have a place for the rows."""
+        self.create(rows.schema)
+        note = self._note()
+        stored = {(each.name, each.dataType.simpleString()) for each in StructType.fromJson(note.schema)}
+        if unknown := sorted(set(rows.dtypes) - stored):
+            raise ValueError(f"{self.path} has no column {', '.join(map(' '.join, unknown))}")
+        if note.partition != self.layout.partition:
+            raise ValueError(f"{self.path} is partitioned by {note.partition}, not by {self.layout.partition}")
+        return note
+
     def _publish(self, note: _Note) -> None:
         draft = f"{_NOTES}/{unique_name('draft')}"
         self._files.write_text(draft, json.dumps(dataclasses.asdict(note)))
-        self._files.rename(draft, f"{_NOTES}/{self.version() + 1:08d}.json")
+        self._files.rename(draft, _note_name(self.version() + 1))
+
+
+def _note_name(version: int) -> str:
+    return f"{_NOTES}/{version:08d}.json"
