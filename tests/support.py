@@ -1,17 +1,58 @@
-"""Comparing Spark results with each other and with DuckDB."""
+"""Running jobs in tests, and comparing their results with each other and with DuckDB."""
 
+import contextlib
+import functools
+import io
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tremorsight.frames import local_rows
+from tremorsight.session import build_session
 from tremorsight.sources.tables import SCHEMAS
 
 
+def start_session(folder: Path) -> SparkSession:
+    """A local session that keeps its files in a folder. Its odd time zone exposes code that assumes UTC."""
+    settings = {
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+    }
+    spark = build_session("local[*]", settings)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def start_cases(request: pytest.FixtureRequest, run: Callable[..., Any]) -> Callable[..., Any]:
+    """Start ``run`` for the parameters of every selected test that uses a fixture, a few at a time.
+
+    Small jobs spend most of their time planning on one core. Returns a function that takes the same
+    parameters and waits for that result.
+    """
+    pool = ThreadPoolExecutor(6)
+    request.addfinalizer(functools.partial(pool.shutdown, cancel_futures=True))
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected if request.fixturename in test.fixturenames]
+    running = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+    return lambda **case: running[frozenset(case.items())].result()
+
+
 def sample_folder(size: str) -> str:
     """One of the folders of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
@@ -72,3 +113,21 @@ def by_key(rows: DataFrame, *keys: str) -> dict:
     keyed = {(row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys)): row for row in found}
     assert len(keyed) == len(found), f"{keys} is not unique"
     return keyed
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], kind: str, values: Iterable) -> list:
+    """The result of an expression for each of some values of one SQL type."""
+    rows = local_rows(spark, [(value,) for value in values], f"value {kind}")
+    return rows.select(expression(F.col("value"))).toArrow().column(0).to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, with its scans in full."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def files_under(folder: str | Path) -> set[Path]:
+    """All files in a folder and below it."""
+    return {path for path in Path(folder).rglob("*") if path.is_file()}

@@ -1,5 +1,5 @@
 -- What the statements beside the jobs share. Times are cast to plain TIMESTAMP in UTC.
-WITH
+WITH RECURSIVE
 raw_events AS (
     SELECT * REPLACE (timezone('UTC', event_time) AS event_time, timezone('UTC', updated_time) AS updated_time,
                       timezone('UTC', ingest_time) AS ingest_time)
@@ -52,6 +52,26 @@ region_around AS (
            (epoch_us(hour_ts) - epoch_us(event_time)) // 3600000000 AS hours_from_event
     FROM quakes JOIN series ON article = region AND hour_ts BETWEEN window_start AND window_end
 ),
+-- Every located quake with its sequence, found by comparing all pairs and following all links.
+located AS (
+    SELECT *, radians(latitude) AS phi, radians(longitude) AS lam FROM quakes
+    WHERE event_time IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
+),
+close_pairs AS MATERIALIZED (
+    SELECT a.event_id AS source, b.event_id AS target
+    FROM located AS a JOIN located AS b ON b.event_time BETWEEN a.window_start AND a.window_end
+    WHERE sin((a.phi - b.phi) / 2) ^ 2 + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ^ 2 <= sin(25 / 6371) ^ 2
+),
+chained (origin, member) AS (
+    SELECT event_id, event_id FROM located UNION SELECT origin, target FROM chained JOIN close_pairs ON source = member
+),
+sequences AS (
+    SELECT origin AS event_id, min(member) AS sequence_id, count(*) AS n_events, min(event_time) AS sequence_start,
+           max(event_time) AS sequence_end,
+           first(member ORDER BY magnitude DESC NULLS LAST, event_time, member) AS main_event_id
+    FROM chained JOIN located ON located.event_id = member
+    GROUP BY origin
+),
 -- Every series value with the number, sum and sum of squares of the 72 hours before it.
 with_past AS (
     SELECT *, count(views) OVER past AS n, sum(views) OVER past AS s, sum(views::HUGEINT * views) OVER past AS q

@@ -89,8 +89,12 @@ def with_trailing_baseline(series: DataFrame, hours: int = HALF_WINDOW_HOURS) ->
     return series.withColumn("baseline", earlier.without(too_old).pack())
 
 
-def spiking_hours(series: DataFrame) -> DataFrame:
-    """The hours in which an article rises above the mean and reaches the threshold of its own past."""
+def rises_above_baseline() -> Column:
+    """Whether a row's views reach the threshold of its ``baseline``. Staying level with a flat one is no rise."""
     baseline = Moments.unpack("baseline")
-    spikes = (baseline.n >= MIN_HOURS) & (baseline.excess("views") > 0) & baseline.reached_by("views")
-    return with_trailing_baseline(series).where(spikes)
+    return (baseline.excess("views") > 0) & baseline.reached_by("views")
+
+
+def spiking_hours(series: DataFrame) -> DataFrame:
+    """The hours in which an article rises above its own past, if enough of that is known."""
+    return with_trailing_baseline(series).where((F.col("baseline.n") >= MIN_HOURS) & rises_above_baseline())

@@ -100,6 +100,7 @@ def align_articles(slots: DataFrame, series: DataFrame, after: int = HALF_WINDOW
     blocks = F.sequence(floor_div(hour - HALF_WINDOW_HOURS - after, _BLOCK_HOURS), floor_div(hour, _BLOCK_HOURS))
     return (
         slots.withColumn("block", floor_div(first_hour(), _BLOCK_HOURS))
+        .hint("merge")
         .join(series.withColumn("block", F.explode(blocks)), ["article", "block"])
         .where(hour.between(first_hour(), last_hour(after)))
     )

@@ -10,11 +10,12 @@ _PACKAGE = Path(__file__).parent
 _DEFINITIONS = _PACKAGE / "definitions.sql"
 
 
+def with_definitions(select: str) -> str:
+    """Complete a statement with the definitions that all of them share, such as ``quakes`` and ``series``."""
+    return f"{_DEFINITIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{select})"
+
+
 def statements(folder: Path = _PACKAGE) -> dict[str, str]:
-    """Every statement under a folder by name, complete with the definitions that they share."""
-    shared = _DEFINITIONS.read_text(encoding="utf-8")
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(folder.rglob("*.sql"))
-        if path != _DEFINITIONS
-    }
+    """Every statement under a folder by name, ready to run."""
+    paths = sorted(set(folder.rglob("*.sql")) - {_DEFINITIONS})
+    return {path.stem: with_definitions(path.read_text(encoding="utf-8")) for path in paths}

@@ -1,16 +1 @@
-WITH RECURSIVE located AS (
-    SELECT *, radians(latitude) AS phi, radians(longitude) AS lam FROM quakes
-    WHERE event_time IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
-),
-links AS MATERIALIZED (
-    SELECT a.event_id AS source, b.event_id AS target
-    FROM located AS a JOIN located AS b ON b.event_time BETWEEN a.window_start AND a.window_end
-    WHERE sin((a.phi - b.phi) / 2) ^ 2 + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ^ 2 <= sin(25 / 6371) ^ 2
-),
-reached (origin, member) AS (
-    SELECT event_id, event_id FROM located UNION SELECT origin, target FROM reached JOIN links ON source = member
-)
-SELECT origin AS event_id, min(member) AS sequence_id, count(*) AS n_events, min(event_time) AS sequence_start,
-       max(event_time) AS sequence_end, first(member ORDER BY magnitude DESC NULLS LAST, event_time, member) AS main_event_id
-FROM reached JOIN located ON located.event_id = member
-GROUP BY origin
+SELECT * FROM sequences

@@ -4,11 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorsight.frames import cut_lineage
+from tremorsight.functions.stats import Moments
 from tremorsight.operators.components import with_component
-from tremorsight.operators.events import timed_events
+from tremorsight.operators.events import regional_events, timed_events
 from tremorsight.operators.neighbours import with_neighbours
+from tremorsight.operators.pageviews import series_of
 from tremorsight.operators.proximity import Reach, linked_cells, with_cell
-from tremorsight.operators.windows import HALF_WINDOW_HOURS
+from tremorsight.operators.windows import (
+    ARTICLE_SLOT,
+    HALF_WINDOW_HOURS,
+    align_articles,
+    article_slots,
+    baseline_of,
+    for_events,
+    response_of,
+    with_slot,
+)
 from tremorsight.registry import job
 from tremorsight.sources.feed import payload_extras, split_ids
 from tremorsight.sources.tables import read_table
@@ -65,6 +76,44 @@ def aftershock_sequences(
     return sequences_of(read_table(spark, data_dir, "seismic_events"), Reach(km, hours))
 
 
+@job
+def sequence_attention_spike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one verdict per aftershock sequence, on the article about its main shock's region.
+
+    Scored one by one, aftershocks repeat their main shock's spike, and a foreshock's response inflates
+    its baseline. Here the baseline lies before the sequence's first quake, and the response after the main one.
+    """
+    raw = read_table(spark, data_dir, "seismic_events")
+    mains = sequences_of(raw).where(F.col("event_id") == F.col("main_event_id"))
+    mains = cut_lineage(mains.join(regional_events(raw, "magnitude"), "event_id"))
+    starts = with_slot(mains.select("sequence_id", "article", F.col("sequence_start").alias("event_time")))
+
+    slots = article_slots(mains.unionByName(starts, allowMissingColumns=True))
+    sides = cut_lineage(
+        align_articles(slots, series_of(read_table(spark, data_dir, "api_pageviews"), mains))
+        .groupBy(*ARTICLE_SLOT)
+        .agg(Moments.of(baseline_of()).pack().alias("baseline"), F.max(response_of()).alias("peak_views"))
+    )
+    before = for_events(starts, sides, ARTICLE_SLOT).select("sequence_id", "baseline")
+    baseline = Moments.unpack("baseline")
+    return (
+        for_events(mains, sides.drop("baseline"), ARTICLE_SLOT)
+        .join(before, "sequence_id")
+        .where((baseline.n >= 2) & F.col("peak_views").isNotNull())
+        .select(
+            "sequence_id",
+            "n_events",
+            "main_event_id",
+            "magnitude",
+            "article",
+            baseline.mean.alias("baseline_avg"),
+            baseline.threshold().alias("spike_threshold"),
+            "peak_views",
+            baseline.reached_by("peak_views").alias("spike_detected"),
+        )
+    )
+
+
 @job
 def event_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids under which networks report one and the same earthquake.

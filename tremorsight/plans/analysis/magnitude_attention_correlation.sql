@@ -13,7 +13,8 @@ ranked AS (
     SELECT *, (rank() OVER by_size + count(*) OVER by_size) / 2 AS magnitude_rank,
            (rank() OVER by_ratio + count(*) OVER by_ratio) / 2 AS ratio_rank
     FROM classed
-    WINDOW by_size AS (PARTITION BY depth_class ORDER BY magnitude), by_ratio AS (PARTITION BY depth_class ORDER BY ratio)
+    WINDOW by_size AS (PARTITION BY depth_class ORDER BY magnitude),
+           by_ratio AS (PARTITION BY depth_class ORDER BY ratio)
 )
 SELECT depth_class, count(*) AS n_events,
        CASE WHEN count(*) >= 3 THEN nullif(corr(magnitude, ratio), 'nan') END AS pearson,

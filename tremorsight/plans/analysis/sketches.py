@@ -1,13 +1,9 @@
 """Estimates over the dump table from small mergeable summaries, where exact answers would shuffle it all."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorsight.frames import cut_lineage
+from tremorsight.frames import broadcast_if_small
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import dump_counts, dump_rows
 from tremorsight.operators.windows import SLOT, first_hour, for_events, in_baseline, last_hour, window_hours
@@ -20,7 +16,8 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 _BLOCK_HOURS = 8
-_SUMMARY_ROWS = 500_000
+# A title of half a percent stands out eightyfold from the mean of this many buckets.
+_TITLE_BUCKETS = 16_384
 
 
 def _sketch(*names: str) -> Column:
@@ -109,50 +106,27 @@ def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pool_light_titles(rows: DataFrame, error: float, chunk_rows: int = _SUMMARY_ROWS) -> DataFrame:
-    """Sum positive views per day and title, pooling the long tail under a null title before the shuffle.
-
-    Each task takes its rows in chunks, and pools the titles that have at most the share ``error`` of
-    their day's views in the chunk. So a title loses at most that share of the day overall, day totals
-    stay exact, and a chunk passes on about ``1 / error`` rows per day at most (lossy counting; Manku and
-    Motwani, 2002).
-    """
-
-    def summed(table: pa.Table, *keys: str) -> pa.Table:
-        sums = table.group_by(list(keys), use_threads=False).aggregate([("views", "sum")])
-        return sums.select([*keys, "views_sum"]).rename_columns([*keys, "views"])
-
-    def pooled(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        titles = summed(pa.Table.from_batches(chunk), "view_date", "article")
-        days = summed(titles, "view_date")
-        day_views = days["views"].take(pc.index_in(titles["view_date"], days["view_date"]))
-        heavy = titles["views"].to_numpy() > day_views.to_numpy() * error
-        named = titles.set_column(1, "article", pc.if_else(heavy, titles["article"], None))
-        return summed(named, "view_date", "article").to_batches()
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= chunk_rows:
-                yield from pooled(chunk)
-                chunk = []
-        if chunk:
-            yield from pooled(chunk)
-
-    viewed = rows.where(F.col("views") > 0).select("view_date", "article", "views")
-    summaries = viewed.mapInArrow(summarise, viewed.schema.toNullable())
-    return summaries.groupBy("view_date", "article").agg(F.sum("views").alias("approx_views"))
-
-
 @job
-def approx_heavy_titles(spark: SparkSession, data_dir: str, share: float = 0.005, error: float = 0.0002) -> DataFrame:
+def approx_heavy_titles(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """Find the titles that take at least a ``share`` of a day's views over all projects.
 
-    None of them is missed. Estimates are never too high, and too low by at most ``error`` times the
-    day's views, so titles just under the share may appear as well.
+    A first scan sums each day's views in hash buckets of titles (Cormode and Muthukrishnan, 2005). A heavy
+    title can only lie in a heavy bucket, so a second scan sums just the titles of those. The long tail is
+    never shuffled, and the figures that remain are exact.
     """
-    titles = cut_lineage(pool_light_titles(read_table(spark, data_dir, "dump_pageviews"), error))
-    days = titles.groupBy("view_date").agg(F.sum("approx_views").alias("day_views"))
-    heavy = F.col("article").isNotNull() & (F.col("approx_views") >= F.col("day_views") * (share - error))
-    return titles.join(days, "view_date").where(heavy)
+    bucket = F.pmod(F.xxhash64("article"), F.lit(_TITLE_BUCKETS))
+    rows = read_table(spark, data_dir, "dump_pageviews").where(F.col("views") > 0).withColumn("bucket", bucket)
+    views, day_views = F.sum("views").alias("approx_views"), F.col("day_views")
+    is_heavy = F.col("approx_views") / day_views >= share
+    heavy_buckets = (
+        rows.groupBy("view_date", "bucket")
+        .agg(views)
+        .withColumn("day_views", F.sum("approx_views").over(Window.partitionBy("view_date")))
+        .where(is_heavy)
+    )
+    return (
+        rows.join(broadcast_if_small(heavy_buckets), ["view_date", "bucket"])
+        .groupBy("view_date", "article")
+        .agg(views, F.max(day_views).alias("day_views"))
+        .where(is_heavy)
+    )

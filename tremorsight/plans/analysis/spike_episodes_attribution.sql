@@ -1,4 +1,6 @@
-WITH runs AS (SELECT *, hour_ts - to_hours(row_number() OVER (PARTITION BY article ORDER BY hour_ts)) AS run FROM spiking),
+WITH runs AS (
+    SELECT *, hour_ts - to_hours(row_number() OVER (PARTITION BY article ORDER BY hour_ts)) AS run FROM spiking
+),
 episodes AS (
     SELECT article, min(hour_ts) AS start_ts, max(hour_ts) AS end_ts, count(*) AS n_hours, max(views) AS peak_views
     FROM runs GROUP BY article, run

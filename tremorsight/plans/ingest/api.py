@@ -32,6 +32,36 @@ def plan_requests(articles: DataFrame, run_time: datetime, endpoint: Endpoint =
     return requests.withColumns({"url": endpoint.url(), "request_params": request_params()})
 
 
+def plan_backfill(articles: DataFrame, api: DataFrame) -> DataFrame:
+    """The requests that cover each missing hour of some articles exactly once.
+
+    Each article should have a count for every hour between the first and the last of the whole
+    table. Gaps are found between neighbouring counts, so the missing hours are never spelled out.
+    """
+    tracked = articles.select("article").distinct()
+    counted = human_rows(api).where(F.col("views").isNotNull()).select("article", "hour").distinct()
+    # A post just outside each end turns a late start, an early end and no data at all into plain gaps.
+    fence = api.agg(F.array(hour_of(F.min("hour_ts")) - 1, hour_of(F.max("hour_ts")) + 1)).scalar()
+    posts = tracked.withColumn("fence", fence).select("article", F.explode("fence").alias("hour"))
+
+    following = F.lead("hour").over(Window.partitionBy("article").orderBy("hour"))
+    gaps = (
+        counted.join(tracked, "article", "left_semi")
+        .unionByName(posts)
+        .select("article", (F.col("hour") + 1).alias("first"), (following - 1).alias("last"))
+        .where(F.col("first") <= F.col("last"))
+    )
+    start = F.col("start")
+    end = F.least(start + REQUEST_SPAN_HOURS, "last")
+    return gaps.withColumn("start", F.explode(F.sequence("first", "last", F.lit(REQUEST_SPAN_HOURS + 1)))).select(
+        "article",
+        hour_start(start).alias("start_ts"),
+        hour_start(end).alias("end_ts"),
+        (end - start + 1).alias("n_hours"),
+        (F.col("last") - F.col("first") + 1).alias("gap_hours"),
+    )
+
+
 def load_responses(responses: DataFrame, target: Table, endpoint: Endpoint = DEFAULT_ENDPOINT) -> DocumentReport:
     """Append one row per hourly item of every response that ``target`` has not seen yet."""
     flatten = functools.partial(item_rows, endpoint=endpoint)
@@ -61,34 +91,8 @@ def api_response_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 @job
 def api_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the requests that would fill every hole in the series of the tracked articles.
-
-    Each article should have a count for every hour between the first and the last of the whole
-    table. Gaps are found between neighbouring counts, so the missing hours are never spelled out.
-    """
-    api = read_table(spark, data_dir, "api_pageviews")
-    tracked = read_table(spark, data_dir, "tracked_articles").select("article").distinct()
-    counted = human_rows(api).where(F.col("views").isNotNull()).select("article", "hour").distinct()
-    # A post just outside each end turns a late start, an early end and no data at all into plain gaps.
-    fence = api.agg(F.array(hour_of(F.min("hour_ts")) - 1, hour_of(F.max("hour_ts")) + 1)).scalar()
-    posts = tracked.withColumn("fence", fence).select("article", F.explode("fence").alias("hour"))
-
-    following = F.lead("hour").over(Window.partitionBy("article").orderBy("hour"))
-    gaps = (
-        counted.join(tracked, "article", "left_semi")
-        .unionByName(posts)
-        .select("article", (F.col("hour") + 1).alias("first"), (following - 1).alias("last"))
-        .where(F.col("first") <= F.col("last"))
-    )
-    start = F.col("start")
-    end = F.least(start + REQUEST_SPAN_HOURS, "last")
-    return gaps.withColumn("start", F.explode(F.sequence("first", "last", F.lit(REQUEST_SPAN_HOURS + 1)))).select(
-        "article",
-        hour_start(start).alias("start_ts"),
-        hour_start(end).alias("end_ts"),
-        (end - start + 1).alias("n_hours"),
-        (F.col("last") - F.col("first") + 1).alias("gap_hours"),
-    )
+    """Plan the requests that would fill every hole in the series of the tracked articles."""
+    return plan_backfill(read_table(spark, data_dir, "tracked_articles"), read_table(spark, data_dir, "api_pageviews"))
 
 
 @job

@@ -6,6 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,13 +161,8 @@ def _append(
     lines: DataFrame, files: Sequence[Row], target: Table | None, projects: Collection[str] | None
 ) -> dict[str, int]:
     """Parse the lines of some files and append those that are kept, counting all outcomes in the same pass."""
-    tally = Observation()
-    judged = parse_lines(lines).select("file_name", "project", "article", "views", line_outcome(projects))
-    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in LINE_OUTCOMES]
-    kept = judged.observe(tally, *counts).where(F.col("outcome") == "kept").drop("outcome")
     if target is None:
-        kept.write.format("noop").mode("append").save()
-        return tally.get
+        return _count(lines, projects)
 
     stamps = local_rows(lines.sparkSession, files, "file_name STRING, view_date DATE, view_hour BIGINT")
     stamps = stamps.withColumn("ingested_at", F.lit(datetime.now(UTC)))
@@ -175,10 +171,29 @@ def _append(
         # A file has one load time, so the rest of a half-loaded file takes that of the first half.
         both = stamps.union(leftovers.select(*stamps.columns))
         stamps = both.groupBy("file_name", "view_date", "view_hour").agg(F.min("ingested_at").alias("ingested_at"))
+    kept, tally = _kept_lines(lines, projects)
     append_rest(target, kept.join(broadcast_if_small(stamps), "file_name", "left"), leftovers)
+    try:
+        return tally.get
+    except Py4JJavaError:
+        # If there was nothing to append, Spark has dropped the counting along with the empty shuffle.
+        return _count(lines, projects)
+
+
+def _count(lines: DataFrame, projects: Collection[str] | None) -> dict[str, int]:
+    kept, tally = _kept_lines(lines, projects)
+    kept.write.format("noop").mode("append").save()
     return tally.get
 
 
+def _kept_lines(lines: DataFrame, projects: Collection[str] | None) -> tuple[DataFrame, Observation]:
+    """The parsed lines that a load keeps, and a tally of all outcomes that fills as they are written."""
+    tally = Observation()
+    judged = parse_lines(lines).select("file_name", "project", "article", "views", line_outcome(projects))
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in LINE_OUTCOMES]
+    return judged.observe(tally, *counts).where(F.col("outcome") == "kept").drop("outcome"), tally
+
+
 def _record(target: Table | None, names: Collection[str], outcome: str) -> None:
     if target and names:
         entries = [(name, outcome, datetime.now(UTC)) for name in names]

@@ -9,10 +9,9 @@ from http import HTTPStatus
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.files import Folder
 from tremorsight.frames import appender, cut_lineage, local_rows
 from tremorsight.sources.api import DEFAULT_ENDPOINT, Endpoint
-from tremorsight.sources.tables import columns_of, read_table
+from tremorsight.sources.tables import columns_of, has_table, read_table
 from tremorsight.sources.web import DEFAULT_CLIENT, WebClient, fetch
 
 
@@ -36,7 +35,7 @@ def _land(answers: DataFrame, data_dir: str, table: str, id_column: str) -> dict
     """Append answers under ids above all that the table has, and count the calls and the failed ones."""
     spark = answers.sparkSession
     last_id = 0
-    if Folder(spark, data_dir).has(f"{table}.parquet"):
+    if has_table(spark, data_dir, table):
         (last_id,) = read_table(spark, data_dir, table).agg(F.zeroifnull(F.max(id_column))).first()
     numbered = cut_lineage(answers.withColumn(id_column, F.monotonically_increasing_id() + (last_id + 1)))
     appender(numbered.select(*columns_of(table))).parquet(f"{data_dir}/{table}.parquet")

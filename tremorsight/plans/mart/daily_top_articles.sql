@@ -8,5 +8,6 @@ ranked AS (
 SELECT today.*, yesterday.rank_no AS previous_rank
 FROM ranked AS today
 LEFT JOIN ranked AS yesterday
-  ON yesterday.project = today.project AND yesterday.article = today.article AND yesterday.view_date = today.view_date - 1
+  ON yesterday.project = today.project AND yesterday.article = today.article
+ AND yesterday.view_date = today.view_date - 1
 WHERE today.rank_no <= 10

@@ -1,6 +1,7 @@
 WITH dump_totals AS (
     SELECT hour_ts,
-           sum(if(project = 'en.pedia' AND article IN (SELECT article FROM tracked_articles), views, 0))::BIGINT AS views
+           sum(if(project = 'en.pedia' AND article IN (SELECT article FROM tracked_articles), views, 0))::BIGINT
+               AS views
     FROM counts GROUP BY hour_ts
 ),
 around AS (

@@ -4,11 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small, cut_lineage
+from tremorsight.functions.hours import hour_start, plus_hours, whole_seconds_between
 from tremorsight.operators.events import regional_events
 from tremorsight.operators.pageviews import article_series, series_of, summed_by_hour
 from tremorsight.operators.ranks import summarise_with_median
-from tremorsight.operators.spikes import score_on_regions
-from tremorsight.operators.windows import ARTICLE_SLOT, align_articles, baseline_of, hours_from_event, response_of
+from tremorsight.operators.spikes import rises_above_baseline, score_on_regions, with_baseline
+from tremorsight.operators.windows import (
+    ARTICLE_SLOT,
+    align_articles,
+    article_slots,
+    baseline_of,
+    for_events,
+    hours_from_event,
+    in_baseline,
+    response_of,
+)
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
 
@@ -54,6 +64,32 @@ def event_control_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame
     return lifts.select("event_id", "article", "article_ratio", "control_ratio", adjusted)
 
 
+@job
+def attention_lead_time(spark: SparkSession, data_dir: str, response_hours: int = 6) -> DataFrame:
+    """Say who was first to notice each earthquake whose region's article spiked: its readers or the feed.
+
+    ``lead_seconds`` runs from the end of the first spiking hour to the first poll that listed the quake,
+    so it is positive where the readers were ahead. ``first_magnitude`` is what that poll reported.
+    """
+    raw = read_table(spark, data_dir, "seismic_events")
+    events = regional_events(raw, "magnitude")
+    series = series_of(read_table(spark, data_dir, "api_pageviews"), events)
+    keys = ["block", *ARTICLE_SLOT]
+    onsets = (
+        with_baseline(align_articles(article_slots(events), series, response_hours), keys)
+        .where(~in_baseline() & rises_above_baseline())
+        .groupBy(*keys)
+        .agg(hour_start(F.min("hour")).alias("onset_hour"))
+    )
+    first = F.min(F.struct("ingest_time", "updated_time", "magnitude"))
+    reports = raw.groupBy("event_id").agg(
+        first.magnitude.alias("first_magnitude"), first.ingest_time.alias("first_listed")
+    )
+    lead = whole_seconds_between(plus_hours("onset_hour", 1), "first_listed").alias("lead_seconds")
+    noticed = for_events(events, onsets, ARTICLE_SLOT).join(reports, "event_id")
+    return noticed.select("event_id", "article", "magnitude", "first_magnitude", "first_listed", "onset_hour", lead)
+
+
 @job
 def event_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the course of regional attention over all earthquakes of each whole magnitude.
@@ -73,7 +109,7 @@ def event_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     # The hours on either side of a quake both have offset 0, where the quake must count only once.
     repeats_offset = (offset == 0) & (F.col("hour") > F.col("first_response_hour"))
     ratios = (
-        align_articles(slots.hint("merge"), series)
+        align_articles(slots, series)
         .withColumns(
             {
                 "hours_from_event": hours_from_event(),

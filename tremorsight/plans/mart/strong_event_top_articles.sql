@@ -14,7 +14,8 @@ pages AS (
 SELECT event_id,
        (row_number() OVER (
            PARTITION BY event_id ORDER BY s_post * n_pre - s_pre * n_post DESC, project, article))::INTEGER AS rank_no,
-       project, article, s_pre / n_pre AS baseline_avg, s_post / n_post AS response_avg, response_avg - baseline_avg AS gain
+       project, article, s_pre / n_pre AS baseline_avg, s_post / n_post AS response_avg,
+       response_avg - baseline_avg AS gain
 FROM pages JOIN sides USING (event_id)
 WHERE s_post * n_pre > s_pre * n_post
 QUALIFY rank_no <= 20

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small, cut_lineage
 from tremorsight.functions.hours import day_of, hour_start
-from tremorsight.functions.stats import Moments, exact
+from tremorsight.functions.stats import exact
 from tremorsight.operators.events import STRONG_MAGNITUDE, strong_events
 from tremorsight.operators.latest import top_k
 from tremorsight.operators.pageviews import dump_counts, loaded_hours
-from tremorsight.operators.spikes import has_hours, spike_test, with_baseline
+from tremorsight.operators.spikes import has_hours, rises_above_baseline, spike_test, with_baseline
 from tremorsight.operators.windows import (
     SLOT,
     align_totals,
@@ -81,9 +81,8 @@ def strong_event_project_response(
         .join(totals, ["hour", "project"], "left")
         .fillna({"views": 0})
     )
-    keys, baseline = [*SLOT, "project"], Moments.unpack("baseline")
-    alarming = baseline.reached_by("views") & (baseline.excess("views") > 0)
-    onset = hour_start(F.min(F.when(alarming, response_of("hour"))))
+    keys = [*SLOT, "project"]
+    onset = hour_start(F.min(F.when(rises_above_baseline(), response_of("hour"))))
     scores = spike_test(with_baseline(filled, keys), keys, onset_hour=onset).where(F.col("baseline_hours") >= 2)
     return for_events(events, scores).select(
         "event_id", "project", "baseline_avg", "spike_threshold", "peak_views", "onset_hour"

@@ -13,6 +13,7 @@ from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import (
     WATCHED_ARTICLES,
     article_series,
+    current_counts,
     dump_counts,
     hour_totals,
     loaded_hours,
@@ -69,6 +70,23 @@ def event_spike_from_dumps(spark: SparkSession, data_dir: str, project: str = EN
     return scores.select("event_id", *SCORE_COLUMNS, has_hours().alias("data_completeness_flag"))
 
 
+@job
+def event_agent_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score earthquakes on the views of people, spiders and other programs separately.
+
+    Machines have no reason to care about a quake. Where their traffic rises as much as that of people,
+    the cause is more likely a crawl or a change in counting than public attention.
+    """
+    events = timed_events(read_table(spark, data_dir, "seismic_events"))
+    counts = current_counts(read_table(spark, data_dir, "api_pageviews"))
+    totals = counts.groupBy(hour_of("hour_ts").alias("hour"), "agent").agg(F.sum("views").alias("views"))
+    scores = spike_test(align_totals(events, totals), [*SLOT, "agent"], response_avg=F.avg(response_of()))
+    lift = F.try_divide("response_avg", "baseline_avg").alias("lift")
+    return for_events(events, scores).select(
+        "event_id", "agent", "baseline_avg", "response_avg", lift, "spike_detected"
+    )
+
+
 @job
 def seasonal_spike_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each hour after an earthquake with the same hour of the day before it.

@@ -13,70 +13,78 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorsight.frames import cut_lineage
 from tremorsight.functions.hours import HOUR_MICROS, hour_of_day, hour_start
 from tremorsight.operators.events import has_plausible_magnitude, regional_events
 from tremorsight.operators.pageviews import series_of
-from tremorsight.operators.windows import HALF_WINDOW_HOURS, last_hour
+from tremorsight.operators.windows import HALF_WINDOW_HOURS
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
 
 HALF_LIVES_HOURS = (2.0, 4.0, 8.0, 16.0, 32.0)
 
-_FIT_SCHEMA = "article STRING, event_hour BIGINT, exposure DOUBLE, height DOUBLE, half_life_hours DOUBLE"
+_FIT_SCHEMA = (
+    "article STRING, event_hour BIGINT, hour BIGINT, onset_motion DOUBLE, excess DOUBLE, response DOUBLE, "
+    "all_responses DOUBLE, half_life_hours DOUBLE"
+)
 _FIT_ITERATIONS = 300
-_SMALLEST_STEP = 0.001
 # Updates shrink a useless response without ever reaching 0; under this many views an hour it is none.
 _SMALLEST_HEIGHT = 0.01
 
 
 def fit_responses(excess: DataFrame, onsets: DataFrame, half_lives: Sequence[float], hours: int) -> DataFrame:
-    """The ``height`` of each onset's response, with the half-life that fits its article best.
+    """The fitted ``response`` of each onset in each observed hour, under the half-life that suits its article best.
 
     Both inputs have at most one row per article and hour, so a task's share is as long as the calendar
     however many quakes a region has. ``exposure`` is the part of an onset's first hour that follows it.
+    In the arrays below the axes are half-life, onset and hours since the onset.
     """
-
-    def fit(key: tuple[str], observed: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+    age = np.arange(hours + 1)
+    decay = 0.5 ** (age / np.array(half_lives)[:, None])
+
+    def overlaps(onset_hours: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each onset, the onsets near enough to share hours with it, and the products of their shapes."""
+        own = np.arange(len(onset_hours))[:, None]
+        first = np.searchsorted(onset_hours, onset_hours - hours)[:, None]
+        end = np.searchsorted(onset_hours, onset_hours + hours, side="right")[:, None]
+        padded = first + np.arange((end - first).max())
+        near = np.minimum(padded, end - 1)
+        gap = np.abs(onset_hours[near] - onset_hours[own])
+        # When the later of two responses starts, the earlier one is a plain exponential.
+        tails = (shapes * decay[:, None]).cumsum(axis=2)
+        products = decay[:, gap] * tails[:, np.maximum(own, near), hours - gap]
+        return near, np.where(near == own, np.square(shapes).sum(axis=2, keepdims=True), products) * (padded < end)
+
+    def fit(observed: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
         if observed.empty or starts.empty:
-            return starts.assign(height=0.0, half_life_hours=np.nan)
-        seen, onset_hours = observed["hour"].to_numpy(), starts["event_hour"].to_numpy()
-        # Gaps longer than a response are closed up, so that a stray date does not stretch the time line.
-        marks = np.union1d(seen, onset_hours)
-        places = np.diff(marks, prepend=marks[0]).clip(max=hours + 1).cumsum()
-        at_seen, at_onset = places[np.searchsorted(marks, seen)], places[np.searchsorted(marks, onset_hours)]
-        target, is_seen = np.zeros((2, places[-1] + hours + 1))
-        target[at_seen], is_seen[at_seen] = observed["excess"], 1.0
-        unexposed = 1 - starts["exposure"].to_numpy()
-
-        def add_up(heights: np.ndarray, shape: np.ndarray) -> np.ndarray:
-            """The sum of all responses in each observed hour."""
-            curve = np.convolve(np.bincount(at_onset, heights, places[-1] + 1), shape)
-            curve[at_onset] -= heights * unexposed
-            return curve * is_seen
-
-        def match(curve: np.ndarray, shape: np.ndarray) -> np.ndarray:
-            """The product of a curve with the shape of each response."""
-            return np.correlate(curve, shape)[at_onset] - curve[at_onset] * unexposed
-
-        fits = []
-        for half_life in half_lives:
-            shape = 0.5 ** (np.arange(hours + 1) / half_life)
-            # Multiplicative updates (Lee and Seung, 2001) keep every height non-negative.
-            heights, pull = np.ones(len(starts)), match(target, shape).clip(min=0)
-            for _ in range(_FIT_ITERATIONS):
-                steps = heights * (pull / match(add_up(heights, shape), shape).clip(min=1e-12) - 1)
-                heights += steps
-                if np.abs(steps).max() < _SMALLEST_STEP:
-                    break
-            fits.append((np.square(target - add_up(heights, shape)).sum(), half_life, heights))
-        _, half_life, heights = min(fits, key=lambda candidate: candidate[:2])
-        return starts.assign(height=heights * (heights >= _SMALLEST_HEIGHT), half_life_hours=half_life)
-
-    by_article = excess.select("article", "hour", "excess").groupBy("article")
-    return by_article.cogroup(onsets.select("article", "event_hour", "exposure").groupBy("article")).applyInPandas(
-        fit, _FIT_SCHEMA
-    )
+            return pd.DataFrame()
+        observed, starts = observed.sort_values("hour"), starts.sort_values("event_hour")
+        seen, target, onset_hours = (each.to_numpy() for each in (observed.hour, observed.excess, starts.event_hour))
+        rows = np.searchsorted(seen, onset_hours[:, None] + age).clip(max=len(seen) - 1)
+        is_seen = seen[rows] == onset_hours[:, None] + age
+        shapes = decay[:, None] * is_seen
+        shapes[:, :, 0] *= starts.exposure.to_numpy()
+        pull = (shapes * target[rows]).sum(axis=2).clip(min=0)
+        near, products = overlaps(onset_hours, shapes)
+
+        # Multiplicative updates (Lee and Seung, 2001) keep every height non-negative.
+        heights = np.ones_like(pull)
+        for _ in range(_FIT_ITERATIONS):
+            heights *= pull / ((products * heights[:, near]).sum(axis=2) + 1e-12)
+        explained = (heights * (2 * pull - (products * heights[:, near]).sum(axis=2))).sum(axis=1)
+        best = explained.argmax()
+
+        onset, rows = np.nonzero(is_seen)[0], rows[is_seen]
+        responses = shapes[best][is_seen] * np.where(heights[best] < _SMALLEST_HEIGHT, 0, heights[best])[onset]
+        fitted = starts.drop(columns="exposure").iloc[onset]
+        return fitted.assign(
+            hour=seen[rows],
+            excess=target[rows],
+            response=responses,
+            all_responses=np.bincount(rows, responses)[rows],
+            half_life_hours=float(half_lives[best]),
+        )
+
+    return excess.groupBy("article").cogroup(onsets.groupBy("article")).applyInPandas(fit, _FIT_SCHEMA)
 
 
 @job
@@ -106,23 +114,11 @@ def overlapping_event_attribution(
     )
     series = series_of(read_table(spark, data_dir, "api_pageviews"), events).where(F.col("views") >= 0)
     usual = F.median("views").over(Window.partitionBy("article", hour_of_day("hour")))
-    excess = cut_lineage(series.select("article", "hour", (F.col("views") - usual).alias("excess")))
-
-    age = F.col("hour") - F.col("event_hour")
-    shape = F.when(age == 0, F.col("exposure")).otherwise(F.pow(0.5, age / F.col("half_life_hours")))
-    # An hour lies in the responses of at most one onset per hour of their length.
-    all_responses = F.sum("response").over(Window.partitionBy("article", "hour"))
-    hours = (
-        fit_responses(excess, onsets, half_lives, response_hours)
-        .join(onsets.drop("exposure"), ["article", "event_hour"])
-        .withColumn("hour", F.explode(F.sequence("event_hour", last_hour(response_hours))))
-        .hint("merge")
-        .join(excess, ["article", "hour"])
-        .withColumn("response", F.col("height") * shape)
-        .withColumn("onset_share", F.zeroifnull(F.try_divide("response", all_responses)))
-    )
+    excess = series.repartition("article").select("article", "hour", (F.col("views") - usual).alias("excess"))
+    hours = fit_responses(excess, onsets, half_lives, response_hours)
+
     part, excess_views = F.col("motion") / F.col("onset_motion"), F.greatest("excess", F.lit(0.0))
-    share = F.col("onset_share") * part
+    share = F.zeroifnull(F.try_divide("response", "all_responses")) * part
     return events.join(hours.hint("merge"), ["article", "event_hour"]).select(
         "event_id",
         "article",

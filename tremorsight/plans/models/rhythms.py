@@ -39,14 +39,18 @@ def daily_profiles(series: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int) -> DataFrame:
-    """Add each ``profile``'s ``cluster_no`` and its ``distance`` from the mean of that cluster."""
+    """Add each ``profile``'s ``cluster_no`` and its ``distance`` from the mean of that cluster.
+
+    There are never more clusters than distinct profiles.
+    """
     profiles = cut_lineage(profiles)
-    if profiles.isEmpty():
+    n_clusters = min(n_clusters, profiles.select("profile").distinct().count())
+    if n_clusters < 2:
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=n_clusters, seed=seed, initSteps=4, tol=0.0, maxIter=_MAX_ITERATIONS)
+        learner = KMeans(k=n_clusters, seed=seed, initSteps=n_clusters, tol=0.0, maxIter=_MAX_ITERATIONS)
         return learner.setPredictionCol("cluster_no").fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:

@@ -4,7 +4,8 @@ WITH fetched AS (
     FROM raw_api
 )
 SELECT project, article, access, agent, ingest_time, start_ts, end_ts,
-       date_diff('hour', start_ts, end_ts) + 1 AS hours_requested, count(DISTINCT hour_ts) FILTER (asked) AS hours_returned,
+       date_diff('hour', start_ts, end_ts) + 1 AS hours_requested,
+       count(DISTINCT hour_ts) FILTER (asked) AS hours_returned,
        count(DISTINCT hour_ts) FILTER (asked AND views IS NOT NULL) AS hours_with_views,
        count(*) - hours_returned AS n_extra_rows, hours_with_views = hours_requested AS is_complete
 FROM fetched

@@ -1,7 +1,8 @@
 WITH span AS (SELECT unnest(generate_series(min(hour_ts), max(hour_ts), INTERVAL 1 HOUR)) AS hour_ts FROM raw_dump),
 hourly AS (
     SELECT hour_ts, count(DISTINCT ingested_at) AS n_loads, count(project) AS n_rows,
-           count(DISTINCT (project, article)) FILTER (project IS NOT NULL) AS n_keys, min(ingested_at) AS first_loaded_at
+           count(DISTINCT (project, article)) FILTER (project IS NOT NULL) AS n_keys,
+           min(ingested_at) AS first_loaded_at
     FROM span LEFT JOIN raw_dump USING (hour_ts)
     GROUP BY hour_ts
 ),

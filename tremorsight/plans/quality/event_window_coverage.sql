@@ -8,7 +8,8 @@ flagged AS (
     WHERE hour_ts BETWEEN window_start AND window_end
 ),
 figures AS (
-    SELECT event_id, count(*) FILTER (seen AND pre) AS baseline_hours, count(*) FILTER (seen AND NOT pre) AS response_hours,
+    SELECT event_id, count(*) FILTER (seen AND pre) AS baseline_hours,
+           count(*) FILTER (seen AND NOT pre) AS response_hours,
            count(*) FILTER (NOT seen) AS missing_hours, max(gap) AS longest_gap_hours
     FROM (SELECT *, count(*) FILTER (NOT seen) OVER (PARTITION BY event_id, stretch) AS gap FROM flagged)
     GROUP BY event_id

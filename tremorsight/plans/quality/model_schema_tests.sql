@@ -1,5 +1,7 @@
 -- Tests that a model passes by its very construction are stated as 0.
-WITH scored AS (SELECT count(views) FILTER (pre) AS n FROM observed_around GROUP BY event_id HAVING count(DISTINCT pre) = 2),
+WITH scored AS (
+    SELECT count(views) FILTER (pre) AS n FROM observed_around GROUP BY event_id HAVING count(DISTINCT pre) = 2
+),
 results (model_name, column_name, test_name, n_failures) AS (VALUES
     ('seismic_events_latest', 'event_id', 'unique', 0),
     ('seismic_events_latest', 'event_id', 'not_null', (SELECT count(*) FROM latest WHERE event_id IS NULL)),

@@ -1,12 +1,10 @@
-WITH cells AS (
-    SELECT 'seismic_events' AS source_table, unnest(['event_id', 'event_time', 'ingest_time']) AS column_name,
-           unnest([event_id IS NULL, event_time IS NULL, ingest_time IS NULL]) AS fails
-    FROM seismic_events
-    UNION ALL
-    SELECT 'api_pageviews', unnest(['project', 'article', 'hour_ts', 'ingest_time']),
-           unnest([project IS NULL, article IS NULL, hour_ts IS NULL, ingest_time IS NULL])
-    FROM api_pageviews
+WITH tests (source_table, column_name, n_rows, n_filled) AS (
+    SELECT 'seismic_events', 'event_id', count(*), count(event_id) FROM seismic_events
+    UNION ALL SELECT 'seismic_events', 'event_time', count(*), count(event_time) FROM seismic_events
+    UNION ALL SELECT 'seismic_events', 'ingest_time', count(*), count(ingest_time) FROM seismic_events
+    UNION ALL SELECT 'api_pageviews', 'project', count(*), count(project) FROM api_pageviews
+    UNION ALL SELECT 'api_pageviews', 'article', count(*), count(article) FROM api_pageviews
+    UNION ALL SELECT 'api_pageviews', 'hour_ts', count(*), count(hour_ts) FROM api_pageviews
+    UNION ALL SELECT 'api_pageviews', 'ingest_time', count(*), count(ingest_time) FROM api_pageviews
 )
-SELECT source_table, column_name, count(*) AS n_rows, count(*) FILTER (fails) AS n_failures, n_failures = 0 AS passed
-FROM cells
-GROUP BY source_table, column_name
+SELECT source_table, column_name, n_rows, n_rows - n_filled AS n_failures, n_failures = 0 AS passed FROM tests

@@ -1,4 +1,6 @@
-WITH runs (run_no, cutoff) AS (VALUES (1, TIMESTAMP '2025-03-14'), (2, TIMESTAMP '2025-03-24'), (3, TIMESTAMP 'infinity')),
+WITH runs (run_no, cutoff) AS (
+    VALUES (1, TIMESTAMP '2025-03-14'), (2, TIMESTAMP '2025-03-24'), (3, TIMESTAMP 'infinity')
+),
 stored AS (
     SELECT run_no, event_id, event_time, magnitude, depth_km
     FROM runs JOIN raw_events ON ingest_time < cutoff

@@ -5,7 +5,8 @@ cleaned AS (
         article)), '_') AS title
     FROM spellings
 )
-SELECT project, CASE WHEN title[1] BETWEEN 'a' AND 'z' THEN upper(title[1]) || title[2:] ELSE title END AS canonical_title,
+SELECT project,
+       CASE WHEN title[1] BETWEEN 'a' AND 'z' THEN upper(title[1]) || title[2:] ELSE title END AS canonical_title,
        count(*) AS n_spellings, sum(views)::BIGINT AS total_views,
        first(article ORDER BY views DESC, article) AS main_spelling
 FROM cleaned

@@ -54,6 +54,11 @@ def columns_of(name: str) -> list[str]:
     return StructType.fromDDL(SCHEMAS[name]).names
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds an input table."""
+    return Folder(spark, data_dir).has(f"{name}.parquet") or _warehouse_table(spark, data_dir, name) is not None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     if stored := _warehouse_table(spark, data_dir, name):

@@ -32,6 +32,11 @@ class DocumentReport:
     n_rows: int
     n_bad_items: int
 
+    @property
+    def troubled(self) -> bool:
+        """Whether any document or item was left out."""
+        return bool(self.n_bad_items or self.documents.keys() - {LOADED})
+
 
 def ledger_of(target: Table) -> Table:
     """The table that lists every origin a load into ``target`` has dealt with, and how."""
@@ -85,6 +90,5 @@ def load_documents(
     for group in tally:
         outcomes[group.outcome] += group.n
     report = DocumentReport(dict(outcomes), sum(g.n_rows for g in tally), sum(g.n_bad for g in tally))
-    troubled = report.n_bad_items or outcomes.keys() - {LOADED}
-    log.log(logging.WARNING if troubled else logging.INFO, "%s; details are in %s", report, ledger.path)
+    log.log(logging.WARNING if report.troubled else logging.INFO, "%s; details are in %s", report, ledger.path)
     return report
