@@ -11,10 +11,11 @@ from tests.awkward import awkward_tables
 from tests.by_hand import dump_rows_by_hand, without_load_time
 from tests.rows import at, dump_name, dump_row, frame, manifest, quake, write_dumps
 from tests.stops import StoppingWarehouse
-from tests.support import records
+from tests.support import plan_of, records
 from tremorsight.plans.ingest.dumps import dump_line_quarantine, load_folder, load_manifests
 from tremorsight.plans.ingest.lifecycle import create_table, drop_table, reset_table
 from tremorsight.plans.ingest.manifests import manifests_for_events
+from tremorsight.sources.dumps import DumpFolder
 from tremorsight.sources.manifests import read_manifest_files
 from tremorsight.sources.tables import raw_table, read_table
 
@@ -97,6 +98,16 @@ def test_a_file_that_gives_no_rows_is_loaded_all_the_same(tmp_path, warehouse, l
     assert (report.loaded_files, report.n_rows, report.lines["other_project"]) == ([FIRST], 0, len(lines))
 
 
+def test_the_lines_of_an_outsized_file_are_dealt_out(spark, folder, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    dice = random.Random(1)
+    write_dumps(Path(folder), {THIRD: [dice.randbytes(500).hex().encode() for _ in range(10_000)]})
+    source = DumpFolder(spark, folder)
+    assert "Exchange" not in plan_of(source.lines([FIRST, SECOND]))
+    per_task = [n for _, n in source.lines(FILES).groupBy(F.spark_partition_id()).agg(F.count("line")).collect()]
+    assert sum(per_task) == 10_007 and max(per_task) < 5_000
+
+
 def test_a_run_that_stopped_half_way_through_a_file_is_completed(spark, folder, warehouse):
     half = frame(spark, "dump_pageviews", [dump_row("de.pedia", "Beben", at(0), 3)])
     raw_table(warehouse, "dump_pageviews").append(half.withColumn("file_name", F.lit(FIRST)))

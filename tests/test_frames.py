@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
-from tremorsight.frames import broadcast_if_small, cut_lineage
+from tremorsight.frames import broadcast_if_small, cut_lineage, join_summary
 from tremorsight.session import shared_folder, side_by_side
 
 
@@ -34,3 +34,15 @@ def test_steps_side_by_side_give_their_results_in_order_and_pass_on_errors(spark
     assert side_by_side(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, spark.range(3).count, lambda: 1 // 0)
+
+
+def test_a_hot_group_gets_its_summary_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(90_000, numPartitions=16).withColumn("key", F.when(F.col("id") % 30 == 0, F.col("id")))
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    found = joined.toArrow().to_pandas()
+    assert found["count"].value_counts().to_dict() == {87_000: 87_000, 1: 3_000}
+    assert found.task.value_counts().max() < 20_000

@@ -34,6 +34,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The length of a file in bytes."""
+        return self._system.getFileStatus(self._at(name)).getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._at(name))

@@ -55,6 +55,17 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give rows the summary of their group, in a way that lets Spark split a hot group over many tasks.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and a summary is already
+    partitioned by its keys. Joining on a packed copy of the keys makes it shuffle the summary once more.
+    Null keys match each other.
+    """
+    packed = F.struct(*keys).alias("_keys")
+    return rows.select("*", packed).join(summary.select("*", packed).drop(*keys), "_keys", how).drop("_keys")
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds rows to a folder.
 

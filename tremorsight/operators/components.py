@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.frames import cut_lineage
+from tremorsight.frames import cut_lineage, join_summary
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -51,4 +51,4 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their leaders; a node without a leader stays."""
     lookup = leaders.select(F.col("node").alias(name), F.col("leader").alias("_next"))
-    return rows.join(lookup, name, "left").withColumn(name, F.coalesce("_next", name)).drop("_next")
+    return join_summary(rows, lookup, [name], "left").withColumn(name, F.coalesce("_next", name)).drop("_next")

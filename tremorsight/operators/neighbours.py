@@ -8,7 +8,7 @@ aggregates within a block, so each instant only has to visit its own offset in t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.frames import cut_lineage
+from tremorsight.frames import cut_lineage, join_summary
 from tremorsight.functions.columns import floor_div, named
 from tremorsight.functions.hours import HOUR_MICROS, SECOND_MICROS
 from tremorsight.operators.events import strength
@@ -28,7 +28,7 @@ def with_neighbours(events: DataFrame, hours: int) -> DataFrame:
     events = cut_lineage(events.select("event_id", "magnitude", instant, strength().alias("strength")))
     around = _surroundings(_instants(events), hours * HOUR_MICROS)
     simultaneous = F.when(F.col("best.event_id") == F.col("event_id"), F.col("runner_up")).otherwise(F.col("best"))
-    return events.join(around, "instant").select(
+    return join_summary(events, around, ["instant"]).select(
         "event_id",
         "magnitude",
         "n_before",
@@ -59,7 +59,7 @@ def _surroundings(instants: DataFrame, reach: int) -> DataFrame:
         visits,
         ["block"],
         "offset",
-        floor_div("offset", SECOND_MICROS),
+        floor_div("offset", 60 * SECOND_MICROS),
         n_earlier=Running(F.sum, "n"),
         n_later=Running(F.sum, "n", after=True),
         best_earlier=Running(F.max, "best"),

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.frames import cut_lineage
+from tremorsight.frames import cut_lineage, join_summary
 from tremorsight.functions.columns import floor_div
 from tremorsight.functions.hours import HOUR_MICROS
 from tremorsight.operators.latest import top_k
@@ -154,5 +154,5 @@ def _halve(points: DataFrame, unsettled: DataFrame, reach: Reach, depth: int) ->
     open_parts = unsettled.select(F.explode(F.array("part_a", "part_b")).alias("part")).distinct()
     moment = F.shiftright("point.t", max(reach.micros.bit_length() - depth, 0))
     part = F.concat("cell", F.array(*_cube(reach, depth), moment))
-    remaining = points.join(open_parts, "part", "left_semi")
+    remaining = join_summary(points, open_parts, ["part"], "left_semi")
     return remaining.select("cell", F.col("part").alias("parent"), part.alias("part"), "point")

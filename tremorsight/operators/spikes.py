@@ -73,7 +73,7 @@ def score_on_regions(
 ) -> DataFrame:
     """The spike test of each event on the series of its own ``article``."""
     aligned = align_articles(article_slots(events), series, after)
-    return for_events(events, spike_test(aligned, ARTICLE_SLOT, **aggregates), ARTICLE_SLOT)
+    return for_events(events, spike_test(aligned, ["block", *ARTICLE_SLOT], **aggregates), ARTICLE_SLOT)
 
 
 def with_trailing_baseline(series: DataFrame, hours: int = HALF_WINDOW_HOURS) -> DataFrame:

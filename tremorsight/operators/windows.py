@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small
+from tremorsight.frames import broadcast_if_small, join_summary
 from tremorsight.functions.columns import column, floor_div
 from tremorsight.functions.hours import hour_of, is_on_hour
 
@@ -108,7 +108,7 @@ def align_articles(slots: DataFrame, series: DataFrame, after: int = HALF_WINDOW
 
 def for_events(events: DataFrame, scores: DataFrame, keys: Sequence[str] = SLOT) -> DataFrame:
     """Give each event the scores of its slot; events whose slot has none are left out."""
-    return events.join(scores, list(keys))
+    return join_summary(events, scores, keys)
 
 
 def events_reaching(events: DataFrame, hours: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.frames import cut_lineage
+from tremorsight.frames import cut_lineage, join_summary
 from tremorsight.functions.stats import Moments
 from tremorsight.operators.components import with_component
 from tremorsight.operators.events import regional_events, timed_events
@@ -43,7 +43,7 @@ def sequences_of(raw_events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> Data
         F.max("event_time").alias("sequence_end"),
         F.min(by_rank).event_id.alias("main_event_id"),
     )
-    return members.select("event_id", "component").join(sequences, "component").drop("component")
+    return join_summary(members.select("event_id", "component"), sequences, ["component"]).drop("component")
 
 
 @job
@@ -129,4 +129,4 @@ def event_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = links.groupBy(F.col("b").alias("event_id")).agg(F.bool_or(F.col("a") == F.col("b")).alias("has_rows"))
     members = with_component(ids, "event_id", links)
     groups = members.groupBy("component").agg(F.min("event_id").alias("canonical_id"), F.count("*").alias("n_ids"))
-    return members.join(groups, "component").select("event_id", "canonical_id", "n_ids", "has_rows")
+    return join_summary(members, groups, ["component"]).select("event_id", "canonical_id", "n_ids", "has_rows")

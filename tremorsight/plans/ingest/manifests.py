@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small
+from tremorsight.frames import broadcast_if_small, join_summary
 from tremorsight.functions.hours import format_instant, hour_of, parse_instant
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import loaded_hours
@@ -133,7 +133,7 @@ def event_manifests(
     event = F.struct(
         F.col("event_id").alias("name"), "magnitude", format_instant("event_time").alias("event_time_utc")
     )
-    return events.join(lists, "event_hour").select(
+    return join_summary(events, lists, ["event_hour"]).select(
         event.alias("event"),
         F.struct(F.lit(pre_hours).alias("pre_hours"), F.lit(post_hours).alias("post_hours")).alias("window"),
         F.lit(base_url).alias("base_url"),

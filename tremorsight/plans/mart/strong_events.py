@@ -1,6 +1,6 @@
 """Who reacted to each significant earthquake, across all projects and articles of the dumps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small, cut_lineage
@@ -39,18 +39,14 @@ def strong_event_top_articles(
     A page that a loaded hour lacks had no views in it, so means are taken over all loaded hours.
     """
     events, dump = _events_and_their_days(spark, data_dir, min_magnitude)
-    coverage = (
-        align_totals(events, loaded_hours(dump))
-        .groupBy(*SLOT)
-        .agg(F.count_if(in_baseline()).alias("baseline_hours"), F.count_if(~in_baseline()).alias("response_hours"))
-        .where(has_hours(1))
-    )
+    window = Window.partitionBy(*SLOT)
+    sides = {"baseline_hours": F.count_if(in_baseline()), "response_hours": F.count_if(~in_baseline())}
+    hours = align_totals(events, loaded_hours(dump)).withColumns({name: n.over(window) for name, n in sides.items()})
     pages = (
         dump_counts(dump)
-        .join(window_hours(events), "hour")
-        .groupBy(*SLOT, "project", "article")
+        .join(broadcast_if_small(cut_lineage(hours.where(has_hours(1)))), "hour")
+        .groupBy(*SLOT, *sides, "project", "article")
         .agg(F.zeroifnull(F.sum(baseline_of())).alias("before"), F.zeroifnull(F.sum(response_of())).alias("after"))
-        .join(coverage, list(SLOT))
     )
     hours_before, hours_after = F.col("baseline_hours"), F.col("response_hours")
     # On a common denominator the gain is a whole number, so equal gains really tie.

@@ -28,6 +28,8 @@ from tremorsight.sources.web import DEFAULT_CLIENT, WebClient, fetch
 LINE_OUTCOMES = ("short", "other_project", "bad_views", "kept")
 
 _LINES_PER_BATCH = 50_000
+# One task gets through a gzip file of this size in about a second.
+_QUICK_FILE_BYTES = 4 * 1024 * 1024
 
 
 def file_hour(file_name: Column | str) -> Column:
@@ -65,8 +67,13 @@ class DumpFolder:
         return set(Folder(self.spark, self.path).names()).intersection(names)
 
     def lines(self, names: Collection[str]) -> DataFrame:
-        """The lines of the named files, as ``file_name`` and the bytes of each ``line``."""
-        paths = [literal_path(f"{self.path.rstrip('/')}/{name}") for name in names]
+        """The lines of the named files, as ``file_name`` and the bytes of each ``line``.
+
+        Gzip cannot be split. If one file is so large that its task would outlast all others, that task
+        only unpacks, and the lines are dealt out for parsing and writing.
+        """
+        folder = Folder(self.spark, self.path)
+        paths = [literal_path(f"{folder.path}/{name}") for name in names]
         read, file_name = self.spark.read, scanned_file_name().alias("file_name")
         parts = [local_rows(self.spark, [], SCHEMAS["dump_lines"])]
         if plain := [path for path in paths if path.endswith(".gz")]:
@@ -74,7 +81,9 @@ class DumpFolder:
         # Spark picks codecs by extension, so it cannot open a name like x.gz.1 as text.
         if suffixed := [path for path in paths if not path.endswith(".gz")]:
             parts.append(_unzip(read.format("binaryFile").load(suffixed).select(file_name, "content"), io.BytesIO))
-        return union_all(parts)
+        sizes = [folder.size(name) for name in names]
+        limit = max(2 * sum(sizes) / self.spark.sparkContext.defaultParallelism, _QUICK_FILE_BYTES)
+        return union_all(parts).hint("rebalance") if any(size > limit for size in sizes) else union_all(parts)
 
 
 @dataclass(frozen=True)
@@ -91,8 +100,8 @@ class DumpSite:
         return {row.file_name for row in answers.where(F.col("http_status") == HTTPStatus.OK.value).collect()}
 
     def lines(self, names: Collection[str]) -> DataFrame:
-        """The lines of the named files, as ``file_name`` and the bytes of each ``line``."""
-        return _unzip(self._addresses(names).repartition(self.client.connections), self.client.open)
+        """The lines of the named files. A few tasks download and unpack them, and deal them out to the rest."""
+        return _unzip(self._addresses(names).repartition(self.client.connections), self.client.open).hint("rebalance")
 
     def _addresses(self, names: Collection[str]) -> DataFrame:
         addresses = [(name, self.base_url + quote(name)) for name in names]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tremorsight.frames import broadcast_if_small, cached, cut_lineage
+from tremorsight.frames import broadcast_if_small, cached, cut_lineage, join_summary
 from tremorsight.functions.hours import hour_of, hour_start
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import human_rows
@@ -125,7 +125,7 @@ def _final_scores(due: DataFrame, arrived: DataFrame, closing_hour: Column) -> D
         .groupBy(*SLOT, "hour")
         .agg(F.sum("views").alias("views"))
     )
-    return due.join(spike_test(in_time), list(SLOT), "left").select(
+    return join_summary(due, spike_test(in_time), SLOT, "left").select(
         "event_id",
         "event_time",
         hour_start(closing_hour).alias("closed_at"),
