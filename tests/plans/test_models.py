@@ -107,7 +107,8 @@ def test_overlapping_responses_are_told_apart(spark, tables):
 
     def caused(name, hour):
         start, height = heights[name]
-        return height * 0.5 ** ((hour - start) / 8) if start <= hour <= start + 72 else 0
+        elapsed = hour + 1 - start
+        return height * (1 - 0.25**elapsed) * 0.5 ** (elapsed / 8) if 0 < elapsed <= 73 else 0
 
     hours = [hour for hour in range(-300, 200) if hour != 7]
     views = [view("Valdoria", at(h), round(100 * rhythm(h) + sum(caused(name, h) for name in heights))) for h in hours]

@@ -31,8 +31,6 @@ def start_session(folder: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")

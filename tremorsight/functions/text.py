@@ -38,11 +38,16 @@ def percent_decode(text: Column | str) -> Column:
     return F.when(decodable, F.try_url_decode(escaped)).otherwise(text)
 
 
+def is_ascii(text: Column | str) -> Column:
+    """Whether every character takes one byte."""
+    return F.octet_length(text) == F.length(text)
+
+
 def compose_unicode(text: Column | str) -> Column:
     """Unicode NFC, by the ICU library that ships with Spark. ASCII text skips the call."""
     text = column(text)
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+    return F.when(~is_ascii(text), composed).otherwise(text)
 
 
 def capitalise_ascii(text: Column | str) -> Column:
@@ -52,6 +57,12 @@ def capitalise_ascii(text: Column | str) -> Column:
     return F.when(first.between("a", "z"), F.concat(F.upper(first), F.substr(text, F.lit(2)))).otherwise(text)
 
 
+def is_plain_title(title: Column) -> Column:
+    """A cheap test that most titles pass: ASCII, without escapes, outer underscores or a small first letter."""
+    # The underscore and the small letters come after all capitals and digits.
+    return (title < "_") & ~title.endswith("_") & ~title.contains("%") & is_ascii(title)
+
+
 def region_title(place: Column | str) -> Column:
     """The article on a place's region: ``12 km N of Town, Some Region`` gives ``Some_Region``."""
     return F.replace(F.trim(F.substring_index(place, ",", -1)), F.lit(" "), F.lit("_"))

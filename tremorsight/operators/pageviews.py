@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small
+from tremorsight.functions.columns import named
 from tremorsight.functions.hours import DAY_HOURS, hour_at, hour_of
+from tremorsight.functions.stats import varies
 from tremorsight.operators.latest import latest_by
 from tremorsight.sources.api import HUMAN_AGENT
 
@@ -23,6 +25,8 @@ WATCHED_ARTICLES = (
 # What identifies one count of the API.
 API_KEY = ("hour_ts", "project", "article", "access", "agent")
 
+HOUR_COLUMNS = tuple(f"views_{hour:02d}" for hour in range(DAY_HOURS))
+
 
 def human_rows(api: DataFrame) -> DataFrame:
     """The API rows that count people rather than crawlers, with their ``hour``."""
@@ -82,6 +86,26 @@ def dump_counts(dump: DataFrame, **aggregates: Column) -> DataFrame:
     return latest_by(dump_rows(dump), ["hour", "project", "article"], ["ingested_at", "views"], **aggregates)
 
 
+def dump_days(dump: DataFrame) -> DataFrame:
+    """The same counts as :func:`dump_counts`, as one row per page and ``view_date`` with :data:`HOUR_COLUMNS`.
+
+    Within a single load the greatest count wins, which one aggregation can pick while it gathers the day.
+    Only the few hours that were loaded several times need a shuffle of their own before that.
+    """
+    rows, page_day = dump_rows(dump), ["view_date", "project", "article"]
+    loads = rows.groupBy("hour").agg(varies("ingested_at").alias("several"))
+    reloaded = broadcast_if_small(loads.where("several"))
+    newest = latest_by(rows.join(reloaded, "hour", "left_semi"), ["view_hour", *page_day], ["ingested_at", "views"])
+    contenders = rows.join(reloaded, "hour", "left_anti").select(*newest.columns).union(newest)
+    counts = {name: F.max(F.when(F.col("view_hour") == hour, F.col("views"))) for hour, name in enumerate(HOUR_COLUMNS)}
+    return contenders.groupBy(*page_day).agg(*named(counts))
+
+
+def day_total() -> Column:
+    """The sum of a row's :data:`HOUR_COLUMNS`."""
+    return sum(map(F.zeroifnull, HOUR_COLUMNS))
+
+
 def loaded_hours(dump: DataFrame) -> DataFrame:
     """The hours whose dump is loaded. In these, an article without a row had no views."""
     return dump_rows(dump).select("hour").distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small, cut_lineage
@@ -19,6 +19,9 @@ from tremorsight.sources.tables import read_table
 # Seismologists call a quake shallow above this depth.
 SHALLOW_KM = 70
 
+# Magnitudes whose variance is under this part of their mean square are all the same.
+_ROUNDING_NOISE = 1e-11
+
 
 @job
 def event_lag_correlation(spark: SparkSession, data_dir: str, lags: Sequence[int] = (1, 2, 3, 6, 12, 24)) -> DataFrame:
@@ -58,21 +61,32 @@ def seismicity_lag_correlation(spark: SparkSession, data_dir: str, min_lag: int
         .agg(F.max("magnitude").alias("activity"))
     )
     lags = range(min_lag, max_lag + 1)
-    at_each_lag = F.array(*[F.max(F.when(F.col("lag") == lag, F.col("activity")).otherwise(0.0)) for lag in lags])
     lagged = (
         activity.withColumn("lag", F.explode(F.sequence(F.lit(min_lag), F.lit(max_lag))))
         .groupBy((F.col("event_hour") + F.col("lag")).alias("hour"))
-        .agg(at_each_lag.alias("activities"))
+        .agg(F.array(*[F.max(F.when(F.col("lag") == lag, F.col("activity"))) for lag in lags]).alias("activities"))
     )
-    activities = F.coalesce("activities", F.array_repeat(F.lit(0.0), len(lags)))
-    # With each article in one place first, the rows are multiplied by the lags only after the shuffle.
-    series = article_series(read_table(spark, data_dir, "api_pageviews")).repartition("article")
-    return (
-        series.join(broadcast_if_small(lagged), "hour", "left")
-        .select("article", "views", F.posexplode(activities).alias("position", "activity"))
-        .groupBy("article", (F.col("position") + min_lag).alias("lag_hours"))
-        .agg(F.count("*").alias("n_pairs"), pearson("views", "activity").alias("correlation"))
+
+    def sums(lag: int) -> Column:
+        activity = F.zeroifnull(F.col("activities")[lag - min_lag])
+        terms = {"total": activity, "squares": activity * activity, "products": activity * F.col("views")}
+        return F.struct(F.lit(lag).alias("lag_hours"), *[F.sum(term).alias(name) for name, term in terms.items()])
+
+    # With each article in one place first, the sums for all lags are never shuffled.
+    per_lag = (
+        article_series(read_table(spark, data_dir, "api_pageviews"))
+        .repartition("article")
+        .join(broadcast_if_small(lagged), "hour", "left")
+        .groupBy("article")
+        .agg(Moments.of("views").pack().alias("views"), F.array(*map(sums, lags)).alias("lags"))
+        .select("article", "views", F.inline("lags"))
     )
+    views, total, squares = Moments.unpack("views"), F.col("total"), F.col("squares")
+    scatter = views.n * squares - total * total
+    both_vary = (views.n >= 3) & (views.scatter > 0) & (scatter > _ROUNDING_NOISE * views.n * squares)
+    correlation = (views.n * F.col("products") - total * views.total) / F.sqrt(scatter * views.scatter)
+    correlation = F.when(both_vary, clamp_correlation(correlation))
+    return per_lag.select("article", "lag_hours", views.n.alias("n_pairs"), correlation.alias("correlation"))
 
 
 @job

@@ -16,6 +16,7 @@ from tremorsight.sources.tables import columns_of, raw_table, read_table
 from tremorsight.warehouse import Table, Warehouse
 from tremorsight.warehouse.loading import DocumentReport, load_documents
 
+# Jobs never read the clock, so that their results can be reproduced. Scheduled commands pass the current time.
 DEFAULT_RUN_TIME = utc("2025-04-07 09:41:27")
 
 # The service publishes an hour this long after its start.

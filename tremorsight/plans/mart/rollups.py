@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small, cut_lineage
-from tremorsight.functions.hours import day_of, hour_of_day
-from tremorsight.operators.latest import earliest_peak, top_k
-from tremorsight.operators.pageviews import dump_counts
+from tremorsight.operators.latest import top_k
+from tremorsight.operators.pageviews import HOUR_COLUMNS, day_total, dump_days
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
 from tremorsight.warehouse import Layout, Warehouse
@@ -19,27 +18,26 @@ def pageviews_daily_rollup(spark: SparkSession, data_dir: str, warehouse: Wareho
     A project peaks when the sum of its articles does, so each grain is rolled up from its own hourly
     totals rather than from the daily rows of the grain below.
     """
-    articles = dump_counts(read_table(spark, data_dir, "dump_pageviews"))
-    projects = articles.groupBy("hour", "project").agg(F.sum("views").alias("views"))
-    site = projects.groupBy("hour").agg(F.sum("views").alias("views"))
+    articles = dump_days(read_table(spark, data_dir, "dump_pageviews"))
+    hourly_sums = [F.sum(name).alias(name) for name in HOUR_COLUMNS]
+    projects = articles.groupBy("view_date", "project").agg(*hourly_sums)
+    days = projects.groupBy("view_date").agg(*hourly_sums)
+    all_grains = articles.unionByName(projects, allowMissingColumns=True).unionByName(days, allowMissingColumns=True)
 
-    def daily(hourly: DataFrame, grain: str, *keys: str) -> DataFrame:
-        return hourly.groupBy(day_of("hour").alias("view_date"), *keys).agg(
-            F.sum("views").alias("total_views"),
-            F.count("*").alias("n_hours"),
-            F.max("views").alias("peak_views"),
-            hour_of_day(earliest_peak("views")).alias("peak_hour"),
-            F.lit(grain).alias("grain"),
-        )
-
-    rollup = (
-        daily(articles, "article", "project", "article")
-        .unionByName(daily(projects, "project", "project"), allowMissingColumns=True)
-        .unionByName(daily(site, "day"), allowMissingColumns=True)
+    hours = F.array(*HOUR_COLUMNS)
+    grain = F.when(F.col("project").isNull(), "day").when(F.col("article").isNull(), "project").otherwise("article")
+    rollup = all_grains.select(
+        grain.alias("grain"),
+        "view_date",
+        "project",
+        "article",
+        day_total().alias("total_views"),
+        sum(F.col(name).isNotNull().cast("long") for name in HOUR_COLUMNS).alias("n_hours"),
+        F.array_max(hours).alias("peak_views"),
+        (F.array_position(hours, F.array_max(hours)) - 1).alias("peak_hour"),
     )
     layout = Layout("view_date", cluster_by=("grain", "project", "article"))
-    table = (warehouse or Warehouse.scratch(spark)).table("mart", "pageviews_daily_rollup", layout)
-    return table.save(rollup.select("grain", *rollup.drop("grain").columns))
+    return (warehouse or Warehouse.scratch(spark)).table("mart", "pageviews_daily_rollup", layout).save(rollup)
 
 
 @job
@@ -50,8 +48,8 @@ def daily_top_articles(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     so no project's day is ever sorted as a whole.
     """
     chart = ["view_date", "project"]
-    counts = dump_counts(read_table(spark, data_dir, "dump_pageviews")).withColumn("view_date", day_of("hour"))
-    daily = cut_lineage(counts.groupBy(*chart, "article").agg(F.sum("views").alias("daily_views")))
+    days = dump_days(read_table(spark, data_dir, "dump_pageviews"))
+    daily = cut_lineage(days.select(*chart, "article", day_total().alias("daily_views")))
     leaders = cut_lineage(top_k(daily, chart, [F.desc("daily_views"), "article"], top))
     totals = daily.groupBy(*chart).agg(F.sum("daily_views").alias("project_views"))
 

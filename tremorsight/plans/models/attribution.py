@@ -1,7 +1,7 @@
 """Dividing a region's excess attention among earthquakes whose responses overlap.
 
 The excess of an article over its usual level is modelled as a sum of responses, one per hour with
-quakes in its region. Each jumps when its quakes happen and then decays exponentially. All heights are
+quakes in its region. Each rises as the news spreads and then decays exponentially. All heights are
 fitted together by non-negative least squares, so an aftershock is credited only with what the fading
 main shock does not explain.
 """
@@ -20,7 +20,9 @@ from tremorsight.operators.windows import HALF_WINDOW_HOURS
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
 
-HALF_LIVES_HOURS = (2.0, 4.0, 8.0, 16.0, 32.0)
+HALF_LIVES_HOURS = (2.0, 4.0, 6.0, 8.0, 12.0, 24.0)
+# The news reaches half of those who have not heard it yet in this time.
+SPREAD_HOURS = 0.5
 
 _FIT_SCHEMA = (
     "article STRING, event_hour BIGINT, hour BIGINT, onset_motion DOUBLE, excess DOUBLE, response DOUBLE, "
@@ -39,20 +41,19 @@ def fit_responses(excess: DataFrame, onsets: DataFrame, half_lives: Sequence[flo
     In the arrays below the axes are half-life, onset and hours since the onset.
     """
     age = np.arange(hours + 1)
-    decay = 0.5 ** (age / np.array(half_lives)[:, None])
 
     def overlaps(onset_hours: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each onset, the onsets near enough to share hours with it, and the products of their shapes."""
-        own = np.arange(len(onset_hours))[:, None]
         first = np.searchsorted(onset_hours, onset_hours - hours)[:, None]
         end = np.searchsorted(onset_hours, onset_hours + hours, side="right")[:, None]
-        padded = first + np.arange((end - first).max())
-        near = np.minimum(padded, end - 1)
-        gap = np.abs(onset_hours[near] - onset_hours[own])
-        # When the later of two responses starts, the earlier one is a plain exponential.
-        tails = (shapes * decay[:, None]).cumsum(axis=2)
-        products = decay[:, gap] * tails[:, np.maximum(own, near), hours - gap]
-        return near, np.where(near == own, np.square(shapes).sum(axis=2, keepdims=True), products) * (padded < end)
+        wanted = first + np.arange((end - first).max())
+        near = np.minimum(wanted, end - 1)
+        padded = np.pad(shapes, [(0, 0), (0, 0), (hours, hours)])
+        products = [
+            (shapes * padded[:, other[:, None], (onset_hours - onset_hours[other])[:, None] + age + hours]).sum(axis=2)
+            for other in near.T
+        ]
+        return near, np.stack(products, axis=2) * (wanted < end)
 
     def fit(observed: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
         if observed.empty or starts.empty:
@@ -61,8 +62,8 @@ def fit_responses(excess: DataFrame, onsets: DataFrame, half_lives: Sequence[flo
         seen, target, onset_hours = (each.to_numpy() for each in (observed.hour, observed.excess, starts.event_hour))
         rows = np.searchsorted(seen, onset_hours[:, None] + age).clip(max=len(seen) - 1)
         is_seen = seen[rows] == onset_hours[:, None] + age
-        shapes = decay[:, None] * is_seen
-        shapes[:, :, 0] *= starts.exposure.to_numpy()
+        elapsed = starts.exposure.to_numpy()[:, None] + age
+        shapes = (1 - 0.5 ** (elapsed / SPREAD_HOURS)) * 0.5 ** (elapsed / np.reshape(half_lives, (-1, 1, 1))) * is_seen
         pull = (shapes * target[rows]).sum(axis=2).clip(min=0)
         near, products = overlaps(onset_hours, shapes)
 

@@ -15,9 +15,10 @@ ENGLISH_PROJECT = "en.pedia"
 HUMAN_AGENT = "user"
 ALL_ACCESS = "all-access"
 
-# Items are first taken as text, which keeps the fields that have no column.
-RESPONSE_SCHEMA = "items ARRAY<STRING>"
-ITEM_SCHEMA = "timestamp STRING, views BIGINT"
+# Views are cast afterwards, so that one count that is no integer does not spoil its whole response.
+RESPONSE_SCHEMA = "items ARRAY<STRUCT<timestamp: STRING, views: STRING>>"
+# Taken as text, an item keeps the fields that have no column.
+PAYLOADS_SCHEMA = "items ARRAY<STRING>"
 REQUEST_SCHEMA = "start STRING, end STRING"
 
 
@@ -45,47 +46,45 @@ def request_params() -> Column:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per response, with its ``outcome`` and those ``items`` that name a real hour."""
-    succeeded = F.col("http_status") == HTTPStatus.OK.value
-    payloads = F.col("document.items")
+    """One row per response, with its ``outcome`` and the ``hours``, ``counts`` and ``payloads`` of its items.
 
-    def dated(payload: Column, item: Column) -> Column:
-        return F.struct(
-            parse_hour(item.timestamp).alias("hour"), item.views.alias("views"), payload.alias("raw_payload")
-        )
-
-    items = F.zip_with(payloads, F.transform(payloads, lambda text: F.from_json(text, ITEM_SCHEMA)), dated)
-    outcome = F.when(~succeeded, "failed").when(F.col("document").isNull(), "unreadable").otherwise(LOADED)
+    The hour of an item that names no real one is null.
+    """
+    succeeded, document = F.col("http_status") == HTTPStatus.OK.value, F.col("document")
+    outcome = F.when(~succeeded, "failed").when(document.isNull(), "unreadable").otherwise(LOADED)
+    n_dated = F.array_size(F.array_compact("hours"))
     return (
         responses.withColumn("document", F.when(succeeded, parse_document("body", RESPONSE_SCHEMA)))
-        .withColumn("items", F.filter(items, lambda item: item.hour.isNotNull()))
+        .withColumn("hours", F.transform("document.items", lambda item: parse_hour(item.timestamp)))
         .select(
             "response_id",
             "article",
             "fetched_at",
             request_params().alias("request_params"),
             outcome.alias("outcome"),
-            "items",
-            F.zeroifnull(F.array_size("items")).alias("n_rows"),
-            F.zeroifnull(F.array_size(payloads) - F.array_size("items")).alias("n_bad_items"),
+            "hours",
+            F.col("document.items.views").alias("counts"),
+            F.when(document.isNotNull(), F.from_json("body", PAYLOADS_SCHEMA)["items"]).alias("payloads"),
+            F.zeroifnull(n_dated).alias("n_rows"),
+            F.zeroifnull(F.array_size("hours") - n_dated).alias("n_bad_items"),
         )
     )
 
 
 def item_rows(parsed: DataFrame, endpoint: Endpoint = DEFAULT_ENDPOINT) -> DataFrame:
-    """One raw page view row per item of parsed responses."""
-    # For a plain inline, Spark would add a test for empty arrays that parses every body again.
-    items = parsed.select("*", F.inline_outer("items")).where(F.col("hour").isNotNull())
+    """One raw page view row per item of parsed responses that names a real hour."""
+    # Without "outer", Spark would add a test for empty arrays that parses every body again.
+    items = parsed.select("*", F.posexplode_outer("hours").alias("position", "hour")).dropna(subset="hour")
     return items.select(
         F.lit(endpoint.project).alias("project"),
         "article",
         hour_start("hour").alias("hour_ts"),
-        "views",
+        F.get("counts", "position").try_cast("long").alias("views"),
         F.lit(endpoint.agent).alias("agent"),
         F.lit(endpoint.access).alias("access"),
         F.col("fetched_at").alias("ingest_time"),
         "request_params",
         F.lit(True).alias("response_complete"),
-        "raw_payload",
+        F.get("payloads", "position").alias("raw_payload"),
         "response_id",
     )

@@ -5,6 +5,7 @@ warehouse is a data folder too, so every job can run on what the loaders wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tremorsight.files import Folder, literal_path
@@ -66,9 +67,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark ignores one that is a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Follow an append-only input table as a file stream, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
     stored = _warehouse_table(spark, data_dir, name)
     # A stream accepts a single file only if it is named by a pattern.
     pattern = f"{literal_path(stored.location())}/*=*" if stored else f"{literal_path(data_dir)}/{{{name}}}.parquet"

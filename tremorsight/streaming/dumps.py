@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tremorsight.files import literal_path
 from tremorsight.plans.ingest.dumps import DUMP_TABLE, FILES_PER_COMMIT, DumpReport, load_files
 from tremorsight.sources.dumps import DumpFolder, scanned_file_name
-from tremorsight.sources.tables import raw_table
+from tremorsight.sources.tables import file_stream, raw_table
 from tremorsight.streaming.runner import Batch, each_batch
 from tremorsight.warehouse import Warehouse
 
@@ -30,9 +31,8 @@ def follow_dumps(
     """
     spark = warehouse.spark
     target = raw_table(warehouse, DUMP_TABLE, table)
-    # By default Spark would ignore a file that is a week older than the newest, as in a backfill.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder).select(scanned_file_name())
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(literal_path(folder)).select(scanned_file_name())
 
     def load(batch: Batch) -> None:
         report = DumpReport()
