@@ -12,9 +12,10 @@ from tests.by_hand import dump_rows_by_hand, without_load_time
 from tests.rows import at, dump_name, dump_row, frame, manifest, quake, write_dumps
 from tests.stops import StoppingWarehouse
 from tests.support import plan_of, records
-from tremorsight.plans.ingest.dumps import dump_line_quarantine, load_folder, load_manifests
+from tremorsight.plans.ingest.dumps import load_folder, load_manifests
 from tremorsight.plans.ingest.lifecycle import create_table, drop_table, reset_table
 from tremorsight.plans.ingest.manifests import manifests_for_events
+from tremorsight.plans.ingest.quarantine import dump_line_quarantine
 from tremorsight.sources.dumps import DumpFolder
 from tremorsight.sources.manifests import read_manifest_files
 from tremorsight.sources.tables import raw_table, read_table
@@ -90,6 +91,8 @@ def test_a_second_run_loads_only_new_files(folder, warehouse):
     report = load_folder(folder, warehouse, projects=["en.pedia"])
     assert (report.already_loaded, report.loaded_files) == (list(FILES), [dump_name(at(2))])
     assert views(warehouse) == [9, 11]
+    with pytest.raises(ValueError, match="other projects"):
+        load_folder(folder, warehouse)
 
 
 @pytest.mark.parametrize("lines", [[], [b"en.pedia Quake 9 0"]])

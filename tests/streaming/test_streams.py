@@ -125,3 +125,5 @@ def test_each_dump_file_is_loaded_once_as_it_lands(spark, tmp_path, caplog):
     written = files_under(f"{warehouse.root}/raw")
     land()
     assert files_under(f"{warehouse.root}/raw") == written
+    warehouse.table("raw", "dump_pageviews").drop()
+    assert land() == dict.fromkeys([12, 13, 14], (2, 1, 6))

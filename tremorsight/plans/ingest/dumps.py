@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from tremorsight.files import Folder
 from tremorsight.frames import broadcast_if_small, local_rows
 from tremorsight.functions.hours import day_of, hour_of_day
-from tremorsight.registry import job
 from tremorsight.sources.dumps import LINE_OUTCOMES, DumpFolder, DumpSite, file_hour, line_outcome, parse_lines
 from tremorsight.sources.manifests import listed_files, parse_manifests
-from tremorsight.sources.tables import raw_table, read_table
+from tremorsight.sources.tables import raw_table
 from tremorsight.sources.web import DEFAULT_CLIENT, WebClient, is_url
-from tremorsight.warehouse import Layout, Table, Warehouse
+from tremorsight.warehouse import Table, Warehouse
 from tremorsight.warehouse.loading import LOADED, append_rest, ledger_of, leftover_rows
 
 log = logging.getLogger(__name__)
@@ -28,7 +27,7 @@ DUMP_TABLE = "dump_pageviews"
 # A long backfill is committed in steps of this many files, so that a stop loses little work.
 FILES_PER_COMMIT = 5_000
 
-_LEDGER_SCHEMA = "file_name STRING, outcome STRING, recorded_at TIMESTAMP"
+_LEDGER_SCHEMA = "file_name STRING, outcome STRING, projects ARRAY<STRING>, recorded_at TIMESTAMP"
 
 
 @dataclass
@@ -66,6 +65,86 @@ class DumpReport:
                 log.warning("%s (%d): %s", title, len(entries), entries)
 
 
+class DumpLoader:
+    """Appends dump files to a table, each file once, and keeps a ``report`` of what it did.
+
+    ``projects`` are the site codes to keep; by default all that do not start with ``en``. Without a
+    ``target`` the files are parsed and counted, and nothing is written.
+    """
+
+    def __init__(self, spark: SparkSession, target: Table | None, projects: Collection[str] | None = None):
+        self.spark = spark
+        self.target = target
+        self.projects = None if projects is None else sorted(set(projects))
+        self.report = DumpReport()
+
+    def load(self, source: DumpFolder | DumpSite, names: Collection[str]) -> None:
+        """Load those of the named files that have a valid name and are not in the table's ledger."""
+        hour = file_hour("file_name")
+        files = local_rows(self.spark, [(name,) for name in sorted(names)], "file_name STRING")
+        files = files.withColumns({"view_date": day_of(hour), "view_hour": hour_of_day(hour)})
+        known = self._in_ledger(files)
+
+        invalid, pending = [], []
+        for file in files.collect():
+            if file.view_date is None:
+                invalid.append(file.file_name)
+            elif file.file_name in known:
+                self.report.already_loaded.append(file.file_name)
+            else:
+                pending.append(file)
+        self.report.invalid_names += invalid
+        self._record(set(invalid) - known, "invalid_name")
+
+        for start in range(0, len(pending), FILES_PER_COMMIT):
+            step = pending[start : start + FILES_PER_COMMIT]
+            step_names = [file.file_name for file in step]
+            lines = source.lines(step_names)
+            self.report.lines.update(self._append(lines, step) if self.target else self._count(lines))
+            self._record(step_names, LOADED)
+            self.report.loaded_files += step_names
+
+    def _append(self, lines: DataFrame, files: Sequence[Row]) -> dict[str, int]:
+        """Append the lines of some files that are kept, counting all outcomes in the same pass."""
+        stamps = local_rows(self.spark, files, "file_name STRING, view_date DATE, view_hour BIGINT")
+        stamps = stamps.withColumn("ingested_at", F.lit(datetime.now(UTC)))
+        leftovers = leftover_rows(self.target, stamps.select("file_name"), {file.view_date for file in files})
+        if leftovers is not None:
+            # A file has one load time, so the rest of a half-loaded file takes that of the first half.
+            both = stamps.union(leftovers.select(*stamps.columns))
+            stamps = both.groupBy("file_name", "view_date", "view_hour").agg(F.min("ingested_at").alias("ingested_at"))
+        kept, tally = self._keep(lines)
+        append_rest(self.target, kept.join(broadcast_if_small(stamps), "file_name", "left"), leftovers)
+        try:
+            return tally.get
+        except Py4JJavaError:
+            # If there was nothing to append, Spark has dropped the counting along with the empty shuffle.
+            return self._count(lines)
+
+    def _keep(self, lines: DataFrame) -> tuple[DataFrame, Observation]:
+        """The parsed lines that are kept, and a tally of all outcomes that fills as they are written."""
+        tally = Observation()
+        judged = parse_lines(lines).select("file_name", "project", "article", "views", line_outcome(self.projects))
+        counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in LINE_OUTCOMES]
+        return judged.observe(tally, *counts).where(F.col("outcome") == "kept").drop("outcome"), tally
+
+    def _count(self, lines: DataFrame) -> dict[str, int]:
+        return dict(parse_lines(lines).groupBy(line_outcome(self.projects)).count().collect())
+
+    def _in_ledger(self, files: DataFrame) -> set[str]:
+        if not (self.target and ledger_of(self.target).exists()):
+            return set()
+        entries = ledger_of(self.target).read().join(files, "file_name", "left_semi").collect()
+        if any(entry.projects != self.projects for entry in entries):
+            raise ValueError(f"{self.target.path} has these files for other projects; reset it or use another table")
+        return {entry.file_name for entry in entries}
+
+    def _record(self, names: Collection[str], outcome: str) -> None:
+        if self.target and names:
+            entries = [(name, outcome, self.projects, datetime.now(UTC)) for name in names]
+            ledger_of(self.target).append(local_rows(self.spark, entries, _LEDGER_SCHEMA).coalesce(1))
+
+
 def load_manifests(
     manifests: DataFrame,
     warehouse: Warehouse,
@@ -83,9 +162,9 @@ def load_manifests(
     A dry run parses and counts all listed files, and creates and changes nothing.
     """
     spark = warehouse.spark
+    loader = DumpLoader(spark, None if dry_run else raw_table(warehouse, DUMP_TABLE, table), projects)
     parsed = parse_manifests(manifests)
-    rejected = parsed.where(F.col("rejection").isNotNull()).select("manifest_name", "rejection")
-    report = DumpReport(rejected_manifests=dict(rejected.collect()))
+    loader.report.rejected_manifests = dict(parsed.select("manifest_name", "rejection").dropna().collect())
 
     # Spark needs the paths of the files that it is to read; there is about one per hour.
     listed = listed_files(parsed.where(F.col("rejection").isNull())).groupBy("file_name").agg(F.min("base_url"))
@@ -93,14 +172,13 @@ def load_manifests(
     for name, base_url in listed.collect():
         by_location[folder or base_url].add(name)
 
-    target = None if dry_run else raw_table(warehouse, DUMP_TABLE, table)
     for location, names in sorted(by_location.items()):
         source = DumpSite(spark, location, client) if is_url(location) else DumpFolder(spark, location)
         found = source.find(names)
-        report.missing_files += sorted(names - found)
-        load_files(source, found, target, projects, report)
-    report.log()
-    return report
+        loader.report.missing_files += sorted(names - found)
+        loader.load(source, found)
+    loader.report.log()
+    return loader.report
 
 
 def load_folder(
@@ -112,118 +190,10 @@ def load_folder(
     dry_run: bool = False,
 ) -> DumpReport:
     """Load the rows of some ``projects`` from every dump in a folder that is not loaded yet."""
-    source = Folder(warehouse.spark, folder)
-    if not source.has():
+    spark, files = warehouse.spark, Folder(warehouse.spark, folder)
+    if not files.has():
         raise FileNotFoundError(f"There is no folder {folder}")
-    names = [name for name in source.names() if not name.startswith((".", "_"))]
-    report = DumpReport()
-    target = None if dry_run else raw_table(warehouse, DUMP_TABLE, table)
-    load_files(DumpFolder(warehouse.spark, folder), names, target, projects, report)
-    report.log()
-    return report
-
-
-def load_files(
-    source: DumpFolder | DumpSite,
-    names: Collection[str],
-    target: Table | None,
-    projects: Collection[str] | None,
-    report: DumpReport,
-) -> None:
-    """Append the named files to ``target``, skipping those in its ledger; without a target, only count."""
-    hour = file_hour("file_name")
-    files = local_rows(source.spark, [(name,) for name in sorted(names)], "file_name STRING")
-    files = files.withColumns({"view_date": day_of(hour), "view_hour": hour_of_day(hour)})
-    known = set()
-    if target and ledger_of(target).exists():
-        known = {file.file_name for file in files.join(ledger_of(target).read(), "file_name", "left_semi").collect()}
-
-    invalid, pending = [], []
-    for file in files.collect():
-        if file.view_date is None:
-            invalid.append(file.file_name)
-        elif file.file_name in known:
-            report.already_loaded.append(file.file_name)
-        else:
-            pending.append(file)
-    report.invalid_names += invalid
-    _record(target, set(invalid) - known, "invalid_name")
-
-    for start in range(0, len(pending), FILES_PER_COMMIT):
-        step = pending[start : start + FILES_PER_COMMIT]
-        step_names = [file.file_name for file in step]
-        report.lines.update(_append(source.lines(step_names), step, target, projects))
-        _record(target, step_names, LOADED)
-        report.loaded_files += step_names
-
-
-def _append(
-    lines: DataFrame, files: Sequence[Row], target: Table | None, projects: Collection[str] | None
-) -> dict[str, int]:
-    """Parse the lines of some files and append those that are kept, counting all outcomes in the same pass."""
-    if target is None:
-        return _count(lines, projects)
-
-    stamps = local_rows(lines.sparkSession, files, "file_name STRING, view_date DATE, view_hour BIGINT")
-    stamps = stamps.withColumn("ingested_at", F.lit(datetime.now(UTC)))
-    leftovers = leftover_rows(target, stamps.select("file_name"), {file.view_date for file in files})
-    if leftovers is not None:
-        # A file has one load time, so the rest of a half-loaded file takes that of the first half.
-        both = stamps.union(leftovers.select(*stamps.columns))
-        stamps = both.groupBy("file_name", "view_date", "view_hour").agg(F.min("ingested_at").alias("ingested_at"))
-    kept, tally = _kept_lines(lines, projects)
-    append_rest(target, kept.join(broadcast_if_small(stamps), "file_name", "left"), leftovers)
-    try:
-        return tally.get
-    except Py4JJavaError:
-        # If there was nothing to append, Spark has dropped the counting along with the empty shuffle.
-        return _count(lines, projects)
-
-
-def _count(lines: DataFrame, projects: Collection[str] | None) -> dict[str, int]:
-    kept, tally = _kept_lines(lines, projects)
-    kept.write.format("noop").mode("append").save()
-    return tally.get
-
-
-def _kept_lines(lines: DataFrame, projects: Collection[str] | None) -> tuple[DataFrame, Observation]:
-    """The parsed lines that a load keeps, and a tally of all outcomes that fills as they are written."""
-    tally = Observation()
-    judged = parse_lines(lines).select("file_name", "project", "article", "views", line_outcome(projects))
-    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in LINE_OUTCOMES]
-    return judged.observe(tally, *counts).where(F.col("outcome") == "kept").drop("outcome"), tally
-
-
-def _record(target: Table | None, names: Collection[str], outcome: str) -> None:
-    if target and names:
-        entries = [(name, outcome, datetime.now(UTC)) for name in names]
-        ledger_of(target).append(local_rows(target.spark, entries, _LEDGER_SCHEMA).coalesce(1))
-
-
-@job
-def dump_line_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Set aside every landed line that a load would drop as malformed, with the reason.
-
-    A line is kept as hex, since it need not be text, with its number of copies in the file. The
-    counts per file and reason are stored beside it, to show which file to fetch again.
-    """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    lines = read_table(spark, data_dir, "dump_lines")
-    # A name is judged once per file, and not once per line.
-    files = lines.groupBy("file_name").agg(file_hour("file_name").alias("hour"))
-    reason = (
-        F.when(F.col("hour").isNull(), "bad_file_name")
-        .when(F.col("is_short"), "too_few_fields")
-        .when(F.col("views").isNull(), "bad_views")
-    )
-    malformed = (
-        parse_lines(lines.join(broadcast_if_small(files), "file_name"))
-        .where(reason.isNotNull())
-        .groupBy("file_name", F.hex("line").alias("line_hex"), reason.alias("reason"))
-        .agg(F.count("*").alias("n_lines"))
-    )
-    stored = warehouse.table("raw", "dump_line_quarantine", Layout(cluster_by=("file_name",))).save(malformed)
-    counts = warehouse.table("raw", "dump_line_quarantine_counts")
-    counts.overwrite(stored.groupBy("file_name", "reason").agg(F.sum("n_lines").alias("n_lines")))
-    log.info("The numbers of malformed lines per file and reason are in %s", counts.path)
-    return stored
+    loader = DumpLoader(spark, None if dry_run else raw_table(warehouse, DUMP_TABLE, table), projects)
+    loader.load(DumpFolder(spark, folder), [name for name in files.names() if not name.startswith((".", "_"))])
+    loader.report.log()
+    return loader.report

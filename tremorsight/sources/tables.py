@@ -4,7 +4,10 @@ A data folder holds each table as ``<name>.parquet``, a file or a folder. The ra
 warehouse is a data folder too, so every job can run on what the loaders wrote.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -67,6 +70,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def raw_before(spark: SparkSession, data_dir: str, name: str, cutoff: datetime | None) -> DataFrame:
+    """A raw table as it stood at the ingest time ``cutoff``; as it stands now for None."""
+    raw = read_table(spark, data_dir, name)
+    return raw if cutoff is None else raw.where(F.col("ingest_time") < F.lit(cutoff))
+
+
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every new file. By default Spark ignores one that is a week older than the newest."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

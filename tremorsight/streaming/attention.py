@@ -74,7 +74,7 @@ def follow_hourly_attention(api: DataFrame, warehouse: Warehouse) -> DataStreamW
     views = F.col("views")
     counted = api.where(views.isNotNull()).select(*API_KEY, "ingest_time", views)
     ranged = counted.withColumns({"lowest": views, "highest": views})
-    return each_batch(ranged, warehouse, HOURLY_ATTENTION.name, update)
+    return each_batch(ranged, warehouse.checkpoint(HOURLY_ATTENTION.name), update)
 
 
 def _shifted(days: Collection[date], offsets: range) -> set[date]:
@@ -115,7 +115,7 @@ def follow_alerts(api: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         alerts.replace(judged, untouched.union(found))
 
     counted = human_rows(api).where(F.col("views").isNotNull()).select("hour_ts", "article", "ingest_time", "views")
-    return each_batch(counted, warehouse, ALERTS.name, update)
+    return each_batch(counted, warehouse.checkpoint(ALERTS.name), update)
 
 
 def follow_regions(
@@ -156,7 +156,7 @@ def follow_regions(
     )
     views = human_rows(api).select("article", "hour_ts", F.col("views").alias("max_views"))
     both = reports.dropna().unionByName(views.dropna(), allowMissingColumns=True)
-    return each_batch(both, warehouse, REGION_MATCHES.name, update)
+    return each_batch(both, warehouse.checkpoint(REGION_MATCHES.name), update)
 
 
 @job

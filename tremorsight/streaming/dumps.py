@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tremorsight.files import literal_path
-from tremorsight.plans.ingest.dumps import DUMP_TABLE, FILES_PER_COMMIT, DumpReport, load_files
+from tremorsight.plans.ingest.dumps import DUMP_TABLE, FILES_PER_COMMIT, DumpLoader
 from tremorsight.sources.dumps import DumpFolder, scanned_file_name
 from tremorsight.sources.tables import file_stream, raw_table
 from tremorsight.streaming.runner import Batch, each_batch
@@ -35,11 +35,12 @@ def follow_dumps(
     files = reader.load(literal_path(folder)).select(scanned_file_name())
 
     def load(batch: Batch) -> None:
-        report = DumpReport()
-        load_files(DumpFolder(spark, folder), [name for (name,) in batch.rows.collect()], target, projects, report)
-        report.log()
+        loader = DumpLoader(spark, target, projects)
+        loader.load(DumpFolder(spark, folder), [name for (name,) in batch.rows.collect()])
+        loader.report.log()
 
-    return each_batch(files, warehouse, f"load_{table}", load)
+    # The checkpoint lies with the table's rows, so that after a reset all files are loaded again.
+    return each_batch(files, f"{target.location()}/_checkpoint", load)
 
 
 def load_summary(dump: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def follow_events(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         batch.set_aside(quarantine, batch.rows.where(F.col("event_id").isNull()))
         absorb_revisions(events, batch.rows.where(F.col("event_id").isNotNull()))
 
-    return each_batch(raw, warehouse, LIVE_EVENTS.name, update)
+    return each_batch(raw, warehouse.checkpoint(LIVE_EVENTS.name), update)
 
 
 def follow_feed(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -65,7 +65,7 @@ def follow_feed(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             add_up = functools.partial(_notices, first_seen="first_seen", n_polls=F.sum("n_polls"))
             merge(notices, sightings, add_up, batch.progress)
 
-    return each_batch(snapshots, warehouse, NOTICES.name, update)
+    return each_batch(snapshots, warehouse.checkpoint(NOTICES.name), update)
 
 
 def _notices(rows: DataFrame, first_seen: str, n_polls: Column) -> DataFrame:

@@ -68,7 +68,7 @@ def follow_loads(
         with cached(batch.rows) as updated:
             merge(table, updated, fullest)
 
-    return each_batch(windows, warehouse, LOAD_FIGURES.name, update).outputMode("update")
+    return each_batch(windows, warehouse.checkpoint(LOAD_FIGURES.name), update).outputMode("update")
 
 
 @job

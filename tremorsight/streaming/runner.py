@@ -71,14 +71,14 @@ class Batch:
         append_rest(table, rows, leftovers)
 
 
-def each_batch(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Batch], None]) -> DataStreamWriter:
+def each_batch(rows: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> DataStreamWriter:
     """A writer that hands every batch to ``handle``. Start it with any trigger, or :func:`drain` it."""
-    context = warehouse.spark.sparkContext
+    context = rows.sparkSession.sparkContext
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         handle(Batch(batch_rows, number, context.getLocalProperty("sql.streaming.queryId")))
 
-    return rows.writeStream.option("checkpointLocation", warehouse.checkpoint(name)).foreachBatch(on_batch)
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
 
 
 def drain(writer: DataStreamWriter) -> None:

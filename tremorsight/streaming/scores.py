@@ -65,7 +65,8 @@ def follow_scores(api: DataFrame, raw_events: DataFrame, warehouse: Warehouse) -
             rescored = score_on_totals(reached, totals.read().select("hour", "views"))
             upsert(scores, rescored.select("event_id", "event_time", *SCORE_COLUMNS), "event_id", reached)
 
-    return each_batch(_counted(api).select("hour", "hour_ts", "views"), warehouse, LIVE_SCORES.name, update)
+    counted = _counted(api).select("hour", "hour_ts", "views")
+    return each_batch(counted, warehouse.checkpoint(LIVE_SCORES.name), update)
 
 
 def follow_closing_windows(
@@ -101,7 +102,7 @@ def follow_closing_windows(
             upsert(scores, final, "event_id", due, {**batch.progress, "clock": clock})
 
     timed = _counted(api).withColumn("arrival", hour_of("ingest_time"))
-    return each_batch(timed, warehouse, FINAL_SCORES.name, update)
+    return each_batch(timed, warehouse.checkpoint(FINAL_SCORES.name), update)
 
 
 def _late_rows(rows: DataFrame, events: DataFrame, closing_hour: Column, clock: int | None) -> DataFrame:

@@ -61,11 +61,6 @@ def arrivals(raw: DataFrame, mark: dict | None) -> Arrivals:
     )
 
 
-def ingested_before(raw: DataFrame, cutoff: datetime | None) -> DataFrame:
-    """A raw table as it stood at ``cutoff``; all of it for None."""
-    return raw if cutoff is None else raw.where(F.col("ingest_time") < F.lit(cutoff))
-
-
 def within_days(timestamp: Column, days: Collection[date]) -> Column:
     """Whether a timestamp lies on one of some UTC days, as ranges that reach the Parquet scan."""
     one_day = timedelta(days=1)

@@ -56,6 +56,13 @@ class Layout:
         day = F.coalesce(utc_date(self.dated_by), F.lit(UNDATED))
         return rows.withColumn(self.partition, F.trunc(day, "month") if self.monthly else day)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring rows that have the partition column into tasks of one file's worth each, in order."""
+        if self.partition:
+            # Unlike a repartition, this splits a large day over many tasks and merges small ones.
+            rows = rows.hint("rebalance", self.partition)
+        return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
+
     def partitions_of(self, rows: DataFrame) -> set[date]:
         """The partitions that rows fall into: at most one per calendar day."""
         return {day for (day,) in self.with_partition(rows).select(self.partition).distinct().collect()}
@@ -155,31 +162,26 @@ class Table:
             raise ValueError(f"{self.path} is kept by replacing partitions and takes no appends")
         self._write(rows, note.folder)
 
-    def overwrite(self, rows: DataFrame, progress: dict | None = None, *, rebalance: bool = True) -> None:
-        """Replace all rows at once. Turn ``rebalance`` off if each task already holds one file's worth."""
+    def overwrite(self, rows: DataFrame, progress: dict | None = None, *, arranged: bool = False) -> None:
+        """Replace all rows at once. ``arranged`` says that each task already holds a file's worth, in order."""
         folder = self._new_folder()
-        schema = self._write(rows, folder, rebalance)
+        schema = self._write(rows, folder, arranged)
         self._publish(_Note(folder, schema.jsonValue(), self.layout.partition, progress=progress or {}))
 
-    def save(self, rows: DataFrame, *, rebalance: bool = True) -> DataFrame:
+    def save(self, rows: DataFrame, *, arranged: bool = False) -> DataFrame:
         """Overwrite the table and return the same columns, read from it."""
-        self.overwrite(rows, rebalance=rebalance)
+        self.overwrite(rows, arranged=arranged)
         return self.read().select(*rows.columns)
 
     def replace(
-        self,
-        partitions: Collection[date],
-        rows: DataFrame,
-        progress: dict | None = None,
-        *,
-        rebalance: bool = True,
+        self, partitions: Collection[date], rows: DataFrame, progress: dict | None = None, *, arranged: bool = False
     ) -> None:
         """Replace some partitions at once by ``rows``; those that get no rows end up empty."""
         note = self._note_for(rows)
         rewritten = dict(note.rewritten)
         if partitions:
             folder = self._new_folder()
-            self._write(rows, folder, rebalance)
+            self._write(rows, folder, arranged)
             written = self._partition_folders(_Note(folder, partition=note.partition))
             if not written.keys() <= set(partitions):
                 raise ValueError(f"Rows for {self.path} lie outside the partitions to replace")
@@ -212,15 +214,10 @@ class Table:
         finished = [name for name in self._files.names() if "version=" < name < f"version={current + 1:08d}"]
         return [f"{self.path}/{name}" for name in finished if name not in used]
 
-    def _write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> StructType:
-        partition_by = self.layout.partition_by
+    def _write(self, rows: DataFrame, folder: str, arranged: bool = False) -> StructType:
         rows = self.layout.with_partition(rows)
-        if rebalance and partition_by:
-            # Unlike a repartition, this splits a large day over many tasks and merges small ones.
-            rows = rows.hint("rebalance", *partition_by)
-        if self.layout.cluster_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.layout.cluster_by)
-        appender(rows).partitionBy(partition_by).parquet(f"{self.path}/{folder}")
+        writer = appender(rows if arranged else self.layout.arrange(rows))
+        writer.partitionBy(self.layout.partition_by).parquet(f"{self.path}/{folder}")
         return rows.schema.toNullable()
 
     def _new_folder(self) -> str:
