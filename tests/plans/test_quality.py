@@ -6,9 +6,10 @@ import pytest
 from tests.rows import NOON, at, dump_row, quake, view
 from tests.support import by_key, records
 from tremorsight.frames import local_rows
-from tremorsight.plans.quality.audits import api_fetch_audit, dump_load_audit
+from tremorsight.plans.quality.audits import dump_load_audit
 from tremorsight.plans.quality.declarations import Model
 from tremorsight.plans.quality.declared import check_model, source_freshness
+from tremorsight.plans.quality.fetches import api_fetch_audit
 from tremorsight.plans.stage.pageviews import dump_pageviews_dedup, watched_article_hourly
 
 

@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
-from tests.rows import NOON, at, hourly, quake, response, view
+from tests.rows import NOON, at, hourly, quake, response, snapshot, view
 from tests.stops import StoppingWarehouse
 from tests.support import assert_same_rows, by_key, run_sql, start_cases
 from tremorsight.plain_sql import statements
 from tremorsight.plans.mart.spike import event_attention_spike_refresh, spike_table
+from tremorsight.plans.scheduled import warehouse_run_end_to_end
 from tremorsight.plans.stage.aligned import event_pageview_window_refresh
 from tremorsight.plans.stage.event_updates import refresh_events
 from tremorsight.plans.stage.pageviews import api_pageviews_merge
@@ -110,3 +111,13 @@ def test_a_merge_leaves_other_days_alone_and_can_be_repeated(spark, tables, ware
     }
     assert rewritten_partitions(warehouse.table("stage", "api_pageviews_current"), 1) == {NOON.date()}
     assert_same_rows(api_pageviews_merge(spark, data_dir, warehouse), merged)
+
+
+def test_a_time_in_the_wrong_unit_does_not_block_the_scheduled_run(spark, tables, warehouse):
+    in_microseconds = {"time": int(NOON.timestamp()) * 10**6}
+    tables(seismic_events=[quake("sound", NOON, magnitude=7.0)], api_pageviews=hourly("A", -2, [1, 3, 2]))
+    for polls in ([], [snapshot(1, at(30), [quake("absurd", NOON, in_microseconds, magnitude=7.0)])]):
+        scores = warehouse_run_end_to_end(spark, tables(feed_snapshots=polls), warehouse)
+        assert [row.event_id for row in scores.collect()] == ["sound"]
+        assert event_pageview_window_refresh(spark, f"{warehouse.root}/raw", warehouse, cutoffs=()).count() == 3
+    assert warehouse.table("stage", "event_windows").read().count() == 2

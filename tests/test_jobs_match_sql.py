@@ -22,7 +22,9 @@ def test_every_statement_belongs_to_a_job():
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_job_matches_its_sql(results, folders, name, data):
-    assert_same_rows(results(name=name, data=data), run_sql(folders[data], STATEMENTS[name]))
+    expected = run_sql(folders[data], STATEMENTS[name])
+    assert expected.num_rows > 0 or data == "empty"
+    assert_same_rows(results(name=name, data=data), expected)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))

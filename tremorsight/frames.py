@@ -4,13 +4,15 @@ import functools
 import secrets
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tremorsight.functions.hours import is_real_day
 from tremorsight.session import scratch_path, unique_name
 
 # Measured as Parquet on disk, which takes about a tenth of the memory that a join table needs.
@@ -80,6 +82,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def distinct_days(rows: DataFrame, day: Column | str) -> set[date]:
+    """The real dates in a column. However many rows there are, the calendar bounds what is collected."""
+    return {each for (each,) in rows.where(is_real_day(day)).select(day).distinct().collect()}
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few parameter rows. Going through Arrow keeps it out of Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

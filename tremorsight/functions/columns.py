@@ -16,6 +16,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def once(costly: Column) -> Column:
+    """A value to add as a column of its own, which Spark will not compute again inside each later filter.
+
+    Filters are pushed through projections, but not through generators.
+    """
+    return F.explode(F.array(costly))
+
+
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Exact integer division toward minus infinity."""
     value = column(value)

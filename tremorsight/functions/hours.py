@@ -58,6 +58,11 @@ def utc_date(timestamp: Column | str) -> Column:
     return day_of(hour_of(timestamp))
 
 
+def is_real_day(day: Column | str) -> Column:
+    """False for dates such as the year 57000, which a time in the wrong unit gives and Python cannot hold."""
+    return F.year(day).between(1000, 9000)
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """The array of UTC dates that the time from ``start`` to ``end`` touches."""
     numbers = F.sequence(F.unix_date(utc_date(start)), F.unix_date(utc_date(end)))

@@ -10,7 +10,6 @@ along every axis and the same is asked of their parts. The answer is exact, and
 more than a few events with a few others, however dense a swarm is.
 """
 
-import functools
 import itertools
 import math
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.frames import cut_lineage, join_summary
+from tremorsight.frames import cut_lineage, join_summary, union_all
 from tremorsight.functions.columns import floor_div
 from tremorsight.functions.hours import HOUR_MICROS
 from tremorsight.operators.latest import top_k
@@ -81,7 +80,7 @@ def linked_cells(events: DataFrame, reach: Reach, witnesses: int = WITNESSES) ->
         links.append(tried.where("linked").select("a", "b"))
         unsettled = tried.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
         if unsettled.isEmpty():
-            return functools.reduce(DataFrame.union, links)
+            return union_all(links)
         points = cut_lineage(_halve(points, unsettled, reach, depth))
         parts = _summaries(points, witnesses)
         candidates = unsettled.join(_as_side(parts, "one", "part_a"), "part_a").join(

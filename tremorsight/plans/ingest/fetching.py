@@ -4,6 +4,7 @@ Fetching and loading are separate steps, so a parser can be fixed and run again
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tremorsight.sources.api import DEFAULT_ENDPOINT, Endpoint
 from tremorsight.sources.tables import columns_of, has_table, read_table
 from tremorsight.sources.web import DEFAULT_CLIENT, WebClient, fetch
 
+_IDS_PER_SECOND = 10**9
+
 
 def poll_feeds(
     spark: SparkSession, data_dir: str, urls: Sequence[str], client: WebClient = DEFAULT_CLIENT
@@ -32,11 +35,14 @@ def fetch_pageviews(
 
 
 def _land(answers: DataFrame, data_dir: str, table: str, id_column: str) -> dict[str, int]:
-    """Append answers under ids above all that the table has, and count the calls and the failed ones."""
+    """Append answers under new ids, and count the calls and the failed ones.
+
+    Ids follow the clock, so they stay new to the loaders' ledgers even if old answers are archived.
+    """
     spark = answers.sparkSession
-    last_id = 0
+    last_id = int(datetime.now(UTC).timestamp()) * _IDS_PER_SECOND
     if has_table(spark, data_dir, table):
-        (last_id,) = read_table(spark, data_dir, table).agg(F.zeroifnull(F.max(id_column))).first()
+        (last_id,) = read_table(spark, data_dir, table).agg(F.greatest(F.max(id_column), F.lit(last_id))).first()
     numbered = cut_lineage(answers.withColumn(id_column, F.monotonically_increasing_id() + (last_id + 1)))
     appender(numbered.select(*columns_of(table))).parquet(f"{data_dir}/{table}.parquet")
     failed = F.col("http_status") != HTTPStatus.OK.value

@@ -1,79 +1,23 @@
 """Audits of what was fetched and loaded: holes, repeats, late rows and disagreements."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small, cut_lineage
-from tremorsight.functions.documents import parse_document
-from tremorsight.functions.hours import hour_of, hour_start, parse_hour, utc_date, whole_seconds_between
+from tremorsight.functions.hours import hour_start, utc_date, whole_seconds_between
 from tremorsight.operators.events import known_events
 from tremorsight.operators.latest import earliest_peak
 from tremorsight.operators.pageviews import article_series, dump_counts, dump_rows, human_rows, loaded_hours
 from tremorsight.operators.spikes import has_hours
 from tremorsight.operators.windows import SLOT, first_hour, in_baseline, window_hours, with_slot
 from tremorsight.registry import job
-from tremorsight.sources.api import ENGLISH_PROJECT, REQUEST_SCHEMA
+from tremorsight.sources.api import ENGLISH_PROJECT
 from tremorsight.sources.tables import read_table
 
 # The column of each source on which a naive incremental load would keep its high-water mark.
 MARKED_COLUMNS = {"seismic_events": "updated_time", "api_pageviews": "hour_ts"}
 
 
-@job
-def api_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each API fetch against the hours that it asked for.
-
-    The raw ``response_complete`` flag is always true, so this is the only place where a short answer
-    shows. A fetch's hours are carried as bit masks, 64 to a number, and its request is parsed once.
-    """
-    fetch = ["project", "article", "access", "agent", "ingest_time"]
-    hour, block = hour_of("hour_ts"), F.col("block")
-
-    def bit(position: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-
-    def hours_from(first: Column) -> Column:
-        position = first - block * 64
-        ones = F.call_function("shiftleft", F.lit(-1).cast("long"), F.greatest(position, F.lit(0)).cast("int"))
-        return F.when(position < 64, ones).otherwise(0)
-
-    own_bit = bit(F.pmod(hour, F.lit(64)))
-    masks = (
-        read_table(spark, data_dir, "api_pageviews")
-        .groupBy(*fetch, "request_params", F.shiftright(hour, 6).alias("block"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.bit_or(own_bit).alias("returned"),
-            F.bit_or(F.when(F.col("views").isNotNull(), own_bit).otherwise(0)).alias("with_views"),
-        )
-        .withColumn("request", parse_document("request_params", REQUEST_SCHEMA))
-        .groupBy(*fetch, parse_hour("request.start").alias("start"), parse_hour("request.end").alias("end"), block)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.bit_or("returned").alias("returned"),
-            F.bit_or("with_views").alias("with_views"),
-        )
-    )
-    start, end = F.col("start"), F.col("end")
-    requested = hours_from(start).bitwiseAND(F.bitwise_not(hours_from(end + 1)))
-    fetches = masks.groupBy(*fetch, start, end).agg(
-        F.sum(F.when(start.isNotNull() & end.isNotNull(), F.col("n_rows"))).alias("n_rows"),
-        F.sum(F.bit_count(requested.bitwiseAND(F.col("returned")))).alias("hours_returned"),
-        F.sum(F.bit_count(requested.bitwiseAND(F.col("with_views")))).alias("hours_with_views"),
-    )
-    hours_requested = F.greatest(end - start + 1, F.lit(0))
-    return fetches.where(F.col("n_rows").isNotNull()).select(
-        *fetch,
-        hour_start(start).alias("start_ts"),
-        hour_start(end).alias("end_ts"),
-        hours_requested.alias("hours_requested"),
-        "hours_returned",
-        "hours_with_views",
-        (F.col("n_rows") - F.col("hours_returned")).alias("n_extra_rows"),
-        (F.col("hours_with_views") == hours_requested).alias("is_complete"),
-    )
-
-
 @job
 def dump_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dump hours that were never loaded, loaded more than once or cut short by a stopped run.

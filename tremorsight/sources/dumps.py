@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorsight.files import Folder, literal_path
 from tremorsight.frames import local_rows, union_all
-from tremorsight.functions.columns import column
+from tremorsight.functions.columns import column, once
 from tremorsight.functions.hours import day_of, hour_of_day, parse_hour
 from tremorsight.functions.text import percent_decode, strip_white_space
 from tremorsight.sources.tables import SCHEMAS
@@ -133,8 +133,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     empty field. ``views`` is null unless the third field is a plain integer that fits 64 bits.
     """
     text = strip_white_space(F.make_valid_utf8(F.col("line").cast("string")))
-    # Filters are not pushed through a generator, so each line is decoded and split only once.
-    split = lines.withColumn("fields", F.explode(F.array(F.split(text, " ", 4))))
+    split = lines.withColumn("fields", once(F.split(text, " ", 4)))
     count = F.get("fields", 2)
     return split.withColumns(
         {
