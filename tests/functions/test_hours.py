@@ -1,3 +1,5 @@
+"""Hours, dates and their spellings."""
+
 from datetime import date
 
 from pyspark.sql import functions as F

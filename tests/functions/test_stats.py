@@ -1,3 +1,5 @@
+"""Exact moments and correlations."""
+
 import statistics
 
 import pytest

@@ -1,3 +1,5 @@
+"""Titles, places and URLs. The broken escapes here are made up for the tests."""
+
 import unicodedata
 from urllib.parse import quote
 

@@ -1,3 +1,5 @@
+"""Choosing the latest revision, the top rows and the peak."""
+
 from pyspark.sql import functions as F
 
 from tests.rows import NOON, at, frame, quake

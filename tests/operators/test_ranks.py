@@ -1,3 +1,5 @@
+"""Medians, ranks and running aggregates, against plain sorting."""
+
 import random
 import statistics
 

@@ -1,3 +1,5 @@
+"""Which hours a window holds, and on which side."""
+
 import itertools
 from datetime import timedelta
 

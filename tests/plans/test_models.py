@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.rows import NOON, at, hourly, quake, view
-from tests.support import run_sql
+from tests.support import by_key, run_sql
 from tremorsight.plain_sql import with_definitions
 from tremorsight.plans.models.attribution import overlapping_event_attribution
 from tremorsight.plans.models.classifier import spike_classifier
@@ -45,6 +45,24 @@ def test_the_classifier_beats_the_base_rate_and_keeps_up_with_the_magnitude(spar
     assert ((held_out.probability - held_out.label) ** 2).mean() <= ((base_rate - held_out.label) ** 2).mean()
 
 
+def test_a_prediction_follows_the_magnitude_and_never_the_quakes_own_response(spark, tables):
+    def case(name, hour, magnitude, peak):
+        event = quake(name, at(hour), magnitude=magnitude, depth_km=None, place_description=name)
+        tables(seismic_events=[event], api_pageviews=hourly(name, hour - 3, [9, 10, 11, peak]))
+
+    for number in range(12):
+        case(f"Past_{number}", -50, 2 + number / 2, peak=99 if number > 5 else 10)
+    for name, magnitude in {"Small": 2.0, "Large": 7.0, "Unsized": None}.items():
+        case(name, 50, magnitude, peak=10)
+    before = by_key(spike_classifier(spark, tables(), train_until=NOON), "event_id")
+    assert before["Unsized"]["probability"] < before["Small"]["probability"] < 0.5 < before["Large"]["probability"]
+
+    data_dir = tables(api_pageviews=[view("Small", at(51), 99)])
+    after = by_key(spike_classifier(spark, data_dir, train_until=NOON), "event_id")
+    assert (before["Small"]["spiked"], after["Small"]["spiked"]) == (False, True)
+    assert after["Small"]["probability"] == pytest.approx(before["Small"]["probability"])
+
+
 @pytest.mark.parametrize("data", ["sample", "large", "awkward"])
 def test_the_forecast_is_about_as_good_as_the_usual_level_of_each_hour(spark, folders, data):
     yardstick = exact_table(
@@ -147,3 +165,16 @@ def test_the_impact_leaves_out_what_the_whole_site_gained(spark, tables):
     assert len(found) == len(extra_per_hour)
     assert abs((found.extra_views - truth).mean()) < 150
     assert 0.9 <= truth.between(found.extra_views_low, found.extra_views_high).mean() < 1
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_the_impact_accounts_for_every_view_after_every_significant_quake(spark, folders, data):
+    observed = exact_table(
+        folders[data],
+        """SELECT event_id, count(*) AS n_hours, sum(views)::BIGINT AS observed_views FROM region_around
+           WHERE magnitude >= 6 AND views >= 0 AND NOT pre GROUP BY ALL""",
+    )
+    found = event_counterfactual_impact(spark, folders[data]).toArrow().to_pandas()
+    assert len(found) == len(observed) == len(found.merge(observed)) > 0
+    assert np.allclose(found.counterfactual_views + found.extra_views, found.observed_views)
+    assert found.extra_views.between(found.extra_views_low, found.extra_views_high).all()

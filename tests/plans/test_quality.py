@@ -1,3 +1,5 @@
+"""Declared tests, audits and reports. The broken requests here are made up for the tests."""
+
 import itertools
 from datetime import timedelta
 

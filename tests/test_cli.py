@@ -1,3 +1,5 @@
+"""The commands, from their options to their exit status."""
+
 import json
 
 import pyarrow.parquet as pq

@@ -1,3 +1,5 @@
+"""The shared folder, broadcasts and joins with hot keys."""
+
 import types
 
 import pytest

@@ -1,3 +1,5 @@
+"""Finding new input and merging it in by key."""
+
 from datetime import timedelta
 
 import pytest

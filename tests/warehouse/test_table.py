@@ -1,3 +1,5 @@
+"""How tables lie on disk, and what a failed write leaves."""
+
 import shutil
 from pathlib import Path
 

@@ -64,7 +64,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     partitioned by its keys. Joining on a packed copy of the keys makes it shuffle the summary once more.
     Null keys match each other.
     """
-    packed = F.struct(*keys).alias("_keys")
+    packed = F.struct(*[F.col(key).alias(f"key_{number}") for number, key in enumerate(keys)]).alias("_keys")
     return rows.select("*", packed).join(summary.select("*", packed).drop(*keys), "_keys", how).drop("_keys")
 
 

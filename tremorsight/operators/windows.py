@@ -18,7 +18,9 @@ from tremorsight.frames import broadcast_if_small, join_summary
 from tremorsight.functions.columns import column, floor_div
 from tremorsight.functions.hours import hour_of, is_on_hour
 
+# A window reaches this far before its event, and as far after it.
 HALF_WINDOW_HOURS = 72
+
 SLOT = ("event_hour", "on_hour")
 ARTICLE_SLOT = ("article", *SLOT)
 

@@ -128,12 +128,13 @@ def related_articles(
     dump = read_table(spark, data_dir, "dump_pageviews")
     is_anchor = (F.col("project") == anchor_project) & (F.col("article") == anchor_article)
     anchor_counts = dump_counts(dump.where(is_anchor)).select("hour", F.col("views").alias("anchor_views"))
-    anchor_vector = loaded_hours(dump).join(broadcast_if_small(anchor_counts), "hour", "left")
+    anchor_counts = broadcast_if_small(anchor_counts)
+    anchor_vector = loaded_hours(dump).join(anchor_counts, "hour", "left")
     anchor_moments = anchor_vector.agg(Moments.of(F.zeroifnull("anchor_views")).pack()).scalar()
 
     pages = (
         dump_counts(dump.where(~is_anchor))
-        .join(broadcast_if_small(anchor_counts), "hour", "left")
+        .join(anchor_counts, "hour", "left")
         .groupBy("project", "article")
         .agg(
             Moments.of("views").pack().alias("counted"),

@@ -13,7 +13,7 @@ from tremorsight.sources.tables import read_table
 # HyperLogLog sketches of 2^14 registers take about 8 KB and have a standard error of 0.8%.
 SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many, in rank.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 _BLOCK_HOURS = 8
 # A title of half a percent stands out eightyfold from the mean of this many buckets.

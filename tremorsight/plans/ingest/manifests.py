@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small, join_summary
+from tremorsight.frames import broadcast_if_small, cut_lineage, distinct_days, join_summary
 from tremorsight.functions.hours import format_instant, hour_of, parse_instant
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import loaded_hours
 from tremorsight.registry import job
 from tremorsight.session import unique_name
-from tremorsight.sources.dumps import file_name_for, landed_lines, line_outcome, parse_lines, spell_file_name
+from tremorsight.sources.dumps import file_day, file_name_for, landed_lines, line_outcome, parse_lines, spell_file_name
 from tremorsight.sources.manifests import parse_manifests
 from tremorsight.sources.tables import read_table
 from tremorsight.warehouse import Warehouse
@@ -82,16 +82,17 @@ def manifest_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "manifest_name", file_name_for("hour").alias("file_name"), F.lit(True).alias("expected")
     )
     listed = manifests.select("manifest_name", F.explode(F.array_compact("files")), F.lit(False))
-    files = (
+    files = cut_lineage(
         expected.union(listed)
         .groupBy("manifest_name", "file_name")
         .agg(F.bool_or("expected").alias("expected"), F.count_if(~F.col("expected")).alias("times_listed"))
     )
 
     landed = read_table(spark, data_dir, "dump_lines").groupBy("file_name").agg(F.count("*").alias("landed"))
+    days = sorted(distinct_days(files, file_day("file_name")))
     loaded = (
         read_table(spark, data_dir, "dump_pageviews")
-        .where(F.col("view_hour").between(0, 99))
+        .where(F.col("view_date").isin(days) & F.col("view_hour").between(0, 99))
         .groupBy("view_date", "view_hour")
         .agg(F.count("*").alias("loaded"))
         .select(spell_file_name("view_date", "view_hour").alias("file_name"), "loaded")

@@ -1,6 +1,6 @@
 """The extra views that a significant earthquake caused, against what would have been read without it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small, cut_lineage
@@ -48,18 +48,23 @@ def with_counterfactual(series: DataFrame, index: DataFrame, significant: DataFr
     """The series of the shaken regions, with ``is_quiet`` and the views ``expected`` without the quakes.
 
     For each hour of the day, an article's ratio to the control index is learned from its quiet hours:
-    those outside the response to every significant quake of its region. Where no control has data the
-    index is 1, and the article's own rhythm is all there is.
+    those outside the response to every significant quake of its region. An hour of the day that was never
+    quiet takes the article's overall ratio. Where no control has data the index is 1.
     """
     responses = window_hours(significant, ["article"]).where(~in_baseline()).select("article", "hour").distinct()
-    quiet, same_hour = F.col("is_quiet"), Window.partitionBy("article", hour_of_day("hour"))
-    ratio = F.try_divide(*[F.sum(F.when(quiet, F.col(name))).over(same_hour) for name in ("views", "index")])
+
+    def ratio(*within: Column) -> Column:
+        group = Window.partitionBy("article", *within)
+        views, level = (F.sum(F.when(F.col("is_quiet"), F.col(name))).over(group) for name in ("views", "index"))
+        return F.try_divide(views, level)
+
     return (
         series.join(significant.select("article").distinct(), "article", "left_semi")
         .join(broadcast_if_small(index), "hour", "left")
         .join(responses.withColumn("is_quiet", F.lit(False)).hint("merge"), ["article", "hour"], "left")
         .fillna({"index": 1.0, "is_quiet": True})
-        .withColumn("expected", ratio * F.col("index"))
+        .withColumn("overall_ratio", ratio())
+        .withColumn("expected", F.coalesce(ratio(hour_of_day("hour")), "overall_ratio") * F.col("index"))
         .where(F.col("expected").isNotNull())
     )
 
@@ -91,7 +96,8 @@ def event_counterfactual_impact(
 
     ``extra_views`` is what was read less the counterfactual, and ``extra_views_low`` and
     ``extra_views_high`` enclose it with about 95% confidence. Two such quakes in one region within three
-    days each get the whole excess of their own hours; ``overlapping_event_attribution`` divides it.
+    days each get the whole excess of their own hours; ``overlapping_event_attribution`` divides it. A quake
+    has no row if its article has no views after it, or no quiet hour to learn from.
     """
     events = regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude")
     significant = events.where(F.col("magnitude") >= min_magnitude)

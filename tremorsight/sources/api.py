@@ -11,6 +11,7 @@ from tremorsight.functions.hours import hour_start, parse_hour
 from tremorsight.functions.text import percent_encode
 from tremorsight.warehouse.loading import LOADED
 
+# The series that is fetched: the English encyclopedia, read by people, on any device.
 ENGLISH_PROJECT = "en.pedia"
 HUMAN_AGENT = "user"
 ALL_ACCESS = "all-access"

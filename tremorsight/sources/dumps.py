@@ -39,6 +39,11 @@ def file_hour(file_name: Column | str) -> Column:
     return F.when(name.rlike(r"^pageviews-[0-9]{8}-[0-9]{2}0000\.gz"), parse_hour(stamp))
 
 
+def file_day(file_name: Column | str) -> Column:
+    """The date in the name of a dump, whether or not its hour is real."""
+    return day_of(parse_hour(F.concat(column(file_name).substr(11, 8), F.lit("00"))))
+
+
 def spell_file_name(day: Column | str, hour_of_the_day: Column | str) -> Column:
     """The file name for a date and an hour of up to two digits, whether or not that hour is real."""
     two_digits = F.lpad(column(hour_of_the_day).cast("string"), 2, "0")
