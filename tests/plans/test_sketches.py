@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from tests.support import by_key, run_sql
+from tests.rows import NOON, dump_row
+from tests.support import assert_same_rows, by_key, run_sql
 from tremorsight.plain_sql import with_definitions
 from tremorsight.plans.analysis.sketches import (
     approx_distinct_articles,
@@ -12,7 +13,7 @@ from tremorsight.plans.analysis.sketches import (
     approx_window_breadth,
 )
 
-pytestmark = pytest.mark.parametrize("data", ["large", "awkward"])
+on_large_and_awkward_tables = pytest.mark.parametrize("data", ["large", "awkward"])
 
 
 def exact_rows(data_dir, select):
@@ -23,6 +24,7 @@ def is_near(estimate, exact):
     return abs(estimate - exact) <= max(0.05 * exact, 2)
 
 
+@on_large_and_awkward_tables
 def test_distinct_articles(spark, folders, data):
     found = by_key(approx_distinct_articles(spark, folders[data]), "project", "view_date")
     expected = exact_rows(
@@ -36,6 +38,16 @@ def test_distinct_articles(spark, folders, data):
         assert row["n_rows"] == group["n_rows"] and is_near(row["approx_articles"], group["n_articles"])
 
 
+def test_repeating_and_reordering_rows_does_not_change_a_distinct_estimate(spark, tables):
+    rows = [dump_row(f"{size} titles", f"T{n}", NOON, 1) for size in (5, 900, 2000, 30_000) for n in range(size)]
+    single, doubled = (
+        approx_distinct_articles(spark, tables(dump_pageviews=added)).drop("n_rows").toArrow()
+        for added in (rows, rows[::-1])
+    )
+    assert_same_rows(doubled, single)
+
+
+@on_large_and_awkward_tables
 def test_window_breadth(spark, folders, data):
     found = by_key(approx_window_breadth(spark, folders[data]), "event_id")
     pages = exact_rows(folders[data], "SELECT hour_ts, list(hash(project, article)) AS pages FROM raw_dump GROUP BY 1")
@@ -50,6 +62,7 @@ def test_window_breadth(spark, folders, data):
     assert not found
 
 
+@on_large_and_awkward_tables
 def test_view_quantiles(spark, folders, data):
     found = by_key(approx_view_quantiles(spark, folders[data]), "project")
     expected = exact_rows(folders[data], "SELECT project, list(views) AS views FROM counts GROUP BY project")
@@ -62,6 +75,7 @@ def test_view_quantiles(spark, folders, data):
             assert np.mean(views < row[name]) - 0.002 <= share <= np.mean(views <= row[name]) + 0.002
 
 
+@on_large_and_awkward_tables
 def test_heavy_titles(spark, folders, data):
     found = by_key(approx_heavy_titles(spark, folders[data]), "view_date", "article")
     weights = exact_rows(

@@ -25,6 +25,16 @@ def _sketch(*names: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*names), SKETCH_BITS)
 
 
+def _estimate() -> Column:
+    """Aggregate: the number of distinct values in all of a group's sketches.
+
+    A sketch that was never merged gives an estimate that depends on the order of its rows. Merging the
+    result with itself rules that out.
+    """
+    merged = F.hll_union_agg("sketch")
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 @job
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different articles each project served per day, and in all (null ``view_date``).
@@ -39,7 +49,7 @@ def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         days.withColumn("view_date", F.explode(F.array("view_date", F.lit(None))))
         .groupBy("project", "view_date")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_articles"))
+        .agg(F.sum("n_rows").alias("n_rows"), _estimate().alias("approx_articles"))
     )
 
 
@@ -77,7 +87,7 @@ def approx_window_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
         needed.distinct()
         .join(pieces.hint("merge"), "piece")
         .groupBy(*SLOT, "before")
-        .agg(F.sum("n_hours").alias("hours"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("pages"))
+        .agg(F.sum("n_hours").alias("hours"), _estimate().alias("pages"))
     )
     figures = [
         F.max(F.when(F.col("before") == before, F.col(figure)).otherwise(0)).alias(f"{side}_{figure}")

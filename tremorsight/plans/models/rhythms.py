@@ -50,7 +50,7 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=n_clusters, seed=seed, initSteps=n_clusters, tol=0.0, maxIter=_MAX_ITERATIONS)
+        learner = KMeans(k=n_clusters, seed=seed, initSteps=n_clusters, tol=1e-12, maxIter=_MAX_ITERATIONS)
         return learner.setPredictionCol("cluster_no").fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
