@@ -41,7 +41,7 @@ def views(warehouse):
     return sorted(row["views"] for row in stored(warehouse))
 
 
-def test_lines_are_parsed_as_the_rules_say(spark, tmp_path, warehouse):
+def test_lines_are_parsed_as_the_rules_say(tmp_path, warehouse):
     lines = awkward_tables()["dump_lines"]
     pieces = [b" ", b" ", b"de", b"en", b"7", b"-", b"\t", b"\xc2", b"\xa0", b"\xe2\x80", b"\xed\xa0\x80", b"\xf0\x9f"]
     dice = random.Random(2)

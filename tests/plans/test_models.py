@@ -5,12 +5,14 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import NOON, at, hourly, quake, view
 from tests.support import by_key, run_sql
 from tremorsight.plain_sql import with_definitions
-from tremorsight.plans.models.attribution import overlapping_event_attribution
+from tremorsight.plans.models.attribution import fit_responses, overlapping_event_attribution
 from tremorsight.plans.models.classifier import spike_classifier
 from tremorsight.plans.models.forecast import article_views_forecast
 from tremorsight.plans.models.impact import event_counterfactual_impact
@@ -139,6 +141,25 @@ def test_overlapping_responses_are_told_apart(spark, tables):
     assert set(found.half_life_hours) == {8.0}
 
 
+def test_the_joint_fit_equals_least_squares_on_the_whole_matrix(spark):
+    dice = np.random.default_rng(1)
+    hours, starts = np.sort(dice.choice(700, 600, replace=False)), dice.choice(range(0, 600, 6), 30, replace=False)
+    exposures = dice.uniform(0.01, 1, len(starts))
+    age = hours[:, None] - starts
+    elapsed = np.where((age >= 0) & (age <= 72), age + exposures, 0)
+    shapes = (1 - 0.25**elapsed) * 0.5 ** (elapsed / 8)
+    excess = shapes @ dice.uniform(200, 900, len(starts)) + dice.normal(0, 10, len(hours))
+
+    observed = pa.table({"article": ["A"] * len(hours), "hour": hours, "excess": excess})
+    onsets = pa.table({"article": ["A"] * len(starts), "event_hour": starts, "exposure": exposures})
+    fitted = fit_responses(
+        spark.createDataFrame(observed), spark.createDataFrame(onsets).withColumn("onset_motion", F.lit(1.0)), [8], 72
+    )
+    totals = dict(fitted.groupBy("event_hour").sum("response").collect())
+    expected = shapes.sum(axis=0) * np.linalg.lstsq(shapes, excess)[0]
+    assert totals == pytest.approx(dict(zip(starts, expected)), rel=1e-3)
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_an_hours_excess_is_shared_out_fully_or_not_at_all(spark, folders, data):
     found = overlapping_event_attribution(spark, folders[data]).toArrow().to_pandas()

@@ -12,7 +12,7 @@ from tremorsight.operators.pageviews import loaded_hours
 from tremorsight.registry import job
 from tremorsight.session import unique_name
 from tremorsight.sources.dumps import file_day, file_name_for, landed_lines, line_outcome, parse_lines, spell_file_name
-from tremorsight.sources.manifests import parse_manifests
+from tremorsight.sources.manifests import parse_manifests, usable_manifests
 from tremorsight.sources.tables import read_table
 from tremorsight.warehouse import Warehouse
 
@@ -24,15 +24,6 @@ DUMP_BASE_URL = "https://dumps.example/hourly/"
 _OUTCOME_COUNTS = {"short": "n_short", "other_project": "n_english", "bad_views": "n_bad_views", "kept": "n_rows"}
 
 
-def usable_manifests(manifests: DataFrame, usable: Column) -> DataFrame:
-    """The parsed manifests that meet a condition. The others are named in the log."""
-    parsed = parse_manifests(manifests)
-    unreadable = parsed.where(~F.coalesce(usable, F.lit(False))).select("manifest_name")
-    for (name,) in unreadable.toLocalIterator():
-        log.warning("Manifest %s is unreadable or incomplete, and is left out", name)
-    return parsed.where(usable)
-
-
 @job
 def dump_ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the load of each manifest: count its files and what would become of their lines.

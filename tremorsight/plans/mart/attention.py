@@ -6,28 +6,13 @@ from pyspark.sql import functions as F
 from tremorsight.functions.hours import day_of, hour_start
 from tremorsight.functions.stats import Moments
 from tremorsight.operators.events import timed_events
-from tremorsight.operators.latest import earliest_peak
 from tremorsight.operators.pageviews import hour_totals, observed_totals
-from tremorsight.operators.spikes import with_baseline
-from tremorsight.operators.windows import (
-    SLOT,
-    align_each,
-    align_totals,
-    baseline_of,
-    for_events,
-    hours_from_event,
-    in_baseline,
-)
+from tremorsight.operators.spikes import responses_with_peak
+from tremorsight.operators.windows import SLOT, align_each, align_totals, baseline_of, for_events, hours_from_event
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
 
 
-def responses_with_peak(events: DataFrame, totals: DataFrame) -> DataFrame:
-    """The response hours of each slot, with its ``baseline`` moments and its earliest ``peak`` hour."""
-    responses = with_baseline(align_totals(events, totals)).where(~in_baseline())
-    return responses.withColumn("peak", earliest_peak("views").over(Window.partitionBy(*SLOT)))
-
-
 @job
 def event_hourly_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the total views of every observed hour around every earthquake, for charts and lag analysis.

@@ -9,9 +9,8 @@ from tremorsight.functions.hours import hour_start
 from tremorsight.functions.stats import Moments, varies
 from tremorsight.operators.events import has_plausible_depth, has_plausible_magnitude, regional_events, timed_events
 from tremorsight.operators.pageviews import hour_totals, series_of
-from tremorsight.operators.spikes import score_on_regions
+from tremorsight.operators.spikes import responses_with_peak, score_on_regions
 from tremorsight.operators.windows import SLOT, for_events
-from tremorsight.plans.mart.attention import responses_with_peak
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small, cut_lineage
+from tremorsight.frames import broadcast_if_small, cut_lineage, union_all
 from tremorsight.functions.hours import hour_start, utc_date, whole_seconds_between
 from tremorsight.operators.events import known_events
 from tremorsight.operators.latest import earliest_peak
@@ -12,10 +12,7 @@ from tremorsight.operators.spikes import has_hours
 from tremorsight.operators.windows import SLOT, first_hour, in_baseline, window_hours, with_slot
 from tremorsight.registry import job
 from tremorsight.sources.api import ENGLISH_PROJECT
-from tremorsight.sources.tables import read_table
-
-# The column of each source on which a naive incremental load would keep its high-water mark.
-MARKED_COLUMNS = {"seismic_events": "updated_time", "api_pageviews": "hour_ts"}
+from tremorsight.sources.tables import DATA_TIMES, read_table
 
 
 @job
@@ -121,16 +118,24 @@ def event_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.join(coverage, list(SLOT), "left").withColumn("verdict", verdict).drop(*SLOT, "event_time")
 
 
-def late_arrivals(raw: DataFrame, marked: str) -> DataFrame:
-    """Per day of ingest, how its rows lie against the highest ``marked`` value of all earlier days."""
-    rows = raw.select(utc_date("ingest_time").alias("load_date"), F.col(marked).alias("value"))
-    # This window sees one row per calendar day.
-    earlier_days = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = rows.groupBy("load_date").agg(F.max(F.max("value")).over(earlier_days).alias("high_water"))
-    value, mark = F.col("value"), F.col("high_water")
+@job
+def high_water_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what a daily load would skip or take twice if it filtered on the newest time in the data.
+
+    Rows below the mark would be lost for good. This is why the refreshes here follow ingest time.
+    """
+    rows = union_all(
+        read_table(spark, data_dir, name).select(
+            F.lit(name).alias("source_table"), utc_date("ingest_time").alias("load_date"), F.col(marked).alias("value")
+        )
+        for name, marked in DATA_TIMES.items()
+    )
+    load, value, mark = ["source_table", "load_date"], F.col("value"), F.col("high_water")
+    earlier_days = Window.partitionBy("source_table").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    marks = rows.groupBy(*load).agg(F.max(F.max(value)).over(earlier_days).alias("high_water"))
     return (
-        rows.join(broadcast_if_small(marks), "load_date")
-        .groupBy("load_date", mark)
+        rows.join(broadcast_if_small(marks), load)
+        .groupBy(*load, mark)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(value.isNull()).alias("n_null"),
@@ -139,16 +144,3 @@ def late_arrivals(raw: DataFrame, marked: str) -> DataFrame:
             whole_seconds_between(F.min(F.when(value < mark, value)), mark).alias("max_late_seconds"),
         )
     )
-
-
-@job
-def high_water_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what a daily load would skip or take twice if it filtered on the newest time in the data.
-
-    Rows below the mark would be lost for good. This is why the refreshes here follow ingest time.
-    """
-    events, views = (
-        late_arrivals(read_table(spark, data_dir, name), marked).select(F.lit(name).alias("source_table"), "*")
-        for name, marked in MARKED_COLUMNS.items()
-    )
-    return events.union(views)

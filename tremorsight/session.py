@@ -15,13 +15,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these. They make times print in UTC and let Spark split hot join keys
-# even where that costs one more shuffle.
+# No result depends on these settings.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split hot join keys even where that costs one more shuffle, and merge small partitions before caching.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default encoding, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the Python call site of every expression doubles the time that building a plan takes.

@@ -45,6 +45,9 @@ RAW_LAYOUTS = {
     "api_pageviews": Layout("ingest_date", dated_by="ingest_time", cluster_by=("hour_ts", "article")),
 }
 
+# The column that says which time a fetched row is about, as opposed to when it was ingested.
+DATA_TIMES = {"seismic_events": "updated_time", "api_pageviews": "hour_ts"}
+
 # The column in which a loaded raw table names the file or document that each row came from.
 ORIGINS = {
     "dump_pageviews": "file_name STRING",

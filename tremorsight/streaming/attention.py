@@ -15,8 +15,7 @@ from tremorsight.operators.latest import latest_by
 from tremorsight.operators.pageviews import API_KEY, human_rows
 from tremorsight.operators.spikes import spiking_hours
 from tremorsight.operators.windows import HALF_WINDOW_HOURS
-from tremorsight.plans.mart.spike import BY_HOUR_MONTH
-from tremorsight.plans.stage.pageviews import BY_HOUR_DATE
+from tremorsight.plans.layouts import BY_HOUR_DATE, BY_HOUR_MONTH
 from tremorsight.registry import job
 from tremorsight.sources.tables import stream_table
 from tremorsight.streaming.runner import Batch, Output, drain, each_batch

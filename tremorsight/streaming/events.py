@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tremorsight.frames import cached
 from tremorsight.functions.hours import whole_seconds_between
+from tremorsight.plans.layouts import BY_EVENT_MONTH, BY_INGEST_MONTH
 from tremorsight.plans.stage.event_updates import absorb_revisions
-from tremorsight.plans.stage.events import BY_EVENT_MONTH, canonical_columns
+from tremorsight.plans.stage.events import canonical_columns
 from tremorsight.registry import job
 from tremorsight.sources.feed import feature_rows, parse_snapshots
 from tremorsight.sources.tables import SCHEMAS, stream_table
-from tremorsight.streaming.runner import BY_INGEST_MONTH, Batch, Output, drain, each_batch
+from tremorsight.streaming.runner import Batch, Output, drain, each_batch
 from tremorsight.warehouse import Layout, Warehouse
 from tremorsight.warehouse.incremental import merge
 from tremorsight.warehouse.loading import LOADED

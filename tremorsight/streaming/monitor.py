@@ -10,9 +10,8 @@ from tremorsight.frames import cached, union_all
 from tremorsight.functions.columns import named
 from tremorsight.functions.hours import HOUR_SECONDS, whole_seconds_between
 from tremorsight.operators.latest import latest_by
-from tremorsight.plans.quality.audits import MARKED_COLUMNS
 from tremorsight.registry import job
-from tremorsight.sources.tables import stream_table
+from tremorsight.sources.tables import DATA_TIMES, stream_table
 from tremorsight.streaming.runner import Batch, Output, drain, each_batch
 from tremorsight.streaming.scores import LATENESS_HOURS
 from tremorsight.warehouse import Layout, Warehouse
@@ -43,7 +42,7 @@ def follow_loads(
         rows.select(
             F.lit(name).alias("source_table"),
             "ingest_time",
-            whole_seconds_between(MARKED_COLUMNS[name], "ingest_time").alias("delay"),
+            whole_seconds_between(DATA_TIMES[name], "ingest_time").alias("delay"),
         )
         for name, rows in sources.items()
     )
@@ -77,5 +76,5 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Catch up on both raw streams and return, per source and window, how many rows came and how late."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    drain(follow_loads({name: stream_table(spark, data_dir, name) for name in MARKED_COLUMNS}, warehouse, window_hours))
+    drain(follow_loads({name: stream_table(spark, data_dir, name) for name in DATA_TIMES}, warehouse, window_hours))
     return LOAD_FIGURES.read(warehouse)

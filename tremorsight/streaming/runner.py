@@ -20,8 +20,6 @@ from tremorsight.frames import local_rows
 from tremorsight.warehouse import Layout, Table, Warehouse
 from tremorsight.warehouse.loading import append_rest, leftover_rows
 
-BY_INGEST_MONTH = Layout("ingest_month", dated_by="ingest_time", monthly=True)
-
 
 @dataclass(frozen=True)
 class Output:

@@ -10,14 +10,12 @@ from tremorsight.frames import broadcast_if_small, cached, cut_lineage, join_sum
 from tremorsight.functions.hours import hour_of, hour_start
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import human_rows
-from tremorsight.operators.spikes import has_hours, score_on_totals, spike_test
+from tremorsight.operators.spikes import SCORE_COLUMNS, has_hours, score_on_totals, spike_test
 from tremorsight.operators.windows import SLOT, events_reaching, last_hour, window_hours
-from tremorsight.plans.mart.spike import BY_HOUR_MONTH
-from tremorsight.plans.mart.variants import SCORE_COLUMNS
-from tremorsight.plans.stage.events import BY_EVENT_MONTH
+from tremorsight.plans.layouts import BY_EVENT_MONTH, BY_HOUR_MONTH, BY_INGEST_MONTH
 from tremorsight.registry import job
 from tremorsight.sources.tables import SCHEMAS, read_table, stream_table
-from tremorsight.streaming.runner import BY_INGEST_MONTH, Batch, Output, drain, each_batch
+from tremorsight.streaming.runner import Batch, Output, drain, each_batch
 from tremorsight.warehouse import Warehouse
 from tremorsight.warehouse.incremental import merge, upsert
 

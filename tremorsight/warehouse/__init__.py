@@ -1,6 +1,7 @@
 """Parquet tables in the layers raw, stage and mart, and safe ways to update them."""
 
 from tremorsight.warehouse.layers import LAYERS, Warehouse
-from tremorsight.warehouse.table import Layout, Table
+from tremorsight.warehouse.layout import Layout
+from tremorsight.warehouse.table import Table
 
 __all__ = ["LAYERS", "Layout", "Table", "Warehouse"]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorsight.files import Folder
 from tremorsight.functions.text import sql_string
 from tremorsight.session import scratch_path, unique_name
-from tremorsight.warehouse.table import Layout, Table
+from tremorsight.warehouse.layout import Layout
+from tremorsight.warehouse.table import Table
 
 # raw keeps what was loaded, stage cleans and aligns it, and mart holds what people read.
 LAYERS = ("raw", "stage", "mart")

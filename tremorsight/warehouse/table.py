@@ -14,66 +14,16 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorsight.files import Folder
-from tremorsight.frames import appender, distinct_days, local_rows
-from tremorsight.functions.hours import is_real_day, utc_date
+from tremorsight.frames import appender, local_rows
 from tremorsight.functions.text import sql_string
 from tremorsight.session import unique_name
 from tremorsight.warehouse.catalog import register_folder
+from tremorsight.warehouse.layout import Layout
 
 _NOTES = "_versions"
-_LANES_PER_MONTH = 32
-
-# The partition of rows whose time is unknown or absurd.
-UNDATED = date(1970, 1, 1)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table lies on disk.
-
-    ``partition`` is a date column. With ``dated_by`` it is derived from that timestamp column, as
-    its UTC day or, if ``monthly``, the first of its month. Each file is sorted by ``cluster_by``,
-    which lets readers skip by Parquet statistics.
-    """
-
-    partition: str | None = None
-    dated_by: str | None = None
-    monthly: bool = False
-    cluster_by: tuple[str, ...] = ()
-
-    @property
-    def partition_by(self) -> list[str]:
-        """The partition column in a list, empty for an unpartitioned table."""
-        return [self.partition] if self.partition else []
-
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column unless the rows have it."""
-        if self.dated_by is None or self.partition in rows.columns:
-            return rows
-        day = utc_date(self.dated_by)
-        day = F.when(is_real_day(day), day).otherwise(UNDATED)
-        return rows.withColumn(self.partition, F.trunc(day, "month") if self.monthly else day)
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring rows that have the partition column into tasks of one file's worth each, in order.
-
-        Unlike a repartition, a rebalance splits a large day over many tasks and merges small ones. A write
-        often has just one month, so months are dealt into lanes from the start.
-        """
-        if self.monthly:
-            lane = F.pmod(F.xxhash64(self.dated_by, *self.cluster_by), F.lit(_LANES_PER_MONTH))
-            rows = rows.withColumn("_lane", lane).hint("rebalance", self.partition, "_lane").drop("_lane")
-        elif self.partition:
-            rows = rows.hint("rebalance", self.partition)
-        return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
-
-    def partitions_of(self, rows: DataFrame) -> set[date]:
-        """The partitions that rows fall into."""
-        return distinct_days(self.with_partition(rows), self.partition)
 
 
 @dataclass(frozen=True)
