@@ -111,6 +111,17 @@ def test_the_lines_of_an_outsized_file_are_dealt_out(spark, folder, monkeypatch)
     assert sum(per_task) == 10_007 and max(per_task) < 5_000
 
 
+def test_a_cut_off_file_fails_the_load_and_leaves_nothing_of_itself(folder, warehouse):
+    path = Path(folder) / FIRST
+    whole = path.read_bytes()
+    path.write_bytes(whole[:-12])
+    with pytest.raises(Exception, match=FIRST):
+        load_folder(folder, warehouse)
+    assert views(warehouse) == []
+    path.write_bytes(whole)
+    assert load_folder(folder, warehouse).n_rows == 4
+
+
 def test_a_run_that_stopped_half_way_through_a_file_is_completed(spark, folder, warehouse):
     half = frame(spark, "dump_pageviews", [dump_row("de.pedia", "Beben", at(0), 3)])
     raw_table(warehouse, "dump_pageviews").append(half.withColumn("file_name", F.lit(FIRST)))

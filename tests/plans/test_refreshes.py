@@ -5,15 +5,16 @@ from datetime import date
 
 import pytest
 
-from tests.rows import NOON, at, hourly, quake, response, snapshot, view
+from tests.rows import NOON, at, dump_row, hourly, quake, response, snapshot, view, write_tables
 from tests.stops import StoppingWarehouse
 from tests.support import assert_same_rows, by_key, run_sql, start_cases
 from tremorsight.plain_sql import statements
+from tremorsight.plans.mart.rollups import pageviews_daily_rollup
 from tremorsight.plans.mart.spike import event_attention_spike_refresh, spike_table
 from tremorsight.plans.scheduled import warehouse_run_end_to_end
 from tremorsight.plans.stage.aligned import event_pageview_window_refresh
 from tremorsight.plans.stage.event_updates import refresh_events
-from tremorsight.plans.stage.pageviews import api_pageviews_merge
+from tremorsight.plans.stage.pageviews import api_pageviews_merge, dump_pageviews_dedup, pageviews_conformed
 from tremorsight.registry import all_jobs
 from tremorsight.sources.tables import read_table
 from tremorsight.warehouse import Warehouse
@@ -121,3 +122,27 @@ def test_a_time_in_the_wrong_unit_does_not_block_the_scheduled_run(spark, tables
         assert [row.event_id for row in scores.collect()] == ["sound"]
         assert event_pageview_window_refresh(spark, f"{warehouse.root}/raw", warehouse, cutoffs=()).count() == 3
     assert warehouse.table("stage", "event_windows").read().count() == 2
+
+
+@pytest.mark.parametrize("build", [dump_pageviews_dedup, pageviews_conformed, pageviews_daily_rollup])
+def test_rebuilding_the_days_that_changed_equals_a_full_build(spark, tables, warehouse, build):
+    first = [dump_row("en.pedia", "A", at(hour), 1) for hour in (0, 24, 48)]
+    build(spark, tables(dump_pageviews=first, api_pageviews=hourly("A", 11, [5, 6])), warehouse)
+    data_dir = tables(dump_pageviews=[dump_row("en.pedia", "A", at(hour), 2, ingested_at=at(99)) for hour in (0, 72)])
+    days = [at(0).date(), at(72).date()]
+    build(spark, data_dir, warehouse, days)
+
+    (table,) = [table for (_, name), table in warehouse.tables().items() if name == build.__name__]
+    in_full = build(spark, data_dir)
+    assert rewritten_partitions(table, 1) == set(days)
+    assert_same_rows(table.read().select(*in_full.columns), in_full)
+
+
+def test_a_dropped_stage_table_is_rebuilt_and_the_mart_follows(spark, tmp_path, warehouse):
+    views = hourly("A", -2, [1, 3, 2])
+    for folder, names in {"wrong": ["a", "loaded by mistake"], "corrected": ["a"]}.items():
+        events = [quake(name, NOON) for name in names]
+        data_dir = write_tables(tmp_path / folder, seismic_events=events, api_pageviews=views)
+        warehouse.table("stage", "seismic_events_current").drop()
+        scores = event_attention_spike_refresh(spark, data_dir, warehouse, cutoffs=())
+        assert sorted(by_key(scores, "event_id")) == names

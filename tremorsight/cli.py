@@ -7,7 +7,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -213,10 +213,10 @@ def _add_job_options(options: argparse.ArgumentParser, job_function: Job) -> Non
         kind = typing.get_args(parameter.annotation)[0] if many else parameter.annotation
         options.add_argument(
             "--" + name.replace("_", "-"),
-            type=_moment if kind is datetime else kind,
+            type={datetime: _moment, date: date.fromisoformat}.get(kind, kind),
             nargs="*" if many else None,
             default=parameter.default,
-            help="default: " + " ".join(map(str, parameter.default if many else [parameter.default])),
+            help="default: " + (" ".join(map(str, parameter.default if many else [parameter.default])) or "all"),
         )
 
 

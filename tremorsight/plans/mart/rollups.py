@@ -1,5 +1,8 @@
 """Daily summaries of the dump counts."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,22 +10,26 @@ from tremorsight.frames import broadcast_if_small, cut_lineage
 from tremorsight.operators.latest import top_k
 from tremorsight.operators.pageviews import HOUR_COLUMNS, day_total, dump_days
 from tremorsight.registry import job
-from tremorsight.sources.tables import read_table
+from tremorsight.sources.tables import read_dump, read_table
 from tremorsight.warehouse import Layout, Warehouse
+from tremorsight.warehouse.incremental import save_days
 
 
 @job
-def pageviews_daily_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def pageviews_daily_rollup(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, days: Sequence[date] = ()
+) -> DataFrame:
     """Build daily views and peak hours per article, with subtotals per project and per day.
 
     A project peaks when the sum of its articles does, so each grain is rolled up from its own hourly
-    totals rather than from the daily rows of the grain below.
+    totals rather than from the daily rows of the grain below. With ``days``, only those are read,
+    rebuilt and returned.
     """
-    articles = dump_days(read_table(spark, data_dir, "dump_pageviews"))
+    articles = dump_days(read_dump(spark, data_dir, days))
     hourly_sums = [F.sum(name).alias(name) for name in HOUR_COLUMNS]
     projects = articles.groupBy("view_date", "project").agg(*hourly_sums)
-    days = projects.groupBy("view_date").agg(*hourly_sums)
-    all_grains = articles.unionByName(projects, allowMissingColumns=True).unionByName(days, allowMissingColumns=True)
+    site = projects.groupBy("view_date").agg(*hourly_sums)
+    all_grains = articles.unionByName(projects, allowMissingColumns=True).unionByName(site, allowMissingColumns=True)
 
     hours = F.array(*HOUR_COLUMNS)
     grain = F.when(F.col("project").isNull(), "day").when(F.col("article").isNull(), "project").otherwise("article")
@@ -37,7 +44,8 @@ def pageviews_daily_rollup(spark: SparkSession, data_dir: str, warehouse: Wareho
         (F.array_position(hours, F.array_max(hours)) - 1).alias("peak_hour"),
     )
     layout = Layout("view_date", cluster_by=("grain", "project", "article"))
-    return (warehouse or Warehouse.scratch(spark)).table("mart", "pageviews_daily_rollup", layout).save(rollup)
+    table = (warehouse or Warehouse.scratch(spark)).table("mart", "pageviews_daily_rollup", layout)
+    return save_days(table, rollup, days)
 
 
 @job

@@ -109,7 +109,7 @@ class DumpSite:
         return _unzip(self._addresses(names).repartition(self.client.connections), self.client.open).hint("rebalance")
 
     def _addresses(self, names: Collection[str]) -> DataFrame:
-        addresses = [(name, self.base_url + quote(name)) for name in names]
+        addresses = [(name, self.base_url + quote(name, safe="")) for name in names]
         return local_rows(self.spark, addresses, "file_name STRING, url STRING")
 
 

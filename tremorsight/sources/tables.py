@@ -4,7 +4,8 @@ A data folder holds each table as ``<name>.parquet``, a file or a folder. The ra
 warehouse is a data folder too, so every job can run on what the loaders wrote.
 """
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_dump(spark: SparkSession, data_dir: str, days: Collection[date]) -> DataFrame:
+    """The raw dump rows of some days; of all days if none are named."""
+    dump = read_table(spark, data_dir, "dump_pageviews")
+    return dump.where(F.col("view_date").isin(sorted(days))) if days else dump
+
+
 def raw_before(spark: SparkSession, data_dir: str, name: str, cutoff: datetime | None) -> DataFrame:
     """A raw table as it stood at the ingest time ``cutoff``; as it stands now for None."""
     raw = read_table(spark, data_dir, name)

@@ -106,6 +106,14 @@ def changes_since(table: Table, version: int, view: Callable[[DataFrame], DataFr
     return tallied.where(F.col("_states") == 1).drop("_states")
 
 
+def save_days(table: Table, rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """Store rows as the whole table or, if ``days`` are named, in place of those. Returns what was stored."""
+    if not days:
+        return table.save(rows)
+    table.replace(days, rows)
+    return table.read(days).select(*rows.columns)
+
+
 def replace_days(table: Table, days: Collection[date], rows: DataFrame, progress: dict | None = None) -> None:
     """Replace the rows of some days in a table that has so few of them that it is partitioned by month."""
     months = {day.replace(day=1) for day in days}
