@@ -5,6 +5,7 @@ import functools
 import pytest
 
 from tests.awkward import awkward_tables
+from tests.borderline import borderline_tables
 from tests.rows import write_tables
 from tests.support import sample_folder, start_session
 from tremorsight.session import unique_name
@@ -29,10 +30,11 @@ def tables(tmp_path):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Data folders by name: two sizes of the sample tables, a small set full of edge cases, and tables without rows."""
+    """Data folders by name: two sizes of the sample tables, two small sets of edge cases, and tables without rows."""
     return {
         "sample": sample_folder("sf0.01"),
         "large": sample_folder("sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "borderline": write_tables(tmp_path_factory.mktemp("borderline"), **borderline_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

@@ -1,4 +1,4 @@
-"""Every job that plain SQL can restate returns what that SQL does, on ordinary, awkward and empty tables."""
+"""Every job that plain SQL can restate returns what that SQL does, on ordinary tables and on edge cases."""
 
 import pytest
 
@@ -20,10 +20,10 @@ def test_every_statement_belongs_to_a_job():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("data", ["sample", "awkward", "borderline", "empty"])
 def test_job_matches_its_sql(results, folders, name, data):
     expected = run_sql(folders[data], STATEMENTS[name])
-    assert expected.num_rows > 0 or data == "empty"
+    assert expected.num_rows > 0 or data in ("borderline", "empty")
     assert_same_rows(results(name=name, data=data), expected)
 
 

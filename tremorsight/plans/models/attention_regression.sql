@@ -8,7 +8,7 @@ WITH points AS (
 ),
 partialled AS (
     SELECT *, a - b * regr_slope(a, b) OVER () AS own_a, b - a * regr_slope(b, a) OVER () AS own_b FROM points
-    QUALIFY count(*) OVER () >= 3
+    QUALIFY count(*) OVER () >= 3 AND abs(corr(a, b) OVER ()) < 1 - 1e-12 AND min(y) OVER () < max(y) OVER ()
 ),
 fitted AS (SELECT *, regr_slope(y, own_a) OVER () AS coef_a, regr_slope(y, own_b) OVER () AS coef_b FROM partialled)
 SELECT (SELECT count(*) FROM points) AS n_events, avg(y - coef_a * a - coef_b * b) AS intercept,
