@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
-from tremorsight.frames import broadcast_if_small, cut_lineage, join_summary
+from tremorsight.frames import BROADCAST_LIMIT_SETTING, broadcast_if_small, cut_lineage, join_summary, reduce_listed
 from tremorsight.session import shared_folder, side_by_side
 
 
@@ -22,25 +22,38 @@ def test_a_cluster_gets_no_temporary_folder():
         shared_folder(types.SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.fixture
+def session(spark):
+    """A session in which Spark broadcasts nothing by itself, and the library only very little."""
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    strict.conf.set(BROADCAST_LIMIT_SETTING, "10000")
+    return strict
+
+
 @pytest.mark.parametrize(("n_keys", "join"), [(3, "BroadcastHashJoin"), (50_000, "SortMergeJoin")])
-def test_a_summary_is_broadcast_by_its_measured_size(spark, n_keys, join):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_summary_is_broadcast_by_its_measured_size(session, n_keys, join):
     rows = session.range(50_000).withColumn("key", F.col("id") % n_keys)
-    joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), max_bytes=10_000), "key")
+    joined = rows.join(broadcast_if_small(rows.groupBy("key").count()), "key")
     assert join in plan_of(joined)
     assert joined.count() == 50_000
 
 
+@pytest.mark.parametrize(("n_listed", "join"), [(3, "BroadcastHashJoin"), (20_000, "SortMergeJoin")])
+def test_a_list_of_any_length_picks_the_keys_to_aggregate(session, n_listed, join):
+    rows = session.range(60_000).select((F.col("id") % 30_000).alias("id"))
+    counts = reduce_listed(rows, session.range(n_listed), lambda picked: picked.groupBy("id").count())
+    assert join in plan_of(counts)
+    assert dict(counts.collect()) == dict.fromkeys(range(n_listed), 2)
+
+
 def test_steps_side_by_side_give_their_results_in_order_and_pass_on_errors(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, spark.range(3).count, lambda: 1 // 0)
 
 
-def test_a_hot_group_gets_its_summary_in_several_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_hot_group_gets_its_summary_in_several_tasks(session):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = session.range(90_000, numPartitions=16).withColumn("key", F.when(F.col("id") % 30 == 0, F.col("id")))

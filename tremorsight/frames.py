@@ -2,7 +2,7 @@
 
 import functools
 import secrets
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from tremorsight.functions.hours import is_real_day
 from tremorsight.session import scratch_path, unique_name
 
-# Measured as Parquet on disk, which takes about a tenth of the memory that a join table needs.
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+# The limit is on the size as Parquet, which is about a tenth of the memory that a join table needs.
+BROADCAST_LIMIT_SETTING = "spark.tremorsight.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -40,17 +41,35 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a summary for broadcast if it is small. A larger one is left to a shuffle join.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a summary for broadcast if it is small. A larger one is left to a shuffle join."""
+    rows, is_small = _measure(rows)
+    return F.broadcast(rows) if is_small else rows
+
+
+def reduce_listed(rows: DataFrame, listed: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Aggregate only those rows whose keys are ``listed``.
+
+    A short list is broadcast and applied first. A long one needs a shuffle, so it is applied after the
+    aggregation, when a hot key no longer has many rows.
+    """
+    listed, is_small = _measure(listed.distinct())
+    if is_small:
+        return reduce(rows.join(F.broadcast(listed), listed.columns, "left_semi"))
+    return reduce(rows).join(listed, listed.columns, "left_semi")
+
+
+def _measure(summary: DataFrame) -> tuple[DataFrame, bool]:
+    """A summary, and whether it is small enough to broadcast.
 
     Spark takes a summary to be as large as the table that it came from, and would shuffle the other
-    side of the join before finding out otherwise. In doubt, the summary is therefore written and measured.
+    side of a join before finding out otherwise. In doubt, the summary is therefore written and measured.
     """
-    if _estimated_bytes(rows) > max_bytes:
-        rows = cut_lineage(rows)
-        if _estimated_bytes(rows) > max_bytes:
-            return rows
-    return F.broadcast(rows)
+    limit = int(summary.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if _estimated_bytes(summary) <= limit:
+        return summary, True
+    stored = cut_lineage(summary)
+    return stored, _estimated_bytes(stored) <= limit
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -6,7 +6,7 @@ All series have an integer ``hour`` and ``views``. An hour without data has no r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small
+from tremorsight.frames import broadcast_if_small, reduce_listed
 from tremorsight.functions.columns import named
 from tremorsight.functions.hours import DAY_HOURS, hour_at, hour_of
 from tremorsight.functions.stats import varies
@@ -58,12 +58,8 @@ def article_series(api: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def series_of(api: DataFrame, articles: DataFrame) -> DataFrame:
-    """:func:`article_series` for some articles only.
-
-    If the articles are few, Spark drops the others before deduplication. Otherwise it deduplicates
-    first, so the raw rows of a much-fetched article never meet in one task.
-    """
-    return article_series(api).join(broadcast_if_small(articles.select("article").distinct()), "article", "left_semi")
+    """:func:`article_series` for some articles only."""
+    return reduce_listed(api, articles.select("article"), article_series)
 
 
 def summed_by_hour(series: DataFrame, *others: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small
+from tremorsight.frames import reduce_listed
 from tremorsight.functions.hours import hour_of, hour_of_day
 from tremorsight.functions.stats import SIGMAS, Moments
 from tremorsight.operators.events import timed_events
@@ -51,8 +51,8 @@ def event_spike_from_dumps(spark: SparkSession, data_dir: str, project: str = EN
     A dump omits pages without views, so a loaded hour without any tracked article counts as 0.
     """
     dump = read_table(spark, data_dir, "dump_pageviews")
-    tracked = broadcast_if_small(read_table(spark, data_dir, "tracked_articles").select("article").distinct())
-    counts = dump_counts(dump.where(F.col("project") == project)).join(tracked, "article", "left_semi")
+    tracked = read_table(spark, data_dir, "tracked_articles").select("article")
+    counts = reduce_listed(dump.where(F.col("project") == project), tracked, dump_counts)
     totals = summed_by_hour(counts.select("hour", "views").union(loaded_hours(dump).select("hour", F.lit(0))))
     scores = score_on_totals(timed_events(read_table(spark, data_dir, "seismic_events")), totals)
     return scores.select("event_id", *SCORE_COLUMNS, has_hours().alias("data_completeness_flag"))
