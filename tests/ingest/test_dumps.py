@@ -105,7 +105,9 @@ def test_the_lines_of_an_outsized_file_are_dealt_out(spark, folder, monkeypatch)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     dice = random.Random(1)
     write_dumps(Path(folder), {THIRD: [dice.randbytes(500).hex().encode() for _ in range(10_000)]})
-    source = DumpFolder(spark, folder)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    source = DumpFolder(session, folder)
     assert "Exchange" not in plan_of(source.lines([FIRST, SECOND]))
     per_task = [n for _, n in source.lines(FILES).groupBy(F.spark_partition_id()).agg(F.count("line")).collect()]
     assert sum(per_task) == 10_007 and max(per_task) < 5_000

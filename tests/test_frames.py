@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
-from tremorsight.frames import BROADCAST_LIMIT_SETTING, broadcast_if_small, cut_lineage, join_summary, reduce_listed
+from tremorsight.frames import (
+    BROADCAST_LIMIT_SETTING,
+    broadcast_if_small,
+    cut_lineage,
+    fan_out,
+    join_summary,
+    reduce_listed,
+)
 from tremorsight.session import shared_folder, side_by_side
 
 
@@ -61,3 +68,10 @@ def test_a_hot_group_gets_its_summary_in_several_tasks(session):
     found = joined.toArrow().to_pandas()
     assert found["count"].value_counts().to_dict() == {87_000: 87_000, 1: 3_000}
     assert found.task.value_counts().max() < 20_000
+
+
+def test_a_few_rows_are_spread_before_they_are_multiplied(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    spread = fan_out(spark.range(1000).select((F.col("id") % 500).alias("id")))
+    per_task = [n for _, n in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 500 and max(per_task) < 125

@@ -19,6 +19,8 @@ from tremorsight.session import scratch_path, unique_name
 BROADCAST_LIMIT_SETTING = "spark.tremorsight.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
+_MAX_FAN_OUT_TASKS = 200
+
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
@@ -87,6 +89,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.select("*", packed).join(summary.select("*", packed).drop(*keys), "_keys", how).drop("_keys")
 
 
+def fan_out(rows: DataFrame) -> DataFrame:
+    """The distinct rows, spread over the cores ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input, and would leave a few thousand rows to a single one.
+    """
+    # An odd number, since a repartition that equals the shuffle below it is optimised away.
+    n_tasks = min(2 * rows.sparkSession.sparkContext.defaultParallelism, _MAX_FAN_OUT_TASKS) - 1
+    return rows.distinct().repartition(n_tasks, *rows.columns)
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds rows to a folder.
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small, join_summary
+from tremorsight.frames import broadcast_if_small, fan_out, join_summary
 from tremorsight.functions.columns import column, floor_div
 from tremorsight.functions.hours import hour_of, is_on_hour
 
@@ -71,7 +71,7 @@ def window_hours(
     events: DataFrame, by: Sequence[str] = (), before: int = HALF_WINDOW_HOURS, after: int = HALF_WINDOW_HOURS
 ) -> DataFrame:
     """One row per distinct slot of the events, with the columns ``by``, and ``hour`` of its window."""
-    slots = events.select(*by, *SLOT).distinct()
+    slots = fan_out(events.select(*by, *SLOT))
     return slots.withColumn("hour", F.explode(F.sequence(first_hour(before), last_hour(after))))
 
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small, cut_lineage, distinct_days, join_summary
+from tremorsight.frames import broadcast_if_small, cut_lineage, distinct_days, fan_out, join_summary
 from tremorsight.functions.hours import format_instant, hour_of, parse_instant
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import loaded_hours
@@ -112,8 +112,7 @@ def event_manifests(
         return F.transform(F.sort_array(F.collect_list(hour)), lambda each: file_name_for(each))
 
     lists = (
-        events.select("event_hour")
-        .distinct()
+        fan_out(events.select("event_hour"))
         .withColumn("hour", hours)
         .join(loaded, "hour", "left")
         .groupBy("event_hour")
