@@ -2,17 +2,23 @@
 
 import atexit
 import functools
+import io
 import re
 import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tremorsight.files import Folder
+
 Result = TypeVar("Result")
 
 # No result depends on these settings.
@@ -32,6 +38,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHIPPING = threading.Lock()
+_APPLICATIONS_WITH_LIBRARY: set[str] = set()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -64,6 +73,22 @@ def _temporary_folder() -> str:
     return folder
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the application's Python workers import this package, whether or not the executors have it installed."""
+    package = Path(__file__).parent
+    with _SHIPPING:
+        if spark.sparkContext.applicationId in _APPLICATIONS_WITH_LIBRARY or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        folder = Folder(spark, scratch_path(spark, unique_name("library")))
+        folder.write_bytes("tremorsight.zip", content.getvalue())
+        spark.sparkContext.addPyFile(folder.uri("tremorsight.zip"))
+        _APPLICATIONS_WITH_LIBRARY.add(spark.sparkContext.applicationId)
+
+
 def unique_name(label: str) -> str:
     """A name for a folder or database that no other run uses."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
