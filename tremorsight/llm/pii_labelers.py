@@ -79,10 +79,10 @@ class Gazetteer:
 
 def candidates(text: Column, gazetteer: Gazetteer) -> Column:
     """All spans that may be personal data, each saying whether it is ``valid`` and whether a rule ``is_sure`` of it."""
-    not_a_title = "".join(rf"(?<!{title})" for title in _TITLES)
-    # A run of capitalised words breaks before a given name, so "Yesterday Anna Weber" gives the last two.
-    next_word = rf" (?=\p{{Lu}})(?!{_any_of(gazetteer.given_names)} \p{{Lu}})\p{{Lu}}\p{{Ll}}++"
-    name = rf"\p{{Lu}}(?<![\p{{L}}\d].)\p{{Ll}}++(?= \p{{Lu}}){not_a_title}(?:{next_word})++"
+    rest_of_word = r"\p{Ll}++" + "".join(rf"(?<!{title})" for title in _TITLES)
+    # A run of capitalised words breaks at a title and before a given name: "Yesterday Anna Weber" gives the last two.
+    next_word = rf" (?=\p{{Lu}})(?!{_any_of(gazetteer.given_names)} \p{{Lu}})\p{{Lu}}{rest_of_word}"
+    name = rf"\p{{Lu}}(?=\p{{Ll}}++ \p{{Lu}})(?<![\p{{L}}\d].){rest_of_word}(?:{next_word})++"
 
     def find(is_possible: Column, patterns: Mapping[str, str]) -> Column:
         found = F.concat(*(matches(text, pattern, kind) for kind, pattern in patterns.items()))

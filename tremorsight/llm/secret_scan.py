@@ -58,8 +58,11 @@ class SecretModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence that a token is random, in nats; negative if it looks like an identifier."""
-        table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
+
+        def add_up(table: Column) -> Column:
+            return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
+
+        return let(F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>"), add_up)
 
 
 def samples_from_corpus(docs: DataFrame, max_documents: int = 500, max_phrases: int = 20_000) -> DataFrame:

@@ -22,8 +22,10 @@ log = logging.getLogger(__name__)
 _PRIOR_RIGHT, _PRIOR_VOTES = 18, 20
 # No labeler is taken to be worse than chance, or so good that it alone outvotes all the others.
 _RELIABILITY_RANGE = (0.5, 0.99)
-# The ridge on the features grows with the cases, so that what is common in a corpus cannot outvote the labelers.
+# The ridge on the features grows with the cases, so that a small corpus and a large one are treated alike.
 _PENALTY_PER_CASE = 0.05
+# In the final classifier, what is merely common in the corpus cannot outvote a labeler of the prior reliability.
+_MAX_FEATURE_LOG_ODDS = 2.0
 _MAX_ROUNDS = 10_000
 
 
@@ -54,8 +56,9 @@ class VoteModel:
         trust = _log_odds(np.array(self.reliabilities)).tolist()
         weights = F.map_from_arrays(F.lit(["", *self.weights]), F.lit([0.0, *self.weights.values()]))
         by_votes = sum(votes[number] * weight for number, weight in enumerate(trust))
-        log_odds = F.aggregate(features, by_votes, lambda total, name: total + F.coalesce(weights[name], F.lit(0.0)))
-        return 1 / (1 + F.exp(-log_odds))
+        by_features = F.aggregate(features, F.lit(0.0), lambda sum_, name: sum_ + F.coalesce(weights[name], F.lit(0.0)))
+        bounded = F.greatest(F.least(by_features, F.lit(_MAX_FEATURE_LOG_ODDS)), F.lit(-_MAX_FEATURE_LOG_ODDS))
+        return 1 / (1 + F.exp(-by_votes - bounded))
 
 
 def _maximise(votes: np.ndarray, features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
