@@ -9,7 +9,7 @@ import base64
 import functools
 import itertools
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Self
@@ -17,7 +17,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -35,9 +35,11 @@ _BYTE_OF = {character: byte for byte, character in _CHARACTER_OF.items()}
 _CUT_START = "^(?:[89AB].){0,3}"
 _CUT_END = "^(?:..)*?([CD].|E.(?:[89AB].)?|F[0-4](?:[89AB].){0,2})$"
 
+_OUTPUT_TYPES = {**dict.fromkeys(["ids", "starts", "ends"], "ARRAY<INT>"), "packed": "BINARY", "decoded": "BINARY"}
+
 _CHUNKS_PER_CALL = 256
-_MAX_REMEMBERED_CHUNKS = 1 << 19
-_IDS_PER_BLOCK = 1 << 21
+_MAX_REMEMBERED_CHUNKS = 1 << 18
+_IDS_PER_BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -76,26 +78,32 @@ class Vocabulary:
         return cls(tokenizer.to_str())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = False) -> DataFrame:
-    """The ``doc_id`` and the token ``ids`` of every row; no ids for a null or empty text.
+def encode(docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = ("ids",)) -> DataFrame:
+    """The ``doc_id`` and some ``outputs`` of every row, without a shuffle. A null or empty text has no tokens.
 
-    With ``offsets``, the arrays ``starts`` and ``ends`` give each token's characters in the text, in code
-    points and without the end. Tokens that share a character each cover all of it. There is no shuffle.
+    * ``ids``: the tokens.
+    * ``packed``: the same as little-endian unsigned 32-bit numbers, the layout that trainers map into memory.
+    * ``starts`` and ``ends``: each token's characters in the text, in code points and without the end. Tokens
+      that share a character each cover all of it.
+    * ``decoded``: the bytes that the ids decode to, for checking them against the text in the same pass.
     """
+    schema = ", ".join(["doc_id BIGINT", *(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)])
     ship_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
-    names = ["ids", "starts", "ends"] if offsets else ["ids"]
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition.value)
         for block in blocks(batches):
             ids, bounds = codec.encode(block["text"])
-            columns = [ids, *codec.offsets(ids, bounds)] if offsets else [ids]
-            arrays = [lists_of(values, bounds) for values in columns]
-            yield pa.record_batch([block["doc_id"], *arrays], ["doc_id", *names])
+            packed = from_bytes(ids.astype("<i4", copy=False), 4 * bounds, pa.large_binary()).cast(pa.binary())
+            columns = {"doc_id": block["doc_id"], "ids": lists_of(ids, bounds), "packed": packed}
+            if "starts" in outputs or "ends" in outputs:
+                columns["starts"], columns["ends"] = (lists_of(places, bounds) for places in codec.offsets(ids, bounds))
+            if "decoded" in outputs:
+                columns["decoded"] = codec.decode(columns["ids"])
+            yield pa.record_batch(columns).select(["doc_id", *outputs])
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode_batches, ", ".join(["doc_id BIGINT", *(f"{name} ARRAY<INT>" for name in names)]))
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(encode_batches, schema)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -122,18 +130,6 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_bytes.withColumns({"cut_start": cut_start, "cut_end": cut_end}).withColumn("text", text)
 
 
-def packed(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit numbers, the layout that trainers map into memory."""
-
-    @F.arrow_udf("binary")
-    def pack(ids: pa.Array) -> pa.Array:
-        data = ids.flatten().to_numpy().astype("<i4", copy=False)
-        bounds = 4 * bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-        return from_bytes(data, bounds, pa.large_binary()).cast(pa.binary())
-
-    return pack(ids)
-
-
 def _as_characters(token: bytes) -> str:
     return token.decode("latin-1").translate(_CHARACTER_OF)
 

@@ -45,12 +45,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode its ids again; the decoded bytes should be those of the text."""
-    vocabulary = multilingual_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    docs, vocabulary = read(spark, data_dir, "documents"), multilingual_vocabulary(tokenizer_dir)
+    return bpe.encode(docs, vocabulary, ["packed", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+        (F.length("packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
