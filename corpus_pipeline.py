@@ -44,9 +44,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each ``doc_id`` with its token ``ids``, ``n_tokens``, and the digest of the bytes that they decode to."""
-    vocabulary = multilingual_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("bytes", 256).alias("decoded_sha256")
+    return bpe.encode(docs, multilingual_vocabulary(), ["ids", "decoded"]).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
