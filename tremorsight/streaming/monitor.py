@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tremorsight.frames import cached, union_all
-from tremorsight.functions.columns import named
-from tremorsight.functions.hours import HOUR_SECONDS, whole_seconds_between
-from tremorsight.operators.latest import latest_by
+from tremorsight.functions.columns import floor_div
+from tremorsight.functions.hours import HOUR_SECONDS, hour_of, hour_start, whole_seconds_between
 from tremorsight.registry import job
 from tremorsight.sources.tables import DATA_TIMES, stream_table
 from tremorsight.streaming.runner import Batch, Output, drain, each_batch
@@ -20,54 +19,51 @@ from tremorsight.warehouse.incremental import merge
 LOAD_FIGURES = Output(
     "mart",
     "load_figures",
-    "source_table STRING, window_start TIMESTAMP, n_rows BIGINT, n_late BIGINT, avg_delay_seconds DOUBLE, "
-    "max_delay_seconds BIGINT",
+    "source_table STRING, window_start TIMESTAMP, n_rows BIGINT, n_late BIGINT, n_timed BIGINT, "
+    "total_delay_seconds DECIMAL(38,0), max_delay_seconds BIGINT",
     Layout("window_month", dated_by="window_start", monthly=True),
 )
 
-# How far a load may lie behind the newest one and still be counted.
-MAX_BACKLOG = "45 days"
-
 
 def follow_loads(
     sources: Mapping[str, DataFrame], warehouse: Warehouse, window_hours: int = 6, late_hours: int = LATENESS_HOURS
 ) -> DataStreamWriter:
     """Keep the number and the delay of the rows that each raw table received, per window of ingest time.
 
-    Unlike the times that the data is about, ingest time moves forward. So here Spark's own state holds
-    the windows, and a watermark releases them.
+    Each batch's figures are added to the stored ones, so every row counts, in whatever order the loads come.
     """
-    delay = F.col("delay")
     loads = union_all(
         rows.select(
             F.lit(name).alias("source_table"),
-            "ingest_time",
+            hour_start(floor_div(hour_of("ingest_time"), window_hours) * window_hours).alias("window_start"),
             whole_seconds_between(DATA_TIMES[name], "ingest_time").alias("delay"),
         )
         for name, rows in sources.items()
     )
-    figures = {
-        "n_rows": F.count("*"),
-        "n_late": F.count_if(delay > late_hours * HOUR_SECONDS),
-        "avg_delay_seconds": F.avg(delay),
-        "max_delay_seconds": F.max(delay),
-    }
-    windows = (
-        loads.withWatermark("ingest_time", MAX_BACKLOG)
-        .groupBy("source_table", F.window("ingest_time", f"{window_hours} hours"))
-        .agg(*named(figures))
-        .select("source_table", F.col("window.start").alias("window_start"), *figures)
+    delay = F.col("delay")
+    figures = loads.withColumns(
+        {
+            "n_rows": F.lit(1),
+            "n_late": F.when(delay > late_hours * HOUR_SECONDS, 1).otherwise(0),
+            "n_timed": delay.isNotNull().cast("int"),
+            "total_delay_seconds": delay.cast("decimal(38,0)"),
+            "max_delay_seconds": delay,
+        }
     )
     table = LOAD_FIGURES.table(warehouse)
 
-    def fullest(rows: DataFrame) -> DataFrame:
-        return latest_by(rows, ["source_table", "window_start"], list(figures))
-
     def update(batch: Batch) -> None:
-        with cached(batch.rows) as updated:
-            merge(table, updated, fullest)
+        if batch.is_new_to(table):
+            with cached(_add_up(batch.rows)) as added:
+                merge(table, added, _add_up, batch.progress)
+
+    return each_batch(figures, warehouse.checkpoint(LOAD_FIGURES.name), update)
+
 
-    return each_batch(windows, warehouse.checkpoint(LOAD_FIGURES.name), update).outputMode("update")
+def _add_up(figures: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_late", "n_timed", "total_delay_seconds")]
+    longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+    return figures.groupBy("source_table", "window_start").agg(*sums, longest)
 
 
 @job
@@ -77,4 +73,6 @@ def stream_load_monitor(
     """Catch up on both raw streams and return, per source and window, how many rows came and how late."""
     warehouse = warehouse or Warehouse.scratch(spark)
     drain(follow_loads({name: stream_table(spark, data_dir, name) for name in DATA_TIMES}, warehouse, window_hours))
-    return LOAD_FIGURES.read(warehouse)
+    mean_delay = F.try_divide(F.col("total_delay_seconds").cast("double"), "n_timed").alias("avg_delay_seconds")
+    figures = LOAD_FIGURES.read(warehouse)
+    return figures.select("source_table", "window_start", "n_rows", "n_late", mean_delay, "max_delay_seconds")
