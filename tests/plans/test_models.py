@@ -16,6 +16,7 @@ from tremorsight.plans.models.attribution import fit_responses, overlapping_even
 from tremorsight.plans.models.classifier import spike_classifier
 from tremorsight.plans.models.forecast import article_views_forecast
 from tremorsight.plans.models.impact import event_counterfactual_impact
+from tremorsight.plans.models.nonnegative import solve_nonnegative
 from tremorsight.plans.models.rhythms import daily_shape_clusters
 
 
@@ -160,6 +161,43 @@ def test_the_joint_fit_equals_least_squares_on_the_whole_matrix(spark):
     assert totals == pytest.approx(dict(zip(starts, expected)), rel=1e-3)
 
 
+def best_of_all_supports(shapes, target):
+    """Non-negative least squares, by trying every set of columns."""
+    candidates = [np.zeros(shapes.shape[1])]
+    for support in itertools.product([False, True], repeat=shapes.shape[1]):
+        heights = np.linalg.lstsq(shapes * support, target)[0] * support
+        if (heights >= 0).all():
+            candidates.append(heights)
+    return min(candidates, key=lambda heights: ((shapes @ heights - target) ** 2).sum())
+
+
+def test_onsets_in_adjacent_hours_get_the_exact_non_negative_fit(spark):
+    dice, hours = np.random.default_rng(2), np.arange(400)
+    starts, exposures = np.r_[10:19, 300:303], dice.uniform(0.01, 1, 12)
+    age = hours[:, None] - starts
+    elapsed = np.where((age >= 0) & (age <= 72), age + exposures, 0)
+    shapes = (1 - 0.25**elapsed) * 0.5 ** (elapsed / 24)
+    excess = shapes @ [900, 0, 0, 300, 0, 40, 0, 0, 500, 0, 200, 0] + dice.normal(0, 20, len(hours))
+
+    observed = spark.createDataFrame(pa.table({"article": ["A"] * len(hours), "hour": hours, "excess": excess}))
+    onsets = spark.createDataFrame(pa.table({"article": ["A"] * 12, "event_hour": starts, "exposure": exposures}))
+    fitted = fit_responses(observed, onsets, [24], 72).select("event_hour", "height", "episode").distinct().collect()
+    expected = best_of_all_supports(shapes, excess)
+    assert [row.height for row in sorted(fitted)] == pytest.approx(expected, rel=1e-6) and (expected == 0).sum() >= 3
+    assert len({row.episode for row in fitted}) == 2
+
+
+def test_a_long_chain_of_onsets_is_solved_to_its_optimum():
+    dice, n, width = np.random.default_rng(3), 300, 6
+    shapes = sum(np.eye(n + width, n, -lag) * dice.uniform(0.2, 1, n) for lag in range(width))
+    target = shapes @ (dice.uniform(0, 100, n) * (dice.random(n) < 0.5)) + dice.normal(0, 10, n + width)
+    gram = shapes.T @ shapes
+    band = np.column_stack([np.pad(np.diagonal(gram, distance), (0, distance)) for distance in range(width)])
+    heights = solve_nonnegative(band, shapes.T @ target)
+    gains = shapes.T @ (target - shapes @ heights)
+    assert (heights >= 0).all() and (gains < 1e-6).all() and np.abs(gains[heights > 0]).max() < 1e-6
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_an_hours_excess_is_shared_out_fully_or_not_at_all(spark, folders, data):
     found = overlapping_event_attribution(spark, folders[data]).toArrow().to_pandas()

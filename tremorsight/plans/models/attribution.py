@@ -10,82 +10,75 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorsight.frames import cut_lineage
 from tremorsight.functions.hours import HOUR_MICROS, hour_of_day, hour_start
 from tremorsight.operators.events import has_plausible_magnitude, regional_events
 from tremorsight.operators.pageviews import series_of
 from tremorsight.operators.windows import HALF_WINDOW_HOURS
+from tremorsight.plans.models.nonnegative import solve_nonnegative
 from tremorsight.registry import job
+from tremorsight.session import ship_library
 from tremorsight.sources.tables import read_table
 
 HALF_LIVES_HOURS = (2.0, 4.0, 6.0, 8.0, 12.0, 24.0)
 # The news reaches half of those who have not heard it yet in this time.
 SPREAD_HOURS = 0.5
 
-_FIT_SCHEMA = (
-    "article STRING, event_hour BIGINT, hour BIGINT, onset_motion DOUBLE, excess DOUBLE, response DOUBLE, "
-    "all_responses DOUBLE, half_life_hours DOUBLE"
-)
-_FIT_ITERATIONS = 300
-# Updates shrink a useless response without ever reaching 0; under this many views an hour it is none.
-_SMALLEST_HEIGHT = 0.01
+_HEIGHTS_SCHEMA = "article STRING, event_hour BIGINT, half_life_hours DOUBLE, height DOUBLE, explained DOUBLE"
+
+
+def response_shape(elapsed: np.ndarray | Column, half_life: float | Column) -> np.ndarray | Column:
+    """The response of height 1, some hours after a quake."""
+    return (1 - 0.5 ** (elapsed / SPREAD_HOURS)) * 0.5 ** (elapsed / half_life)
 
 
 def fit_responses(excess: DataFrame, onsets: DataFrame, half_lives: Sequence[float], hours: int) -> DataFrame:
     """The fitted ``response`` of each onset in each observed hour, under the half-life that suits its article best.
 
-    Both inputs have at most one row per article and hour, so a task's share is as long as the calendar
-    however many quakes a region has. ``exposure`` is the part of an onset's first hour that follows it.
-    In the arrays below the axes are half-life, onset and hours since the onset.
+    Both inputs have at most one row per article and hour. ``exposure`` is the part of an onset's first hour
+    that follows it. Onsets more than ``hours`` apart share no hour, so an article's history is cut there into
+    episodes, and each episode is solved exactly in a task of its own.
     """
-    age = np.arange(hours + 1)
-
-    def overlaps(onset_hours: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each onset, the onsets near enough to share hours with it, and the products of their shapes."""
-        first = np.searchsorted(onset_hours, onset_hours - hours)[:, None]
-        end = np.searchsorted(onset_hours, onset_hours + hours, side="right")[:, None]
-        wanted = first + np.arange((end - first).max())
-        near = np.minimum(wanted, end - 1)
-        padded = np.pad(shapes, [(0, 0), (0, 0), (hours, hours)])
-        products = [
-            (shapes * padded[:, other[:, None], (onset_hours - onset_hours[other])[:, None] + age + hours]).sum(axis=2)
-            for other in near.T
-        ]
-        return near, np.stack(products, axis=2) * (wanted < end)
-
-    def fit(observed: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-        if observed.empty or starts.empty:
-            return pd.DataFrame()
-        observed, starts = observed.sort_values("hour"), starts.sort_values("event_hour")
-        seen, target, onset_hours = (each.to_numpy() for each in (observed.hour, observed.excess, starts.event_hour))
-        rows = np.searchsorted(seen, onset_hours[:, None] + age).clip(max=len(seen) - 1)
-        is_seen = seen[rows] == onset_hours[:, None] + age
-        elapsed = starts.exposure.to_numpy()[:, None] + age
-        shapes = (1 - 0.5 ** (elapsed / SPREAD_HOURS)) * 0.5 ** (elapsed / np.reshape(half_lives, (-1, 1, 1))) * is_seen
-        pull = (shapes * target[rows]).sum(axis=2).clip(min=0)
-        near, products = overlaps(onset_hours, shapes)
-
-        # Multiplicative updates (Lee and Seung, 2001) keep every height non-negative.
-        heights = np.ones_like(pull)
-        for _ in range(_FIT_ITERATIONS):
-            heights *= pull / ((products * heights[:, near]).sum(axis=2) + 1e-12)
-        explained = (heights * (2 * pull - (products * heights[:, near]).sum(axis=2))).sum(axis=1)
-        best = explained.argmax()
-
-        onset, rows = np.nonzero(is_seen)[0], rows[is_seen]
-        responses = shapes[best][is_seen] * np.where(heights[best] < _SMALLEST_HEIGHT, 0, heights[best])[onset]
-        fitted = starts.drop(columns="exposure").iloc[onset]
-        return fitted.assign(
-            hour=seen[rows],
-            excess=target[rows],
-            response=responses,
-            all_responses=np.bincount(rows, responses)[rows],
-            half_life_hours=float(half_lives[best]),
-        )
-
-    return excess.groupBy("article").cogroup(onsets.groupBy("article")).applyInPandas(fit, _FIT_SCHEMA)
+    ship_library(excess.sparkSession)
+    in_order, start = Window.partitionBy("article").orderBy("event_hour"), F.col("event_hour")
+    marked = onsets.withColumn("is_apart", start - F.lag(start).over(in_order) > hours)
+    episodes = marked.withColumn("episode", F.count_if("is_apart").over(in_order))
+    reached = episodes.withColumn("hour", F.explode(F.sequence(start, start + hours)))
+    observed = cut_lineage(reached.hint("merge").join(excess, ["article", "hour"]))
+
+    def fit(episode: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([_fit_heights(episode, half_life, hours) for half_life in sorted(set(half_lives))])
+
+    heights = cut_lineage(observed.groupBy("article", "episode").applyInPandas(fit, _HEIGHTS_SCHEMA))
+    fits = heights.groupBy("article", "half_life_hours").agg(F.sum("explained").alias("explained"))
+    best = F.max_by("half_life_hours", F.struct("explained", F.negative("half_life_hours"))).alias("half_life_hours")
+    chosen = heights.join(fits.groupBy("article").agg(best), ["article", "half_life_hours"])
+    shape = response_shape(F.col("hour") - start + F.col("exposure"), F.col("half_life_hours"))
+    responses = observed.join(chosen, ["article", "event_hour"]).withColumn("response", F.col("height") * shape)
+    return responses.withColumn("all_responses", F.sum("response").over(Window.partitionBy("article", "hour")))
+
+
+def _fit_heights(episode: pd.DataFrame, half_life: float, hours: int) -> pd.DataFrame:
+    """The height of each onset, and its part of the squared excess that the fit explains."""
+    starts, onset = np.unique(episode.event_hour, return_inverse=True)
+    age = (episode.hour - episode.event_hour).to_numpy()
+    values = response_shape(age + episode.exposure.to_numpy(), half_life)
+    # One row per onset and one column per hour since it, then zeros for the hours that lie beyond its window.
+    shapes = np.zeros((len(starts), 2 * hours + 2))
+    shapes[onset, age] = values
+    everyone = np.arange(len(starts))
+    band = np.zeros((len(starts), (np.searchsorted(starts, starts + hours, "right") - everyone).max()))
+    for distance in range(band.shape[1]):
+        earlier = everyone[: len(starts) - distance]
+        ages = (starts[distance:] - starts[earlier]).clip(max=hours + 1)[:, None] + np.arange(hours + 1)
+        band[earlier, distance] = (shapes[earlier[:, None], ages] * shapes[distance:, : hours + 1]).sum(axis=1)
+    pull = np.bincount(onset, values * episode.excess)
+    height = solve_nonnegative(band, pull)
+    fitted = {"event_hour": starts, "half_life_hours": float(half_life), "height": height, "explained": height * pull}
+    return pd.DataFrame({"article": episode.article.iloc[0], **fitted})
 
 
 @job

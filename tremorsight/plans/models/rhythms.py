@@ -16,7 +16,8 @@ from tremorsight.sources.tables import read_table
 
 # K-means ends in a local optimum, so it is started several times and the best end is kept.
 RESTARTS = 4
-_MAX_ITERATIONS = 300
+# Every step lowers the cost, so a fit ends by itself, once no article changes its cluster.
+_NO_STEP_LIMIT = 2**31 - 1
 
 
 def daily_profiles(series: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=n_clusters, seed=seed, initSteps=n_clusters, tol=1e-12, maxIter=_MAX_ITERATIONS)
+        learner = KMeans(k=n_clusters, seed=seed, initSteps=n_clusters, tol=1e-12, maxIter=_NO_STEP_LIMIT)
         return learner.setPredictionCol("cluster_no").fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
