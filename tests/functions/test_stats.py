@@ -22,6 +22,13 @@ def test_moments_give_the_mean_and_the_sample_deviation_of_non_null_counts(spark
     assert found == {"n": 3, "mean": statistics.mean(counts), "stddev": pytest.approx(statistics.stdev(counts))}
 
 
+@pytest.mark.parametrize("counts", [[2**63 - 1, 5, 0], [2**63 - 1, 2**63 - 1, 2**62], [2**63 - 1, -(2**63)]])
+def test_moments_hold_for_any_counts_of_64_bits(spark, counts):
+    moments = Moments.of("views")
+    found = aggregate(spark, counts, mean=moments.mean, stddev=moments.stddev, reached=moments.reached_by(F.lit(9)))
+    assert list(found.values()) == pytest.approx([statistics.mean(counts), statistics.stdev(counts), False])
+
+
 def test_a_count_exactly_on_the_threshold_reaches_it_without_exceeding_it(spark):
     moments = Moments.of("views")
     found = aggregate(spark, [1, 2, 3], at=moments.reached_by(F.lit(5)), above=moments.exceeded_by(F.lit(5)))

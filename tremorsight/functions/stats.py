@@ -1,13 +1,13 @@
 """Statistics of view counts that do not depend on the order of the rows."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tremorsight.functions.columns import column
+from tremorsight.functions.columns import column, named
 
 # A spike is a value this many sample deviations above the baseline mean.
 SIGMAS = 3
@@ -18,52 +18,65 @@ def exact(count: Column | str) -> Column:
     return column(count).cast("decimal(19,0)")
 
 
+def saturated(total: Column) -> Column:
+    """An exact sum that is not null as a 64-bit count, or the nearest that there is."""
+    return F.greatest(F.least(total, F.lit(2**63 - 1)), F.lit(-(2**63))).cast("long")
+
+
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """Number, sum and sum of squares of some counts, all exact.
+    """Number, sum and sum of squares of some counts.
 
     Quiet articles have counts like 0, 1 and 2, which do land exactly on a threshold. With exact
-    moments such a tie is decided the same way however Spark partitions the rows.
+    moments such a tie is decided the same way however Spark partitions the rows. Counts near the limit
+    of 64 bits can overflow the exact sums, which are then null, and the ``rough`` ones take over.
     """
 
     n: Column
     total: Column
     squares: Column
+    rough_total: Column
+    rough_squares: Column
 
     @classmethod
-    def of(cls, counts: Column | str) -> Self:
-        """Aggregate expressions over the non-null counts of a group."""
-        return cls(F.count(counts), F.sum(counts), F.sum(exact(counts) * exact(counts)))
+    def of(cls, counts: Column | str, copies: Column | None = None) -> Self:
+        """Aggregate expressions over the non-null counts of a group, each taken once or ``copies`` times."""
+        whole, rough = column(counts), column(counts).cast("double")
+        terms = [whole, exact(whole) * exact(whole), rough, rough * rough]
+        if copies is not None:
+            terms = [F.try_multiply(term, copies) for term in terms]
+        return cls(F.count(counts) if copies is None else F.sum(copies), *map(F.try_sum, terms))
 
     @classmethod
     def unpack(cls, packed: Column | str) -> Self:
         """The moments in a column made by :meth:`pack`."""
         packed = column(packed)
-        return cls(packed["n"], packed["total"], packed["squares"])
+        return cls(*(packed[each.name] for each in fields(cls)))
 
     def pack(self) -> Column:
-        """The three moments as one struct column."""
-        return F.struct(self.n.alias("n"), self.total.alias("total"), self.squares.alias("squares"))
+        """The moments as one struct column."""
+        return F.struct(*named(self._by_name()))
 
     def over(self, window: WindowSpec) -> Self:
         """The same aggregates over a window."""
-        return type(self)(self.n.over(window), self.total.over(window), self.squares.over(window))
+        return type(self)(*(moment.over(window) for moment in self._by_name().values()))
 
     def without(self, part: Self) -> Self:
         """The moments left after taking away a part, which may be empty."""
-        return type(self)(
-            self.n - part.n, self.total - F.zeroifnull(part.total), self.squares - F.zeroifnull(part.squares)
-        )
+        taken = part._by_name()
+        return type(self)(*(moment - F.zeroifnull(taken[name]) for name, moment in self._by_name().items()))
 
     @cached_property
     def mean(self) -> Column:
         """The mean; null without counts."""
-        return F.try_divide(self.total, self.n)
+        return F.try_divide(self._best_total, self.n)
 
     @cached_property
     def scatter(self) -> Column:
         """``n`` times the sum of squared deviations; exactly 0 if all counts are equal."""
-        return (self.n * self.squares - exact(self.total) * exact(self.total)).cast("double")
+        precise = F.try_multiply(self.n, self.squares) - exact(self.total) * exact(self.total)
+        rough = F.abs(self.n * self.rough_squares - self.rough_total * self.rough_total)
+        return F.coalesce(precise.cast("double"), rough)
 
     @cached_property
     def stddev(self) -> Column:
@@ -80,7 +93,7 @@ class Moments:
 
     def ratio(self, count: Column | str) -> Column:
         """``count / mean`` by a single division, so equal fractions are equal; null for mean 0."""
-        return F.try_divide(column(count).cast("double") * self.n, self.total)
+        return F.try_divide(column(count).cast("double") * self.n, self._best_total)
 
     def reached_by(self, count: Column | str, sigmas: float | Column = SIGMAS) -> Column:
         """``count >= threshold``, decided without roots or divisions; null under two counts."""
@@ -90,8 +103,15 @@ class Moments:
         """``count > threshold``, decided without roots or divisions; null under two counts."""
         return self._margin(count, sigmas) > 0
 
+    def _by_name(self) -> dict[str, Column]:
+        return {each.name: getattr(self, each.name) for each in fields(self)}
+
+    @cached_property
+    def _best_total(self) -> Column:
+        return F.coalesce(self.total.cast("double"), self.rough_total)
+
     def _scaled_excess(self, count: Column | str) -> Column:
-        return column(count).cast("double") * self.n - self.total
+        return column(count).cast("double") * self.n - self._best_total
 
     def _margin(self, count: Column | str, sigmas: float | Column) -> Column:
         excess = self._scaled_excess(count)

@@ -1,5 +1,6 @@
 """Correlation and lag analysis between earthquakes and attention."""
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -144,7 +145,7 @@ def related_articles(
         .withColumn("anchor", anchor_moments)
     )
     counted, anchor = Moments.unpack("counted"), Moments.unpack("anchor")
-    page = Moments(anchor.n, counted.total, counted.squares)
+    page = dataclasses.replace(counted, n=anchor.n)
     covariation = (anchor.n * F.col("products") - exact(page.total) * exact(anchor.total)).cast("double")
     correlation = clamp_correlation(F.try_divide(covariation, F.sqrt(page.scatter * anchor.scatter)))
     return pages.select(

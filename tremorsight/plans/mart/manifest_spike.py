@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorsight.functions.hours import hour_of
+from tremorsight.functions.stats import exact, saturated
 from tremorsight.operators.pageviews import WATCHED_ARTICLES
 from tremorsight.operators.spikes import SCORE_COLUMNS, spike_test
 from tremorsight.registry import job
@@ -28,7 +29,8 @@ def manifest_attention_spike(
     """Say whether each watched article spiked after a manifest's event, straight from the landed files.
 
     This gives a verdict without loading anything. Only the listed files are read; a landed file that
-    lacks an article counts as 0 for it, and a file that has not landed is no hour at all.
+    lacks an article counts as 0 for it, and a file that has not landed is no hour at all. An hour whose
+    lines add up to more than 64 bits hold counts as the largest number that they do.
     """
     manifests = usable_manifests(read_table(spark, data_dir, "manifests"), F.col("event_time").isNotNull())
     listed = listed_files(manifests).select(
@@ -43,14 +45,14 @@ def manifest_attention_spike(
         parse_lines(lines)
         .where((F.col("project") == project) & F.col("article").isin(list(articles)))
         .groupBy("file_name", "article")
-        .agg(F.sum("views").alias("views"))
+        .agg(F.sum(exact("views")).alias("views"))
     )
     values = (
         listed.where(F.col("file_name").isin(sorted(landed)))
         .withColumn("article", F.explode(F.lit(sorted(set(articles))).cast("array<string>")))
         .join(counts, ["file_name", "article"], "left")
         .groupBy("manifest_name", "article", "event_hour", "hour")
-        .agg(F.zeroifnull(F.sum("views")).alias("views"))
+        .agg(saturated(F.zeroifnull(F.sum("views"))).alias("views"))
     )
     return spike_test(values, ["manifest_name", "article"]).select("manifest_name", "article", *SCORE_COLUMNS)
 

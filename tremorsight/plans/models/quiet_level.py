@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorsight.functions.stats import SIGMAS, Moments, exact
+from tremorsight.functions.stats import SIGMAS, Moments
 from tremorsight.operators.pageviews import article_series
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
@@ -19,7 +19,7 @@ def clip_spikes(series: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """
     views, copies = F.col("views"), F.col("copies")
     up_to_here = Window.partitionBy("article").orderBy(views)
-    running = Moments(F.sum(copies), F.sum(views * copies), F.sum(exact(views) * exact(views) * copies))
+    running = Moments.of(views, copies)
     moments = Moments.unpack("moments")
     limits = (
         series.groupBy("article", views)
