@@ -25,7 +25,8 @@ def test_no_part_of_a_broken_document_is_kept(spark, parser):
     followed = [WHOLE + rest for rest in ("}", "]", "x", WHOLE, "," + WHOLE, ",", ',"more": 1', "]}")]
     not_json = [None, "<html></html>", "{'name': 'x'}", '{"other": NaN}', '{"name": "x",}', '{"other": 01}']
     no_object = ["null", "7", f"[{WHOLE}]"]
-    assert not any(parse(spark, parser, [*cut_off, *followed, *not_json, *no_object]))
+    escaping = [WHOLE + rest for rest in ('],"x":[1', '],"x":[{}', '],"closed":true}', ",{}]}", ',{"x":[1')]
+    assert not any(parse(spark, parser, [*cut_off, *followed, *not_json, *no_object, *escaping]))
 
 
 def test_a_field_of_the_wrong_type_spoils_only_a_strict_parse(spark):

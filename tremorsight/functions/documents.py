@@ -1,5 +1,7 @@
 """Strict JSON parsing."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,22 +9,27 @@ from tremorsight.functions.columns import column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A name that no text can know, and so cannot use to close its envelope and forge another.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def parse_document(text: Column | str, schema: str) -> Column:
     """Parse a JSON object with a declared schema. Gives null, never a part, unless all of it is valid and fits.
 
     Spark's parser keeps what it can of a broken document and ignores anything after a complete one.
-    So the text is put into an envelope, whose last field is reached only if all before it is sound.
+    So the text is put into an envelope: an array whose second element, a seal, is reached only if the text is
+    exactly one sound value.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), column(text), F.lit('],"closed":true}')),
-        f"documents ARRAY<STRUCT<{schema}>>, closed BOOLEAN, damage STRING",
+        F.concat(F.lit(f'{{"{_SEAL}":['), column(text), F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} ARRAY<STRUCT<{schema}, {_SEAL} BOOLEAN>>, damage STRING",
         {**_STRICT, "columnNameOfCorruptRecord": "damage"},
     )
 
     def content(parsed: Column) -> Column:
-        is_sound = parsed.closed & parsed.damage.isNull() & (F.size(parsed.documents) == 1)
-        return F.when(is_sound, F.get(parsed.documents, 0))
+        documents = parsed[_SEAL]
+        is_sound = parsed.damage.isNull() & (F.size(documents) == 2) & F.get(documents, 1)[_SEAL]
+        return F.when(is_sound, F.get(documents, 0).dropFields(_SEAL))
 
     # As the argument of a lambda the text is parsed once, however Spark rearranges the expression.
     return F.get(F.transform(F.array(envelope), content), 0)
