@@ -1,9 +1,9 @@
-"""How unusual the response to each earthquake is, judged by its own article's ordinary hours."""
+"""How unusual the response to each earthquake is, judged by hours without one."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorsight.frames import cut_lineage
+from tremorsight.frames import cut_lineage, join_summary
 from tremorsight.functions.stats import Moments
 from tremorsight.operators.events import regional_events
 from tremorsight.operators.pageviews import series_of
@@ -13,43 +13,83 @@ from tremorsight.operators.spikes import MIN_HOURS, with_trailing_baseline
 from tremorsight.registry import job
 from tremorsight.sources.tables import read_table
 
+# An article's own n trials allow no p-value below 1 / n. With fewer than this, those of all articles are pooled.
+MIN_OWN_TRIALS = 2000
+
 
 def with_q_value(tests: DataFrame) -> DataFrame:
     """Add to each ``p_value`` the lowest false discovery rate at which it is a finding (Benjamini and Hochberg, 1995).
 
-    Only the distinct p-values are ranked, and no task sorts more than a narrow range of them.
+    Only the distinct p-values are ranked, and no task sorts more than a narrow range of them. Rows
+    without a p-value are no tests, and get none.
     """
     p, bucket = F.col("p_value"), log_bucket("p_value", 4096)
-    counts = cut_lineage(tests.groupBy(p).agg(F.count("*").alias("n")))
+    counts = cut_lineage(tests.dropna(subset="p_value").groupBy(p).agg(F.count("*").alias("n")))
     ranked = with_running(counts, [], "p_value", bucket, below=Running(F.sum, "n"), above=Running(F.sum, "n", True))
     rank = F.col("below") + F.col("n")
     rates = cut_lineage(ranked.select(p, (p * (rank + F.col("above")) / rank).alias("rate")))
     lowest = with_running(rates, [], "p_value", bucket, later_rate=Running(F.min, "rate", after=True))
-    return tests.join(lowest.select(p, F.least("rate", "later_rate").alias("q_value")), "p_value")
+    return join_summary(tests, lowest.select(p, F.least("rate", "later_rate").alias("q_value")), ["p_value"], "left")
+
+
+def _scored_hours(series: DataFrame, events: DataFrame, response_hours: int) -> DataFrame:
+    """The ``score`` of each hour that has views or a quake, or the reason why it is ``untestable``.
+
+    An hour ``is_trial`` if its look-ahead shares no hour with that of a quake in its region.
+    """
+    quakes = events.select("article", F.col("event_hour").alias("hour"), F.lit(True).alias("has_quake")).distinct()
+    in_order, baseline = Window.partitionBy("article").orderBy("hour"), Moments.unpack("baseline")
+    hours = with_trailing_baseline(series.join(quakes, ["article", "hour"], "full")).withColumns(
+        {
+            "peak": F.max("views").over(in_order.rangeBetween(0, response_hours)),
+            "is_trial": F.count("has_quake").over(in_order.rangeBetween(-response_hours, response_hours)) == 0,
+        }
+    )
+    untestable = (
+        F.when(F.col("peak").isNull(), "no_views")
+        .when(baseline.n < MIN_HOURS, "short_baseline")
+        .when(baseline.scatter == 0, "flat_baseline")
+    )
+    score = F.when(untestable.isNull(), baseline.excess("peak") / baseline.stddev)
+    return hours.withColumns({"score": score, "untestable": untestable}).drop("views", "baseline", "peak")
+
+
+def _with_p_value(hours: DataFrame, min_own_trials: int) -> DataFrame:
+    """For each scored hour with a quake, the number of trials that it is compared with, and its p-value."""
+    own_trials = F.count_if("is_trial").over(Window.partitionBy("article"))
+    scored = hours.dropna(subset="score").withColumn("pool", F.when(own_trials >= min_own_trials, F.col("article")))
+    # Every trial also counts in the common pool, which has no name.
+    pools = F.explode(F.array_distinct(F.array("pool", F.lit(None))))
+    scores = scored.withColumn("pool", pools).groupBy("pool", "score").agg(F.count_if("is_trial").alias("n"))
+    below, above, bucket = Running(F.sum, "n"), Running(F.sum, "n", after=True), F.floor(F.asinh("score") * 1024)
+    ranked = with_running(cut_lineage(scores), ["pool"], "score", bucket, below=below, above=above)
+    as_high = F.col("n") + F.col("above")
+    n_trials = as_high + F.col("below")
+    p_value = F.when(n_trials > 0, (as_high + 1) / (n_trials + 1))
+    chances = ranked.select("pool", "score", n_trials.alias("n_trials"), p_value.alias("p_value"))
+    tested = join_summary(scored.where("has_quake"), chances, ["pool", "score"])
+    return tested.select("article", "hour", F.col("pool").isNull().alias("pooled"), "n_trials", "p_value")
 
 
 @job
-def spike_significance(spark: SparkSession, data_dir: str, response_hours: int = 6) -> DataFrame:
+def spike_significance(
+    spark: SparkSession, data_dir: str, response_hours: int = 6, min_own_trials: int = MIN_OWN_TRIALS
+) -> DataFrame:
     """Give each earthquake's regional response a p-value, and a q-value that allows for testing them all.
 
-    Views are too heavy-tailed for three deviations to mean much. So every hour of an article gets a
-    ``score``: by how many deviations the next hours' peak exceeds the three days before. The p-value of
-    a quake is the share of its article's hours that score at least as high as its own.
+    Views are too heavy-tailed for three deviations to mean much. So every hour of a region's article gets a
+    ``score``: by how many deviations the next hours' peak exceeds the three days before. The trials are the
+    hours whose look-ahead overlaps that of no quake. A quake's p-value is the share of trials, itself added,
+    that score at least as high: its article's own, or those of all articles ``pooled`` if it has too few.
+
+    Every quake with a time and a place has a row. One that cannot be tested has nulls, and ``untestable`` says why.
     """
     events = regional_events(read_table(spark, data_dir, "seismic_events"), "magnitude")
-    article, baseline = Window.partitionBy("article"), Moments.unpack("baseline")
-    hours = (
-        with_trailing_baseline(series_of(read_table(spark, data_dir, "api_pageviews"), events))
-        .withColumn("peak", F.max("views").over(article.orderBy("hour").rangeBetween(0, response_hours)))
-        .where((baseline.n >= MIN_HOURS) & (baseline.scatter > 0))
-        .withColumn("score", baseline.excess("peak") / baseline.stddev)
-        .select(
-            "article",
-            F.col("hour").alias("event_hour"),
-            "score",
-            F.count("*").over(article).alias("n_trials"),
-            F.cume_dist().over(article.orderBy(F.desc("score"))).alias("p_value"),
-        )
+    series = series_of(read_table(spark, data_dir, "api_pageviews"), events)
+    hours = cut_lineage(_scored_hours(series, events, response_hours))
+    tested = hours.where("has_quake").join(_with_p_value(hours, min_own_trials), ["article", "hour"], "left")
+    quakes = join_summary(events, tested.withColumnRenamed("hour", "event_hour"), ["article", "event_hour"])
+    untestable = F.coalesce("untestable", F.when(F.col("n_trials") == 0, "no_trials")).alias("untestable")
+    return with_q_value(cut_lineage(quakes)).select(
+        "event_id", "article", "magnitude", "score", "pooled", "n_trials", "p_value", "q_value", untestable
     )
-    tests = with_q_value(cut_lineage(events.join(hours, ["article", "event_hour"])))
-    return tests.select("event_id", "article", "magnitude", "score", "n_trials", "p_value", "q_value")
