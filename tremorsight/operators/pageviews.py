@@ -3,10 +3,12 @@
 All series have an integer ``hour`` and ``views``. An hour without data has no row.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small, reduce_listed
+from tremorsight.frames import reduce_listed
 from tremorsight.functions.columns import named
 from tremorsight.functions.hours import DAY_HOURS, hour_at, hour_of
 from tremorsight.functions.stats import varies
@@ -77,6 +79,14 @@ def dump_rows(dump: DataFrame) -> DataFrame:
     return dump.where(has_valid_hour()).withColumn("hour", hour_at("view_date", "view_hour"))
 
 
+def in_hours(hours: Collection[int]) -> Column:
+    """Whether a dump row lies in one of some hours. Their days are named too, so that the scan skips all others."""
+    if not hours:
+        return F.lit(False)
+    days = ", ".join(f"date_from_unix_date({day})" for day in sorted({hour // DAY_HOURS for hour in hours}))
+    return F.expr(f"view_date IN ({days}) AND hour IN ({', '.join(map(str, sorted(hours)))})")
+
+
 def dump_counts(dump: DataFrame, **aggregates: Column) -> DataFrame:
     """Views per ``project``, ``article`` and hour, as last loaded, with any further aggregates."""
     return latest_by(dump_rows(dump), ["hour", "project", "article"], ["ingested_at", "views"], **aggregates)
@@ -86,13 +96,14 @@ def dump_days(dump: DataFrame) -> DataFrame:
     """The same counts as :func:`dump_counts`, as one row per page and ``view_date`` with :data:`HOUR_COLUMNS`.
 
     Within a single load the greatest count wins, which one aggregation can pick while it gathers the day.
-    Only the few hours that were loaded several times need a shuffle of their own before that.
+    Only the few hours that were loaded several times need a shuffle of their own before that. They are found
+    from three columns that are constant within a load, and only their days are read again.
     """
     rows, page_day = dump_rows(dump), ["view_date", "project", "article"]
     loads = rows.groupBy("hour").agg(varies("ingested_at").alias("several"))
-    reloaded = broadcast_if_small(loads.where("several"))
-    newest = latest_by(rows.join(reloaded, "hour", "left_semi"), ["view_hour", *page_day], ["ingested_at", "views"])
-    contenders = rows.join(reloaded, "hour", "left_anti").select(*newest.columns).union(newest)
+    is_reloaded = in_hours([hour for hour, _ in loads.where("several").collect()])
+    newest = latest_by(rows.where(is_reloaded), ["view_hour", *page_day], ["ingested_at", "views"])
+    contenders = rows.where(~is_reloaded).select(*newest.columns).union(newest)
     counts = {name: F.max(F.when(F.col("view_hour") == hour, F.col("views"))) for hour, name in enumerate(HOUR_COLUMNS)}
     return contenders.groupBy(*page_day).agg(*named(counts))
 

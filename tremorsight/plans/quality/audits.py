@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small, cut_lineage, union_all
+from tremorsight.frames import broadcast_if_small, cut_lineage, join_summary, union_all
 from tremorsight.functions.hours import hour_start, utc_date, whole_seconds_between
 from tremorsight.operators.events import known_events
 from tremorsight.operators.latest import earliest_peak
-from tremorsight.operators.pageviews import article_series, dump_counts, dump_rows, human_rows, loaded_hours
+from tremorsight.operators.pageviews import article_series, dump_counts, dump_rows, human_rows, in_hours, loaded_hours
 from tremorsight.operators.spikes import has_hours
 from tremorsight.operators.windows import SLOT, first_hour, in_baseline, window_hours, with_slot
 from tremorsight.registry import job
@@ -32,9 +32,10 @@ def dump_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sizes = cut_lineage(rows.groupBy(hour).agg(n_pages.alias("n_keys")))
     # A single load holds all pages of its hour, so only the few hours with several are looked into.
-    reloaded = broadcast_if_small(loaded.where(F.col("n_loads") > 1))
+    reloaded = F.collect_list(F.when(F.col("n_loads") > 1, hour))
+    first, end, reloaded = loaded.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour) + 1), reloaded).first()
     partial = (
-        rows.join(reloaded, "hour", "left_semi")
+        rows.where(in_hours(reloaded))
         .groupBy(hour, "ingested_at")
         .agg(n_pages.alias("load_keys"))
         .join(sizes, "hour")
@@ -46,7 +47,7 @@ def dump_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, step in (("keys_before", 1), ("keys_after", -1))
     )
 
-    hours = loaded.agg(F.sequence(F.min(hour), F.max(hour)).alias("span")).select(F.explode("span").alias("hour"))
+    hours = spark.range(first, end).toDF("hour")
     for figures in (loaded, sizes, partial, before, after):
         hours = hours.join(figures, "hour", "left")
     status = (
@@ -115,7 +116,7 @@ def event_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~has_hours(), "incomplete")
         .otherwise("complete")
     )
-    return events.join(coverage, list(SLOT), "left").withColumn("verdict", verdict).drop(*SLOT, "event_time")
+    return join_summary(events, coverage, SLOT, "left").withColumn("verdict", verdict).drop(*SLOT, "event_time")
 
 
 @job
