@@ -29,10 +29,10 @@ class _StoppingTable(Table):
         super().append(rows)
         self._stop_once("append", len([path for path in files_under(self.path) if path.suffix == ".parquet"]))
 
-    def _publish(self, note) -> None:
-        if note.rewritten or note.progress or files_under(f"{self.path}/{note.folder}"):
+    def _publish(self, note, based_on: int) -> None:
+        if note.moved or note.progress or files_under(f"{self.path}/{note.folder}"):
             self._stop_once("publish", self.version())
-        super()._publish(note)
+        super()._publish(note, based_on)
 
     def _stop_once(self, *moment) -> None:
         if (self.path, *moment) not in self._stops:

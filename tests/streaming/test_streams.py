@@ -17,8 +17,9 @@ from tremorsight.sources.tables import raw_table
 from tremorsight.streaming.attention import stream_spike_alerts
 from tremorsight.streaming.dumps import follow_dumps, load_summary
 from tremorsight.streaming.events import EVENTS_WITHOUT_ID, stream_latest_events
+from tremorsight.streaming.monitor import stream_load_monitor
 from tremorsight.streaming.runner import Batch, drain
-from tremorsight.streaming.scores import LATE_ROWS, stream_closed_window_scores
+from tremorsight.streaming.scores import LATE_ROWS, OPEN_EVENTS, PREMATURE_ROWS, stream_closed_window_scores
 
 STREAMED_TABLES = {
     "stream_region_event_join": ["seismic_events", "api_pageviews"],
@@ -30,8 +31,8 @@ STREAMED_TABLES = {
     "stream_feed_changes": ["feed_snapshots"],
     "stream_load_monitor": ["seismic_events", "api_pageviews"],
 }
-# These two take ingest time as their clock, so their batches follow it. All others get rows in any order.
-IN_ORDER = {"stream_closed_window_scores", "stream_load_monitor"}
+# This one takes ingest time as its clock, so its batches follow it. All others get rows in any order.
+IN_ORDER = {"stream_closed_window_scores"}
 N_BATCHES = 3
 
 
@@ -93,6 +94,28 @@ def test_a_closed_score_never_changes_and_later_rows_are_diverted(spark, tables,
     assert [(row["views"], row["deadline"]) for row in records(LATE_ROWS.read(warehouse))] == [(99, at(83))]
 
 
+def test_one_row_from_the_future_closes_no_window(spark, tables, warehouse):
+    def peaks(*rows):
+        scores = stream_closed_window_scores(spark, tables(api_pageviews=rows), warehouse, lateness_hours=10)
+        return [row.peak_views for row in scores.collect()]
+
+    tables(seismic_events=[quake("a", NOON), quake("later", at(50))])
+    assert peaks(*hourly("A", -2, [1, 3, 2]), view("A", at(1), 4, ingest_time=at(8760))) == []
+    assert peaks(view("A", at(5), 99, ingest_time=at(30)), view("A", at(80), 1, ingest_time=at(83))) == [99]
+    assert [row.views for row in PREMATURE_ROWS.read(warehouse).collect()] == [4]
+    assert [row.event_id for row in OPEN_EVENTS.read(warehouse).collect()] == ["later"]
+
+
+def test_the_monitor_counts_a_load_that_lies_months_behind(spark, tables, warehouse):
+    stream_load_monitor(spark, tables(api_pageviews=[view("A", at(2399), 1, ingest_time=at(2400))]), warehouse)
+    for _ in range(2):
+        data_dir = tables(api_pageviews=hourly("A", -39, [1] * 5, ingest_time=NOON))
+        figures = by_key(stream_load_monitor(spark, data_dir, warehouse), "window_start")
+    counts = {start: (row["n_rows"], row["n_late"]) for start, row in figures.items()}
+    assert counts == {at(2400): (1, 0), NOON: (10, 6)}
+    assert (figures[NOON]["avg_delay_seconds"], figures[NOON]["max_delay_seconds"]) == (37 * 3600, 39 * 3600)
+
+
 def test_a_table_that_adds_batches_up_refuses_another_checkpoint(spark, warehouse):
     table = warehouse.table("stage", "sums")
     table.overwrite(spark.range(1), Batch(None, 4, "first").progress)

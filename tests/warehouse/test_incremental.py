@@ -1,14 +1,16 @@
-"""Finding new input and merging it in by key."""
+"""Filtering by days, and merging rows in by key."""
 
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import NOON, at
 from tests.support import by_key, evaluate
-from tremorsight.frames import local_rows
+from tremorsight.frames import distinct_days, local_rows
+from tremorsight.functions.hours import among_days, utc, utc_date
 from tremorsight.warehouse import Layout
-from tremorsight.warehouse.incremental import arrivals, changes_since, rewritten_partitions, upsert, within_days
+from tremorsight.warehouse.incremental import changes_since, rewritten_partitions, upsert, within_days
 
 BY_DAY = Layout("day", dated_by="ingest_time")
 
@@ -25,26 +27,6 @@ def hours_by_name(rows):
     return {name: (row["ingest_time"] - NOON) / timedelta(hours=1) for name, row in by_key(rows, "name").items()}
 
 
-def test_only_rows_after_the_mark_arrive(loads):
-    first = arrivals(loads(("a", 0)), None)
-    second = arrivals(loads(("a", 0), ("b", 1)), first.mark)
-    assert hours_by_name(first.rows) == {"a": 0}
-    assert hours_by_name(second.rows) == {"b": 1}
-    assert not arrivals(loads(("a", 0), ("b", 1)), second.mark).found
-
-
-def test_a_load_with_an_older_ingest_time_is_not_missed(loads):
-    seen = [("a", 0), ("b", 24), ("c", 48)]
-    new = arrivals(loads(*seen, ("backdated", 25)), arrivals(loads(*seen), None).mark)
-    assert new.found and hours_by_name(new.rows) == {"b": 24, "backdated": 25}
-
-
-def test_an_earlier_state_of_the_raw_table_does_not_turn_the_mark_back(loads):
-    mark = arrivals(loads(("a", 0), ("b", 1)), None).mark
-    new = arrivals(loads(("a", 0)), mark)
-    assert (new.behind, new.found, new.mark) == (True, False, mark)
-
-
 @pytest.mark.parametrize("offsets", [[], [0, 1, 2, 7], range(0, 99, 2)])
 def test_a_filter_on_days_keeps_exactly_those_days(spark, offsets):
     days = {at(24 * offset).date() for offset in offsets}
@@ -53,6 +35,14 @@ def test_a_filter_on_days_keeps_exactly_those_days(spark, offsets):
     assert kept == [moment.date() in days for moment in times]
 
 
+def test_a_list_of_days_loses_no_row_with_an_absurd_date(spark):
+    rows = local_rows(spark, [(NOON,), (utc("0025-03-15"),), (utc("9999-01-01"),)], "moment TIMESTAMP")
+    days = distinct_days(rows, utc_date("moment"))
+    assert rows.where(within_days(F.col("moment"), days)).count() == 3
+    assert rows.where(among_days(utc_date("moment"), days)).count() == 3
+    assert rows.where(among_days(utc_date("moment"), {NOON.date()})).count() == 1
+
+
 def test_an_upsert_inserts_moves_and_deletes_and_rewrites_no_other_partition(warehouse, loads):
     table = warehouse.table("stage", "things", BY_DAY)
     table.overwrite(loads(("stays", 0), ("moves", 0), ("goes", 24), (None, 24), ("far", 96)))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.rows import at
 from tremorsight.frames import local_rows
 from tremorsight.session import unique_name
-from tremorsight.warehouse import Layout
+from tremorsight.warehouse import ConcurrentWriteError, Layout
+from tremorsight.warehouse.incremental import merge
 
 BY_DAY = Layout("day", dated_by="moment", cluster_by=("name",))
 SCHEMA = "name STRING, moment TIMESTAMP"
@@ -99,15 +100,48 @@ def test_only_folders_that_no_kept_version_reads_are_unused(table, things):
     table.overwrite(things(a=0, b=24))
     table.replace({TODAY}, things(c=0))
     assert table.unused_folders(keep_versions=3) == []
-    assert table.unused_folders(keep_versions=1) == [first]
+    assert table.unused_folders(keep_versions=1) == [first, f"{table.location()}/day={TODAY}"]
 
 
-def test_registered_tables_show_their_current_rows_to_sql(spark, warehouse, table, things):
+def test_of_two_overlapping_writers_the_second_fails(table, things):
+    def after_another_writer(rows):
+        table.replace({TOMORROW}, things(theirs=24))
+        return rows
+
     table.overwrite(things(a=0, b=24))
-    warehouse.register()
-    table.replace({TODAY}, things(c=0))
-    warehouse.register()
-    assert names(spark.table(f"{warehouse.prefix}stage.things")) == ["b", "c"]
+    with pytest.raises(ConcurrentWriteError):
+        merge(table, things(ours=0), after_another_writer)
+    assert names(table.read()) == ["a", "theirs"]
+
+
+def test_a_name_that_is_registered_once_follows_every_write(spark, warehouse, table, things, caplog):
+    def in_sql():
+        return names(spark.table(f"{warehouse.prefix}stage.things"))
+
+    table.append(things(a=0))
+    assert warehouse.register() == [f"{warehouse.prefix}stage.things"] and in_sql() == ["a"]
+    assert "end with this session" in caplog.text
+    table.append(things(b=0, c=24))
+    assert in_sql() == ["a", "b", "c"]
+    table.replace({TODAY}, things(d=0))
+    assert in_sql() == ["c", "d"]
+    table.replace({TOMORROW}, things())
+    assert in_sql() == ["d"]
+    warehouse.table("stage", "things", BY_DAY).overwrite(things(e=48))
+    assert in_sql() == ["e"]
+    table.drop()
+    assert not spark.catalog.tableExists(f"{warehouse.prefix}stage.things")
+    table.create(SCHEMA)
+    assert in_sql() == []
+
+
+def test_a_name_that_was_given_to_another_table_stays_with_it(spark, warehouse, table, things):
+    name, other = unique_name("shared"), warehouse.table("stage", "others", BY_DAY)
+    for each, rows in ((table, things(a=0)), (other, things(b=0))):
+        each.overwrite(rows)
+        each.register(name)
+    table.overwrite(things(c=0))
+    assert names(spark.table(name)) == ["b"]
 
 
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, table, things):

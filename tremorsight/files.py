@@ -34,9 +34,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(subfolder)))
 
-    def size(self, name: str) -> int:
-        """The length of a file in bytes."""
-        return self._system.getFileStatus(self._at(name)).getLen()
+    def sizes(self, subfolder: str = "") -> dict[str, int]:
+        """The length in bytes of each entry of a subfolder, from a single listing."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._system.listStatus(self._at(subfolder))}
+
+    def first_bytes(self, name: str, n_bytes: int) -> bytes:
+        """The start of a file."""
+        stream = self._system.open(self._at(name))
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

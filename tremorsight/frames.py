@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tremorsight.functions.hours import is_real_day
+from tremorsight.functions.hours import real_or_undated
 from tremorsight.session import scratch_path, unique_name
 
 # The limit is on the size as Parquet, which is about a tenth of the memory that a join table needs.
@@ -114,8 +114,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> set[date]:
-    """The real dates in a column. However many rows there are, the calendar bounds what is collected."""
-    return {each for (each,) in rows.where(is_real_day(day)).select(day).distinct().collect()}
+    """The dates in a column, absurd ones as ``UNDATED``. The calendar bounds what is collected."""
+    return {each for (each,) in rows.where(F.isnotnull(day)).select(real_or_undated(day)).distinct().collect()}
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

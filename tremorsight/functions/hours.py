@@ -4,7 +4,8 @@ Inside the library an hour is the count of whole hours since 1970-01-01 00:00 UT
 make cheap join keys and window frames, and no result depends on the session's time zone.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Collection
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ HOUR_SECONDS = 3_600
 HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 DAY_HOURS = 24
 
+# A time in the wrong unit gives dates such as the year 57000, which Python cannot hold. In a list of days
+# or as a partition, UNDATED stands for all days outside this range.
+FIRST_REAL_DAY, LAST_REAL_DAY = date(1000, 1, 1), date(9000, 12, 31)
+UNDATED = date(1970, 1, 1)
+
 
 def utc(text: str) -> datetime:
     """Read an ISO 8601 time; one without an offset is UTC."""
@@ -58,9 +64,15 @@ def utc_date(timestamp: Column | str) -> Column:
     return day_of(hour_of(timestamp))
 
 
-def is_real_day(day: Column | str) -> Column:
-    """False for dates such as the year 57000, which a time in the wrong unit gives and Python cannot hold."""
-    return F.year(day).between(1000, 9000)
+def real_or_undated(day: Column | str) -> Column:
+    """A date, or :data:`UNDATED` if it is unknown or absurd."""
+    return F.when(column(day).between(FIRST_REAL_DAY, LAST_REAL_DAY), column(day)).otherwise(UNDATED)
+
+
+def among_days(day: Column | str, days: Collection[date]) -> Column:
+    """Whether a date is one of some days, as a filter that reaches the scan."""
+    listed = column(day).isin(sorted(days))
+    return listed | ~column(day).between(FIRST_REAL_DAY, LAST_REAL_DAY) if UNDATED in days else listed
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

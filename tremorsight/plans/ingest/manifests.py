@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small, cut_lineage, distinct_days, fan_out, join_summary
-from tremorsight.functions.hours import format_instant, hour_of, parse_instant
+from tremorsight.functions.hours import among_days, format_instant, hour_of, parse_instant
 from tremorsight.operators.events import timed_events
 from tremorsight.operators.pageviews import loaded_hours
 from tremorsight.registry import job
@@ -80,10 +80,10 @@ def manifest_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     landed = read_table(spark, data_dir, "dump_lines").groupBy("file_name").agg(F.count("*").alias("landed"))
-    days = sorted(distinct_days(files, file_day("file_name")))
+    days = distinct_days(files, file_day("file_name"))
     loaded = (
         read_table(spark, data_dir, "dump_pageviews")
-        .where(F.col("view_date").isin(days) & F.col("view_hour").between(0, 99))
+        .where(among_days("view_date", days) & F.col("view_hour").between(0, 99))
         .groupBy("view_date", "view_hour")
         .agg(F.count("*").alias("loaded"))
         .select(spell_file_name("view_date", "view_hour").alias("file_name"), "loaded")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small, cut_lineage, distinct_days
-from tremorsight.functions.hours import day_of, hour_start
+from tremorsight.functions.hours import among_days, day_of, hour_start
 from tremorsight.functions.stats import exact
 from tremorsight.operators.events import STRONG_MAGNITUDE, strong_events
 from tremorsight.operators.latest import top_k
@@ -26,8 +26,8 @@ from tremorsight.sources.tables import read_table
 def _events_and_their_days(spark: SparkSession, data_dir: str, min_magnitude: float) -> tuple[DataFrame, DataFrame]:
     """The significant quakes, and the dump rows of only those days that their windows touch."""
     events = cut_lineage(strong_events(read_table(spark, data_dir, "seismic_events"), min_magnitude))
-    days = sorted(distinct_days(window_hours(events), day_of("hour")))
-    return events, read_table(spark, data_dir, "dump_pageviews").where(F.col("view_date").isin(days))
+    days = distinct_days(window_hours(events), day_of("hour"))
+    return events, read_table(spark, data_dir, "dump_pageviews").where(among_days("view_date", days))
 
 
 @job

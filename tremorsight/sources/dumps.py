@@ -4,10 +4,13 @@ A dump is gzip text named ``pageviews-YYYYMMDD-HH0000.gz``. Each line reads ``pr
 and may have further fields.
 """
 
+import codecs
 import gzip
 import io
 import itertools
+import zlib
 from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http import HTTPStatus
 from typing import Any, BinaryIO
@@ -30,6 +33,10 @@ LINE_OUTCOMES = ("short", "other_project", "bad_views", "kept")
 _LINES_PER_BATCH = 50_000
 # One task gets through a gzip file of this size in about a second.
 _QUICK_FILE_BYTES = 4 * 1024 * 1024
+# Enough of a gzip file for its header and its first characters.
+_PEEK_BYTES = 2048
+# Hadoop gives a file this suffix while it is being copied in, and Spark's readers pass over it.
+_STILL_COPYING = "._COPYING_"
 
 
 def file_hour(file_name: Column | str) -> Column:
@@ -68,8 +75,9 @@ class DumpFolder:
     path: str
 
     def find(self, names: Collection[str]) -> set[str]:
-        """Those of some names that are there."""
-        return set(Folder(self.spark, self.path).names()).intersection(names)
+        """Those of some names that have landed. A file that is still being copied has not."""
+        there = set(Folder(self.spark, self.path).names()).intersection(names)
+        return {name for name in there if not name.endswith(_STILL_COPYING)}
 
     def lines(self, names: Collection[str]) -> DataFrame:
         """The lines of the named files, as ``file_name`` and the bytes of each ``line``.
@@ -78,19 +86,31 @@ class DumpFolder:
         only unpacks, and the lines are dealt out for parsing and writing.
         """
         folder = Folder(self.spark, self.path)
-        paths = [literal_path(f"{folder.path}/{name}") for name in names]
+        with ThreadPoolExecutor(16) as pool:
+            is_plain = dict(zip(names, pool.map(lambda name: _reads_as_text(folder, name), names), strict=True))
+        paths = {name: literal_path(f"{folder.path}/{name}") for name in names}
         read, file_name = self.spark.read, scanned_file_name().alias("file_name")
         parts = [local_rows(self.spark, [], SCHEMAS["dump_lines"])]
-        if plain := [path for path in paths if path.endswith(".gz")]:
+        if plain := [path for name, path in paths.items() if is_plain[name]]:
             parts.append(read.text(plain).select(file_name, F.col("value").cast("binary").alias("line")))
-        # Spark picks codecs by extension, so it cannot open a name like x.gz.1 as text.
-        if suffixed := [path for path in paths if not path.endswith(".gz")]:
-            parts.append(_unzip(read.format("binaryFile").load(suffixed).select(file_name, "content"), io.BytesIO))
-        sizes = [folder.size(name) for name in names]
+        if others := [path for name, path in paths.items() if not is_plain[name]]:
+            parts.append(_unzip(read.format("binaryFile").load(others).select(file_name, "content"), io.BytesIO))
+        sizes = [size for name, size in folder.sizes().items() if name in paths]
         limit = max(2 * sum(sizes) / self.spark.sparkContext.defaultParallelism, _QUICK_FILE_BYTES)
         return union_all(parts).hint("rebalance") if any(size > limit for size in sizes) else union_all(parts)
 
 
+def _reads_as_text(folder: Folder, name: str) -> bool:
+    """Whether Spark's text reader gives a file's true lines.
+
+    It picks codecs by extension, so it cannot open a name like x.gz.1, and it drops a leading byte-order mark.
+    """
+    if not name.endswith(".gz"):
+        return False
+    unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    return unpacker.decompress(folder.first_bytes(name, _PEEK_BYTES), len(codecs.BOM_UTF8)) != codecs.BOM_UTF8
+
+
 @dataclass(frozen=True)
 class DumpSite:
     """Dump files on a web site. They are unpacked as they come in, and never stored."""

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tremorsight.files import Folder, literal_path
 from tremorsight.warehouse import Layout, Table, Warehouse
+from tremorsight.warehouse.arrivals import INGEST_DATE, RawState
 from tremorsight.warehouse.catalog import register_folder
 
 SCHEMAS = {
@@ -42,8 +43,8 @@ SCHEMAS = {
 
 RAW_LAYOUTS = {
     "dump_pageviews": Layout("view_date", cluster_by=("project", "article")),
-    "seismic_events": Layout("ingest_date", dated_by="ingest_time", cluster_by=("event_id",)),
-    "api_pageviews": Layout("ingest_date", dated_by="ingest_time", cluster_by=("hour_ts", "article")),
+    "seismic_events": Layout(INGEST_DATE, dated_by="ingest_time", cluster_by=("event_id",)),
+    "api_pageviews": Layout(INGEST_DATE, dated_by="ingest_time", cluster_by=("hour_ts", "article")),
 }
 
 # The column that says which time a fetched row is about, as opposed to when it was ingested.
@@ -80,10 +81,11 @@ def read_dump(spark: SparkSession, data_dir: str, days: Collection[date]) -> Dat
     return dump.where(F.col("view_date").isin(sorted(days))) if days else dump
 
 
-def raw_before(spark: SparkSession, data_dir: str, name: str, cutoff: datetime | None) -> DataFrame:
-    """A raw table as it stood at the ingest time ``cutoff``; as it stands now for None."""
-    raw = read_table(spark, data_dir, name)
-    return raw if cutoff is None else raw.where(F.col("ingest_time") < F.lit(cutoff))
+def raw_before(spark: SparkSession, data_dir: str, name: str, cutoff: datetime | None = None) -> RawState:
+    """A fetched raw table as it stood at the ingest time ``cutoff``; as it stands now for None."""
+    if stored := _warehouse_table(spark, data_dir, name):
+        return RawState(stored.read().select(*columns_of(name), INGEST_DATE), cutoff)
+    return RawState(read_table(spark, data_dir, name), cutoff)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -1,22 +1,25 @@
 """Scoring earthquakes from a stream of page views: always current, or once and for good."""
 
-from collections.abc import Callable
+import itertools
+import time
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tremorsight.frames import broadcast_if_small, cached, cut_lineage, join_summary
-from tremorsight.functions.hours import hour_of, hour_start
-from tremorsight.operators.events import timed_events
+from tremorsight.frames import broadcast_if_small, cached, cut_lineage, distinct_days, join_summary
+from tremorsight.functions.hours import HOUR_SECONDS, day_of, hour_of, hour_start
+from tremorsight.operators.events import latest_revisions, timed_events
 from tremorsight.operators.pageviews import human_rows
 from tremorsight.operators.spikes import SCORE_COLUMNS, has_hours, score_on_totals, spike_test
-from tremorsight.operators.windows import SLOT, events_reaching, last_hour, window_hours
+from tremorsight.operators.windows import HALF_WINDOW_HOURS, SLOT, events_reaching, last_hour, window_hours, with_slot
 from tremorsight.plans.layouts import BY_EVENT_MONTH, BY_HOUR_MONTH, BY_INGEST_MONTH
 from tremorsight.registry import job
-from tremorsight.sources.tables import SCHEMAS, read_table, stream_table
+from tremorsight.sources.tables import SCHEMAS, raw_before, read_table, stream_table
 from tremorsight.streaming.runner import Batch, Output, drain, each_batch
-from tremorsight.warehouse import Warehouse
+from tremorsight.warehouse import Layout, Table, Warehouse
+from tremorsight.warehouse.arrivals import RawState, arrivals
 from tremorsight.warehouse.incremental import merge, upsert
 
 _SCORE_SCHEMA = (
@@ -36,9 +39,13 @@ FINAL_SCORES = Output(
 LATE_ROWS = Output(
     "raw", "late_pageviews", f"{SCHEMAS['api_pageviews']}, deadline TIMESTAMP, batch_no BIGINT", BY_INGEST_MONTH
 )
+PREMATURE_ROWS = Output("raw", "premature_pageviews", f"{SCHEMAS['api_pageviews']}, batch_no BIGINT", BY_INGEST_MONTH)
+OPEN_EVENTS = Output("stage", "events_with_open_windows", SCHEMAS["seismic_events"], Layout())
 
 # Articles are fetched about daily and two hours behind, so a day and a half lets a regular fetch in.
 LATENESS_HOURS = 36
+# A fetch that lies further than this after all others is more likely to have a wrong clock than to end an outage.
+MAX_CLOCK_STEP_HOURS = 7 * 24
 
 
 def _add_views(rows: DataFrame) -> DataFrame:
@@ -68,41 +75,76 @@ def follow_scores(api: DataFrame, raw_events: DataFrame, warehouse: Warehouse) -
 
 
 def follow_closing_windows(
-    api: DataFrame, read_events: Callable[[], DataFrame], warehouse: Warehouse, lateness_hours: int = LATENESS_HOURS
+    api: DataFrame, read_events: Callable[[], RawState], warehouse: Warehouse, lateness_hours: int = LATENESS_HOURS
 ) -> DataStreamWriter:
     """Emit each earthquake's score once, when its window closes, and divert rows that come after that.
 
-    The stream's clock is the newest ``ingest_time`` so far, so a replay decides as the live run did. A
-    window closes when the clock is ``lateness_hours`` past the end of its last hour. Its score counts the
-    rows fetched before that moment and never changes. A row that misses any window of its hour goes to
-    the table of late rows, and still counts for the windows that are open.
+    The stream's clock is the newest credible ``ingest_time`` so far, so a replay decides as the live run
+    did. A window closes when the clock is ``lateness_hours`` past the end of its last hour. Its score counts
+    the rows fetched before that moment and never changes. A row that misses any window of its hour goes to
+    the table of late rows, and still counts for the windows that are open. A row dated beyond the clock
+    closes nothing, and is listed in the table of premature rows.
 
     ``read_events`` gives the raw events as they are now. A quake that becomes known after its window
-    has closed is scored with the next batch.
+    has closed is scored with the next batch. A batch reads the new raw events, the open windows, and the
+    months of the other tables that it touches.
     """
     arrived = warehouse.table("stage", "live_hour_arrivals", BY_HOUR_MONTH)
-    scores, late = FINAL_SCORES.table(warehouse), LATE_ROWS.table(warehouse)
+    outputs = (FINAL_SCORES, LATE_ROWS, PREMATURE_ROWS, OPEN_EVENTS)
+    scores, late, premature, waiting = (output.table(warehouse) for output in outputs)
     closing_hour = last_hour() + 1 + lateness_hours
 
     def update(batch: Batch) -> None:
-        # The scores are written last and hold the clock, so a repeated batch starts from the same one.
-        if not batch.is_new_to(scores):
+        # The open windows are written last and hold the clock, so a repeated batch starts from the same state.
+        if not batch.is_new_to(waiting):
             return
-        clock_before = scores.progress().get("clock")
-        added = _add_views(batch.rows.select("hour", "hour_ts", "arrival", "views"))
-        with cached(added), cached(timed_events(read_events())) as events:
-            (clock,) = added.agg(F.greatest(F.max("arrival"), F.lit(clock_before))).first()
-            if batch.is_new_to(arrived):
-                merge(arrived, added, _add_views, batch.progress)
-            batch.set_aside(late, _late_rows(batch.rows, events, closing_hour, clock_before))
-            due = events.where(closing_hour <= F.lit(clock)).join(scores.read(), "event_id", "left_anti")
-            final = _final_scores(due, arrived.read(), closing_hour)
-            upsert(scores, final, "event_id", due, {**batch.progress, "clock": clock})
+        state = waiting.progress()
+        new = arrivals(read_events(), state.get("events"))
+        unscored = new.rows.dropna(subset="event_id").join(scores.read(), "event_id", "left_anti")
+        contenders = unscored if new.from_scratch else unscored.unionByName(OPEN_EVENTS.read(warehouse))
+        events = with_slot(cut_lineage(latest_revisions(contenders)))
+        added = cut_lineage(_add_views(batch.rows.select("hour", "hour_ts", "arrival", "views")))
+        seen = {*state.get("arrivals", ()), *(hour for (hour,) in added.select("arrival").distinct().collect())}
+        clock = _credible_clock(seen)
+
+        if batch.is_new_to(arrived):
+            merge(arrived, added, _add_views, batch.progress)
+        windows = events.select(*SLOT).union(with_slot(_read_around(scores, added, "hour")).select(*SLOT))
+        batch.set_aside(late, _late_rows(batch.rows, windows, closing_hour, state.get("clock")))
+        pending = sorted(hour for hour in seen if clock is None or hour >= clock)
+        if beyond := [hour for hour in pending if hour != clock]:
+            batch.set_aside(premature, batch.rows.where(F.col("arrival").isin(beyond)).drop("hour", "arrival"))
+
+        is_due = F.coalesce(closing_hour <= F.lit(clock), F.lit(False))
+        closed = events.where(is_due)
+        due = cut_lineage(closed.join(_read_around(scores, closed, "event_hour"), "event_id", "left_anti"))
+        if not due.isEmpty():
+            final = _final_scores(due, _read_around(arrived, due, "event_hour"), closing_hour)
+            merge(scores, cut_lineage(final), lambda rows: rows)
+        state = {**batch.progress, "events": new.mark, "clock": clock, "arrivals": pending}
+        waiting.overwrite(events.where(~is_due).drop(*SLOT), state)
 
     timed = _counted(api).withColumn("arrival", hour_of("ingest_time"))
     return each_batch(timed, warehouse.checkpoint(FINAL_SCORES.name), update)
 
 
+def _credible_clock(arrival_hours: Collection[int]) -> int | None:
+    """The latest hour that has begun, and that is the first of all or follows another closely.
+
+    After a real outage, the second fetch confirms the first.
+    """
+    hours = sorted(hour for hour in arrival_hours if hour * HOUR_SECONDS <= time.time())
+    followers = [later for earlier, later in itertools.pairwise(hours) if later - earlier <= MAX_CLOCK_STEP_HOURS]
+    return max([*hours[:1], *followers], default=None)
+
+
+def _read_around(table: Table, rows: DataFrame, hour: str) -> DataFrame:
+    """Of a table that is partitioned by month, the months within half a window of some hours."""
+    ends = F.explode(F.array(F.col(hour) - HALF_WINDOW_HOURS, F.col(hour) + HALF_WINDOW_HOURS))
+    days = distinct_days(rows.select(ends.alias("hour")), day_of("hour"))
+    return table.read({day.replace(day=1) for day in days})
+
+
 def _late_rows(rows: DataFrame, events: DataFrame, closing_hour: Column, clock: int | None) -> DataFrame:
     """The rows that came after the ``deadline`` of their hour: the closing of the first window that holds it."""
     deadlines = window_hours(events).groupBy("hour").agg(F.min(closing_hour).alias("deadline"))
@@ -149,5 +191,5 @@ def stream_closed_window_scores(
     """Catch up on the stream of API rows and return the final score of every quake whose window has closed."""
     warehouse = warehouse or Warehouse.scratch(spark)
     api = stream_table(spark, data_dir, "api_pageviews")
-    drain(follow_closing_windows(api, lambda: read_table(spark, data_dir, "seismic_events"), warehouse, lateness_hours))
+    drain(follow_closing_windows(api, lambda: raw_before(spark, data_dir, "seismic_events"), warehouse, lateness_hours))
     return FINAL_SCORES.read(warehouse)

@@ -1,8 +1,12 @@
 -- What the stream emits if rows arrive in the order of their ingest_time.
 WITH counted AS (FROM raw_api WHERE agent = 'user' AND views IS NOT NULL),
+credible_hours AS (
+    SELECT arrival FROM (SELECT DISTINCT date_trunc('hour', ingest_time) AS arrival FROM counted)
+    QUALIFY coalesce(arrival <= lag(arrival) OVER (ORDER BY arrival) + INTERVAL 7 DAY, true)
+),
 closed AS (
     SELECT * EXCLUDE (ingest_time), date_trunc('hour', window_end) + INTERVAL 37 HOUR AS closed_at FROM quakes
-    WHERE closed_at <= (SELECT max(ingest_time) FROM counted)
+    WHERE closed_at <= (SELECT max(arrival) FROM credible_hours)
 ),
 around AS (
     SELECT event_id, hour_ts, hour_ts <= baseline_end AS pre, sum(views)::BIGINT AS views

@@ -2,6 +2,6 @@
 
 from tremorsight.warehouse.layers import LAYERS, Warehouse
 from tremorsight.warehouse.layout import Layout
-from tremorsight.warehouse.table import Table
+from tremorsight.warehouse.table import ConcurrentWriteError, Table
 
-__all__ = ["LAYERS", "Layout", "Table", "Warehouse"]
+__all__ = ["LAYERS", "ConcurrentWriteError", "Layout", "Table", "Warehouse"]

@@ -1,10 +1,42 @@
 """Names in Spark's catalog for Parquet folders that the catalog does not own."""
 
+from collections.abc import Collection, Mapping
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 from tremorsight.functions.text import sql_string
 
 
+class Origin(NamedTuple):
+    """The warehouse table that a name stands for, and the version of it that the name shows."""
+
+    path: str = ""
+    version: int = 0
+
+    def as_properties(self) -> str:
+        """The clause that notes this in the catalog."""
+        return f"TBLPROPERTIES (tremorsight.table = {sql_string(self.path)}, tremorsight.version = '{self.version}')"
+
+
+def origin_of(spark: SparkSession, name: str) -> Origin:
+    """What a name stands for; empty if it is unknown, or something else than a warehouse table."""
+    noted = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if spark.catalog.tableExists(name) else {}
+    return Origin(noted.get("tremorsight.table", ""), int(noted.get("tremorsight.version", 0)))
+
+
+def is_free(spark: SparkSession, name: str) -> bool:
+    """Whether nothing has a name, in a database that exists."""
+    database = name.rpartition(".")[0]
+    return (not database or spark.catalog.databaseExists(database)) and not spark.catalog.tableExists(name)
+
+
+def outlives_session(spark: SparkSession) -> bool:
+    """Whether the catalog is kept in a metastore, and not just in this application's memory."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def unregister(spark: SparkSession, name: str) -> None:
     """Take an external table out of the catalog, if it is there. Its files stay.
 
@@ -18,10 +50,34 @@ def unregister(spark: SparkSession, name: str) -> None:
 
 
 def register_folder(
-    spark: SparkSession, name: str, uri: str, columns: str | None = None, partition: str | None = None
+    spark: SparkSession,
+    name: str,
+    uri: str,
+    columns: str | None = None,
+    partition: str | None = None,
+    origin: Origin | None = None,
 ) -> None:
     """Point a name at a Parquet folder. Without ``columns``, they are read from the files."""
     unregister(spark, name)
     declared = f"({columns})" if columns else ""
     partitioned = f"PARTITIONED BY ({partition})" if partition else ""
-    spark.sql(f"CREATE TABLE {name} {declared} USING parquet {partitioned} LOCATION {sql_string(uri)}")
+    noted = origin.as_properties() if origin else ""
+    spark.sql(f"CREATE TABLE {name} {declared} USING parquet {partitioned} LOCATION {sql_string(uri)} {noted}")
+
+
+def add_partitions(spark: SparkSession, name: str, column: str, locations: Mapping[date, str]) -> None:
+    """Give an external table those of some partitions that it lacks."""
+    if partitions := [f"PARTITION ({column} = '{day}') LOCATION {sql_string(uri)}" for day, uri in locations.items()]:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+
+def drop_partitions(spark: SparkSession, name: str, column: str, days: Collection[str]) -> None:
+    """Take partitions out of an external table. Their files stay."""
+    if partitions := [f"PARTITION ({column} = '{day}')" for day in days]:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(partitions)}")
+
+
+def mark_current(spark: SparkSession, name: str, origin: Origin) -> None:
+    """Note which version a name now shows, and make the session list its files anew."""
+    spark.sql(f"ALTER TABLE {name} SET {origin.as_properties()}")
+    spark.catalog.refreshTable(name)

@@ -1,79 +1,35 @@
-"""Keeping tables current without rebuilding them: finding new input, and merging it in by key."""
+"""Keeping tables current without rebuilding them: finding what changed, and merging it in by key."""
 
 import functools
 import operator
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.functions.hours import utc_date
+from tremorsight.functions.hours import FIRST_REAL_DAY, LAST_REAL_DAY, UNDATED, utc_date
 from tremorsight.warehouse.table import Table
 
 # Beyond this many separate runs of days, a filter names one overall range and lists the days.
 _MAX_RANGES = 32
 
 
-@dataclass(frozen=True)
-class Arrivals:
-    """The raw rows that a table has yet to take in, and the mark to store once it has.
-
-    ``behind`` says that the raw table was given in a state older than the mark, as happens when a
-    series of runs is started over. Such a state holds nothing new.
-    """
-
-    rows: DataFrame
-    mark: dict
-    found: bool
-    behind: bool = False
-
-
-def arrivals(raw: DataFrame, mark: dict | None) -> Arrivals:
-    """The rows appended to a raw table since ``mark`` was taken; all rows without a mark.
-
-    The mark follows ``ingest_time``, never the time that the data is about, so late revisions and
-    late hours are not skipped. It also holds the number of rows per ingest day. A fetch that was
-    loaded after a newer one changes that number, and reading then goes back to its day. Of older rows
-    only ``ingest_time`` is read, which is the same for a whole load and so takes next to no space.
-    """
-    ingested = F.col("ingest_time")
-    through, counted = (mark["through"], mark["rows_by_day"]) if mark else (None, {})
-    unseen = F.lit(True) if through is None else ingested > F.timestamp_micros(F.lit(through))
-    days = (
-        raw.groupBy(utc_date(ingested).alias("day"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(~unseen).alias("n_seen"),
-            F.unix_micros(F.max(ingested)).alias("last"),
-        )
-        .collect()
-    )
-    backdated = {row.day for row in days if row.n_seen != counted.get(row.day.isoformat(), 0)}
-    reached = max((row.last for row in days), default=None)
-    if through is not None and (reached is None or reached < through):
-        return Arrivals(raw.limit(0), mark, found=False, behind=True)
-    return Arrivals(
-        rows=raw.where(unseen | within_days(ingested, backdated)),
-        mark={"through": reached, "rows_by_day": {row.day.isoformat(): row.n_rows for row in days}},
-        found=bool(backdated) or any(row.n_rows > row.n_seen for row in days),
-    )
-
-
 def within_days(timestamp: Column, days: Collection[date]) -> Column:
     """Whether a timestamp lies on one of some UTC days, as ranges that reach the Parquet scan."""
     one_day = timedelta(days=1)
 
     def spanning(first: date, last: date) -> Column:
-        start, end = (F.lit(datetime.combine(day, time(), UTC)) for day in (first, last + one_day))
+        midnights = (datetime.combine(day, time(), UTC) for day in (first, last + one_day))
+        start, end = (F.timestamp_seconds(F.lit(int(midnight.timestamp()))) for midnight in midnights)
         return (timestamp >= start) & (timestamp < end)
 
     firsts = sorted(day for day in days if day - one_day not in days)
     lasts = sorted(day for day in days if day + one_day not in days)
+    absurd = ~spanning(FIRST_REAL_DAY, LAST_REAL_DAY) if UNDATED in days else F.lit(False)
     if len(firsts) > _MAX_RANGES:
-        return spanning(firsts[0], lasts[-1]) & utc_date(timestamp).isin(*days)
-    return functools.reduce(operator.or_, map(spanning, firsts, lasts), F.lit(False))
+        return absurd | spanning(firsts[0], lasts[-1]) & utc_date(timestamp).isin(*days)
+    return functools.reduce(operator.or_, map(spanning, firsts, lasts), absurd)
 
 
 def progress_of(table: Table) -> dict:
@@ -116,9 +72,9 @@ def save_days(table: Table, rows: DataFrame, days: Collection[date]) -> DataFram
 
 def replace_days(table: Table, days: Collection[date], rows: DataFrame, progress: dict | None = None) -> None:
     """Replace the rows of some days in a table that has so few of them that it is partitioned by month."""
-    months = {day.replace(day=1) for day in days}
+    version, months = table.version(), {day.replace(day=1) for day in days}
     kept = table.read(months).where(~within_days(F.col(table.layout.dated_by), days))
-    table.replace(months, kept.unionByName(table.layout.with_partition(rows)), progress)
+    table.replace(months, kept.unionByName(table.layout.with_partition(rows)), progress, based_on=version)
 
 
 def upsert(table: Table, rows: DataFrame, key: str, scope: DataFrame, progress: dict | None = None) -> None:
@@ -131,9 +87,9 @@ def upsert(table: Table, rows: DataFrame, key: str, scope: DataFrame, progress:
     if table.is_empty():
         table.overwrite(rows, progress)
         return
-    days = _partitions_touched(table, scope, key)
+    version, days = table.version(), _partitions_touched(table, scope, key)
     kept = _by_key(table.read(days), scope, key, "left_anti")
-    table.replace(days, kept.unionByName(table.layout.with_partition(rows)), progress)
+    table.replace(days, kept.unionByName(table.layout.with_partition(rows)), progress, based_on=version)
 
 
 def merge(
@@ -153,8 +109,9 @@ def merge(
     if table.is_empty():
         table.overwrite(combine(rows), progress)
         return set(table.partition_folders())
+    version = table.version()
     days = _partitions_touched(table, rows, moving_key) if moving_key else table.layout.partitions_of(rows)
-    table.replace(days, combine(table.read(days).select(*rows.columns).union(rows)), progress)
+    table.replace(days, combine(table.read(days).select(*rows.columns).union(rows)), progress, based_on=version)
     return days
 
 

@@ -1,5 +1,6 @@
 """The three layers of a warehouse, as folders and as databases of Spark's catalog."""
 
+import logging
 import re
 from dataclasses import dataclass
 from typing import Self
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorsight.files import Folder
 from tremorsight.functions.text import sql_string
 from tremorsight.session import scratch_path, unique_name
+from tremorsight.warehouse.catalog import outlives_session
 from tremorsight.warehouse.layout import Layout
 from tremorsight.warehouse.table import Table
 
+log = logging.getLogger(__name__)
+
 # raw keeps what was loaded, stage cleans and aligns it, and mart holds what people read.
 LAYERS = ("raw", "stage", "mart")
 
@@ -67,11 +71,14 @@ class Warehouse:
             if (table := Table(self.spark, f"{self.root}/{layer}/{name}")).version()
         }
 
-    def register(self) -> None:
-        """Make the current state of every table available to SQL."""
-        for (layer, name), table in self.tables().items():
-            if table.exists():
-                table.register(self.sql_name(layer, name))
+    def register(self) -> list[str]:
+        """Make every table known to SQL, and return the names. They follow all later writes."""
+        names = {self.sql_name(*place): table for place, table in self.tables().items() if table.exists()}
+        for name, table in names.items():
+            table.register(name)
+        if not outlives_session(self.spark):
+            log.warning("The catalog is in memory, so these names end with this session; a metastore would keep them")
+        return list(names)
 
 
 def _identifier(name: str) -> str:

@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorsight.frames import distinct_days
-from tremorsight.functions.hours import is_real_day, utc_date
-
-# The partition of rows whose time is unknown or absurd.
-UNDATED = date(1970, 1, 1)
+from tremorsight.functions.hours import real_or_undated, utc_date
 
 _LANES_PER_MONTH = 32
 
@@ -38,8 +35,7 @@ class Layout:
         """Add the partition column unless the rows have it."""
         if self.dated_by is None or self.partition in rows.columns:
             return rows
-        day = utc_date(self.dated_by)
-        day = F.when(is_real_day(day), day).otherwise(UNDATED)
+        day = real_or_undated(utc_date(self.dated_by))
         return rows.withColumn(self.partition, F.trunc(day, "month") if self.monthly else day)
 
     def arrange(self, rows: DataFrame) -> DataFrame:

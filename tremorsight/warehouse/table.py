@@ -3,38 +3,57 @@
 Spark cannot overwrite Parquet files atomically, nor files that it is reading. So a rewrite goes to
 a new folder, and a small JSON note, written last, makes that folder current. The note also says how
 far the job has read its input, so rows and progress become visible together. Nothing is deleted
-here: :meth:`Table.unused_folders` tells a retention policy what may go. A table has one writer at
-a time.
+here: :meth:`Table.unused_folders` tells a retention policy what may go. Of two writers that start from
+the same version, the second to finish fails, and can simply be run again.
 """
 
 import dataclasses
 import json
-from collections.abc import Collection
+import threading
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorsight.files import Folder
-from tremorsight.frames import appender, local_rows
-from tremorsight.functions.text import sql_string
+from tremorsight.frames import appender, cut_lineage, local_rows
 from tremorsight.session import unique_name
-from tremorsight.warehouse.catalog import register_folder
+from tremorsight.warehouse import catalog
 from tremorsight.warehouse.layout import Layout
 
 _NOTES = "_versions"
+_SQL_NAMES = "_names"
+
+_PUBLISHING = threading.Lock()
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table while this one was at work."""
 
 
 @dataclass(frozen=True)
 class _Note:
-    """One state of a table: its folder (none once dropped) and the partitions rewritten elsewhere."""
+    """One state of a table: its folder (none once dropped) and the partitions that lie elsewhere.
+
+    A ``rewritten`` partition has other rows than before. A ``compacted`` one has the same rows in the given
+    folder and number of files, and still takes appends.
+    """
 
     folder: str | None = None
     schema: dict | None = None
     partition: str | None = None
     rewritten: dict[str, str | None] = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
+    compacted: dict[str, tuple[str, int]] = field(default_factory=dict)
+
+    @property
+    def moved(self) -> dict[str, str | None]:
+        """The folder of each partition that does not lie in the table's own; none for an emptied one."""
+        return {day: folder for day, (folder, _) in self.compacted.items()} | self.rewritten
 
 
 class Table:
@@ -89,7 +108,7 @@ class Table:
         note = self._existing_note(version)
         schema = StructType.fromJson(note.schema)
         reader = self.spark.read.schema(schema)
-        if partitions is None and not note.rewritten:
+        if partitions is None and not note.moved:
             return reader.parquet(f"{self.path}/{note.folder}").select(*schema.names)
         folders = self._partition_folders(note)
         paths = [f"{self.path}/{folders[day]}" for day in sorted(folders) if partitions is None or day in partitions]
@@ -97,34 +116,54 @@ class Table:
             return local_rows(self.spark, [], schema)
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
+    def data_files(self, partitions: Collection[date] | None = None) -> dict[date, dict[str, int]]:
+        """The name and size of every file in use, for all or some partitions."""
+        return {
+            day: self._files_in(folder)
+            for day, folder in self.partition_folders().items()
+            if partitions is None or day in partitions
+        }
+
+    def compacted_files(self) -> dict[date, int]:
+        """The number of files that its last compaction left in each partition."""
+        return {date.fromisoformat(day): n_files for day, (_, n_files) in self._note().compacted.items()}
+
     def create(self, schema: str | StructType) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.exists():
-            folder = self._new_folder()
+        version = self.version()
+        if self._note(version).folder is None:
+            folder = _folder_after(version)
             self._files.make(folder)
             stored = self.layout.with_partition(local_rows(self.spark, [], schema)).schema
-            self._publish(_Note(folder, stored.toNullable().jsonValue(), self.layout.partition))
+            self._publish(_Note(folder, stored.toNullable().jsonValue(), self.layout.partition), version)
 
     def drop(self) -> None:
         """Make the table absent. Dropping an absent table does nothing."""
         if self.exists():
-            self._publish(_Note())
+            self._publish(_Note(), self.version())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with Spark's plain append, creating the table if need be.
 
         Columns of the table that the rows lack read as null.
         """
-        note = self._note_for(rows)
+        note, version = self._state_for(rows)
         if note.rewritten:
             raise ValueError(f"{self.path} is kept by replacing partitions and takes no appends")
-        self._write(rows, note.folder)
+        if note.compacted:
+            self._append_where_partitions_lie(rows, note)
+        else:
+            self._write(rows, note.folder)
+        if self.version() != version:
+            raise ConcurrentWriteError(f"{self.path} was rewritten during an append, which may be lost")
+        self._update_names()
 
     def overwrite(self, rows: DataFrame, progress: dict | None = None, *, arranged: bool = False) -> None:
         """Replace all rows at once. ``arranged`` says that each task already holds a file's worth, in order."""
-        folder = self._new_folder()
+        version = self.version()
+        folder = _folder_after(version)
         schema = self._write(rows, folder, arranged)
-        self._publish(_Note(folder, schema.jsonValue(), self.layout.partition, progress=progress or {}))
+        self._publish(_Note(folder, schema.jsonValue(), self.layout.partition, progress=progress or {}), version)
 
     def save(self, rows: DataFrame, *, arranged: bool = False) -> DataFrame:
         """Overwrite the table and return the same columns, read from it."""
@@ -132,45 +171,77 @@ class Table:
         return self.read().select(*rows.columns)
 
     def replace(
-        self, partitions: Collection[date], rows: DataFrame, progress: dict | None = None, *, arranged: bool = False
+        self,
+        partitions: Collection[date],
+        rows: DataFrame,
+        progress: dict | None = None,
+        *,
+        arranged: bool = False,
+        based_on: int | None = None,
     ) -> None:
-        """Replace some partitions at once by ``rows``; those that get no rows end up empty."""
-        note = self._note_for(rows)
+        """Replace some partitions at once by ``rows``; those that get no rows end up empty.
+
+        If the rows were made from the table's own, pass the version that they are ``based_on``.
+        """
+        note, version = self._state_for(rows, based_on)
         rewritten = dict(note.rewritten)
         if partitions:
-            folder = self._new_folder()
-            self._write(rows, folder, arranged)
-            written = self._partition_folders(_Note(folder, partition=note.partition))
+            written = self._write_partitions([rows], version, arranged)
             if not written.keys() <= set(partitions):
                 raise ValueError(f"Rows for {self.path} lie outside the partitions to replace")
             rewritten.update({day.isoformat(): written.get(day) for day in partitions})
         updated = dataclasses.replace(note, rewritten=rewritten, progress=note.progress | (progress or {}))
         if updated != note:
-            self._publish(updated)
+            self._publish(updated, version)
+
+    def rearrange(self, files: Mapping[date, Mapping[str, int]], parts: Iterable[DataFrame], based_on: int) -> None:
+        """Replace some partitions' ``data_files`` at once by the same rows, which ``parts`` hold one file per task."""
+        note = self._existing_note(based_on)
+        written = self._write_partitions(parts, based_on, arranged=True)
+        compacted = {day.isoformat(): (folder, len(self._files_in(folder))) for day, folder in written.items()}
+        if self.data_files(files) != files:
+            raise ConcurrentWriteError(f"{self.path} took an append while it was being compacted")
+        self._publish(dataclasses.replace(note, compacted=note.compacted | compacted), based_on)
 
     def register(self, name: str) -> None:
-        """Point a name in Spark's catalog at the current rows, as an external table."""
-        note = self._existing_note()
-        columns = StructType.fromJson(note.schema).toDDL()
-        register_folder(self.spark, name, self._files.uri(note.folder), columns, note.partition)
-        root = self._files.uri()
-        partitions = [
-            f"PARTITION ({note.partition} = '{day}') LOCATION {sql_string(f'{root}/{folder}')}"
-            for day, folder in self._partition_folders(note).items()
-        ]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+        """Make the table known to SQL under a name, as an external table.
+
+        The table remembers the name. From now on every write brings it up to date, in the catalog that the
+        writing session uses. A drop takes it out of the catalog until the table is created again.
+        """
+        self._existing_note()
+        if not self._is_shown_as(name):
+            catalog.unregister(self.spark, name)
+        if not self._files.has(f"{_SQL_NAMES}/{name}"):
+            self._files.write_text(f"{_SQL_NAMES}/{name}", "")
+        self._show_as(name)
 
     def unused_folders(self, keep_versions: int) -> list[str]:
-        """The data folders that none of the latest ``keep_versions`` versions reads."""
+        """The data folders, and the superseded partitions in others, that none of the latest versions reads."""
         if keep_versions < 1:
             raise ValueError("The current version has to be kept")
         current = self.version()
         notes = [self._note(number) for number in range(max(1, current - keep_versions + 1), current + 1)]
-        used = {path.split("/")[0] for note in notes for path in (note.folder, *note.rewritten.values()) if path}
+        partitions = {folder for note in notes for folder in self._partition_folders(note).values()}
+        used = {note.folder for note in notes} | {folder.split("/")[0] for folder in partitions}
         # A folder numbered after the current version may belong to a write that is still running.
-        finished = [name for name in self._files.names() if "version=" < name < f"version={current + 1:08d}"]
-        return [f"{self.path}/{name}" for name in finished if name not in used]
+        finished = {name for name in self._files.names() if "version=" < name < f"version={current + 1:08d}"}
+        moved = {f"{note.partition}={day}" for note in notes for day in note.moved}
+        inner = {f"{name}/{entry}" for name in finished & used for entry in self._files.names(name) if entry in moved}
+        return [f"{self.path}/{name}" for name in sorted((finished - used) | (inner - partitions))]
+
+    def _append_where_partitions_lie(self, rows: DataFrame, note: _Note) -> None:
+        rows, days_by_folder = cut_lineage(self.layout.with_partition(rows)), defaultdict(list)
+        for day in self.layout.partitions_of(rows):
+            days_by_folder[note.moved.get(day.isoformat(), note.folder).split("/")[0]].append(day)
+        for folder, days in days_by_folder.items():
+            self._write(rows.where(F.col(note.partition).isin(days)), folder)
+
+    def _write_partitions(self, parts: Iterable[DataFrame], version: int, arranged: bool) -> dict[date, str]:
+        folder = _folder_after(version)
+        for rows in parts:
+            self._write(rows, folder, arranged)
+        return self._partition_folders(_Note(folder, partition=self.layout.partition))
 
     def _write(self, rows: DataFrame, folder: str, arranged: bool = False) -> StructType:
         rows = self.layout.with_partition(rows)
@@ -178,15 +249,15 @@ class Table:
         writer.partitionBy(self.layout.partition_by).parquet(f"{self.path}/{folder}")
         return rows.schema.toNullable()
 
-    def _new_folder(self) -> str:
-        return unique_name(f"version={self.version() + 1:08d}")
+    def _files_in(self, folder: str) -> dict[str, int]:
+        return {name: size for name, size in self._files.sizes(folder).items() if not name.startswith((".", "_"))}
 
     def _partition_folders(self, note: _Note) -> dict[date, str]:
         if note.folder is None or note.partition is None:
             return {}
         prefix = f"{note.partition}="
         names = [name for name in self._files.names(note.folder) if name.startswith(prefix)]
-        folders = {name.removeprefix(prefix): f"{note.folder}/{name}" for name in names} | note.rewritten
+        folders = {name.removeprefix(prefix): f"{note.folder}/{name}" for name in names} | note.moved
         return {date.fromisoformat(day): folder for day, folder in folders.items() if folder}
 
     def _note(self, version: int | None = None) -> _Note:
@@ -199,21 +270,58 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return note
 
-    def _note_for(self, rows: DataFrame) -> _Note:
-        """The current state of the table, which is created if need be and must have a place for the rows."""
+    def _state_for(self, rows: DataFrame, version: int | None = None) -> tuple[_Note, int]:
+        """A state of the table and its number. The table is created if need be and must have a place for the rows."""
         self.create(rows.schema)
-        note = self._note()
+        version = version or self.version()
+        note = self._note(version)
         stored = {(each.name, each.dataType.simpleString()) for each in StructType.fromJson(note.schema)}
         if unknown := sorted(set(rows.dtypes) - stored):
             raise ValueError(f"{self.path} has no column {', '.join(map(' '.join, unknown))}")
         if note.partition != self.layout.partition:
             raise ValueError(f"{self.path} is partitioned by {note.partition}, not by {self.layout.partition}")
-        return note
+        return note, version
 
-    def _publish(self, note: _Note) -> None:
+    def _publish(self, note: _Note, based_on: int) -> None:
         draft = f"{_NOTES}/{unique_name('draft')}"
         self._files.write_text(draft, json.dumps(dataclasses.asdict(note)))
-        self._files.rename(draft, _note_name(self.version() + 1))
+        try:
+            with _PUBLISHING:
+                self._files.rename(draft, _note_name(based_on + 1))
+        except FileExistsError:
+            raise ConcurrentWriteError(f"{self.path} has changed since version {based_on} was read") from None
+        self._update_names()
+
+    def _update_names(self) -> None:
+        """Bring the table's names up to date, except where this session's catalog has given one to something else."""
+        for name in self._files.names(_SQL_NAMES):
+            if self._is_shown_as(name) or catalog.is_free(self.spark, name):
+                self._show_as(name)
+
+    def _is_shown_as(self, name: str) -> bool:
+        return catalog.origin_of(self.spark, name).path == self._files.uri()
+
+    def _show_as(self, name: str) -> None:
+        """Change in the catalog what differs from the version that it shows, even if a stop left that far behind."""
+        version, root = self.version(), self._files.uri()
+        shown, note = self._note(catalog.origin_of(self.spark, name).version), self._note(version)
+        if note.folder is None:
+            catalog.unregister(self.spark, name)
+            return
+        if shown.folder == note.folder:
+            moved = [day for day, folder in note.moved.items() if shown.moved.get(day, "") != folder]
+            catalog.drop_partitions(self.spark, name, note.partition, moved)
+        else:
+            columns = StructType.fromJson(note.schema).toDDL()
+            origin = catalog.Origin(root, version)
+            catalog.register_folder(self.spark, name, f"{root}/{note.folder}", columns, note.partition, origin)
+        locations = {day: f"{root}/{folder}" for day, folder in self._partition_folders(note).items()}
+        catalog.add_partitions(self.spark, name, note.partition, locations)
+        catalog.mark_current(self.spark, name, catalog.Origin(root, version))
+
+
+def _folder_after(version: int) -> str:
+    return unique_name(f"version={version + 1:08d}")
 
 
 def _note_name(version: int) -> str:
