@@ -58,6 +58,19 @@ def test_lines_are_parsed_as_the_rules_say(tmp_path, warehouse):
     assert report.invalid_names == ["notes 100%.txt", "pageviews-20250230-010000.gz", "pageviews-20250315-240000.gz"]
 
 
+def test_a_byte_order_mark_stays_part_of_the_first_line(tmp_path, warehouse):
+    files = {FIRST: ["\ufeffen.pedia Quake 1 0".encode(), b"de.pedia Beben 2 0"], SECOND: [b"de.pedia Beben 3 0"]}
+    load_folder(write_dumps(tmp_path / "dumps", files), warehouse)
+    assert sorted(row["project"] for row in stored(warehouse)) == ["de.pedia", "de.pedia", "\ufeffen.pedia"]
+
+
+def test_a_file_that_is_still_being_copied_is_reported_and_not_recorded(tmp_path, warehouse):
+    folder = write_dumps(tmp_path / "dumps", {f"{FIRST}._COPYING_": FILES[FIRST], THIRD: FILES[THIRD]})
+    for loaded in ([THIRD], []):
+        report = load_folder(folder, warehouse)
+        assert (report.loaded_files, report.missing_files) == (loaded, [f"{FIRST}._COPYING_"])
+
+
 def test_listed_files_are_loaded_once_and_problems_are_reported(spark, folder, warehouse):
     manifests = [
         manifest("one", [FIRST, FIRST, SECOND]),

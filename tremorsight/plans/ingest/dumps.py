@@ -79,9 +79,10 @@ class DumpLoader:
         self.report = DumpReport()
 
     def load(self, source: DumpFolder | DumpSite, names: Collection[str]) -> None:
-        """Load those of the named files that have a valid name and are not in the table's ledger."""
-        hour = file_hour("file_name")
-        files = local_rows(self.spark, [(name,) for name in sorted(names)], "file_name STRING")
+        """Load those of the named files that have landed, have a valid name and are not in the table's ledger."""
+        found, hour = source.find(names), file_hour("file_name")
+        self.report.missing_files += sorted(set(names) - found)
+        files = local_rows(self.spark, [(name,) for name in sorted(found)], "file_name STRING")
         files = files.withColumns({"view_date": day_of(hour), "view_hour": hour_of_day(hour)})
         known = self._in_ledger(files)
 
@@ -174,9 +175,7 @@ def load_manifests(
 
     for location, names in sorted(by_location.items()):
         source = DumpSite(spark, location, client) if is_url(location) else DumpFolder(spark, location)
-        found = source.find(names)
-        loader.report.missing_files += sorted(names - found)
-        loader.load(source, found)
+        loader.load(source, names)
     loader.report.log()
     return loader.report
 
