@@ -5,18 +5,18 @@ from datetime import date
 
 import pytest
 
-from tests.rows import NOON, at, dump_row, hourly, quake, response, snapshot, view, write_tables
+from tests.rows import NOON, at, dump_row, frame, hourly, quake, response, snapshot, view, write_tables
 from tests.stops import StoppingWarehouse
 from tests.support import assert_same_rows, by_key, run_sql, start_cases
 from tremorsight.plain_sql import statements
 from tremorsight.plans.mart.rollups import pageviews_daily_rollup
 from tremorsight.plans.mart.spike import event_attention_spike_refresh, spike_table
-from tremorsight.plans.scheduled import warehouse_run_end_to_end
-from tremorsight.plans.stage.aligned import event_pageview_window_refresh
+from tremorsight.plans.scheduled import run_warehouse, warehouse_run_end_to_end
+from tremorsight.plans.stage.aligned import event_pageview_window, event_pageview_window_refresh
 from tremorsight.plans.stage.event_updates import refresh_events
 from tremorsight.plans.stage.pageviews import api_pageviews_merge, dump_pageviews_dedup, pageviews_conformed
 from tremorsight.registry import all_jobs
-from tremorsight.sources.tables import read_table
+from tremorsight.sources.tables import raw_before, raw_table
 from tremorsight.warehouse import Warehouse
 from tremorsight.warehouse.incremental import rewritten_partitions
 
@@ -27,7 +27,8 @@ REFRESHES = {
     "event_pageview_window_refresh": set(),
     "event_windows_upsert": set(),
     "seismic_events_upsert": set(),
-    "api_pageviews_merge": {"api_pageviews_current"},
+    "api_pageviews_merge": set(),
+    "warehouse_all_models_run": set(),
 }
 
 
@@ -94,7 +95,7 @@ def test_the_aligned_table_is_rewritten_only_on_days_that_changed(spark, tables,
 
 
 def test_a_target_that_was_emptied_gets_a_full_load(spark, tables, warehouse):
-    raw = read_table(spark, tables(seismic_events=[quake("a", NOON)]), "seismic_events")
+    raw = raw_before(spark, tables(seismic_events=[quake("a", NOON)]), "seismic_events")
     table = refresh_events(raw, warehouse)
     table.overwrite(table.read().limit(0), table.progress())
     assert refresh_events(raw, warehouse).read().count() == 1
@@ -113,6 +114,12 @@ def test_a_merge_leaves_other_days_alone_and_can_be_repeated(spark, tables, ware
     assert rewritten_partitions(warehouse.table("stage", "api_pageviews_current"), 1) == {NOON.date()}
     assert_same_rows(api_pageviews_merge(spark, data_dir, warehouse), merged)
 
+    table = warehouse.table("stage", "api_pageviews_current")
+    assert table.version() == 2
+    tables(api_responses=[response(2, "A", 0, [9], fetched_at=at(1)), response(3, "A", 48, [4])])
+    assert sorted(row.views for row in api_pageviews_merge(spark, data_dir, warehouse).collect()) == [1, 4, 5, 7, 8]
+    assert rewritten_partitions(table, 2) == {at(48).date()}
+
 
 def test_a_time_in_the_wrong_unit_does_not_block_the_scheduled_run(spark, tables, warehouse):
     in_microseconds = {"time": int(NOON.timestamp()) * 10**6}
@@ -146,3 +153,29 @@ def test_a_dropped_stage_table_is_rebuilt_and_the_mart_follows(spark, tmp_path,
         warehouse.table("stage", "seismic_events_current").drop()
         scores = event_attention_spike_refresh(spark, data_dir, warehouse, cutoffs=())
         assert sorted(by_key(scores, "event_id")) == names
+
+
+def test_a_corrected_raw_table_is_followed_without_a_drop(spark, tmp_path, warehouse):
+    sound, views = quake("a", NOON), hourly("A", -2, [1, 3, 2])
+    for folder, other in {"wrong": quake("future", NOON, ingest_time=at(9000)), "corrected": quake("b", NOON)}.items():
+        data_dir = write_tables(tmp_path / folder, seismic_events=[sound, other], api_pageviews=views)
+        scores = event_attention_spike_refresh(spark, data_dir, warehouse, cutoffs=())
+        assert by_key(scores, "event_id").keys() == {"a", other["event_id"]}
+
+
+def test_the_scheduled_run_can_keep_all_models(spark, tables, warehouse):
+    tables(seismic_events=[quake(None, NOON), quake("a", at(1), magnitude=None)], api_pageviews=hourly("A", -2, [1, 3]))
+    run_warehouse(warehouse, tables(), at(30), all_models=True)
+    tables(feed_snapshots=[snapshot(1, at(60), [quake("b", at(50))])], api_responses=[response(1, "A", 40, [5, 6])])
+    run_warehouse(warehouse, tables(), at(70), all_models=True)
+
+    aligned = warehouse.table("stage", "event_pageview_window").read().drop("hour_date")
+    assert_same_rows(aligned, event_pageview_window(spark, f"{warehouse.root}/raw"))
+    report = by_key(warehouse.table("mart", "test_report").read(), "table_name", "column_name", "test_name")
+    assert report["event_pageview_window", "event_id", "not_null"]["n_failures"] == 4
+    assert report["seismic_events", "event_id", "not_null"]["n_failures"] == 1
+
+    for day in (1, 2):
+        loaded = frame(spark, "dump_pageviews", [dump_row("en.pedia", "Valdoria", at(24 * day), 7)])
+        raw_table(warehouse, "dump_pageviews").append(loaded)
+        assert spark.table(f"{warehouse.prefix}stage.watched_article_hourly").count() == day

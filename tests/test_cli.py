@@ -10,6 +10,7 @@ from tests.support import records
 from tremorsight.cli import NEEDS_ATTENTION, main
 from tremorsight.plans.mart.spike import spike_table
 from tremorsight.registry import all_jobs
+from tremorsight.sources.tables import raw_table
 
 
 @pytest.fixture
@@ -55,6 +56,14 @@ def test_a_manifest_is_rehearsed_loaded_and_reset(command, warehouse, tmp_path):
     assert command("unused", "--warehouse", warehouse.root, "--keep-versions", 1) == (0, f"{filled}\n")
 
 
+def test_register_says_that_names_in_memory_will_not_last(command, warehouse):
+    raw_table(warehouse, "dump_pageviews")
+    assert command("compact", "--warehouse", warehouse.root) == (0, '{"compacted_days": []}\n')
+    status, printed = command("register", "--warehouse", warehouse.root, "--prefix", warehouse.prefix)
+    expected = {"names": [f"{warehouse.prefix}raw.dump_pageviews"], "outlive_this_command": False}
+    assert (status, json.loads(printed)) == (NEEDS_ATTENTION, expected)
+
+
 def test_documents_are_loaded_from_a_source_into_a_target(command, tables, warehouse):
     data_dir = tables(
         feed_snapshots=[snapshot(1, NOON, [quake("a", NOON)])],

@@ -22,11 +22,13 @@ from tremorsight.registry import Job, all_jobs
 from tremorsight.session import build_session
 from tremorsight.sources.api import ENGLISH_PROJECT, Endpoint
 from tremorsight.sources.manifests import read_manifest_files
-from tremorsight.sources.tables import raw_table, read_table
+from tremorsight.sources.tables import RAW_LAYOUTS, raw_table, read_table
 from tremorsight.sources.web import DEFAULT_CLIENT, WebClient
 from tremorsight.streaming.dumps import follow_dumps
 from tremorsight.streaming.runner import drain
 from tremorsight.warehouse import LAYERS, Warehouse
+from tremorsight.warehouse.catalog import outlives_session
+from tremorsight.warehouse.compaction import TARGET_FILE_BYTES, compact
 
 # The exit status of a run that finished, but rejected input or has a failed test.
 NEEDS_ATTENTION = 1
@@ -54,7 +56,8 @@ def _fetch_pageviews(spark: SparkSession, args: argparse.Namespace) -> int:
         requests = plan_backfill(read_table(spark, args.data, "tracked_articles"), raw).withColumns(hours)
     else:
         requests = plan_requests(read_table(spark, args.data, "tracked_articles"), args.run_time)
-    counts = fetch_pageviews(requests, args.data, Endpoint(args.url, args.project), WebClient(args.user_agent))
+    client = WebClient(args.user_agent, args.connections)
+    counts = fetch_pageviews(requests, args.data, Endpoint(args.url, args.project), client)
     return _report(counts, troubled=counts["n_failed"] > 0)
 
 
@@ -64,7 +67,7 @@ def _load_dumps(spark: SparkSession, args: argparse.Namespace) -> int:
     options = {"projects": args.project, "dry_run": args.dry_run}
     if args.manifest:
         manifests = read_manifest_files(spark, args.manifest, per_line=args.per_line)
-        client = WebClient(args.user_agent)
+        client = WebClient(args.user_agent, args.connections)
         report = load_manifests(manifests, warehouse, args.table, folder=args.folder, client=client, **options)
     elif args.folder:
         report = load_folder(args.folder, warehouse, args.table, **options)
@@ -99,7 +102,8 @@ def _load_responses(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> int:
     """Do the scheduled run: load what has landed, refresh stage and mart, and test them."""
-    report = run_warehouse(Warehouse(spark, args.warehouse), args.data, args.run_time, Endpoint(project=args.project))
+    warehouse, endpoint = Warehouse(spark, args.warehouse, args.prefix), Endpoint(project=args.project)
+    report = run_warehouse(warehouse, args.data, args.run_time, endpoint, all_models=args.all_models)
     return _report(dataclasses.asdict(report), troubled="error" in report.tests.values())
 
 
@@ -109,9 +113,16 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
     action(Warehouse(spark, args.warehouse, args.prefix), args.layer, args.table)
 
 
-def _register(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make the current state of every table known to the catalog, as <prefix><layer>.<table>."""
-    Warehouse(spark, args.warehouse, args.prefix).register()
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the small files that loads have left in a table of dump rows."""
+    table = Warehouse(spark, args.warehouse).table("raw", args.table, RAW_LAYOUTS[DUMP_TABLE])
+    return _report({"compacted_days": list(map(str, compact(table, args.target_file_bytes)))}, troubled=False)
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Make every table known to SQL as <prefix><layer>.<table>. The names follow all later writes."""
+    names, lasting = Warehouse(spark, args.warehouse, args.prefix).register(), outlives_session(spark)
+    return _report({"names": names, "outlive_this_command": lasting}, troubled=not lasting)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,6 +161,7 @@ _SHARED_OPTIONS = {
     "--run-time": {"type": _moment, "default": "now", "help": "an ISO 8601 time; default: now"},
     "--project": {"default": ENGLISH_PROJECT, "help": "the site that the API is asked about"},
     "--user-agent": {"default": DEFAULT_CLIENT.user_agent, "help": "tells the service whom to contact"},
+    "--connections": {"type": int, "default": DEFAULT_CLIENT.connections, "help": "how many tasks download at once"},
 }
 
 
@@ -167,11 +179,12 @@ def _parser() -> argparse.ArgumentParser:
 
     feed = add("fetch-feed", _fetch_feed, "--data", "--user-agent")
     feed.add_argument("--url", action="append", required=True, help="a GeoJSON feed; may be repeated")
-    pageviews = add("fetch-pageviews", _fetch_pageviews, "--data", "--project", "--run-time", "--user-agent")
+    web = ("--user-agent", "--connections")
+    pageviews = add("fetch-pageviews", _fetch_pageviews, "--data", "--project", "--run-time", *web)
     pageviews.add_argument("--url", required=True, help="the address of the per-article API")
     pageviews.add_argument("--backfill", metavar="WAREHOUSE", help="fetch the hours that this warehouse lacks instead")
 
-    dumps = add("load-dumps", _load_dumps, "--warehouse", "--user-agent")
+    dumps = add("load-dumps", _load_dumps, "--warehouse", *web)
     dumps.add_argument("--manifest", help="a manifest file, or a folder of them")
     dumps.add_argument("--per-line", action="store_true", help="each line of a manifest file is a manifest")
     dumps.add_argument("--folder", help="where the files are; default: each manifest's base_url")
@@ -185,7 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     add("load-feed", _load_feed, "--data", "--warehouse").add_argument("--table")
     add("load-responses", _load_responses, "--data", "--warehouse", "--project").add_argument("--table")
 
-    add("update", _update, "--data", "--warehouse", "--project", "--run-time")
+    update = add("update", _update, "--data", "--warehouse", "--project", "--run-time", "--prefix")
+    update.add_argument("--all-models", action="store_true", help="also keep the aligned table and the watched view")
+    compaction = add("compact", _compact, "--warehouse")
+    compaction.add_argument("--table", default=DUMP_TABLE)
+    compaction.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES, help="default: %(default)s")
     table = add("table", _table, "--warehouse", "--prefix")
     table.add_argument("action", choices=["create", "drop", "reset"])
     table.add_argument("--layer", choices=LAYERS, default="raw")

@@ -1,15 +1,18 @@
-"""Creating, dropping and resetting the raw dump table."""
+"""Creating, dropping, resetting and compacting the raw dump table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorsight.frames import local_rows
+from tremorsight.functions.hours import DAY_HOURS, hour_of, hour_of_day
 from tremorsight.plans.ingest.dumps import DUMP_TABLE
 from tremorsight.registry import job
 from tremorsight.session import unique_name
 from tremorsight.sources.tables import raw_table, read_table
 from tremorsight.warehouse import Table, Warehouse
-from tremorsight.warehouse.catalog import unregister
+from tremorsight.warehouse.compaction import TARGET_FILE_BYTES, compact
+
+_HOURS_PER_LOAD = 6
 
 
 def create_table(warehouse: Warehouse, layer: str = "raw", name: str = DUMP_TABLE) -> Table:
@@ -21,7 +24,6 @@ def create_table(warehouse: Warehouse, layer: str = "raw", name: str = DUMP_TABL
 
 def drop_table(warehouse: Warehouse, layer: str = "raw", name: str = DUMP_TABLE) -> None:
     """Drop the table, and with it the record of which files are loaded. It need not exist."""
-    unregister(warehouse.spark, warehouse.sql_name(layer, name))
     warehouse.table(layer, name).drop()
 
 
@@ -56,3 +58,28 @@ def dump_table_reset(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     table.append(rows)
     measure("reload", table)
     return local_rows(spark, phases, "phase_no INT, phase STRING, n_rows BIGINT, n_dates BIGINT, total_views BIGINT")
+
+
+@job
+def dump_table_compaction(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Rehearse a compaction of the raw dump table on a copy that is loaded in four appends.
+
+    Gives for each day what the compacted table holds, and its number of files before and after.
+    """
+    table = raw_table(warehouse or Warehouse.scratch(spark), DUMP_TABLE, unique_name(f"{DUMP_TABLE}_rehearsal"))
+    rows, loaded_in = read_table(spark, data_dir, DUMP_TABLE), hour_of_day(hour_of("ingested_at"))
+    for first in range(0, DAY_HOURS, _HOURS_PER_LOAD):
+        table.append(rows.where(loaded_in.between(first, first + _HOURS_PER_LOAD - 1)))
+    before = table.data_files()
+    compact(table, target_file_bytes)
+    counts = [(day, len(before[day]), len(files)) for day, files in table.data_files().items()]
+    figures = table.read().groupBy("view_date").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("project", "article").alias("n_pages"),
+        F.count_distinct("view_hour", "ingested_at").alias("n_loads"),
+        F.sum("views").alias("total_views"),
+    )
+    files = local_rows(spark, counts, "view_date DATE, files_before BIGINT, files_after BIGINT")
+    return figures.join(files, "view_date")
