@@ -28,13 +28,18 @@ def tables(tmp_path):
     return functools.partial(write_tables, tmp_path / "data")
 
 
+class _Folders(dict):
+    """Looks the sample tables up only when they are asked for, so that the other cases run without them."""
+
+    def __missing__(self, name):
+        return sample_folder({"sample": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Data folders by name: two sizes of the sample tables, two small sets of edge cases, and tables without rows."""
-    return {
-        "sample": sample_folder("sf0.01"),
-        "large": sample_folder("sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "borderline": write_tables(tmp_path_factory.mktemp("borderline"), **borderline_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        borderline=write_tables(tmp_path_factory.mktemp("borderline"), **borderline_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )

@@ -52,7 +52,9 @@ def start_cases(request: pytest.FixtureRequest, run: Callable[..., Any]) -> Call
 
 
 def sample_folder(size: str) -> str:
-    """One of the folders of sample tables."""
+    """One of the folders of sample tables. Without them, the test that asks is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
