@@ -8,12 +8,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+from tremorsight.session import ship_library
 
 # The text that a task works on at a time, which bounds its memory. A longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # The seed of Spark's xxhash64, so that SQL can compute the same hashes of words.
 _SPARK_SEED = 42
+_BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package and, unless the session has chosen otherwise, batches of few blocks.
+
+    By default Spark sends 10,000 texts at a time, and holds them in both processes, outside its own accounting.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT_SETTING, None) is None:
+        spark.conf.set(_BATCH_LIMIT_SETTING, str(7 * BLOCK_BYTES // 2))
 
 
 class Words(NamedTuple):

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tremorsight.llm.batches import block_slices, blocks, bounds_of, from_bytes, lists_of, raw_bytes
+from tremorsight.llm.batches import block_slices, blocks, bounds_of, from_bytes, lists_of, prepare_workers, raw_bytes
 from tremorsight.llm.corpus import whole_text
-from tremorsight.session import ship_library
 
 # The byte table: visible Latin-1 bytes stand for themselves, and the others take the characters from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -88,7 +87,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = ("i
     * ``decoded``: the bytes that the ids decode to, for checking them against the text in the same pass.
     """
     schema = ", ".join(["doc_id BIGINT", *(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)])
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +112,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``cut_start`` and ``cut_end``, so that neighbouring slices can be joined; other bytes that are not
     UTF-8 become U+FFFD. Null ids stand for nothing, and an id outside the vocabulary is an error.
     """
-    ship_library(tokens.sparkSession)
+    prepare_workers(tokens.sparkSession)
     definition = tokens.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
     @F.arrow_udf("binary")

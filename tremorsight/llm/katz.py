@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from tremorsight.files import Folder
 from tremorsight.llm import ngrams
+from tremorsight.llm.batches import prepare_workers
 from tremorsight.llm.corpus import whole_text
 from tremorsight.llm.ngrams import Lookup, word_columns
 from tremorsight.llm.storage import new_folder, shuffle_partitions, stored
-from tremorsight.session import ship_library
 
 # Counts above this are taken as reliable and are not discounted.
 MAX_DISCOUNTED = 5
@@ -69,7 +69,7 @@ class KatzModel:
         if order < 1:
             raise ValueError("order must be at least 1")
         spark = docs.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         texts = docs.select(whole_text().alias("text"))
         words = stored(ngrams.count_words(texts))
         model = cls(spark, path or new_folder(spark, "katz"), {1: ngrams.count_histogram(words)}, head_rows)

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from tremorsight.frames import union_all
 from tremorsight.llm import packets
-from tremorsight.llm.batches import blocks, bounds_of, hash_tuples, lists_of, owners
+from tremorsight.llm.batches import blocks, bounds_of, hash_tuples, lists_of, owners, prepare_workers
 from tremorsight.llm.corpus import keyed
 from tremorsight.llm.katz import KatzModel
 from tremorsight.llm.ngrams import Lookup, ngrams_of, word_columns
 from tremorsight.llm.storage import join_side, stored
-from tremorsight.session import ship_library
 
 # A request is (doc_key, kind, words...), and an entry of a table is (kind, words..., answer).
 _COUNT, _TOTAL, _BACKOFF = range(3)
@@ -42,7 +41,7 @@ def score_documents(docs: DataFrame, model: KatzModel, smoothing: float = 0.5) -
     ``perplexity``; and a ``base_score`` to hold it against, from word counts alone with ``smoothing`` added to
     each. A null or empty text is one end mark. Repeated rows each get the score of their text.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = keyed(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     hashes, counts = model.ranked_words()
     broadcast = docs.sparkSession.sparkContext.broadcast
@@ -191,7 +190,7 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return np.stack([column.to_numpy() for column in table.columns], dtype=np.int64)
 
 
-def _matrices(batches: Iterable[pa.RecordBatch], n_rows: int = 1 << 19) -> Iterator[np.ndarray]:
+def _matrices(batches: Iterable[pa.RecordBatch], n_rows: int = 1 << 18) -> Iterator[np.ndarray]:
     """Small batches of numbers as large matrices."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:

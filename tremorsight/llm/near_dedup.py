@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from tremorsight.frames import broadcast_if_small
 from tremorsight.functions.columns import once
-from tremorsight.llm.batches import blocks, bounds_of, lists_of, rows_of
+from tremorsight.llm.batches import blocks, bounds_of, lists_of, prepare_workers, rows_of
 from tremorsight.llm.corpus import keyed, precedence, representatives
 from tremorsight.llm.minhash import band_buckets, shingle_sets
 from tremorsight.llm.storage import join_side, stored
 from tremorsight.operators.components import with_component
-from tremorsight.session import ship_library
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
     with nothing. Columns: ``doc_id``, ``doc_key``, ``n_shingles``, and the ``keep_id`` and ``keep_key`` of the
     group's first document: that with the smallest id, a null last, and ties by key.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = keyed(docs)
     sketches = stored(_sketches(rows, similarity))
     members = stored(_shared_buckets(sketches))

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -24,27 +23,35 @@ from tremorsight.llm.batches import blocks, bounds_of, hash_tuples, hash_words,
 START, END = "\t", "\n"
 
 _SIGN = np.uint64(1 << 63)
-_MAX_PENDING_WORDS = 1 << 21
+_MAX_PENDING_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """Values by 64-bit key, in memory."""
+    """Values by 64-bit hash, in memory: sorted arrays, and where each run of equal leading bits starts."""
 
-    keys: pd.Index
+    keys: np.ndarray
     values: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> Self:
-        """Of several values for one key, the first counts."""
-        index = pd.Index(keys)
-        first = slice(None) if index.is_unique else ~index.duplicated()
-        return cls(index if index.is_unique else index[first], np.append(values[first], 0))
+        """Of several values for one key, any may count."""
+        order, n_bits = np.argsort(keys.view(np.uint64)), max(len(keys).bit_length(), 1)
+        keys = np.append(keys.view(np.uint64)[order], ~np.uint64(0))
+        starts = np.searchsorted(keys, np.arange(1 << n_bits, dtype=np.uint64) << np.uint64(64 - n_bits))
+        return cls(keys, np.append(values[order], 0), starts.astype(np.int32))
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each key, 0 if it has none, and whether it has one."""
-        places = self.keys.get_indexer(keys)
-        return self.values[places], places >= 0
+        keys = keys.view(np.uint64)
+        places = self.starts[keys >> np.uint64(65 - len(self.starts).bit_length())].astype(np.int64)
+        short = np.flatnonzero(self.keys[places] < keys)
+        while len(short):
+            places[short] += 1
+            short = short[self.keys[places[short]] < keys[short]]
+        found = (self.keys[places] == keys) & (places < len(self.keys) - 1)
+        return self.values[places] * found, found
 
 
 def word_columns(order: int) -> list[str]:

@@ -13,16 +13,19 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from tremorsight.llm.batches import hash_tuples
+
 SCHEMA = "shard INT, tag INT, n_fields INT, payload BINARY"
 
 Tagged = Iterator[tuple[int, np.ndarray]]
 
-_TUPLES_AT_A_TIME = 1 << 19
+_TUPLES_AT_A_TIME = 1 << 18
 
 
 def pack(matrix: np.ndarray, hashes: np.ndarray, n_shards: int, tag: int = 0) -> pa.RecordBatch:
     """One packet for each shard that the hashes of the tuples point to."""
-    shards = ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.min_scalar_type(n_shards))
+    # The low bits choose the shard, which leaves the leading ones even for a lookup within it.
+    shards = (hashes.astype(np.uint32) % np.uint32(n_shards)).astype(np.min_scalar_type(n_shards))
     sizes = np.bincount(shards)
     used = np.flatnonzero(sizes)
     ordered = matrix.take(np.argsort(shards, kind="stable"), axis=1)
@@ -48,9 +51,14 @@ def exchange(
 
 def add_up(matrix: np.ndarray) -> np.ndarray:
     """Merge the tuples that differ only in their last field, and sum that."""
-    names = [str(number) for number in range(len(matrix))]
-    sums = pa.table(list(matrix), names).group_by(names[:-1], use_threads=False).aggregate([(names[-1], "sum")])
-    return np.stack([sums[name].to_numpy() for name in [*names[:-1], f"{names[-1]}_sum"]])
+    keys = matrix[0] if len(matrix) == 2 else hash_tuples(matrix[:-1])
+    order = np.argsort(keys)
+    keys, is_first = keys[order], np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    firsts = np.flatnonzero(is_first)
+    merged = matrix.take(order[firsts], axis=1)
+    merged[-1] = np.add.reduceat(matrix[-1][order], firsts)
+    return merged
 
 
 def add_up_all(matrices: Iterable[np.ndarray], n_fields: int) -> np.ndarray:

@@ -8,11 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.llm.batches import bounds_of, rows_of, text_blocks
+from tremorsight.llm.batches import bounds_of, prepare_workers, rows_of, text_blocks
 from tremorsight.llm.corpus import labelled_sample, whole_text
 from tremorsight.llm.fitting import log_loss, minimise, sigmoid
 from tremorsight.llm.random_indexing import POOLED_GROUPS, fit_vectors, pool
-from tremorsight.session import ship_library
 
 # Below one half, since losing a good document costs more than keeping a poor one.
 MIN_SCORE = 0.3
@@ -102,7 +101,7 @@ class QualityModel:
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The probability that a whole text is good. A null or empty text is scored from a pool of zeros."""
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")

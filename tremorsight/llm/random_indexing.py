@@ -16,9 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tremorsight.llm.batches import Words, blocks, bounds_of, hash_words, mix, raw_bytes, rows_of, split_words
+from tremorsight.llm.batches import (
+    Words,
+    blocks,
+    bounds_of,
+    hash_words,
+    mix,
+    prepare_workers,
+    raw_bytes,
+    rows_of,
+    split_words,
+)
 from tremorsight.llm.corpus import whole_text
-from tremorsight.session import ship_library
 
 # The classes of bytes in a shape. All others, the small letters and those beyond ASCII, are class 0.
 _CLASSES = (string.ascii_uppercase, string.digits, ".,;:'\"()", "!#$%&*+-/<=>?@[\\]^_`{|}~")
@@ -38,7 +47,7 @@ _TOKENS_PER_SUM = 1 << 16
 
 def fit_vectors(docs: DataFrame) -> np.ndarray:
     """The unit vector of every slot, from all the texts. The table has a fixed size of 4 MB."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = "part BIGINT, sums ARRAY<BIGINT>"
     partial = docs.select(whole_text().alias("text")).mapInArrow(_sum_neighbours, schema)
     totals = partial.groupBy("part").applyInArrow(_add_up, schema).toArrow()

@@ -16,6 +16,7 @@ from tremorsight.llm.batches import (
     hash_words,
     lists_of,
     owners,
+    prepare_workers,
     raw_bytes,
     rows_of,
     split_words,
@@ -24,7 +25,6 @@ from tremorsight.llm.batches import (
 from tremorsight.llm.corpus import labelled_sample, whole_text
 from tremorsight.llm.ordinal import SparseRows, fit_cumulative_link, level_probabilities
 from tremorsight.llm.storage import stored
-from tremorsight.session import ship_library
 
 _FEATURE_BITS = 31
 _WITHOUT_PUNCTUATION = np.array([32 if chr(byte) in string.punctuation else byte for byte in range(256)], np.uint8)
@@ -57,7 +57,7 @@ class ToxicityModel:
         fewer if their distinct words add up to more than ``max_entries``. Null grades are ignored, and of
         several for one id the highest counts. If one grade occurs, every text gets it; if none does, 0.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
 
         @F.arrow_udf("array<struct<word: int, value: float>>")
         def word_features(texts: pa.Array) -> pa.Array:
@@ -106,7 +106,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and the ``probabilities`` of the model's grades in their order. A null or empty text has no words, and
     scores like any text whose words are all harmless.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<severity: double, grade: int, probabilities: array<double>>")
