@@ -42,7 +42,7 @@ def score_documents(docs: DataFrame, model: KatzModel, smoothing: float = 0.5) -
     each. A null or empty text is one end mark. Repeated rows each get the score of their text.
     """
     prepare_workers(docs.sparkSession)
-    rows = keyed(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+    rows = _with_short_keys(docs)
     hashes, counts = model.ranked_words()
     broadcast = docs.sparkSession.sparkContext.broadcast
     ranks = broadcast(Lookup.of(hashes, np.arange(len(hashes))))
@@ -71,6 +71,14 @@ def score_documents(docs: DataFrame, model: KatzModel, smoothing: float = 0.5) -
     )
 
 
+def _with_short_keys(docs: DataFrame) -> DataFrame:
+    """Every request carries its document's key. So an id that is unique serves as one, being shorter than a hash."""
+    rows = keyed(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+    reused = join_side(rows.groupBy("doc_id").count().where(F.col("count") > 1))
+    key = F.coalesce(F.when(F.col("count").isNull(), F.col("doc_id")), "doc_key")
+    return rows.join(reused, "doc_id", "left").select("doc_id", key.alias("doc_key"), "text")
+
+
 @dataclass(frozen=True)
 class _Evaluator:
     """The recursion, as far as one task can take it."""

@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tremorsight.llm.batches import hash_tuples
+from tremorsight.llm.batches import bounds_of, hash_tuples
 
 SCHEMA = "shard INT, tag INT, n_fields INT, payload BINARY"
 
@@ -28,11 +28,15 @@ def pack(matrix: np.ndarray, hashes: np.ndarray, n_shards: int, tag: int = 0) ->
     shards = (hashes.astype(np.uint32) % np.uint32(n_shards)).astype(np.min_scalar_type(n_shards))
     sizes = np.bincount(shards)
     used = np.flatnonzero(sizes)
-    ordered = matrix.take(np.argsort(shards, kind="stable"), axis=1)
-    # Equal-ranked bytes are put together, since the high ones of small numbers then cost next to nothing.
+    bounds, by_first = bounds_of(sizes[used]), np.argsort(matrix[0], kind="stable")
+    ordered = matrix.take(by_first[np.argsort(shards[by_first], kind="stable")], axis=1)
+    # The first field goes as steps from tuple to tuple, and bytes of equal rank go together. Both make long runs of 0.
+    firsts = ordered[0, bounds[:-1]]
+    ordered[0, 1:] = np.diff(ordered[0])
+    ordered[0, bounds[:-1]] = firsts
     planes = np.ascontiguousarray(ordered.view(np.uint8).reshape(*ordered.shape, 8).transpose(0, 2, 1))
-    compressor, bounds = zstandard.ZstdCompressor(level=1), itertools.pairwise([0, *np.cumsum(sizes[used])])
-    payloads = [compressor.compress(planes[:, :, start:stop].tobytes()) for start, stop in bounds]
+    compressor = zstandard.ZstdCompressor(level=1)
+    payloads = [compressor.compress(planes[:, :, start:stop].tobytes()) for start, stop in itertools.pairwise(bounds)]
     labels = {"shard": used, "tag": np.full(len(used), tag), "n_fields": np.full(len(used), len(matrix))}
     columns = {name: pa.array(values, pa.int32()) for name, values in labels.items()}
     return pa.record_batch({**columns, "payload": pa.array(payloads, pa.binary())})
@@ -92,5 +96,8 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Tagged:
 
 
 def _from_planes(pieces: list[np.ndarray]) -> np.ndarray:
-    planes = np.concatenate(pieces, axis=2)
-    return np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(np.int64)[:, :, 0]
+    planes, sizes = np.concatenate(pieces, axis=2), [piece.shape[2] for piece in pieces]
+    matrix = np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(np.int64)[:, :, 0]
+    sums = bounds_of(matrix[0])
+    matrix[0] = sums[1:] - np.repeat(sums[bounds_of(sizes)[:-1]], sizes)
+    return matrix
