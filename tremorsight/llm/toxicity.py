@@ -76,7 +76,7 @@ class ToxicityModel:
 
     @classmethod
     def from_features(cls, features: SparseRows, row_grades: np.ndarray) -> Self:
-        """Fit the regression, letting a word's weight grow with the evidence that it goes with the grade.
+        """Fit the regression, letting a word's weight grow with the evidence that it matters at any threshold.
 
         Few words are abusive, and under an even penalty the many others would share their credit.
         """
@@ -84,9 +84,14 @@ class ToxicityModel:
         if len(grades) < 2:
             return cls(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), grades if len(grades) else np.zeros(1, int))
         words, columns = np.unique(features.columns, return_inverse=True)
-        deviations = ((levels - levels.mean()) / levels.std())[features.rows]
-        z_scores = np.bincount(columns, features.values * deviations) / np.bincount(columns, features.values**2) ** 0.5
-        evidence = (np.abs(z_scores) - _MIN_Z_SCORE).clip(min=0) * (np.bincount(columns) > 1)
+        norms = np.bincount(columns, features.values**2) ** 0.5
+
+        def z_scores(is_above: np.ndarray) -> np.ndarray:
+            deviations = (is_above - is_above.mean()) / is_above.std()
+            return np.abs(np.bincount(columns, features.values * deviations[features.rows])) / norms
+
+        strongest = np.max([z_scores(levels > level) for level in range(len(grades) - 1)], axis=0)
+        evidence = (strongest - _MIN_Z_SCORE).clip(min=0) * (np.bincount(columns) > 1)
         used, numbers = evidence[columns] > 0, np.cumsum(evidence > 0) - 1
         scaled = SparseRows(features.rows[used], numbers[columns[used]], (features.values * evidence[columns])[used])
         weights, thresholds = fit_cumulative_link(scaled, np.count_nonzero(evidence), levels, _PENALTY)
