@@ -200,7 +200,7 @@ class _Codec:
         strings = chunks.to_numpy(zero_copy_only=False).tolist()
         for start in range(0, len(strings), _CHUNKS_PER_CALL):
             some = strings[start : start + _CHUNKS_PER_CALL]
-            ids += self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+            ids += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
         flat = np.array(ids, np.int32)
         return lists_of(flat, np.searchsorted(bounds_of(self._n_bytes[flat]), raw_bytes(chunks)[1]))
 
