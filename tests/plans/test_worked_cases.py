@@ -43,7 +43,7 @@ def test_a_crawl_lifts_the_spiders_and_not_the_people(spark, tables):
 
 
 def test_a_foreshock_does_not_inflate_the_baseline_of_its_sequence(spark, tables):
-    quakes = [quake(name, at(hour), magnitude=size) for name, hour, size in [("a", 0, 5.0), ("b", 3, 7.0), ("c", 4, 4.0)]]
+    quakes = [quake("a", at(0), magnitude=5.0), quake("b", at(3), magnitude=7.0), quake("c", at(4), magnitude=4.0)]
     views = hourly("Valdoria", -72, [*QUIET, 900, 900, 900, 300, 200])
     (found,) = records(sequence_attention_spike(spark, tables(seismic_events=quakes, api_pageviews=views)))
     expected = {"n_events": 3, "main_event_id": "b", "baseline_avg": 10, "peak_views": 300, "spike_detected": True}
