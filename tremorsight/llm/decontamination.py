@@ -24,6 +24,18 @@ def contamination(
     Texts without words, on either side, match nothing. Repeated items count once. An item without an id
     causes hits like any other, but is not listed.
     """
+    findings = _findings(docs, benchmark, window, min_percent, slop)
+    return keyed(docs).join(join_side(findings), "doc_key").select("doc_id", *findings.columns)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
+    """The rows that ``contamination`` does not mark, with all their columns. Only exact occurrences decide that."""
+    return without(docs, _findings(docs, benchmark, window, min_percent, slop=0).where("contaminated"))
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int, slop: int) -> DataFrame:
+    if window < 1 or slop < 0:
+        raise ValueError("window must be at least 1, and slop at least 0")
     windows = stored(_windows(benchmark, window))
     index = PositionalIndex.build(docs, windows.select(F.explode("words").alias("word")))
     matches = stored(index.search(windows.select("phrase_id", "words").distinct(), slop))
@@ -42,8 +54,7 @@ def contamination(
         return F.sort_array(F.coalesce(values, F.array()))
 
     n_hit = F.coalesce(F.array_size("hits"), F.lit(0)).cast("long")
-    return keyed(docs).join(join_side(findings), "doc_key").select(
-        "doc_id",
+    return findings.select(
         "doc_key",
         "n_words",
         in_order("hits").alias("hit_positions"),
@@ -53,11 +64,6 @@ def contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
-    """The rows that ``contamination`` does not mark, with all their columns. Only exact occurrences decide that."""
-    return without(docs, contamination(docs, benchmark, window, min_percent, slop=0).where("contaminated"))
-
-
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each item's distinct windows as ``words``. Equal windows of different items share a ``phrase_id``."""
 
