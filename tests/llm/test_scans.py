@@ -116,9 +116,10 @@ def test_the_classifier_adds_personal_data_and_leaves_look_alikes(spark):
         "IBAN DE89 3704 0044 0532 0130 00 thanks": "IBAN [IBAN] thanks",
         "write to jo [at] example [dot] org": "write to [EMAIL]",
         "who lives at 12 Elm Street, upstairs": "who lives at [ADDRESS], upstairs",
-        "noreply@example.com 10.0.0.1": "[EMAIL] [IP]",
+        "noreply@example.com 10.0.0.1, 4111111111111111": "[EMAIL] [IP], [CARD]",
     }
     harmless = ["the Apache License", "order 1234 5678 9012 3456", "version 300.1.2.3", "The The The", "Corda Enfi", ""]
+    harmless += ["4111111111111112", "card 4111 1111 1111 1112"]
     texts = [*personal, *harmless] * 20
     docs = documents(spark, enumerate(texts))
     model = PiiModel.fit(docs)

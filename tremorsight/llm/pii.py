@@ -46,12 +46,13 @@ def find_pii(docs: DataFrame, model: PiiModel, min_probability: float = 0.5) ->
 
     Valid e-mail addresses, IP addresses, card numbers and international phone numbers are always reported.
     The classifier adds the candidates that some labeler voted for and whose ``score`` reaches
-    ``min_probability``. A null or empty text has no spans.
+    ``min_probability``, but never one whose check digits or ranges are wrong. A null or empty text has no spans.
     """
 
     def decide(case: Column) -> Column:
         def reported(score: Column) -> Column:
-            is_likely = F.array_contains(case.votes, 1) & (score >= min_probability)
+            is_possible = F.array_contains(case.votes, 1) & ~case.span.valid.eqNullSafe(False)
+            is_likely = is_possible & (score >= min_probability)
             return F.when(case.span.is_sure | is_likely, finished(case.span, case.span.is_sure, score))
 
         return let(model.classifier.probability(case.votes, case.features), reported)

@@ -48,7 +48,7 @@ _UNITS = "bytes|[kmg]b|ms|km|usd|eur"
 _USUAL_SHAPES = {
     "email": r"[^.].*(?:\.|dot[\])] ?)[A-Za-z]{2,24}",
     "ip": r"(?:(?:0|[1-9]\d{0,2})(?:\.|$)){4}",
-    "card": r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}",
+    "card": r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,13}",
 }
 
@@ -143,6 +143,8 @@ def votes(span: Column, gazetteer: Gazetteer) -> dict[str, Column]:
     }
     announced = _by_kind(span, {kind: span.before.rlike(_just_before(cues)) for kind, cues in _CUES.items()})
     technical = span.before.rlike(_just_before(_OTHER_CUES)) | span.after.rlike(rf"(?i)^ ?(?:{_UNITS})\b")
+    # A bare run of digits is the usual way to write any number, so its shape says nothing.
+    usual = F.when(value.rlike(r"\D"), usual)
     return {
         "usual_shape": _vote(usual, ~usual | rambling_name),
         "check_digits": _vote(span.valid, ~span.valid),
