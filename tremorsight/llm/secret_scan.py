@@ -20,10 +20,10 @@ from tremorsight.llm.spans import finished, matches, redacted, settle
 KINDS = ("assign", "access", "hex", "random")
 
 # A telling name with a value, a cloud access key id, and a long hexadecimal number.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(?i)(?=[apst])(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
-HEXADECIMAL = r"[0-9a-f]{24,}"
+HEXADECIMAL = r"[0-9a-f]{24,}+"
 
 # The characters of tokens. State 0 of a chain is the start, and stands for any other character too.
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -117,9 +117,10 @@ def scan_secrets(docs: DataFrame, model: SecretModel, min_length: int = 20, min_
         return F.length(F.regexp_extract(match.value, ASSIGNMENT, 2)) >= MIN_ASSIGNED
 
     def spans_of(text: Column) -> Column:
-        assignments = F.filter(matches(text, ASSIGNMENT, "assign"), has_value)
+        assigning = F.when(text.contains("=") | text.contains(":"), text).otherwise("")
+        assignments = F.filter(matches(assigning, ASSIGNMENT, "assign"), has_value)
         ruled = F.concat(assignments, matches(text, ACCESS_KEY, "access"), matches(text, HEXADECIMAL, "hex"))
-        tokens = matches(text, rf"[\w+/-]{{{min_length},}}+={{0,2}}", "random")
+        tokens = matches(text, rf"(?<![\w+/-])[\w+/-]{{{min_length},}}+={{0,2}}", "random")
         scored = F.transform(F.filter(tokens, lambda token: token.value.rlike("[A-Za-z]")), by_model)
         random = F.filter(scored, lambda span: span.score >= min_evidence)
         return settle(F.concat(F.transform(ruled, by_rule), random), KINDS)
