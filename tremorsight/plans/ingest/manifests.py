@@ -35,9 +35,8 @@ def dump_ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     manifests = manifests.withColumn("accepted", F.col("rejection").isNull())
     to_load = F.when(F.col("accepted"), F.array_distinct("files"))
     listed = manifests.select("manifest_name", "accepted", F.explode_outer(to_load).alias("file_name"))
-    names = [name for (name,) in listed.select("file_name").dropna().distinct().collect()]
 
-    lines = parse_lines(landed_lines(read_table(spark, data_dir, "dump_lines"), names))
+    lines = parse_lines(landed_lines(read_table(spark, data_dir, "dump_lines"), listed))
     per_file = (
         lines.select("file_name", line_outcome())
         .groupBy("file_name")

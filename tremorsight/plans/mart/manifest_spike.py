@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.frames import cut_lineage
 from tremorsight.functions.hours import hour_of
 from tremorsight.functions.stats import exact, saturated
 from tremorsight.operators.pageviews import WATCHED_ARTICLES
@@ -18,6 +19,8 @@ from tremorsight.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_NAMES_PER_WARNING = 100
+
 
 @job
 def manifest_attention_spike(
@@ -48,7 +51,7 @@ def manifest_attention_spike(
         .agg(F.sum(exact("views")).alias("views"))
     )
     values = (
-        listed.where(F.col("file_name").isin(sorted(landed)))
+        listed.join(landed, "file_name", "left_semi")
         .withColumn("article", F.explode(F.lit(sorted(set(articles))).cast("array<string>")))
         .join(counts, ["file_name", "article"], "left")
         .groupBy("manifest_name", "article", "event_hour", "hour")
@@ -57,12 +60,12 @@ def manifest_attention_spike(
     return spike_test(values, ["manifest_name", "article"]).select("manifest_name", "article", *SCORE_COLUMNS)
 
 
-def _landed_names(listed: DataFrame, dump_lines: DataFrame) -> set[str]:
-    """The listed names, about one per hour, that are valid and have landed. The rest are reported."""
-    hours = dict(listed.select("file_name", "hour").distinct().collect())
-    valid = {name for name, hour in hours.items() if hour is not None}
-    landed = {name for (name,) in landed_lines(dump_lines, valid).select("file_name").distinct().collect()}
-    for problem, names in {"have invalid names": hours.keys() - valid, "are missing": valid - landed}.items():
-        if names:
-            log.warning("%d listed files %s: %s", len(names), problem, sorted(names))
+def _landed_names(listed: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """The listed names that are valid and have landed. The rest are reported."""
+    landed = cut_lineage(landed_lines(dump_lines, listed.dropna(subset="hour")).select("file_name").distinct())
+    problem = F.when(F.col("hour").isNull(), "have invalid names").otherwise("are missing").alias("problem")
+    others = cut_lineage(listed.join(landed, "file_name", "left_anti").select(problem, "file_name").distinct())
+    for what, n_files in sorted(others.groupBy("problem").count().collect()):
+        first = others.where(F.col("problem") == what).orderBy("file_name").take(_NAMES_PER_WARNING)
+        log.warning("%d listed files %s, starting with %s", n_files, what, [row.file_name for row in first])
     return landed

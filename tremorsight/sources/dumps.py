@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorsight.files import Folder, literal_path
-from tremorsight.frames import local_rows, union_all
+from tremorsight.frames import broadcast_if_small, local_rows, union_all
 from tremorsight.functions.columns import column, once
 from tremorsight.functions.hours import day_of, hour_of_day, parse_hour
 from tremorsight.functions.text import percent_decode, strip_white_space
@@ -146,9 +146,14 @@ def _unzip(files: DataFrame, open_file: Callable[[Any], BinaryIO]) -> DataFrame:
     return files.mapInArrow(lines, SCHEMAS["dump_lines"])
 
 
-def landed_lines(dump_lines: DataFrame, names: Collection[str]) -> DataFrame:
-    """The lines of the named files, where landed files are kept as a table. The scan skips the rest."""
-    return dump_lines.where(F.col("file_name").isin(sorted(names)))
+def landed_lines(dump_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of some files, by ``file_name``, where landed files are kept as a table.
+
+    Names sort by time, so naming the first and the last lets the scan skip all that lies outside.
+    """
+    names = broadcast_if_small(files.select("file_name").distinct())
+    first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+    return dump_lines.where(F.col("file_name").between(first, last)).join(names, "file_name", "left_semi")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
