@@ -68,13 +68,14 @@ def _measure(summary: DataFrame) -> tuple[DataFrame, bool]:
     side of a join before finding out otherwise. In doubt, the summary is therefore written and measured.
     """
     limit = int(summary.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _estimated_bytes(summary) <= limit:
+    if estimated_bytes(summary) <= limit:
         return summary, True
     stored = cut_lineage(summary)
-    return stored, _estimated_bytes(stored) <= limit
+    return stored, estimated_bytes(stored) <= limit
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a size. For a plain scan, that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
