@@ -3,14 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorsight.frames import estimated_bytes
 from tremorsight.llm.storage import join_side
 
+# The Parquet bytes of text that are worth a task, and those beyond which Spark splits a file well by itself.
+_TASK_BYTES, _SPLIT_BYTES = 2 << 20, 128 << 20
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder: ``documents``, ``labels`` or ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a folder. Those of a few small files are dealt out, since text is costly for its size."""
+    docs, cores = read(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = estimated_bytes(docs)
+    n_tasks = min(cores, size // _TASK_BYTES)
+    return docs.repartition(n_tasks) if size < _SPLIT_BYTES and 2 * len(docs.inputFiles()) < n_tasks else docs
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators read it: never null, and valid UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

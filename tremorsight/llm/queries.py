@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorsight.llm import bpe
-from tremorsight.llm.corpus import in_fold, read
+from tremorsight.llm.corpus import in_fold, read, read_documents
 from tremorsight.llm.decontamination import contamination
 from tremorsight.llm.exact_dedup import exact_duplicates
 from tremorsight.llm.katz import KatzModel
@@ -45,7 +45,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode its ids again; the decoded bytes should be those of the text."""
-    docs, vocabulary = read(spark, data_dir, "documents"), multilingual_vocabulary(tokenizer_dir)
+    docs, vocabulary = read_documents(spark, data_dir), multilingual_vocabulary(tokenizer_dir)
     return bpe.encode(docs, vocabulary, ["packed", "decoded"]).select(
         "doc_id",
         (F.length("packed") / 4).cast("long").alias("n_tokens"),
@@ -56,12 +56,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the runs of three lines or fifty words that occurred earlier."""
-    return remove_repeated_lines(read(spark, data_dir, "documents"))
+    return remove_repeated_lines(read_documents(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's probability of being good, the verdict, and whether its label was held out of training."""
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scores = quality_scores(docs, QualityModel.fit(docs, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
     return scores.select("doc_id", in_fold(CLASSIFIER_TEST_FOLD).alias("held_out"), "score", predicted)
@@ -69,13 +69,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that differ at most in the case of A to Z. The largest id stays."""
-    groups = exact_duplicates(read(spark, data_dir, "documents"), keep="largest")
+    groups = exact_duplicates(read_documents(spark, data_dir), keep="largest")
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every document's words come from the benchmark, and from which items."""
-    found = contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    found = contamination(read_documents(spark, data_dir), read(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -90,27 +90,27 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every text: counts and a digest of those that the rules find, and all spans."""
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return _span_report(scan_secrets(docs, SecretModel.fit(samples_from_corpus(docs))), ["assign", "access", "hex"])
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts with 80 percent of their four-word shingles in common."""
-    groups = near_duplicates(read(spark, data_dir, "documents"), Similarity(shingle_words=4))
+    groups = near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=4))
     kept = (F.col("doc_key") == F.col("keep_key")).alias("kept")
     return groups.select("doc_id", "n_shingles", F.col("keep_id").alias("component_id"), kept)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's expected severity on the scale of the ``toxic`` labels, and whether its label was held out."""
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scores = toxicity_scores(docs, ToxicityModel.fit(docs, training_labels(spark, data_dir)))
     return scores.select("doc_id", "severity", "grade", "toxic", in_fold(CLASSIFIER_TEST_FOLD).alias("held_out"))
 
 
 def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's log10 probability under a Katz model of four fifths of the corpus, and under word counts alone."""
-    docs, held_out = read(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    docs, held_out = read_documents(spark, data_dir), in_fold(LANGUAGE_MODEL_TEST_FOLD)
     model = KatzModel.fit(docs.where(~held_out))
     return score_documents(docs, model).select(
         "doc_id",
@@ -126,7 +126,7 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every text: counts and a digest of what the rules find, and all spans."""
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return _span_report(find_pii(docs, PiiModel.fit(docs)), ["email", "ip", "card", "phone"])
 
 
