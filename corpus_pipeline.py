@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorsight.llm import bpe
-from tremorsight.llm.corpus import read
+from tremorsight.llm.corpus import read, read_documents
 from tremorsight.llm.decontamination import drop_contaminated
 from tremorsight.llm.exact_dedup import drop_exact_duplicates
 from tremorsight.llm.near_dedup import drop_near_duplicates
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     read again as the next stage's input.
     """
     output_dir = output_dir or new_folder(spark, "pipeline")
-    docs = read(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
