@@ -85,6 +85,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = ("i
     * ``starts`` and ``ends``: each token's characters in the text, in code points and without the end. Tokens
       that share a character each cover all of it.
     * ``decoded``: the bytes that the ids decode to, for checking them against the text in the same pass.
+
+    A text of any length is encoded whole. Null ids and repeated rows pass through, other columns are ignored,
+    and an empty table gives no rows.
     """
     schema = ", ".join(["doc_id BIGINT", *(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)])
     prepare_workers(docs.sparkSession)

@@ -42,7 +42,8 @@ def exact_duplicates(
     ``ranges`` defaults to the session's shuffle partitions.
 
     Null and empty texts form one group. Exactly one row of each group is kept, also among repeated rows
-    and equal ids. A null id stays only if its group has no other.
+    and equal ids. A null id stays only if its group has no other. Texts of any length are compared whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")

@@ -31,7 +31,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
 
     Columns: ``doc_id``, the remaining ``text``, ``n_lines`` before, ``n_removed``, and the numbers of the
     ``removed_lines``, from 0. A null or empty text has no lines and comes back empty. Repeated rows are
-    one document and no copies of each other; different texts of one id are ordered by their hash.
+    one document and no copies of each other; different texts of one id are ordered by their hash, and null ids
+    come last. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")

@@ -59,7 +59,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
     Words are split at ASCII white space, with A to Z lower-cased. A text with too few words for a shingle
     has their whole sequence as its only one. A null text or one without words has no shingles and is linked
     with nothing. Columns: ``doc_id``, ``doc_key``, ``n_shingles``, and the ``keep_id`` and ``keep_key`` of the
-    group's first document: that with the smallest id, a null last, and ties by key.
+    group's first document: that with the smallest id, a null last, and ties by key. Repeated rows get the same
+    answer. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
     rows = keyed(docs)

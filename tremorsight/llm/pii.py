@@ -46,7 +46,9 @@ def find_pii(docs: DataFrame, model: PiiModel, min_probability: float = 0.5) ->
 
     Valid e-mail addresses, IP addresses, card numbers and international phone numbers are always reported.
     The classifier adds the candidates that some labeler voted for and whose ``score`` reaches
-    ``min_probability``, but never one whose check digits or ranges are wrong. A null or empty text has no spans.
+    ``min_probability``, but never one whose check digits or ranges are wrong. A null or empty text has no spans,
+    and a long one is scanned whole. Null ids and repeated rows pass through, other columns are ignored, and an
+    empty table gives no rows.
     """
 
     def decide(case: Column) -> Column:

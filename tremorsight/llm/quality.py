@@ -113,7 +113,11 @@ class QualityModel:
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The ``doc_id`` and the ``score`` of every row, from its text alone and without a shuffle."""
+    """The ``doc_id`` and the ``score`` of every row, from its text alone and without a shuffle.
+
+    A text of any length is pooled whole, and a null one like an empty one. Null ids and repeated rows pass
+    through, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", model.score(docs.sparkSession).alias("score"))
 
 

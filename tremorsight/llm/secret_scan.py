@@ -104,7 +104,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, min_length: int = 20, min_
 
     Spans of the rules are always reported, and may overlap. The model adds as ``random`` the tokens of at least
     ``min_length`` characters, one of them a letter, whose score reaches ``min_evidence``. A null or empty text has
-    no spans.
+    no spans, and a long one is scanned whole. Null ids and repeated rows pass through, other columns are ignored,
+    and an empty table gives no rows.
     """
 
     def by_rule(match: Column) -> Column:

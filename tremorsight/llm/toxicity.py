@@ -105,11 +105,12 @@ class ToxicityModel:
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Grade every whole text, without a shuffle.
+    """Grade every whole text, however long, without a shuffle.
 
     Columns: ``doc_id``, the expected ``severity``, the median ``grade``, whether that is above 0 (``toxic``),
     and the ``probabilities`` of the model's grades in their order. A null or empty text has no words, and
-    scores like any text whose words are all harmless.
+    scores like any text whose words are all harmless. Null ids and repeated rows pass through, other columns
+    are ignored, and an empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
