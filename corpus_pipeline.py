@@ -2,9 +2,11 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder, which holds
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return some of their input rows, unchanged.
-An empty table stays empty, a null text counts as empty, and repeated rows go with the exact duplicates.
+An empty table stays empty, a null text counts as empty, and a long one is read whole. Repeated rows go with the
+exact duplicates, a null id loses every tie, and further columns pass through whatever their names or values.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from tremorsight.llm.near_dedup import drop_near_duplicates
 from tremorsight.llm.quality import QualityModel, drop_low_quality
 from tremorsight.llm.queries import multilingual_vocabulary, training_labels
 from tremorsight.llm.storage import new_folder, stored
+from tremorsight.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -69,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    tokens = run(build_session(), args.data, args.output)
+    tokens.agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
