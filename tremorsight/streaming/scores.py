@@ -86,8 +86,8 @@ def follow_closing_windows(
     closes nothing, and is listed in the table of premature rows.
 
     ``read_events`` gives the raw events as they are now. A quake that becomes known after its window
-    has closed is scored with the next batch. A batch reads the new raw events, the open windows, and the
-    months of the other tables that it touches.
+    has closed is scored with the next batch. A batch reads the open windows and the months that it touches;
+    and, if there are new raw events, those and the ids that are scored already.
     """
     arrived = warehouse.table("stage", "live_hour_arrivals", BY_HOUR_MONTH)
     outputs = (FINAL_SCORES, LATE_ROWS, PREMATURE_ROWS, OPEN_EVENTS)

@@ -46,7 +46,7 @@ class RawState:
             return None
         digests = defaultdict(lambda: hashlib.blake2s(digest_size=8))
         for path in sorted(self.stored.inputFiles()):
-            day, name = re.search(rf"/{INGEST_DATE}=([^/]+)/([^/]+)$", path).groups()
+            day, name = re.search(rf"/{INGEST_DATE}=([^/]+)/(.+)", path).groups()
             digests[date.fromisoformat(day)].update(name.encode())
         return {day: digest.hexdigest() for day, digest in digests.items()}
 
