@@ -1,6 +1,8 @@
 """The shared folder, broadcasts and joins with hot keys."""
 
+import sys
 import types
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tremorsight.frames import (
     join_summary,
     reduce_listed,
 )
-from tremorsight.session import shared_folder, side_by_side
+from tremorsight.session import shared_folder, ship_library, side_by_side
 
 
 def test_cut_lineage_reads_from_the_shared_folder(spark):
@@ -29,6 +31,14 @@ def test_a_cluster_gets_no_temporary_folder():
         shared_folder(types.SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_the_library_is_sent_to_the_workers_once(spark):
+    for _ in range(2):
+        ship_library(spark)
+    (paths,) = spark.range(1, numPartitions=1).select(F.udf(lambda: sys.path, "array<string>")()).first()
+    (archive,) = {path for path in paths if path.endswith("tremorsight.zip")}
+    assert "tremorsight/session.py" in zipfile.ZipFile(archive).namelist()
+
+
 @pytest.fixture
 def session(spark):
     """A session in which Spark broadcasts nothing by itself, and the library only very little."""
