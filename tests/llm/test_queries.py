@@ -22,6 +22,11 @@ FOR_EMPTY_TEXTS = {
     "language_model_report": {"n_tokens": 1, "n_known": 1},
     "pii_report": {"spans": ""},
 }
+STATEMENTS = {
+    "exact_duplicate_report": queries_sql.EXACT_DUPLICATE_GROUPS,
+    "near_duplicate_report": queries_sql.NEAR_DUPLICATE_GROUPS,
+    "contamination_report": queries_sql.EXACT_CONTAMINATION,
+}
 WITHOUT_PYTHON = {"lines_deduplicated", "exact_duplicate_report", "contamination_report", "secret_report", "pii_report"}
 
 
@@ -44,8 +49,8 @@ def reports(request, spark, tmp_path_factory, tokenizer_dir):
     }
 
     def run(name, data):
-        report = getattr(queries, name)(spark, folders[data])
-        return report, report.toArrow().to_pylist()
+        report = getattr(queries, name)(spark, folders.get(data) or sample_folder(data))
+        return report, report.toArrow()
 
     return start_cases(request, run)
 
@@ -53,7 +58,8 @@ def reports(request, spark, tmp_path_factory, tokenizer_dir):
 @pytest.mark.parametrize("name", FOR_EMPTY_TEXTS)
 @pytest.mark.parametrize("data", ["odd"])
 def test_every_odd_row_gets_one_defined_result(reports, name, data):
-    report, rows = reports(name=name, data=data)
+    report, found = reports(name=name, data=data)
+    rows = found.to_pylist()
     assert Counter(row["doc_id"] for row in rows) == Counter(doc_id for doc_id, _ in odd_documents())
     assert all(value is not None and value == value for row in rows for key, value in row.items() if key[-3:] != "_id")
     null, empty = (next(row for row in rows if row["doc_id"] == doc_id) for doc_id in (1, 2))
@@ -67,18 +73,12 @@ def test_every_odd_row_gets_one_defined_result(reports, name, data):
 @pytest.mark.parametrize("name", FOR_EMPTY_TEXTS)
 @pytest.mark.parametrize("data", ["empty"])
 def test_empty_tables_give_no_rows(reports, name, data):
-    assert reports(name=name, data=data)[1] == []
-
-
-@pytest.mark.parametrize(
-    ("name", "statement"),
-    [
-        ("exact_duplicate_report", "EXACT_DUPLICATE_GROUPS"),
-        ("near_duplicate_report", "NEAR_DUPLICATE_GROUPS"),
-        ("contamination_report", "EXACT_CONTAMINATION"),
-    ],
-)
-def test_report_matches_its_sql(spark, name, statement):
-    data_dir = sample_folder("sf0.01")
-    report = getattr(queries, name)(spark, data_dir).drop("n_near_items")
-    assert_same_rows(report, run_sql(data_dir, getattr(queries_sql, statement)))
+    assert reports(name=name, data=data)[1].num_rows == 0
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("data", ["sf0.01"])
+def test_report_matches_its_sql(reports, name, data):
+    _, found = reports(name=name, data=data)
+    expected = run_sql(sample_folder(data), STATEMENTS[name])
+    assert_same_rows(found.select([column for column in found.column_names if column != "n_near_items"]), expected)
