@@ -22,7 +22,8 @@ def contamination(
     hits, and they are at least ``min_percent`` of its words.
 
     Texts without words, on either side, match nothing. Repeated items count once. An item without an id
-    causes hits like any other, but is not listed.
+    causes hits like any other, but is not listed. Documents with a null or a shared id, and repeated rows, each get
+    the result of their own whole text. Other columns are ignored. No documents give no rows, and no items no hits.
     """
     findings = _findings(docs, benchmark, window, min_percent, slop)
     return keyed(docs).join(join_side(findings), "doc_key").select("doc_id", *findings.columns)
