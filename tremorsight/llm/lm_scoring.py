@@ -9,6 +9,7 @@ the shuffles. Other requests go to the shard that holds their answer, in one rou
 """
 
 import functools
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -127,9 +128,17 @@ class _Evaluator:
             yield from self._ask(np.delete(requests.compress(is_count & ~found, axis=1), 2, axis=0))
 
     def _send(self, outgoing: packets.Tagged) -> Iterator[pa.RecordBatch]:
+        """Gather what the branches of the recursion ask for, so that a shard gets few and full packets."""
+        waiting = defaultdict(list)
         for tag, matrix in outgoing:
-            if matrix.size:
-                yield packets.pack(matrix, hash_tuples(matrix[:1] if tag == _SUMS else matrix[1:]), self.n_shards, tag)
+            waiting[tag].append(matrix)
+            if sum(each.shape[1] for each in waiting[tag]) >= packets.TUPLES_AT_A_TIME:
+                yield self._pack(tag, np.hstack(waiting.pop(tag)))
+        yield from (self._pack(tag, np.hstack(matrices)) for tag, matrices in waiting.items())
+
+    def _pack(self, tag: int, matrix: np.ndarray) -> pa.RecordBatch:
+        matrix = packets.add_up(matrix) if tag == _SUMS else matrix
+        return packets.pack(matrix, hash_tuples(matrix[:1] if tag == _SUMS else matrix[1:]), self.n_shards, tag)
 
 
 def _sums_of_answers(rows: DataFrame, model: KatzModel, ranks: Broadcast) -> DataFrame:
@@ -198,12 +207,12 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return np.stack([column.to_numpy() for column in table.columns], dtype=np.int64)
 
 
-def _matrices(batches: Iterable[pa.RecordBatch], n_rows: int = 1 << 18) -> Iterator[np.ndarray]:
+def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Small batches of numbers as large matrices."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)
-        if len(waiting) * len(waiting[0]) >= n_rows:
+        if len(waiting) * len(waiting[0]) >= packets.TUPLES_AT_A_TIME:
             yield _matrix(pa.Table.from_batches(waiting))
             waiting = []
     if waiting:

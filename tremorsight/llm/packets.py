@@ -19,7 +19,7 @@ SCHEMA = "shard INT, tag INT, n_fields INT, payload BINARY"
 
 Tagged = Iterator[tuple[int, np.ndarray]]
 
-_TUPLES_AT_A_TIME = 1 << 18
+TUPLES_AT_A_TIME = 1 << 18
 
 
 def pack(matrix: np.ndarray, hashes: np.ndarray, n_shards: int, tag: int = 0) -> pa.RecordBatch:
@@ -70,7 +70,7 @@ def add_up_all(matrices: Iterable[np.ndarray], n_fields: int) -> np.ndarray:
     waiting = [np.zeros((n_fields, 0), np.int64)]
     for matrix in matrices:
         waiting.append(matrix)
-        if sum(each.shape[1] for each in waiting[1:]) > max(waiting[0].shape[1], 2 * _TUPLES_AT_A_TIME):
+        if sum(each.shape[1] for each in waiting[1:]) > max(waiting[0].shape[1], 2 * TUPLES_AT_A_TIME):
             waiting = [add_up(np.hstack(waiting))]
     return add_up(np.hstack(waiting))
 
@@ -88,7 +88,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Tagged:
             planes = np.frombuffer(decompressor.decompress(payload.as_py()), np.uint8).reshape(n_fields, 8, -1)
             waiting.append(planes)
             n_tuples += planes.shape[2]
-            if n_tuples >= _TUPLES_AT_A_TIME:
+            if n_tuples >= TUPLES_AT_A_TIME:
                 yield tag, _from_planes(waiting)
                 waiting, n_tuples = [], 0
         if waiting:
