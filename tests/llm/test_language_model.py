@@ -6,10 +6,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import documents, prose, words_between_spaces
-from tests.support import records
+from tests.support import records, start_cases
+from tremorsight.llm.batches import hash_tokens
 from tremorsight.llm.katz import KatzModel, good_turing
 from tremorsight.llm.lm_scoring import score_documents
 
@@ -58,6 +60,15 @@ def corpus():
     return training, training[::7] + unseen
 
 
+def test_words_have_the_same_hash_exactly_if_they_are_equal():
+    dice, pieces = random.Random(2), ["a", "b", "\0", "é", "abcdefgh", "hgfedcba", "\x1f", "\xa0", *" \t\n\v\f\r"]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(12))) for _ in range(5000)]
+    hashes, lengths = hash_tokens(pa.array(["cut off", *texts])[1:])
+    tokens = [word for text in texts for word in words_between_spaces(text)]
+    assert lengths.tolist() == [len(words_between_spaces(text)) for text in texts]
+    assert len(set(tokens)) == len(set(hashes)) == len(set(zip(tokens, hashes, strict=True)))
+
+
 def test_discounts_free_as_much_as_the_singletons_hold():
     histogram = {1: 1000, 2: 300, 3: 140, 4: 80, 5: 50, 6: 35, 90: 2}
     discounts = good_turing(histogram)
@@ -70,12 +81,21 @@ def test_counts_that_allow_no_estimate_are_not_discounted(histogram):
     assert np.all(good_turing(histogram) == 1)
 
 
+@pytest.fixture(scope="module")
+def scores(request, spark, tmp_path_factory, corpus):
+    (training, scored), root = corpus, tmp_path_factory.mktemp("models")
+
+    def run(order, head_rows):
+        KatzModel.fit(documents(spark, enumerate(training)), order, f"{root}/{order}", head_rows)
+        model = KatzModel.load(spark, f"{root}/{order}")
+        return records(score_documents(documents(spark, [*enumerate(scored), (1, scored[1])]), model))
+
+    return start_cases(request, run)
+
+
 @pytest.mark.parametrize(("order", "head_rows"), [(1, 1 << 18), (2, 1 << 18), (3, 20)])
-def test_scores_equal_the_textbook_recursion(spark, tmp_path, corpus, order, head_rows):
-    training, scored = corpus
-    KatzModel.fit(documents(spark, enumerate(training)), order, str(tmp_path / "model"), head_rows)
-    model = KatzModel.load(spark, str(tmp_path / "model"))
-    found = records(score_documents(documents(spark, [*enumerate(scored), (1, scored[1])]), model))
+def test_scores_equal_the_textbook_recursion(scores, corpus, order, head_rows):
+    (training, scored), found = corpus, scores(order=order, head_rows=head_rows)
     assert len(found) == len(scored) + 1
 
     probability, unigrams = textbook_model(training, order), Counter(g for text in training for g in ngrams(text, 1))

@@ -15,7 +15,7 @@ from tremorsight.session import ship_library
 # The text that a task works on at a time, which bounds its memory. A longer text is a block of its own.
 BLOCK_BYTES = 2 << 20
 
-# The seed of Spark's xxhash64, so that SQL can compute the same hashes of words.
+# The seed of Spark's xxhash64, so that SQL can compute what ``hash_words`` does.
 _SPARK_SEED = 42
 _BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -54,6 +54,27 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, values, itertools.repeat(_SPARK_SEED)), np.uint64, len(values))
 
 
+def hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word between ASCII white space, and the words per text.
+
+    Where the words themselves are not needed, this is several times faster than ``split_words``. Each word is read
+    in pieces of eight bytes, and its hash is the sum of theirs, each taken with the piece's distance from the end.
+    """
+    data, bounds = raw_bytes(texts)
+    in_word, goes_on = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))), np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    goes_on[bounds] = False
+    starts, ends = np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
+    n_pieces = (ends - starts + 7) >> 3
+    firsts = bounds_of(n_pieces)
+    places = np.repeat(starts - 8 * firsts[:-1], n_pieces) + np.arange(0, 8 * firsts[-1], 8)
+    left = (np.repeat(ends, n_pieces) - places).view(np.uint64)
+    pieces = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))[places]
+    pieces <<= 64 - 8 * np.minimum(left, 8)
+    sums = bounds_of(mix(pieces ^ mix(left)).view(np.int64))
+    return np.diff(sums[firsts]).view(np.uint64), np.diff(np.searchsorted(starts, bounds))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one. The constants are those of SplitMix64."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

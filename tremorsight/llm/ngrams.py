@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorsight.llm import packets
-from tremorsight.llm.batches import blocks, bounds_of, hash_tuples, hash_words, owners, split_words
+from tremorsight.llm.batches import blocks, bounds_of, hash_tokens, hash_tuples, owners
 
-# No word holds white space, so these two cannot be mistaken for one.
-START, END = "\t", "\n"
+# The start mark and the end mark go by these numbers as words do by their negative hashes.
+_START, _END = -1, -2
 
 _SIGN = np.uint64(1 << 63)
 _MAX_PENDING_WORDS = 1 << 19
@@ -67,14 +67,14 @@ def codes_of(hashes: np.ndarray, ranks: Lookup) -> np.ndarray:
 
 def ngrams_of(texts: pa.Array, ranks: Lookup, order: int) -> tuple[np.ndarray, np.ndarray]:
     """For all tokens of a block, the codes of the n-grams that end in them; and the number of tokens per text."""
-    words = split_words(pc.ascii_lower(texts))
-    start, end = codes_of(_hashes(pa.array([START, END])), ranks)
-    n_tokens = words.lengths + 1
+    hashes, n_words = _hashes(texts)
+    start, end = codes_of(np.array([_START, _END]), ranks)
+    n_tokens = n_words + 1
     ends = np.arange(n_tokens.sum()) + (order - 1) * (owners(n_tokens) + 1)
     last_tokens = bounds_of(n_tokens)[1:] - 1
     stream = np.full(len(ends) + (order - 1) * len(texts), start)
     stream[ends[last_tokens]] = end
-    stream[np.delete(ends, last_tokens)] = codes_of(_hashes(words.distinct), ranks)[words.index]
+    stream[np.delete(ends, last_tokens)] = codes_of(hashes, ranks)
     return np.stack([stream[ends - back] for back in reversed(range(order))]), n_tokens
 
 
@@ -84,10 +84,8 @@ def count_words(texts: DataFrame) -> DataFrame:
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = np.zeros((2, 0), np.int64)
         for block in blocks(batches):
-            words = split_words(pc.ascii_lower(block["text"]))
-            counts = np.append(np.bincount(words.index, minlength=len(words.distinct)), len(block))
-            hashes = np.append(_hashes(words.distinct), _hashes(pa.array([END])))
-            pending = np.hstack([pending, np.stack([hashes, counts])[:, counts > 0]])
+            counted = np.unique(_hashes(block["text"])[0], return_counts=True)
+            pending = np.hstack([pending, counted, [[_END], [len(block)]]])
             if pending.shape[1] > _MAX_PENDING_WORDS:
                 yield pa.record_batch(list(packets.add_up(pending)), ["hash", "count"])
                 pending = pending[:, :0]
@@ -139,5 +137,6 @@ def frequent_from(histogram: Mapping[int, int], max_rows: int) -> int:
     return 1
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    return (hash_words(words) | _SIGN).view(np.int64)
+def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, n_words = hash_tokens(pc.ascii_lower(texts))
+    return (hashes | _SIGN).view(np.int64), n_words

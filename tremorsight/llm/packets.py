@@ -36,7 +36,7 @@ def pack(matrix: np.ndarray, hashes: np.ndarray, n_shards: int, tag: int = 0) ->
     ordered[0, bounds[:-1]] = firsts
     planes = np.ascontiguousarray(ordered.view(np.uint8).reshape(*ordered.shape, 8).transpose(0, 2, 1))
     compressor = zstandard.ZstdCompressor(level=1)
-    payloads = [compressor.compress(planes[:, :, start:stop].tobytes()) for start, stop in itertools.pairwise(bounds)]
+    payloads = [compressor.compress(planes[:, :, start:stop].copy()) for start, stop in itertools.pairwise(bounds)]
     labels = {"shard": used, "tag": np.full(len(used), tag), "n_fields": np.full(len(used), len(matrix))}
     columns = {name: pa.array(values, pa.int32()) for name, values in labels.items()}
     return pa.record_batch({**columns, "payload": pa.array(payloads, pa.binary())})
