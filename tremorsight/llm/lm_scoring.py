@@ -40,7 +40,8 @@ def score_documents(docs: DataFrame, model: KatzModel, smoothing: float = 0.5) -
 
     Columns: ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; the model's ``score`` and
     ``perplexity``; and a ``base_score`` to hold it against, from word counts alone with ``smoothing`` added to
-    each. A null or empty text is one end mark. Repeated rows each get the score of their text.
+    each. A null or empty text is one end mark. Repeated rows, and rows with a null or a shared id, each get the
+    score of their own text, however long. Other columns are ignored, and an empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
     rows = _with_short_keys(docs)
@@ -62,7 +63,7 @@ def score_documents(docs: DataFrame, model: KatzModel, smoothing: float = 0.5) -
 
     n_tokens, score = F.col("n_tokens"), per_row("sum") / _UNIT
     log_total = float(np.log10(model.n_tokens + smoothing * (model.n_words + 1)))
-    return tallies.join(join_side(per_document), "doc_key").select(
+    return tallies.join(stored(per_document), "doc_key").select(
         "doc_id",
         "n_tokens",
         (F.col("n_ranked") + per_row("n_rare_known")).alias("n_known"),
