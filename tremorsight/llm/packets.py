@@ -6,6 +6,7 @@ column per tuple.
 """
 
 import itertools
+import operator
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ SCHEMA = "shard INT, tag INT, n_fields INT, payload BINARY"
 Tagged = Iterator[tuple[int, np.ndarray]]
 
 TUPLES_AT_A_TIME = 1 << 18
+# Shards are sized by memory. Beyond this many, a task takes several, one after the other.
+MAX_TASKS = 100_000
 
 
 def pack(matrix: np.ndarray, hashes: np.ndarray, n_shards: int, tag: int = 0) -> pa.RecordBatch:
@@ -48,9 +51,13 @@ def exchange(
     """Run ``receive`` once per shard. It gets pairs of tag and matrix, of bounded size and in the order of the tags."""
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from receive(_unpack(batches))
+        arriving = (packet for batch in batches for packet in batch.to_pylist())
+        for _, of_one_shard in itertools.groupby(arriving, operator.itemgetter("shard")):
+            yield from receive(_unpack(of_one_shard))
 
-    return packets.repartitionById(n_shards, "shard").sortWithinPartitions("tag").mapInArrow(deliver, schema)
+    n_tasks = min(n_shards, MAX_TASKS)
+    placed = packets.repartitionById(n_tasks, packets["shard"] % n_tasks)
+    return placed.sortWithinPartitions("shard", "tag").mapInArrow(deliver, schema)
 
 
 def add_up(matrix: np.ndarray) -> np.ndarray:
@@ -75,17 +82,12 @@ def add_up_all(matrices: Iterable[np.ndarray], n_fields: int) -> np.ndarray:
     return add_up(np.hstack(waiting))
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Tagged:
+def _unpack(packets: Iterable[dict]) -> Tagged:
     decompressor = zstandard.ZstdDecompressor()
-    packets = (
-        packet
-        for batch in batches
-        for packet in zip(batch["tag"].to_pylist(), batch["n_fields"].to_pylist(), batch["payload"], strict=True)
-    )
-    for (tag, n_fields), alike in itertools.groupby(packets, lambda packet: packet[:2]):
+    for (tag, n_fields), alike in itertools.groupby(packets, operator.itemgetter("tag", "n_fields")):
         waiting, n_tuples = [], 0
-        for *_, payload in alike:
-            planes = np.frombuffer(decompressor.decompress(payload.as_py()), np.uint8).reshape(n_fields, 8, -1)
+        for packet in alike:
+            planes = np.frombuffer(decompressor.decompress(packet["payload"]), np.uint8).reshape(n_fields, 8, -1)
             waiting.append(planes)
             n_tuples += planes.shape[2]
             if n_tuples >= TUPLES_AT_A_TIME:
