@@ -67,13 +67,18 @@ def _measure(summary: DataFrame) -> tuple[DataFrame, bool]:
     Spark takes a summary to be as large as the table that it came from, and would shuffle the other
     side of a join before finding out otherwise. In doubt, the summary is therefore written and measured.
     """
-    limit = int(summary.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(summary.sparkSession)
     if estimated_bytes(summary) <= limit:
         return summary, True
     stored = cut_lineage(summary)
     return stored, estimated_bytes(stored) <= limit
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of Parquet up to which the session lets a side of a join be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a size. For a plain scan, that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
