@@ -9,6 +9,7 @@ from tremorsight.frames import broadcast_if_small
 from tremorsight.session import scratch_path, unique_name
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -20,11 +21,12 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to a new folder and read them back, which cuts their lineage.
 
     Nothing needs the shuffle files behind a written table, and here they are as large as the corpus.
-    So Spark is asked to release them at once, and not at its next garbage collection.
+    So Spark is asked to release them at once, and not at its next garbage collection. It is also asked to
+    split the hot keys of a join that is aggregated by the same keys, which it would leave whole to save a shuffle.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "corpus")
-    with _releasing_shuffles(spark):
+    with _switched_on(spark, _RELEASE_SHUFFLES), _switched_on(spark, _SPLIT_HOT_KEYS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -43,11 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
         if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+            spark.conf.set(setting, before)
