@@ -1,8 +1,10 @@
 """Intermediate tables: hot keys in the joins that fill them, and the size of those that are broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tremorsight.frames import BROADCAST_LIMIT_SETTING
+from tests.support import plan_of
+from tremorsight.frames import BROADCAST_LIMIT_SETTING, estimated_bytes
 from tremorsight.llm.storage import join_side, stored
 
 SPLIT_ALWAYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -22,3 +24,18 @@ def test_a_hot_key_is_split_before_its_aggregation_in_a_session_with_default_set
     hot = stored(by_task.agg(F.count("*").alias("n"), F.min("value"))).where("key = 0").collect()
     assert sum(row.n for row in hot) == 87_001 and max(row.n for row in hot) < 20_000
     assert session.conf.get(SPLIT_ALWAYS) == "false"
+
+
+@pytest.mark.parametrize(("length", "join"), [(3, "BroadcastHashJoin"), (20_000, "SortMergeJoin")])
+@pytest.mark.parametrize("value", ["array_repeat(7, {})", "repeat('a', {})", "struct(array(repeat('a', {})) AS a)"])
+def test_a_side_that_is_small_only_as_parquet_is_not_broadcast(spark, value, length, join):
+    session, limit = spark.newSession(), 100_000
+    session.conf.set(BROADCAST_LIMIT_SETTING, str(limit))
+    rows = session.range(100, numPartitions=1)
+    side = join_side(rows.withColumn("value", F.when(F.col("id") > 0, F.expr(value.format(length)))))
+    assert estimated_bytes(side) < limit
+    assert join in plan_of(rows.join(side, "id", "left"))
+
+
+def test_an_empty_side_is_broadcast(spark):
+    assert "BroadcastHashJoin" in plan_of(spark.range(5).join(join_side(spark.range(0)), "id", "left_anti"))

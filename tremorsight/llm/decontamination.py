@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small
 from tremorsight.llm.corpus import keyed, whole_text, without
 from tremorsight.llm.expressions import let, part, positions
 from tremorsight.llm.positional_index import PositionalIndex, words_of
-from tremorsight.llm.storage import join_side, stored
+from tremorsight.llm.storage import broadcast_if_it_fits, join_side, stored
 
 
 def contamination(
@@ -45,7 +44,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: i
     covered = F.explode(positions(F.col("start"), F.col("start") + F.col("length"))).alias("position")
     hits = matches.where(is_exact).select("doc_key", covered)
     hits = hits.groupBy("doc_key").agg(F.collect_set("position").alias("hits"))
-    named = matches.join(broadcast_if_small(windows.select("phrase_id", "item_id")), "phrase_id")
+    named = matches.join(broadcast_if_it_fits(windows.select("phrase_id", "item_id")), "phrase_id")
     items = named.groupBy("doc_key").agg(
         F.collect_set(F.when(is_exact, F.col("item_id"))).alias("exact"), F.collect_set("item_id").alias("all")
     )

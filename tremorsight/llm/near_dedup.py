@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small
 from tremorsight.functions.columns import once
 from tremorsight.llm.batches import blocks, bounds_of, lists_of, prepare_workers, rows_of
 from tremorsight.llm.corpus import keyed, precedence, representatives
 from tremorsight.llm.minhash import band_buckets, shingle_sets
-from tremorsight.llm.storage import join_side, stored
+from tremorsight.llm.storage import broadcast_if_it_fits, join_side, stored
 from tremorsight.operators.components import with_component
 
 
@@ -148,7 +147,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 def _unsettled(sets: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
     """The sets, with their ``component``, that share a bucket with a set of another component."""
-    labelled = members.join(broadcast_if_small(labels), "set_id")
+    labelled = members.join(broadcast_if_it_fits(labels), "set_id")
     mixed = labelled.groupBy("bucket").agg(_spans_components()).where("is_mixed").select("bucket")
     involved = labelled.join(join_side(mixed), "bucket", "left_semi").select("set_id", "component").distinct()
     return sets.join(join_side(involved), "set_id")

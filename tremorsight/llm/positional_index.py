@@ -11,10 +11,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small
 from tremorsight.llm.corpus import keyed
 from tremorsight.llm.expressions import ascii_lower
-from tremorsight.llm.storage import join_side, stored
+from tremorsight.llm.storage import broadcast_if_it_fits, join_side, stored
 
 # A word is a run of anything but ASCII controls, punctuation and capitals, which are lower-cased first.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -69,7 +68,7 @@ class PositionalIndex:
         """
         shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("shift")
         plans = stored(self._with_rarest_terms(phrases))
-        anchored = self._intersect_rarest(plans, shifts).join(broadcast_if_small(plans), "anchor")
+        anchored = self._intersect_rarest(plans, shifts).join(broadcast_if_it_fits(plans), "anchor")
         start = (F.col("position") - F.col("rarest.offset")).alias("start")
         candidates = stored(anchored.select("phrase_id", "doc_key", start, "terms"))
 

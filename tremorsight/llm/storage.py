@@ -3,14 +3,21 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tremorsight.frames import broadcast_if_small
+from tremorsight.frames import broadcast_limit, estimated_bytes
 from tremorsight.session import scratch_path, unique_name
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# Unpacked, a broadcast side may take this many times the session's limit on its Parquet bytes.
+_MAX_EXPANSION = 4
+# In memory every value takes a word. A row, a list or a string also has a length, null bits and padding.
+_WORD_BYTES, _FRAME_BYTES = 8, 24
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach."""
@@ -36,7 +43,17 @@ def join_side(rows: DataFrame) -> DataFrame:
 
     In the second case it comes straight from a scan, which lets Spark split the other side's hot keys.
     """
-    return broadcast_if_small(stored(rows))
+    return broadcast_if_it_fits(stored(rows))
+
+
+def broadcast_if_it_fits(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if both its files and its unpacked rows are small, and else for a shuffle.
+
+    The files alone prove nothing: lists of positions or line numbers can shrink a thousandfold in Parquet.
+    """
+    limit = broadcast_limit(table.sparkSession)
+    fits = estimated_bytes(table) <= limit and _unpacked_bytes(table) <= _MAX_EXPANSION * limit
+    return table.hint("broadcast" if fits else "merge")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -44,6 +61,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _unpacked_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(_size(F.struct(*table.columns), table.schema))).first()[0] or 0
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, StructType):
+        content = sum((_size(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, element: total + _size(element, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(_WORD_BYTES)
+    return _FRAME_BYTES + F.coalesce(content, nothing)
+
+
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     before = spark.conf.get(setting)
