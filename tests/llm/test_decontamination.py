@@ -10,7 +10,7 @@ from tests.support import by_key
 from tremorsight.frames import local_rows
 from tremorsight.llm.corpus import keyed
 from tremorsight.llm.decontamination import contamination, drop_contaminated
-from tremorsight.llm.positional_index import PositionalIndex
+from tremorsight.llm.positional_index import PositionalIndex, words_of
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -19,6 +19,13 @@ def terms(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
+def test_only_ascii_signs_separate_words_of_any_length(spark):
+    codes = [*range(0x180), 0x2028, 0x3000, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x10FFFF]
+    text = " ".join([*(f"a{chr(code)}b" for code in codes), "aé😀" * 100_000])
+    docs = documents(spark, [(1, text)])
+    assert docs.select(words_of(docs.text)).first()[0] == terms(text)
+
+
 @pytest.mark.parametrize("session", ["spark", "shuffling"])
 def test_hits_equal_those_of_a_scan(request, session):
     spark, dice = request.getfixturevalue(session), random.Random(1)

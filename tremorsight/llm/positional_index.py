@@ -15,8 +15,9 @@ from tremorsight.llm.corpus import keyed
 from tremorsight.llm.expressions import ascii_lower
 from tremorsight.llm.storage import broadcast_if_it_fits, join_side, stored
 
-# A word is a run of anything but ASCII controls, punctuation and capitals, which are lower-cased first.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of small letters, digits and anything beyond ASCII; capitals are lower-cased first.
+# Java matches this several times faster than a negated class of the separators.
+WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 
 # The term that is posted after a document's last word. Its list holds the lengths of all documents.
 _END = ""
