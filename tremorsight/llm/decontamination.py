@@ -24,8 +24,9 @@ def contamination(
     causes hits like any other, but is not listed. Documents with a null or a shared id, and repeated rows, each get
     the result of their own whole text. Other columns are ignored. No documents give no rows, and no items no hits.
     """
-    findings = _findings(docs, benchmark, window, min_percent, slop)
-    return keyed(docs).join(join_side(findings), "doc_key").select("doc_id", *findings.columns)
+    findings = stored(_findings(docs, benchmark, window, min_percent, slop))
+    # Both sides have a row per document and no text, so neither is worth a broadcast.
+    return keyed(docs).join(findings.hint("merge"), "doc_key").select("doc_id", *findings.columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
