@@ -49,6 +49,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small else rows
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Mark a summary with one row per key as the hashed side of a join, so that the large side is never sorted.
+
+    A small one is broadcast. Of a larger one, each task holds only its own share.
+    """
+    rows, is_small = _measure(rows)
+    return rows.hint("broadcast" if is_small else "shuffle_hash")
+
+
 def reduce_listed(rows: DataFrame, listed: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Aggregate only those rows whose keys are ``listed``.
 

@@ -12,6 +12,7 @@ from tremorsight.frames import reduce_listed
 from tremorsight.functions.columns import named
 from tremorsight.functions.hours import DAY_HOURS, hour_at, hour_of
 from tremorsight.functions.stats import varies
+from tremorsight.operators.grouping import reduce_by_key
 from tremorsight.operators.latest import latest_by
 from tremorsight.sources.api import HUMAN_AGENT
 
@@ -105,7 +106,7 @@ def dump_days(dump: DataFrame) -> DataFrame:
     newest = latest_by(rows.where(is_reloaded), ["view_hour", *page_day], ["ingested_at", "views"])
     contenders = rows.where(~is_reloaded).select(*newest.columns).union(newest)
     counts = {name: F.max(F.when(F.col("view_hour") == hour, F.col("views"))) for hour, name in enumerate(HOUR_COLUMNS)}
-    return contenders.groupBy(*page_day).agg(*named(counts))
+    return reduce_by_key(contenders, page_day, lambda part: part.groupBy(*page_day).agg(*named(counts)))
 
 
 def day_total() -> Column:

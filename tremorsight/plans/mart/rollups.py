@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorsight.frames import broadcast_if_small, cut_lineage
+from tremorsight.frames import cut_lineage, lookup_side
+from tremorsight.operators.grouping import reduce_by_key
 from tremorsight.operators.latest import top_k
 from tremorsight.operators.pageviews import HOUR_COLUMNS, day_total, dump_days
 from tremorsight.registry import job
@@ -53,24 +54,25 @@ def daily_top_articles(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     """List the most viewed articles of each project and day, with their share and yesterday's rank.
 
     Yesterday's rank may be in the millions. It is found by counting the articles that were ahead,
-    so no project's day is ever sorted as a whole.
+    so no large project's day is ever sorted as a whole.
     """
     chart = ["view_date", "project"]
     days = dump_days(read_table(spark, data_dir, "dump_pageviews"))
     daily = cut_lineage(days.select(*chart, "article", day_total().alias("daily_views")))
-    leaders = cut_lineage(top_k(daily, chart, [F.desc("daily_views"), "article"], top))
+    order = [F.desc("daily_views"), "article"]
+    leaders = cut_lineage(reduce_by_key(daily, chart, lambda part: top_k(part, chart, order, top)))
     totals = daily.groupBy(*chart).agg(F.sum("daily_views").alias("project_views"))
 
     standing = F.struct(F.negative("daily_views").alias("behind"), "article")
     yesterday = daily.withColumn("view_date", F.date_add("view_date", 1))
     # At most ``top`` entries per project and day.
     marks = (
-        yesterday.join(leaders, [*chart, "article"], "left_semi")
+        yesterday.join(lookup_side(leaders), [*chart, "article"], "left_semi")
         .groupBy(*chart)
         .agg(F.collect_list(standing).alias("marks"), F.max(standing).alias("last_mark"))
     )
     previous = (
-        yesterday.join(broadcast_if_small(marks), chart)
+        yesterday.join(lookup_side(marks), chart)
         .where(standing <= F.col("last_mark"))
         .withColumn("mark", F.explode("marks"))
         .where(standing <= F.col("mark"))
