@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorsight.functions.columns import column, named
+from tremorsight.operators.grouping import reduce_by_key
 
 
 def latest_by(
@@ -18,12 +19,13 @@ def latest_by(
     """Per key, the ``order`` and ``values`` columns of the row that is greatest in ``order``.
 
     Nulls are lowest, and a null key is a key. Named ``aggregates`` over all rows of the key are
-    added in the same pass. Each map task passes on one row per key, so a key with millions of
-    copies costs the shuffle no more than any other. Spark sorts by the keys to do this, which is
-    fastest if the first key is a number that the input is already ordered by, such as the hour.
+    added in the same pass. Each map task passes on one row per hot key, so a key with millions of
+    copies costs the shuffle no more than any other; the rest are reduced in tasks of bounded size.
+    Spark sorts by the keys to do this, which is fastest if the first key is a number, such as the hour.
     """
     fields = list(dict.fromkeys([*order, *values]))
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_winner"), *named(aggregates))
+    winner = F.max(F.struct(*fields)).alias("_winner")
+    winners = reduce_by_key(rows, keys, lambda part: part.groupBy(*keys).agg(winner, *named(aggregates)))
     return winners.select(*keys, "_winner.*", *aggregates)
 
 
