@@ -1,17 +1,19 @@
 """Declared tests, audits and reports. The broken requests here are made up for the tests."""
 
 import itertools
+import re
 from datetime import timedelta
 
 import pytest
 
 from tests.rows import NOON, at, dump_row, quake, view
-from tests.support import by_key, records
+from tests.support import by_key, plan_of, records
 from tremorsight.frames import local_rows
 from tremorsight.plans.quality.audits import dump_load_audit
 from tremorsight.plans.quality.declarations import Model
 from tremorsight.plans.quality.declared import check_model, source_freshness
 from tremorsight.plans.quality.fetches import api_fetch_audit
+from tremorsight.plans.stage.aligned import event_pageview_window
 from tremorsight.plans.stage.pageviews import dump_pageviews_dedup, watched_article_hourly
 
 
@@ -66,3 +68,10 @@ def test_the_watched_articles_are_a_view_in_time_order_that_sees_new_rows(spark,
     spark.catalog.refreshTable(warehouse.sql_name("raw", "dump_pageviews"))
     rows = records(spark.table(warehouse.sql_name("stage", "watched_article_hourly")))
     assert [(row["ts_utc"], row["article"]) for row in rows] == sorted(itertools.product([at(0), at(1)], watched))
+
+
+def test_not_null_tests_ask_the_scan_only_for_rows_that_fail(spark, tables):
+    data_dir = tables(seismic_events=[quake(None, NOON), quake("a", NOON)], api_pageviews=[view("A", NOON, 1)] * 3)
+    report = check_model(event_pageview_window(spark, data_dir), Model("aligned", not_null=("event_id", "hour_ts")))
+    assert re.search(r"PushedFilters: \[Or\(IsNull\(event_id\),IsNull\(hour_ts\)\)\]", plan_of(report))
+    assert {row["column_name"]: row["n_failures"] for row in records(report)} == {"event_id": 3, "hour_ts": 0}
